@@ -19,7 +19,7 @@ from halfstar.functions.ratings import PAIR, is_usable
 from halfstar.operators.frames import union_labelled
 from halfstar.operators.joins import Keyed, lookup
 from halfstar.settings import INTERACTION, RATING_SCALE, SHRINKAGE
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import checkpoint, stage
 
 
 def item_effect(lam: Column | float) -> Column:
@@ -64,7 +64,8 @@ class ItemTotals:
         rows = train.select("item_id", F.lit(1).alias("n_i"), rating.alias("total"))
         if earlier is not None:
             rows = rows.unionByName(earlier.select(*rows.columns))
-        return cls.stored(stage(rows.groupBy("item_id").agg(F.sum("n_i").alias("n_i"), F.sum("total").alias("total"))))
+        totals = rows.groupBy("item_id").agg(F.sum("n_i").alias("n_i"), F.sum("total").alias("total"))
+        return cls.stored(checkpoint(totals))
 
     @classmethod
     def stored(cls, frame: DataFrame) -> "ItemTotals":

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.formula import double, squared_error
 from halfstar.session import ship_with_tasks, shuffle_partitions
 from halfstar.settings import SAMPLE_SEED
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import checkpoint
 
 ship_with_tasks(__name__)
 
@@ -38,7 +38,7 @@ def rmse_interval(
 
     error = squared_error(F.col("prediction"))
     rounded = error.cast("float").alias("rounded")
-    errors = stage(predictions.groupBy(rounded).agg(F.count("*").alias("n"), F.sum(error).alias("total")))
+    errors = checkpoint(predictions.groupBy(rounded).agg(F.count("*").alias("n"), F.sum(error).alias("total")))
     pooled_rmse = F.sqrt(F.try_divide(F.sum("total"), F.sum("n")))
     n_scored, observed = errors.agg(F.zeroifnull(F.sum("n")), pooled_rmse).first()
 

@@ -1,4 +1,4 @@
-"""Tables for judging ratings and fitted effects, ready to be plotted. Ratings must be usable."""
+"""Tables for inspecting ratings and fitted effects, ready to be plotted. Ratings must be usable."""
 
 from fractions import Fraction
 from statistics import NormalDist

@@ -35,7 +35,9 @@ class _Design:
         return rows.withColumn("scenario", F.explode(scenarios)).where(condition)
 
 
-def _fit_and_attach(ratings: DataFrame, design: _Design, lams: Sequence[float], how: str) -> tuple[DataFrame, DataFrame]:
+def _fit_and_attach(
+    ratings: DataFrame, design: _Design, lams: Sequence[float], how: str
+) -> tuple[DataFrame, DataFrame]:
     """Every scenario's test rows with its fitted values, and `(scenario, n_train)`."""
     rows = ratings.select(*PAIR, "rating", design.cohort.alias("cohort"))
     cohorts = rows.groupBy("item_id", "cohort").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))

@@ -21,7 +21,7 @@ from halfstar.operators.frames import union_all
 from halfstar.operators.matrix import RatingMatrix
 from halfstar.session import local_frame
 from halfstar.settings import SHRINKAGE
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import checkpoint
 
 _log = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ def _starting_state(matrix: RatingMatrix, totals: ItemTotals, lam: float) -> Dat
         (-F.sum("b_u")).alias("residual"),
         (lam + F.sum(lam / (F.col("n_u") + lam))).alias("margin"),
     )
-    return stage(items.join(equations, "item_id")).withColumn("direction", F.lit(0.0))
+    return checkpoint(items.join(equations, "item_id")).withColumn("direction", F.lit(0.0))
 
 
 def _with_response(matrix: RatingMatrix, state: DataFrame, lam: float) -> DataFrame:
@@ -62,7 +62,7 @@ def _with_response(matrix: RatingMatrix, state: DataFrame, lam: float) -> DataFr
     users = matrix.per_user(state.select("item_id", "direction"), shift)
     feedback = matrix.per_item(users, F.sum("shift").alias("feedback"))
     response = (F.col("n_i") + lam) * F.col("direction") - F.col("feedback")
-    return stage(state.join(feedback, "item_id").withColumn("response", response).drop("feedback"))
+    return checkpoint(state.join(feedback, "item_id").withColumn("response", response).drop("feedback"))
 
 
 def fit_jointly(
@@ -95,7 +95,7 @@ def fit_jointly(
             iterations, earlier_energy = iterations + 1, energy
             energy, bound = state.agg(*progress).first()
             _log.info("joint fit, iteration %d: effects are within %.2g of the minimum", iterations, bound)
-        users = stage(_best_users(matrix, state, lam))
+        users = checkpoint(_best_users(matrix, state, lam))
 
     if bound > tolerance:
         _log.warning("joint fit stopped after %d iterations, within %.2g of the minimum", iterations, bound)
@@ -143,7 +143,7 @@ def alternating_curve(train: DataFrame, test: DataFrame, passes: int = 10, lam:
     history = []
     with RatingMatrix(rows, totals.n_items, item_values=1) as matrix:
         for number in range(1, passes + 1):
-            history.append(stage(_pass_sums(matrix, items, lam).withColumn("round_no", F.lit(number))))
+            history.append(checkpoint(_pass_sums(matrix, items, lam).withColumn("round_no", F.lit(number))))
             items = history[-1].select("item_id", refitted.alias("b_i"))
 
     from_pass_before = F.lag(refitted).over(Window.partitionBy("item_id").orderBy("round_no"))

@@ -135,8 +135,9 @@ def lookup(rows: DataFrame, *tables: Keyed, how: str = "left") -> DataFrame:
             joined = joined.join(F.broadcast(table.frame), table.keys, how)
         else:
             salting = Salting.of(rows, table.keys)
-            on = [*table.keys, *salting.columns]
-            joined = salting.scatter(joined).join(salting.replicate(table.frame), on, how).drop(salting.column)
+            # Without the hint Spark might broadcast it after all, going by its compressed size.
+            shuffled = salting.replicate(table.frame).hint("merge")
+            joined = salting.scatter(joined).join(shuffled, [*table.keys, *salting.columns], how).drop(salting.column)
     own = rows.columns
     return joined.select(*own, *(column for column in joined.columns if column not in own))
 

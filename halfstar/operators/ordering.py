@@ -61,7 +61,8 @@ class _Span:
 
 
 def _bucket(value: Column, low: Column | float, high: Column | float, buckets: int) -> Column:
-    return F.floor((value - low) / (high - low) * buckets)
+    """Equal slices of the range, and one more bucket on each side for all values beyond it."""
+    return F.floor(F.least(F.greatest((value - low) / (high - low) * buckets, F.lit(-1.0)), F.lit(float(buckets))))
 
 
 def _histogram(rows: DataFrame, owner: str, bucket: Column) -> Iterable[tuple[int, pd.DataFrame]]:
@@ -92,10 +93,10 @@ def select_ranks_by(
 ) -> dict[int, Selection]:
     """Find the exact values at some ranks in each of a few integer groups.
 
-    `ranks` gives the wanted ranks for a group's row count, and `bounds` enclose all values. Each
-    pass counts rows per bucket and keeps only the buckets in which a wanted rank falls, until
-    those hold a single value. Only the histograms are shuffled and collected, and their size does
-    not depend on the data. A column with few distinct values takes one pass.
+    `ranks` gives the wanted ranks for a group's row count. Each pass counts rows per bucket and
+    keeps only the buckets in which a wanted rank falls, until those hold a single value. Only the
+    histograms are shuffled and collected, and their size has a fixed limit. `bounds` say where to
+    look first: a close guess saves passes, and a wrong one does not change the result.
     """
     spark = rows.sparkSession
     low, high = map(float, bounds)

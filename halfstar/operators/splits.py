@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,9 @@ from halfstar.settings import RATING_SCALE, TEST_DRAW, VALIDATION_DRAW, Draw
 from halfstar.sources.scratch import stage
 
 _TICKET_DIGITS = 13
-_TICKET_BOUNDS = (0, 16**_TICKET_DIGITS)
+_TICKETS = 16**_TICKET_DIGITS
+_LIKELY_ERROR = 5
+_LIKELY_BUCKETS = 2**15
 _ROW_ID_BOUNDS = (0, 2**63)
 _SMALL_INPUT_ROWS_PER_CORE = 250_000
 
@@ -85,12 +87,15 @@ def _up_to(rows: DataFrame, key: Column, last: Ranked, rank: int, tie_breakers:
 def _is_drawn(ticketed: DataFrame, bands: Bands, draw: Draw) -> Column:
     band, ticket = bands.band(), F.col(_ticket_column(draw.seed))
     tie_breakers = [
-        (_digest_part(draw.seed, 1), _TICKET_BOUNDS),
-        (_digest_part(draw.seed, 2), _TICKET_BOUNDS),
+        (_digest_part(draw.seed, 1), (0, _TICKETS)),
+        (_digest_part(draw.seed, 2), (0, _TICKETS)),
         (F.col("rating"), RATING_SCALE),
         (F.col("_row_id"), _ROW_ID_BOUNDS),
     ]
-    last_drawn = select_ranks_by(ticketed, band, ticket, lambda n: [ceil(n * draw.share)], _TICKET_BOUNDS)
+    # Tickets are uniform, so the last one drawn is almost surely this close to the share.
+    margin = _LIKELY_ERROR / sqrt(bands.n_rows + 1)
+    likely = (draw.share - margin) * _TICKETS, (draw.share + margin) * _TICKETS
+    last_drawn = select_ranks_by(ticketed, band, ticket, lambda n: [ceil(n * draw.share)], likely, _LIKELY_BUCKETS)
     drawn = F.lit(False)
     for number, selection in last_drawn.items():
         ((quota, last),) = selection.at.items()

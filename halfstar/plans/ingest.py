@@ -10,7 +10,7 @@ from halfstar.operators.merge import last_entries
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, read_archives, unpack
 from halfstar.sources.lines import (
     REJECTION_REASONS,
-    judge_ratings,
+    check_ratings,
     malformed_ratings,
     parse_items,
     parse_ratings,
@@ -69,16 +69,16 @@ def validate_rating_lines(lines: DataFrame, out: Output) -> DataFrame:
 
     Writes `accepted` as typed rows, and `rejected` with each line unchanged and its reason.
     """
-    judged = stage(judge_ratings(lines))
+    checked = stage(check_ratings(lines))
     reason = F.col("reason")
-    per_file = judged.groupBy("file_name").agg(
+    per_file = checked.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
         *(F.count_if(reason == name).alias(f"n_{name}") for name in REJECTION_REASONS),
         F.count_if(reason.isNull()).alias("n_accepted"),
     )
     out.write(
-        accepted=judged.where(reason.isNull()).drop("line", "reason"),
-        rejected=judged.where(reason.isNotNull()).select(*lines.columns, "reason"),
+        accepted=checked.where(reason.isNull()).drop("line", "reason"),
+        rejected=checked.where(reason.isNotNull()).select(*lines.columns, "reason"),
         verdicts=per_file,
     )
     return out.read("verdicts")

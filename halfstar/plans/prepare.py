@@ -26,7 +26,8 @@ class BrokenSplit(RuntimeError):
 
 
 def _count_unseen(sets: Datasets, key: str) -> int:
-    rows = union_labelled("part", {name: getattr(sets, name).select(key) for name in (*_FITTED_ON, *_FITTED_ON.values())})
+    names = [*_FITTED_ON, *_FITTED_ON.values()]
+    rows = union_labelled("part", {name: getattr(sets, name).select(key) for name in names})
     unseen = " OR ".join(
         f"bool_or(part = '{holdout}') AND NOT bool_or(part = '{fitted}')" for holdout, fitted in _FITTED_ON.items()
     )
@@ -63,7 +64,8 @@ def prepare_datasets(
     history = ratings.select(*RATING_COLUMNS)
     sets = split_datasets(usable(history), settings.validation_draw, settings.test_draw)
     catalogue = by_item(movies)
-    out.write(unusable_ratings=unusable(ratings), **{name: lookup(rows, catalogue) for name, rows in vars(sets).items()})
+    enriched = {name: lookup(rows, catalogue) for name, rows in vars(sets).items()}
+    out.write(unusable_ratings=unusable(ratings), **enriched)
     stored = read_datasets(out)
     verify_datasets(usable(history), stored)
     return union_labelled("role", {role: getattr(stored, role) for role in ROLES})

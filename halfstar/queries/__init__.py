@@ -5,3 +5,22 @@ scratch space; call the job in `halfstar.plans` or `halfstar.streaming` to keep
 
 The `*_sql` modules state the same results in plain DuckDB SQL, against which the tests compare.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("deliveries", "profiling", "holdouts", "effects", "tuning", "evaluation", "study", "serving", "live")
+
+
+def find_analyses() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All analyses by name: the public functions of the topic modules."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

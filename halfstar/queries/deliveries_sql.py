@@ -1,6 +1,6 @@
 """The results of `deliveries` in DuckDB SQL."""
 
-from halfstar.queries.inputs_sql import CATALOGUE_ENTRIES, HISTORY, JUDGED_LINES, USABLE
+from halfstar.queries.inputs_sql import CATALOGUE_ENTRIES, CHECKED_LINES, HISTORY, USABLE
 
 REPLACE_DELIMITER = """
 SELECT line_id, file_name, replace(l.line, '::', chr(9)) AS line,
@@ -8,7 +8,7 @@ SELECT line_id, file_name, replace(l.line, '::', chr(9)) AS line,
 FROM rating_lines l"""
 
 VALIDATE_RATING_FILES = f"""
-WITH {JUDGED_LINES}
+WITH {CHECKED_LINES}
 SELECT file_name, count(*) AS n_lines,
     count(*) FILTER (verdict = 'blank') AS n_blank,
     count(*) FILTER (verdict = 'bad_shape') AS n_bad_shape,
@@ -16,7 +16,7 @@ SELECT file_name, count(*) AS n_lines,
     count(*) FILTER (verdict = 'bad_rating') AS n_bad_rating,
     count(*) FILTER (verdict = 'off_scale') AS n_off_scale,
     count(*) FILTER (verdict = 'accepted') AS n_accepted
-FROM judged_lines GROUP BY file_name"""
+FROM checked_lines GROUP BY file_name"""
 
 UPSERT_CATALOGUE = f"""
 WITH {CATALOGUE_ENTRIES},

@@ -22,7 +22,8 @@ _SEEDS = range(2020, 2025)
 def _holdout(seed: int) -> str:
     return f"""
     {drawn(f"draw{seed}", "history", 5, seed)},
-    train{seed} AS (SELECT * FROM draw{seed} WHERE NOT is_drawn), test{seed} AS (SELECT * FROM draw{seed} WHERE is_drawn),
+    train{seed} AS (SELECT * FROM draw{seed} WHERE NOT is_drawn),
+    test{seed} AS (SELECT * FROM draw{seed} WHERE is_drawn),
     {fitted(f"train{seed}")}, {scored(f"test{seed}", f"train{seed}")},
     result{seed} AS (
         SELECT {seed} AS seed, count(*) FILTER (NOT is_drawn) AS n_train,

@@ -30,9 +30,9 @@ SEMI_JOIN_KNOWN = f"WITH {HISTORY}, {PROBE} SELECT * FROM probe WHERE {_USER_SEE
 
 ANTI_JOIN_REMOVED = f"""
 WITH {HISTORY}, {PROBE},
-judged AS (SELECT *, {unknown_side(_USER_SEEN, _ITEM_SEEN, "NULL")} AS reason FROM probe)
+checked AS (SELECT *, {unknown_side(_USER_SEEN, _ITEM_SEEN, "NULL")} AS reason FROM probe)
 SELECT user_id, item_id, rating, ts, title, genres, reason
-FROM judged LEFT JOIN movies USING (item_id) WHERE reason IS NOT NULL"""
+FROM checked LEFT JOIN movies USING (item_id) WHERE reason IS NOT NULL"""
 
 UNION_RETURNED_ROWS = f"""
 WITH {HISTORY}, {PROBE}

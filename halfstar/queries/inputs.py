@@ -16,7 +16,7 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def probe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable rows of the ratings that were collected apart, to judge models by."""
+    """The usable rows of the ratings that were collected apart, to test models on."""
     return usable(read_table(spark, data_dir, "probe_ratings"))
 
 

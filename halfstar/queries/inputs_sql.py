@@ -118,7 +118,7 @@ def _whole(field: str) -> str:
     return f"CASE WHEN regexp_full_match({field}, ' *[0-9]{{1,18}} *') THEN TRY_CAST({field} AS BIGINT) END"
 
 
-JUDGED_LINES = f"""
+CHECKED_LINES = f"""
     typed_lines AS (
         SELECT line_id, file_name, line, len(fields) AS n_fields,
             {_whole("fields[1]")} AS user_id, {_whole("fields[2]")} AS item_id,
@@ -126,7 +126,7 @@ JUDGED_LINES = f"""
                 THEN TRY_CAST(fields[3] AS DOUBLE) END AS rating,
             {_whole("fields[4]")} AS ts
         FROM (SELECT *, string_split(line, '::') AS fields FROM rating_lines)),
-    judged_lines AS (
+    checked_lines AS (
         SELECT *, CASE
             WHEN trim(line, ' ') = '' THEN 'blank'
             WHEN n_fields <> 4 THEN 'bad_shape'

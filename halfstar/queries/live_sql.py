@@ -1,9 +1,9 @@
 """The final tables of `live` in DuckDB SQL, computed as one batch."""
 
 from halfstar.queries.inputs_sql import (
+    CHECKED_LINES,
     FEED,
     HISTORY,
-    JUDGED_LINES,
     PLAUSIBLE_TS,
     RATING_DATE,
     USABLE,
@@ -21,9 +21,9 @@ def _seconds(timestamp: str) -> str:
 
 
 STREAM_INGEST_RATING_LINES = f"""
-WITH {JUDGED_LINES}
+WITH {CHECKED_LINES}
 SELECT line_id, user_id, item_id, rating, ts, title, genres
-FROM judged_lines LEFT JOIN movies USING (item_id) WHERE verdict = 'accepted'"""
+FROM checked_lines LEFT JOIN movies USING (item_id) WHERE verdict = 'accepted'"""
 
 STREAM_DEDUP_FEED = f"""
 WITH {FEED}

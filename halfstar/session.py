@@ -19,8 +19,14 @@ RECOMMENDED_CONFIG = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Iterative fits leave a checkpoint per pass, which can go once the next exists.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A rating takes about six bytes in Parquet, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # Jobs run many short stages of the same shape. These three let them share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each Column dominates the time to build wide expressions.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -9,6 +9,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def _empty_files(listing: DataFrame, files: DataFrame) -> DataFrame:
 
 def number_archives(paths: Sequence[str]) -> list[int]:
     """The serial numbers that end the file names if all have their own, else 1, 2, ... in order."""
-    serials = [int(found[1]) for found in map(_SERIAL_NUMBER.search, paths) if found]
+    serials = [int(found[1]) for path in paths if (found := _SERIAL_NUMBER.search(unquote(path)))]
     distinct = {serial for serial in serials if serial.bit_length() < 64}
     return serials if len(distinct) == len(paths) else list(range(1, len(paths) + 1))
 

@@ -48,7 +48,7 @@ def malformed_ratings(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", shape_problem()).where(F.col("reason").isNotNull())
 
 
-def judge_ratings(lines: DataFrame) -> DataFrame:
+def check_ratings(lines: DataFrame) -> DataFrame:
     """Every line with its typed fields and the first `reason` to reject it, null if it is usable."""
     return _with_rating_fields(lines).withColumn("reason", F.coalesce(shape_problem(), unusable_reason()))
 

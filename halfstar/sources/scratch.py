@@ -1,7 +1,8 @@
-"""Intermediate tables in the cluster's shared checkpoint folder.
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor.
 
-A staged table outlives any executor, cuts the plan that made it, and unlike an RDD checkpoint
-keeps column pruning and filter pushdown for those who read it.
+Both `stage` and `checkpoint` compute a DataFrame once and cut the plan that made it. A staged
+table is compact and keeps column pruning and filter pushdown, which suits ratings. A checkpoint
+has less overhead, which suits the narrow per-key tables that are always read whole.
 """
 
 import tempfile
@@ -62,3 +63,11 @@ def stage(frame: DataFrame) -> DataFrame:
     path = scratch_path(spark, "stage")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Spark's reliable checkpoint, in the shared folder."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    return frame.checkpoint()

@@ -27,8 +27,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """The named table as a stream that also picks up the files added to it later."""
+def stream_files(spark: SparkSession, path: str, schema_of: str, files_per_batch: int = 1000) -> DataFrame:
+    """The Parquet files at a path, and those added to it later, as a stream with a table's schema."""
+    return spark.readStream.schema(SCHEMAS[schema_of]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The named table as a stream."""
     # A file stream accepts a single file only as the match of a pattern, hence the braces.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return stream_files(spark, table_path(data_dir, f"{{{name}}}"), schema_of=name)

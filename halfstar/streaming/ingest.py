@@ -7,7 +7,7 @@ from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.operators.catalogue import by_item
 from halfstar.operators.joins import Keyed, lookup
 from halfstar.sources.archives import RATINGS_MEMBER, read_empty_archives, stream_archives, unpack
-from halfstar.sources.lines import judge_ratings, parse_ratings
+from halfstar.sources.lines import check_ratings, parse_ratings
 from halfstar.sources.outputs import Output
 from halfstar.sources.scratch import stage
 from halfstar.streaming.runner import RunningJob, for_each_batch
@@ -25,8 +25,8 @@ def _outcomes(verdicts: DataFrame, ledger: StreamTable) -> DataFrame:
         .when(F.col("path") == F.col("first_path"), "loaded")
         .otherwise("copy")
     )
-    judged = lookup(verdicts, Keyed(firsts.where(F.col("first_path").isNotNull()), "digest"))
-    return judged.withColumn("status", status).drop("first_path")
+    checked = lookup(verdicts, Keyed(firsts.where(F.col("first_path").isNotNull()), "digest"))
+    return checked.withColumn("status", status).drop("first_path")
 
 
 def ingest_archive_stream(archive_folder: str, out: Output, interval: str | None = None) -> RunningJob:
@@ -57,8 +57,8 @@ def ingest_line_stream(lines: DataFrame, movies: DataFrame, out: Output, interva
     catalogue, reason = by_item(movies), F.col("reason")
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        judged = stage(judge_ratings(batch))
-        accepted.write(lookup(judged.where(reason.isNull()).select("line_id", *RATING_COLUMNS), catalogue), batch_id)
-        rejected.write(judged.where(reason.isNotNull()).select(*batch.columns, reason), batch_id)
+        checked = stage(check_ratings(batch))
+        accepted.write(lookup(checked.where(reason.isNull()).select("line_id", *RATING_COLUMNS), catalogue), batch_id)
+        rejected.write(checked.where(reason.isNotNull()).select(*batch.columns, reason), batch_id)
 
     return RunningJob(for_each_batch(lines, route, out, "lines", interval), accepted.read)

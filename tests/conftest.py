@@ -1,18 +1,25 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
-from halfstar.operators.joins import HOT_KEY_ROWS_SETTING
 from halfstar.session import build_session
-from halfstar.sources.outputs import Output
-
-pytest.register_assert_rewrite("tests.helpers")
+from halfstar.sources.outputs import Output, Versions
+from tests.helpers import AS_IF_LARGE
+from tests.odd_tables import odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    config = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    config = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "3",
+        "spark.driver.memory": "4g",
+        # Tests run thousands of tiny jobs, on which the optimizing compiler never pays back.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -33,6 +40,16 @@ def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def out(spark, tmp_path) -> Output:
     return Output(spark, str(tmp_path / "out"))
@@ -58,5 +75,23 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Makes small tables take the paths of large ones: no broadcasts, and salted hot keys."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "20"})
+    configure(AS_IF_LARGE)
+
+
+@pytest.fixture
+def crash_once(monkeypatch):
+    """A block in which a job must fail, at the moment when it would commit the named output."""
+    commit = Versions.commit
+
+    @contextmanager
+    def crashing(before_writing: str, version: int | None = None):
+        def commit_or_crash(self, *parts, **notes):
+            if self.path.endswith(f"/{before_writing}") and version in (None, self.count() + 1):
+                raise RuntimeError("crashed on purpose")
+            commit(self, *parts, **notes)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="crashed on purpose"):
+            patch.setattr(Versions, "commit", commit_or_crash)
+            yield
+
+    return crashing

@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results as bags of rows."""
 
+import contextlib
 import io
 import math
 import zipfile
@@ -7,10 +8,15 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from halfstar.operators.joins import HOT_KEY_ROWS_SETTING
 from halfstar.session import local_frame
 from halfstar.sources.tables import RATING_SCHEMA, SCHEMAS, table_path
 
+# Settings under which small tables take the paths of large ones: no broadcasts, and salted hot keys.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "20"}
+
 
 def rating_frame(spark, rows):
     """Ratings from `(user_id, item_id, rating)` or `(user_id, item_id, rating, ts)` tuples."""
@@ -80,8 +86,21 @@ def run_sql(sql: str, data_dir: str):
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(frame, sql: str, data_dir: str):
-    actual, expected = frame.toArrow(), run_sql(sql, data_dir)
+def assert_matches_sql(actual, sql: str, data_dir: str):
+    """An Arrow table has the names, types and rows of the SQL's result."""
+    expected = run_sql(sql, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
+
+
+def physical_plan(frame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def failing(frame):
+    """The same columns, but computing them fails, as if the job were stopped midway."""
+    first = frame.columns[0]
+    return frame.withColumn(first, F.coalesce(F.raise_error("stopped").cast(frame.schema[first].dataType), first))
