@@ -36,8 +36,9 @@ def seeded_vector(key: str, length: int, seed: int) -> Column:
     return array_of(f"xxhash64({key}, {seed}, {i}) / pow(2, 64)" for i in range(length))
 
 
-def _to_matrix(vectors: pa.ListArray, length: int) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), length)
+def to_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Arrow vectors of equal length as the rows of a matrix."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1 if len(vectors) else 0)
 
 
 def _to_vectors(matrix: np.ndarray) -> pa.ListArray:
@@ -49,7 +50,7 @@ def times_matrix(vector: str, matrix: np.ndarray) -> Column:
     """The row vector multiplied by a small matrix."""
 
     def multiply(vectors: pa.Array) -> pa.Array:
-        return _to_vectors(_to_matrix(vectors, len(matrix)) @ matrix)
+        return _to_vectors(to_matrix(vectors) @ matrix)
 
     return F.arrow_udf(multiply, "array<double>")(vector)
 
@@ -64,7 +65,7 @@ def ridge_solution(target: str, vector: str, length: int, penalty: float) -> Col
     moments = [f"sum({target} * {vector}[{i}])" for i in range(length)]
 
     def solve(sums: pa.Array) -> pa.Array:
-        triangle, right = np.hsplit(_to_matrix(sums, len(rows) + length), [len(rows)])
+        triangle, right = np.hsplit(to_matrix(sums), [len(rows)])
         left = np.empty((len(sums), length, length))
         left[:, rows, columns] = left[:, columns, rows] = triangle
         return _to_vectors(np.linalg.solve(left + penalty * np.eye(length), right[..., None])[..., 0])
@@ -76,6 +77,6 @@ def partial_gram(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
     """For `mapInArrow`: the cells of X'X, where X holds a partition's vectors as rows."""
     total = np.zeros((length, length))
     for batch in batches:
-        vectors = _to_matrix(batch.column(0), length)
+        vectors = to_matrix(batch.column(0))
         total += vectors.T @ vectors
     yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
