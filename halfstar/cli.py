@@ -21,12 +21,13 @@ from halfstar.queries import find_analyses
 from halfstar.session import build_session
 from halfstar.settings import INTERACTION, SHRINKAGE, TOP_K
 from halfstar.sources.lines import read_lines
-from halfstar.sources.outputs import Output, Table
+from halfstar.sources.outputs import Output
 from halfstar.sources.tables import stream_files
 from halfstar.streaming import feed as feed_streams
 from halfstar.streaming import ingest as ingest_streams
 from halfstar.streaming import outcomes, serving
 from halfstar.streaming.runner import RunningJob
+from halfstar.streaming.tables import StreamTable
 
 # Folders that are watched for Parquet files with the schema of the named table.
 Feed = Annotated[DataFrame, "rating_feed"]
@@ -138,6 +139,12 @@ def analyse(name: str, data_dir: str, output: Output) -> DataFrame:
     return output.read(name)
 
 
+@command
+def show(table: DataFrame) -> DataFrame:
+    """Print the first current rows of a table that a job or a stream has written."""
+    return table
+
+
 @command
 def stream_archives(archive_folder: str, output: Output, interval: str = "") -> RunningJob:
     """Load zipped exports as they land in a folder."""
@@ -214,14 +221,22 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    folder, _, name = path.rstrip("/").rpartition("/")
+    out = Output(spark, folder or ".")
+    notes = out.table(name).latest_notes()
+    if not notes:
+        return spark.read.parquet(path)
+    return StreamTable.open(out, name).read() if "keys" in notes else out.read(name)
+
+
 def _open(spark: SparkSession, kind: object, value: str) -> object:
     if kind in (Output, ModelStore):
         return kind(spark, value)
     if get_origin(kind) is Annotated:
         return stream_files(spark, value, schema_of=get_args(kind)[1])
     if kind is DataFrame:
-        table = Table(spark, value)
-        return table.read() if table.count() else spark.read.parquet(value)
+        return _read(spark, value)
     return value
 
 

@@ -12,7 +12,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.formula import bias_score, clamp, rmse
+from halfstar.functions.formula import bias_score, clamp, rmse, squared_error
 from halfstar.functions.vectors import array_of
 from halfstar.models.bias import BiasGrid, item_effect, user_effect_column
 from halfstar.session import local_frame
@@ -68,13 +68,13 @@ def expand_over_shrinkage(attached: DataFrame, fitted: Sequence[float], lams: Se
     return expanded.withColumn("lam", _grid_array(lams)[F.col("index")]).withColumn("b_i", item_effect(F.col("lam")))
 
 
-def _expanded_score(c: float | None = None) -> Column:
-    return bias_score(F.col("mu"), F.col("b_i"), F.col("b_u"), c)
+def _additive_score() -> Column:
+    return bias_score(F.col("mu"), F.col("b_i"), F.col("b_u"))
 
 
 def shrinkage_curve(attached: DataFrame, fitted: Sequence[float], lams: Sequence[float]) -> Curve:
     """The RMSE of the unclamped mu + b_i + b_u at each shrinkage."""
-    return Curve.measure(expand_over_shrinkage(attached, fitted, lams), "lam", lams, _expanded_score())
+    return Curve.measure(expand_over_shrinkage(attached, fitted, lams), "lam", lams, _additive_score())
 
 
 def sweep_shrinkage(grid: BiasGrid, test: DataFrame, lams: Sequence[float] = SHRINKAGE_GRID) -> Curve:
@@ -91,9 +91,10 @@ def sweep_interaction(grid: BiasGrid, test: DataFrame, lam: float, cs: Sequence[
 def sweep_jointly(grid: BiasGrid, test: DataFrame, cs: Sequence[float]) -> dict[tuple[float, float], float]:
     """The RMSE of the full, clamped formula at each `(lam, c)`; empty if no row could be scored."""
     expanded = expand_over_shrinkage(grid.attach(test, grid.lams), grid.lams, grid.lams)
-    scores = [rmse(clamp(_expanded_score(c)), skip_unscored=True) for c in cs]
-    per_lam = expanded.groupBy("lam").agg(F.array(*scores).alias("scores")).collect()
-    return {(lam, c): score for lam, row in per_lam for c, score in zip(cs, row, strict=True)}
+    terms = expanded.withColumns({"additive": _additive_score(), "product": F.col("b_i") * F.col("b_u")})
+    squares = [F.sum(squared_error(clamp(F.expr(f"additive + {c}D * product")))) for c in cs]
+    per_lam = terms.groupBy("lam").agg(F.count("*"), F.array(*squares).alias("squares")).collect()
+    return {(lam, c): math.sqrt(total / n) for lam, n, row in per_lam for c, total in zip(cs, row, strict=True)}
 
 
 @dataclass(frozen=True)

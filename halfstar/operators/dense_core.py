@@ -6,28 +6,38 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import PAIR
 from halfstar.operators.joins import Keyed, lookup
 from halfstar.settings import MIN_RATINGS
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import checkpoint, stage
 
 
-def _keep_frequent(rows: DataFrame, key: str, minimum: int, n_rows: int) -> DataFrame:
-    frequent = rows.groupBy(key).count().where(F.col("count") >= minimum).select(key)
-    return lookup(rows, Keyed.numeric(frequent, key, max_rows=n_rows // minimum), how="left_semi")
+def _ids(counted: DataFrame, key: str) -> Keyed:
+    return Keyed(counted.select(key), key)
 
 
 def dense_core(ratings: DataFrame, minimum: int = MIN_RATINGS) -> DataFrame:
     """The largest set of rows in which each user has `minimum` distinct items, and vice versa.
 
-    Removing a user can push an item below the minimum and so on, so removal is repeated until
-    nothing changes. Every pass stages the remaining pairs, and the next reads only those.
+    Removing a user can push an item below the minimum and so on, so users and items are removed in
+    turn until none is left to remove. The pairs are written once. A pass looks up those of the
+    keys that it removes, which soon are few, and lowers their partners' counts.
     """
-    if minimum < 1:
-        raise ValueError(f"minimum must be positive, got {minimum}")
+    is_covered = F.col("count") >= minimum
     # Most users have too few rows to begin with, and need not be shuffled to remove repeats.
-    pairs = stage(_keep_frequent(ratings.select(*PAIR), "user_id", minimum, ratings.count()).distinct())
-    n_before, n_pairs = None, pairs.count()
-    while n_pairs and n_pairs != n_before:
-        of_frequent_items = _keep_frequent(pairs, "item_id", minimum, n_pairs)
-        pairs = stage(_keep_frequent(of_frequent_items, "user_id", minimum, n_pairs))
-        n_before, n_pairs = n_pairs, pairs.count()
-    members = (Keyed.numeric(pairs.select(key).distinct(), key, max_rows=n_pairs // minimum) for key in PAIR)
-    return lookup(ratings, *members, how="left_semi")
+    active = checkpoint(ratings.groupBy("user_id").count().where(is_covered))
+    pairs = stage(lookup(ratings.select(*PAIR), _ids(active, "user_id"), how="left_semi").distinct())
+    remaining = {key: checkpoint(pairs.groupBy(key).count()) for key in PAIR}
+
+    def remove_uncovered(key: str, partner: str) -> int:
+        uncovered = remaining[key].where(~is_covered).select(key)
+        n_removed = uncovered.count()
+        if n_removed:
+            gone = lookup(pairs, Keyed.numeric(uncovered, key, max_rows=n_removed), how="left_semi")
+            lost = remaining[partner].join(gone.groupBy(partner).agg(F.count("*").alias("lost")), partner, "left")
+            remaining[key] = remaining[key].where(is_covered)
+            remaining[partner] = checkpoint(lost.selectExpr(partner, "count - coalesce(lost, 0) AS count"))
+        return n_removed
+
+    remove_uncovered("user_id", "item_id")
+    turn = "item_id", "user_id"
+    while remove_uncovered(*turn):
+        turn = turn[::-1]
+    return lookup(ratings, *(_ids(remaining[key], key) for key in PAIR), how="left_semi")

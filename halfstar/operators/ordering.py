@@ -16,6 +16,8 @@ from halfstar.sources.scratch import stage
 
 _MAX_BUCKETS_PER_PASS = 2**17
 _MAX_BUCKETS_PER_SPAN = 2**12
+# Once the candidates have shrunk to this share, further passes read a copy of them.
+_WORTH_STAGING = 1 / 8
 # monotonically_increasing_id() holds the partition above this many bits of row number.
 _ROW_BITS = 33
 
@@ -83,6 +85,15 @@ def _narrow(group: int, below: int, ranks: Sequence[int], buckets: pd.DataFrame)
     return list(spans.values())
 
 
+def _settle(spans: Sequence[_Span], selections: dict[int, Selection]) -> list[_Span]:
+    """Enter the spans that hold a single value into their selection, and return the others."""
+    for span in spans:
+        if span.low == span.high:
+            found = Ranked(span.low, span.below, span.below + span.n_rows)
+            selections[span.group].at.update(dict.fromkeys(span.ranks, found))
+    return [span for span in spans if span.low != span.high]
+
+
 def select_ranks_by(
     rows: DataFrame,
     group: Column,
@@ -110,15 +121,8 @@ def select_ranks_by(
         selection = selections[int(key)] = Selection(int(histogram["n"].sum()))
         spans += _narrow(int(key), 0, sorted(set(ranks(selection.n_rows))), histogram)
 
-    while True:
-        for span in spans:
-            if span.low == span.high:
-                found = Ranked(span.low, span.below, span.below + span.n_rows)
-                selections[span.group].at.update(dict.fromkeys(span.ranks, found))
-        unsettled = [span for span in spans if span.low != span.high]
-        if not unsettled:
-            return selections
-
+    n_candidates = sum(selection.n_rows for selection in selections.values())
+    while unsettled := _settle(spans, selections):
         finer = min(_MAX_BUCKETS_PER_SPAN, max(2, _MAX_BUCKETS_PER_PASS // len(unsettled)))
         wanted = local_frame(
             spark,
@@ -126,9 +130,10 @@ def select_ranks_by(
             f"span int, group int, first {kind}, last {kind}, is_small boolean",
         ).withColumn("coarse", _bucket(F.col("first"), low, high, buckets))
         inside = candidates.join(F.broadcast(wanted), ["group", "coarse"]).where("value BETWEEN first AND last")
-        if any(span.n_rows > finer for span in unsettled):
-            inside = stage(inside)
-            candidates = inside.select("group", "value", "coarse")
+        sizes = [span.n_rows for span in unsettled]
+        if max(sizes) > finer and sum(sizes) < _WORTH_STAGING * n_candidates:
+            inside, n_candidates = stage(inside.hint("rebalance")), sum(sizes)
+            candidates = inside.select(*candidates.columns)
         # In a small span every value is its own bucket, which settles it.
         bucket = F.when(F.col("is_small"), F.col("value")).otherwise(
             _bucket(F.col("value"), F.col("first"), F.col("last"), finer)
@@ -136,6 +141,7 @@ def select_ranks_by(
         spans = []
         for i, histogram in _histogram(inside, "span", bucket):
             spans += _narrow(unsettled[i].group, unsettled[i].below, unsettled[i].ranks, histogram)
+    return selections
 
 
 def select_ranks(

@@ -8,7 +8,7 @@ No band is sorted. The leading digits of the digest serve as a numeric ticket, h
 last ticket that is drawn, and the draw becomes a plain filter.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -29,11 +29,8 @@ _TICKET_DIGITS = 13
 _TICKETS = 16**_TICKET_DIGITS
 _LIKELY_ERROR = 5
 _LIKELY_BUCKETS = 2**15
-_ROW_ID_BOUNDS = (0, 2**63)
 _SMALL_INPUT_ROWS_PER_CORE = 250_000
 
-_SortKey = tuple[Column, tuple[float, float]]
-
 
 @dataclass(frozen=True)
 class Bands:
@@ -49,9 +46,16 @@ class Bands:
         n_rows, edges = exact_quantiles(ratings, F.col("rating"), shares, RATING_SCALE)
         return cls(tuple(sorted(set(edges))[1:-1]), n_rows)
 
+    def choose(self, per_band: Callable[[int], Column]) -> Column:
+        """For each row, the expression that belongs to its band. A rating on a cut falls below it."""
+        chosen = per_band(len(self.cuts))
+        for band, cut in reversed(list(enumerate(self.cuts))):
+            chosen = F.when(F.col("rating") <= cut, per_band(band)).otherwise(chosen)
+        return chosen
+
     def band(self) -> Column:
-        """The number of cuts strictly below the row's rating."""
-        return sum(((F.col("rating") > cut).cast("int") for cut in self.cuts), F.lit(0))
+        """The row's band, counted from 0."""
+        return self.choose(F.lit)
 
 
 def _digest_part(seed: int, index: int) -> Column:
@@ -74,34 +78,33 @@ def _issue_tickets(ratings: DataFrame, n_rows: int, draws: Sequence[Draw]) -> Da
     return stage(ratings.withColumns({**tickets, "_row_id": F.monotonically_increasing_id()}))
 
 
-def _up_to(rows: DataFrame, key: Column, last: Ranked, rank: int, tie_breakers: Sequence[_SortKey]) -> Column:
+def _up_to(rows: DataFrame, key: Column, last: Ranked, rank: int, tie_breakers: Sequence[Column]) -> Column:
     """Selects the first `rank` rows, given the value `last` that `key` has at that rank."""
     if last.through == rank:
         return key <= last.value
-    (next_key, bounds), *others = tie_breakers
     tied, needed = rows.where(key == last.value), rank - last.below
-    next_last = select_ranks(tied, next_key, lambda _: [needed], bounds).at[needed]
-    return (key < last.value) | ((key == last.value) & _up_to(tied, next_key, next_last, needed, others))
+    ranges = tied.agg(*(F.array(F.min(each), F.max(each)) for each in tie_breakers)).first()
+    deciding = next(index for index, (low, high) in enumerate(ranges) if low < high)
+    next_key, *others = tie_breakers[deciding:]
+    next_last = select_ranks(tied, next_key, lambda _: [needed], ranges[deciding]).at[needed]
+    return F.when(key == last.value, _up_to(tied, next_key, next_last, needed, others)).otherwise(key < last.value)
 
 
 def _is_drawn(ticketed: DataFrame, bands: Bands, draw: Draw) -> Column:
     band, ticket = bands.band(), F.col(_ticket_column(draw.seed))
-    tie_breakers = [
-        (_digest_part(draw.seed, 1), (0, _TICKETS)),
-        (_digest_part(draw.seed, 2), (0, _TICKETS)),
-        (F.col("rating"), RATING_SCALE),
-        (F.col("_row_id"), _ROW_ID_BOUNDS),
-    ]
     # Tickets are uniform, so the last one drawn is almost surely this close to the share.
     margin = _LIKELY_ERROR / sqrt(bands.n_rows + 1)
     likely = (draw.share - margin) * _TICKETS, (draw.share + margin) * _TICKETS
     last_drawn = select_ranks_by(ticketed, band, ticket, lambda n: [ceil(n * draw.share)], likely, _LIKELY_BUCKETS)
-    drawn = F.lit(False)
-    for number, selection in last_drawn.items():
-        ((quota, last),) = selection.at.items()
-        in_quota = _up_to(ticketed.where(band == number), ticket, last, quota, tie_breakers)
-        drawn = F.when(band == number, in_quota).otherwise(drawn)
-    return drawn
+    tie_breakers = _digest_part(draw.seed, 1), _digest_part(draw.seed, 2), F.col("rating"), F.col("_row_id")
+
+    def in_quota(number: int) -> Column:
+        if number not in last_drawn:
+            return F.lit(False)
+        ((quota, last),) = last_drawn[number].at.items()
+        return _up_to(ticketed.where(band == number), ticket, last, quota, tie_breakers)
+
+    return bands.choose(in_quota)
 
 
 def flag_draws(ratings: DataFrame, **draws: Draw) -> DataFrame:

@@ -16,7 +16,9 @@ REJECTION_REASONS = ("blank", "bad_shape", "bad_id", "bad_rating", "off_scale")
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`(file_name, line)` for every line of the UTF-8 files in a folder."""
     files = spark.read.schema("line string").text(folder)
-    return files.select(F.col("_metadata.file_name"), "line")
+    # The name is percent-encoded, but a plus in it is a plus.
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return files.select(file_name.alias("file_name"), "line")
 
 
 def shape_problem() -> Column:

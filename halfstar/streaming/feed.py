@@ -1,7 +1,6 @@
 """Streams over the live rating feed alone. It is at-least-once, and each event counts once."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ def usable_events(feed: DataFrame, *columns: str) -> DataFrame:
 
 def _upsert(updates: DataFrame, keys: Sequence[str], out: Output, name: str, interval: str | None) -> RunningJob:
     table = StreamTable(out, name, keys)
-    return RunningJob(for_each_batch(updates, table.write, out, name, interval), table.read)
+    return RunningJob(for_each_batch(updates, table.write, out, name, interval), table.reader(updates.schema))
 
 
 def log_events(feed: DataFrame, out: Output, interval: str | None = None) -> RunningJob:
@@ -67,17 +66,17 @@ def track_daily_profile(feed: DataFrame, out: Output, interval: str | None = Non
     return _upsert(days, ["rating_date"], out, "daily_profile", interval)
 
 
-def read_item_effects(out: Output, lam: float = SHRINKAGE) -> DataFrame:
-    """`(item_id, n_i, mu, b_i)` as of the last batch that `track_item_effects` finished."""
-    totals = ItemTotals.stored(StreamTable(out, "item_totals", ["item_id"]).read())
-    return totals.effects(lam).select("item_id", "n_i", double(totals.mu).alias("mu"), "b_i")
-
-
-def track_item_effects(feed: DataFrame, out: Output, interval: str | None = None) -> RunningJob:
-    """Keep every item's count and rating total in `item_totals`.
+def track_item_effects(feed: DataFrame, out: Output, interval: str | None = None, lam: float = SHRINKAGE) -> RunningJob:
+    """Keep every item's count and rating total in `item_totals`. The result is `(item_id, n_i, mu, b_i)`.
 
     Each event moves mu and with it all effects, so these are derived on reading, not stored.
     """
     events = usable_events(feed, "item_id", "rating")
-    totals = events.groupBy("item_id").agg(F.count("*").alias("n_i"), F.sum("rating").alias("total"))
-    return replace(_upsert(totals, ["item_id"], out, "item_totals", interval), result=lambda: read_item_effects(out))
+    updates = events.groupBy("item_id").agg(F.count("*").alias("n_i"), F.sum("rating").alias("total"))
+    job = _upsert(updates, ["item_id"], out, "item_totals", interval)
+
+    def current_effects() -> DataFrame:
+        totals = ItemTotals.stored(job.result())
+        return totals.effects(lam).select("item_id", "n_i", double(totals.mu).alias("mu"), "b_i")
+
+    return RunningJob(job.stream, current_effects)

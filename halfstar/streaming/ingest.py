@@ -10,6 +10,7 @@ from halfstar.sources.archives import RATINGS_MEMBER, read_empty_archives, strea
 from halfstar.sources.lines import check_ratings, parse_ratings
 from halfstar.sources.outputs import Output
 from halfstar.sources.scratch import stage
+from halfstar.sources.tables import RATING_SCHEMA
 from halfstar.streaming.runner import RunningJob, for_each_batch
 from halfstar.streaming.tables import StreamTable
 
@@ -48,7 +49,7 @@ def ingest_archive_stream(archive_folder: str, out: Output, interval: str | None
         ledger.write(outcomes, batch_id)
 
     stream = stream_archives(out.spark, archive_folder)
-    return RunningJob(for_each_batch(stream, load, out, "archives", interval), ratings.read)
+    return RunningJob(for_each_batch(stream, load, out, "archives", interval), ratings.reader(RATING_SCHEMA))
 
 
 def ingest_line_stream(lines: DataFrame, movies: DataFrame, out: Output, interval: str | None = None) -> RunningJob:
@@ -61,4 +62,5 @@ def ingest_line_stream(lines: DataFrame, movies: DataFrame, out: Output, interva
         accepted.write(lookup(checked.where(reason.isNull()).select("line_id", *RATING_COLUMNS), catalogue), batch_id)
         rejected.write(checked.where(reason.isNotNull()).select(*batch.columns, reason), batch_id)
 
-    return RunningJob(for_each_batch(lines, route, out, "lines", interval), accepted.read)
+    result = accepted.reader(f"line_id bigint, {RATING_SCHEMA}, title string, genres string")
+    return RunningJob(for_each_batch(lines, route, out, "lines", interval), result)

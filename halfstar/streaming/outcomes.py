@@ -16,6 +16,9 @@ from halfstar.streaming.runner import RunningJob, for_each_batch
 from halfstar.streaming.tables import StreamTable
 
 MAX_WAIT_SECONDS = 7 * SECONDS_PER_DAY
+OUTCOME_SCHEMA = (
+    "request_id bigint, event_id bigint, user_id bigint, item_id bigint, rating double, wait_seconds bigint"
+)
 
 
 def match_outcomes(requests: DataFrame, events: DataFrame, max_wait: int = MAX_WAIT_SECONDS) -> DataFrame:
@@ -64,4 +67,4 @@ def track_outcomes(requests: DataFrame, feed: DataFrame, out: Output, interval:
         seen_events.write(new_events, batch_id)
 
     both = asked.unionByName(rated, allowMissingColumns=True)
-    return RunningJob(for_each_batch(both, match, out, "outcomes", interval), outcomes.read)
+    return RunningJob(for_each_batch(both, match, out, "outcomes", interval), outcomes.reader(OUTCOME_SCHEMA))

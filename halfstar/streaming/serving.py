@@ -28,7 +28,8 @@ def answer_requests(store: ModelStore, requests: DataFrame, out: Output, interva
     def answer(batch: DataFrame, batch_id: int) -> None:
         predictions.write(model.predict(batch).select("request_id", *PAIR, "prediction"), batch_id)
 
-    return RunningJob(for_each_batch(requests, answer, out, "predictions", interval), predictions.read)
+    result = predictions.reader("request_id bigint, user_id bigint, item_id bigint, prediction double")
+    return RunningJob(for_each_batch(requests, answer, out, "predictions", interval), result)
 
 
 def _frozen_model(store: ModelStore, out: Output) -> BiasModel:
@@ -56,7 +57,7 @@ def adapt_user_effects(store: ModelStore, feed: DataFrame, out: Output, interval
         effects.write(effects.plus(added).join(model.users, "user_id", "left").withColumns(adapted), batch_id)
 
     stream = for_each_batch(usable_events(feed, *PAIR, "rating"), adapt, out, "user_effects", interval)
-    return RunningJob(stream, lambda: effects.read().drop("event_sum"))
+    return RunningJob(stream, effects.reader("user_id bigint, n_events bigint, n_u bigint, b_u double"))
 
 
 def watch_error(store: ModelStore, feed: DataFrame, out: Output, interval: str | None = None) -> RunningJob:
@@ -83,4 +84,4 @@ def watch_error(store: ModelStore, feed: DataFrame, out: Output, interval: str |
 
     events = usable_events(feed, *PAIR, "rating", "received_at")
     stream = for_each_batch(events, measure, out, "rolling_error", interval)
-    return RunningJob(stream, lambda: periods.read().drop("squares"))
+    return RunningJob(stream, periods.reader("end_date date, n_scored bigint, n_cold bigint, rmse double"))

@@ -1,11 +1,13 @@
 """Tables that a stream appends to or upserts into, once per batch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halfstar.operators.joins import Keyed, lookup
+from halfstar.session import local_frame
 from halfstar.sources.outputs import Output
 from halfstar.sources.scratch import stage
 
@@ -29,6 +31,11 @@ class StreamTable:
         self._table = out.table(name)
         self._keys = list(keys)
 
+    @classmethod
+    def open(cls, out: Output, name: str) -> "StreamTable":
+        """A table that a stream has written, with the keys that it was given."""
+        return cls(out, name, out.table(name).get().notes["keys"])
+
     def exists(self) -> bool:
         """Whether any batch was written."""
         return self._table.count() > 0
@@ -41,6 +48,11 @@ class StreamTable:
             rows = lookup(rows, only, how="left_semi")
         return (self._newest(rows) if len(version.parts) > 1 else rows).drop(_BATCH)
 
+    def reader(self, schema: str | StructType) -> Callable[[], DataFrame]:
+        """A function that reads these columns, and gives no rows until the first batch is written."""
+        nothing = local_frame(self._table.spark, [], schema)
+        return lambda: self.read().select(*nothing.columns) if self.exists() else nothing
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless they were added before a restart."""
         if self._table.latest_notes().get(_BATCH, -1) >= batch_id:
@@ -49,7 +61,7 @@ class StreamTable:
             return
         absorbed = _parts_to_merge(self._table.count() + 1)
         stamped = rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
-        self._table.append(stamped, absorb=absorbed, condense=self._newest, batch_id=batch_id)
+        self._table.append(stamped, absorb=absorbed, condense=self._newest, batch_id=batch_id, keys=self._keys)
 
     def plus(self, increments: DataFrame) -> DataFrame:
         """For each key in `increments`, its numbers added to those stored under the same names."""

@@ -113,6 +113,6 @@ def test_the_stream_loads_each_archive_once_across_a_crash(tmp_path, out, crash_
     expected = [(1, 10, 4.0, 100), (2, 20, None, None), (3, 30, 2.5, 300), (3, None, 1.0, 1)]
     assert_same_rows(ingest_archive_stream(folder, out).finish(), expected)
 
-    ledger = StreamTable(out, "archives").read().selectExpr("substring_index(path, '/', -1)", "status")
+    ledger = StreamTable.open(out, "archives").read().selectExpr("substring_index(path, '/', -1)", "status")
     statuses = {"a": "loaded", "b": "copy", "empty": "damaged", "0": "copy", "c": "loaded", "cut": "damaged"}
     assert_same_rows(ledger, [(f"{name}.zip", status) for name, status in statuses.items()])

@@ -30,7 +30,7 @@ def test_from_text_files_to_predictions(spark, tmp_path, out):
 
     assert ModelStore(spark, model).load().lam == 1
     assert_same_rows(out.read("predictions"), [(1, 1, 20, "scored", 2.5), (2, None, 20, "unknown_user", None)])
-    assert_same_rows(StreamTable(live, "predictions").read(), out.read("predictions").drop("status"))
+    assert_same_rows(StreamTable.open(live, "predictions").read(), out.read("predictions").drop("status"))
 
 
 def test_an_analysis_is_stored_under_its_name(odd_data, out):
@@ -38,3 +38,12 @@ def test_an_analysis_is_stored_under_its_name(odd_data, out):
     assert_matches_sql(out.read("global_mean").toArrow(), GLOBAL_MEAN, odd_data)
     with pytest.raises(SystemExit, match="unknown analysis"):
         main(["analyse", "nothing", odd_data, out.folder])
+
+
+def test_show_prints_only_the_current_rows_of_an_upserted_table(spark, out, capsys):
+    table = StreamTable(out, "latest", ["key"])
+    for batch_id, value in enumerate(["outdated", "current"]):
+        table.write(spark.sql(f"SELECT 1 AS key, '{value}' AS value"), batch_id)
+    main(["show", out.path("latest")])
+    printed = capsys.readouterr().out
+    assert "current" in printed and "outdated" not in printed

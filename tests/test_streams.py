@@ -88,7 +88,7 @@ def test_a_crash_between_two_tables_loses_and_doubles_no_line(inbox, static_inpu
     arguments = inbox.streams["rating_lines"], static_inputs["movies"], out
     with crash_once(before_writing="rejected"):
         ingest.ingest_line_stream(*arguments).finish()
-    accepted, rejected = ingest.ingest_line_stream(*arguments).finish(), StreamTable(out, "rejected").read()
+    accepted, rejected = ingest.ingest_line_stream(*arguments).finish(), StreamTable.open(out, "rejected").read()
     assert_same_rows(accepted.select("line_id").union(rejected.select("line_id")), list(zip(range(len(RATING_LINES)))))
     assert all(row.line == RATING_LINES[row.line_id] and row.reason for row in rejected.collect())
 
@@ -125,3 +125,8 @@ def test_user_effects_keep_the_model_that_they_started_from(spark, inbox, out):
         inbox.put("rating_feed", number, [(number, 2, 10, 4.5, 1, NEW_YEAR)])
         effects = serving.adapt_user_effects(store, inbox.streams["rating_feed"], out).finish()
     assert_same_rows(effects, [(2, 2, 2, 0.5)])
+
+
+def test_a_stream_that_got_nothing_yet_has_an_empty_result(inbox, out):
+    result = feed.track_item_effects(inbox.streams["rating_feed"], out).finish()
+    assert (result.columns, result.count()) == (["item_id", "n_i", "mu", "b_i"], 0)
