@@ -6,7 +6,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.formula import clamp, double, square, without_noise
+from halfstar.functions.formula import NOISE, clamp, double, square, without_noise
 from halfstar.functions.ratings import rating_year
 from halfstar.functions.text import release_year
 from halfstar.functions.vectors import array_of
@@ -14,6 +14,7 @@ from halfstar.models.bias import BiasModel, ItemTotals, item_effect
 from halfstar.models.leaderboard import NO_SHRINKAGE
 from halfstar.operators.catalogue import titled_chart
 from halfstar.operators.frames import union_labelled
+from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import exact_quantiles
 from halfstar.operators.sampling import sample_rating_values
 from halfstar.session import local_frame
@@ -105,3 +106,38 @@ def explained_variance(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     measures = F.count("*").alias("n_groups"), share.alias("explained")
     shares = union_labelled("variable", {name: grouped.agg(*measures) for name, grouped in groups.items()})
     return shares.select("variable", "n_groups", "explained")
+
+
+def _variance_components(rows: DataFrame, key: str, value: Column) -> DataFrame:
+    """One-way analysis of variance for groups of unequal size, by the method of moments."""
+    groups = rows.groupBy(key).agg(
+        F.count("*").cast("double").alias("n"), F.sum(value).alias("total"), F.var_pop(value).alias("variance")
+    )
+    n, total = F.col("n"), F.col("total")
+    n_groups, n_rows = F.count("*"), F.sum(n)
+    noise = F.try_divide(F.sum(n * F.col("variance")), n_rows - n_groups)
+    between = F.sum(square(total) / n) - square(F.sum(total)) / n_rows
+    spread = F.try_divide(between - (n_groups - 1) * noise, n_rows - F.sum(square(n)) / n_rows)
+    return groups.agg(
+        n_groups.alias("n_keys"),
+        noise.alias("noise_variance"),
+        spread.alias("effect_variance"),
+        F.when(spread > NOISE, noise / spread).alias("lam"),
+    )
+
+
+def implied_shrinkage(ratings: DataFrame, lam: float = SHRINKAGE) -> DataFrame:
+    """The shrinkage that the ratings themselves suggest, for items and for users, without any search.
+
+    If effects are random, the best shrinkage is the variance of ratings around their key's effect
+    over the variance of the effects. It is null where the effects show no variance. Users are
+    measured net of the item effects at `lam`.
+    """
+    totals = ItemTotals.of(ratings)
+    centered = F.col("rating") - double(totals.mu)
+    with_items = lookup(ratings, totals.centered(), how="inner")
+    kinds = {
+        "item": _variance_components(ratings, "item_id", centered),
+        "user": _variance_components(with_items, "user_id", centered - item_effect(lam)),
+    }
+    return union_labelled("kind", kinds).select("kind", *kinds["item"].columns)

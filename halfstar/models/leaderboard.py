@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise, starmap
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.formula import clamp, double, rmse
+from halfstar.functions.formula import clamp, double, rmse, squared_error
 from halfstar.models.bias import BiasGrid, BiasModel, fit_grid, item_effect
 from halfstar.settings import INTERACTION, SHRINKAGE
 
@@ -57,10 +59,41 @@ def score_steps(attached: DataFrame, steps: Sequence[Step], first: int = 1) -> D
     return attached.agg(F.array(*rows).alias("steps")).select(F.inline("steps"))
 
 
+def _fit_fixed_steps(train: DataFrame, test: DataFrame, lam: float, c: float) -> tuple[DataFrame, list[Step]]:
+    grid = fit_grid(train, [NO_SHRINKAGE, lam])
+    return grid.attach(test, grid.lams), untuned_steps(grid, lam) + _finishing_steps(grid, lam, c)
+
+
 def fixed_ladder(train: DataFrame, test: DataFrame, lam: float = SHRINKAGE, c: float = INTERACTION) -> DataFrame:
     """Score the six models that need no search."""
-    grid = fit_grid(train, [NO_SHRINKAGE, lam])
-    return score_steps(grid.attach(test, grid.lams), untuned_steps(grid, lam) + _finishing_steps(grid, lam, c))
+    return score_steps(*_fit_fixed_steps(train, test, lam, c))
+
+
+def ladder_gains(train: DataFrame, test: DataFrame, lam: float = SHRINKAGE, c: float = INTERACTION) -> DataFrame:
+    """How much each step of `fixed_ladder` lowers the mean squared error, and whether chance could do that.
+
+    Two steps are compared on the same rows, which detects far smaller gains than two separate
+    intervals would. A user's errors are alike, so the standard error treats users, not rows, as
+    independent. `is_significant` is a two-sided test at 5%.
+    """
+    attached, steps = _fit_fixed_steps(train, test, lam, c)
+    gains = [squared_error(before.prediction) - squared_error(after.prediction) for before, after in pairwise(steps)]
+    per_user = attached.groupBy("user_id").agg(
+        F.count("*").cast("double").alias("n"),
+        *(F.sum(gain).alias(step.method) for gain, step in zip(gains, steps[1:], strict=True)),
+    )
+
+    def summary(number: int, step: Step) -> Column:
+        gain, n = F.col(step.method), F.col("n")
+        mean = F.sum(gain) / F.sum(n)
+        scatter = F.sum(gain * gain) - 2 * mean * F.sum(gain * n) + mean * mean * F.sum(n * n)
+        error = F.sqrt(F.greatest(scatter, F.lit(0.0))) / F.sum(n)
+        fields = {"step": F.lit(number), "method": F.lit(step.method), "mse_gain": mean, "standard_error": error}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    rows = per_user.agg(F.array(*starmap(summary, enumerate(steps[1:], start=2))).alias("steps"))
+    is_significant = F.abs("mse_gain") > NormalDist().inv_cdf(0.975) * F.col("standard_error")
+    return rows.select(F.inline("steps")).withColumn("is_significant", is_significant)
 
 
 def validation_score(final: BiasModel, predictions: DataFrame, step: int = 1) -> DataFrame:

@@ -64,7 +64,7 @@ def expand_over_shrinkage(attached: DataFrame, fitted: Sequence[float], lams: Se
     """One row per attached test row and `lam`, with `b_i` and `b_u`. `fitted` is what `fit_users` got."""
     lams = list(dict.fromkeys(lams))
     user_effects = array_of(user_effect_column(fitted.index(lam)) for lam in lams)
-    expanded = attached.select("rating", "mu", "n_i", "s_i", F.posexplode(user_effects).alias("index", "b_u"))
+    expanded = attached.select("rating", "mu", "n_i", "s_i", "n_u", F.posexplode(user_effects).alias("index", "b_u"))
     return expanded.withColumn("lam", _grid_array(lams)[F.col("index")]).withColumn("b_i", item_effect(F.col("lam")))
 
 
@@ -97,6 +97,26 @@ def sweep_jointly(grid: BiasGrid, test: DataFrame, cs: Sequence[float]) -> dict[
     return {(lam, c): math.sqrt(total / n) for lam, n, row in per_lam for c, total in zip(cs, row, strict=True)}
 
 
+def sweep_separately(grid: BiasGrid, test: DataFrame, user_lams: Sequence[float]) -> dict[tuple[float, float], float]:
+    """The RMSE of mu + b_i + b_u at each pair of the grid's item shrinkage and a user shrinkage.
+
+    A user's sum of residuals depends on the item shrinkage only, so the pairs need no further fit.
+    """
+    expanded = expand_over_shrinkage(grid.attach(test, grid.lams), grid.lams, grid.lams)
+    rescaled = expanded.withColumn("user_lam", F.explode(_grid_array(user_lams))).withColumn(
+        "b_u", F.expr("b_u * (n_u + lam) / (n_u + user_lam)")
+    )
+    points = rescaled.groupBy("lam", "user_lam").agg(rmse(_additive_score())).collect()
+    return {(lam, user_lam): score for lam, user_lam, score in points}
+
+
+def score_table(spark: SparkSession, scores: Mapping[tuple[float, ...], float | None], *parameters: str) -> DataFrame:
+    """`(*parameters, rmse, is_best)` for the points of a grid. Without scores no row is best."""
+    best = lowest(scores)
+    rows = [(*point, score, score is not None and point == best) for point, score in scores.items()]
+    return local_frame(spark, rows, "".join(f"{name} double, " for name in parameters) + "rmse double, is_best boolean")
+
+
 @dataclass(frozen=True)
 class Tuning:
     """The outcome of choosing first the shrinkage and then, keeping it, the interaction weight."""

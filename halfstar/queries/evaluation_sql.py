@@ -32,6 +32,13 @@ def _holdout(seed: int) -> str:
         FROM draw{seed})"""
 
 
+def _with_effect(step: int, *keys: str) -> str:
+    group = f"OVER (PARTITION BY {', '.join(keys)})"
+    effect = f"sum(if(is_train, rating - p.score, 0)) {group} / (count(*) FILTER (is_train) {group} + 4)"
+    is_known = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    return f"step{step} AS (SELECT * REPLACE (p.score + if({is_known}, {effect}, 0) AS score) FROM step{step - 1} p)"
+
+
 EVALUATE_MODEL_LADDER = f"""
 WITH {_SCORED_TWICE}
 SELECT 1 AS step, 'global_mean' AS method, count(*) AS n_scored, {rmse("mu")} AS rmse FROM probe_scored WHERE lam = 0
@@ -41,6 +48,44 @@ UNION ALL SELECT 4, 'regularized', count(*), {rmse("mu + b_i + b_u")} FROM probe
 UNION ALL SELECT 5, 'clamped', count(*), {rmse(clamped("mu + b_i + b_u"))} FROM probe_scored WHERE lam = 4
 UNION ALL SELECT 6, 'interaction', count(*), {rmse(full_formula())} FROM probe_scored WHERE lam = 4"""
 
+LADDER_GAIN_SIGNIFICANCE = f"""
+WITH {_SCORED_TWICE},
+predicted AS (
+    SELECT p.user_id, rating, mu + i.b_i + u.b_u AS shrunken,
+        [mu, mu + p.b_i, mu + p.b_i + p.b_u, shrunken, {clamped("shrunken")},
+            {clamped("shrunken - 0.3 * i.b_i * u.b_u")}] AS steps
+    FROM probe_scored p
+    JOIN history_items i ON p.item_id = i.item_id AND i.lam = 4
+    JOIN history_users u ON p.user_id = u.user_id AND u.lam = 4
+    WHERE p.lam = 0),
+gains AS (
+    SELECT step, user_id, pow(rating - steps[step - 1], 2) - pow(rating - steps[step], 2) AS gain,
+        avg(gain) OVER (PARTITION BY step) AS mean
+    FROM (SELECT *, unnest([2, 3, 4, 5, 6]) AS step FROM predicted)),
+per_user AS (
+    SELECT step, any_value(mean) AS mean, sum(gain - mean) AS excess, count(*) AS n FROM gains GROUP BY step, user_id)
+SELECT step, method, any_value(mean) AS mse_gain, sqrt(sum(excess * excess)) / sum(n) AS standard_error,
+    abs(mse_gain) > 1.959963984540054 * standard_error AS is_significant
+FROM (VALUES (2, 'item_effect'), (3, 'item_user_effect'), (4, 'regularized'), (5, 'clamped'), (6, 'interaction'))
+    methods(step, method)
+LEFT JOIN per_user USING (step) GROUP BY step, method"""
+
+FURTHER_EFFECTS_RMSE = f"""
+WITH {HISTORY}, {PROBE}, {fitted()},
+together AS (SELECT *, true AS is_train FROM history UNION ALL SELECT *, false FROM probe), {scored("together")},
+step1 AS (
+    SELECT is_train, user_id, rating, genres, nullif(regexp_extract(title, '[(]([0-9]{{4}})[)]$', 1), '') AS released,
+        {RATING_DATE} AS rated_on, year(rated_on) AS rated_in, mu + b_i + b_u AS score
+    FROM together_scored LEFT JOIN movies USING (item_id)),
+{_with_effect(2, "genres")}, {_with_effect(3, "released")}, {_with_effect(4, "rated_in")},
+{_with_effect(5, "user_id", "genres")}, {_with_effect(6, "user_id", "rated_on")}
+SELECT 1 AS step, 'item_user' AS method, count(*) AS n_scored, {rmse("score")} AS rmse FROM step1 WHERE NOT is_train
+UNION ALL SELECT 2, 'genres', count(*), {rmse("score")} FROM step2 WHERE NOT is_train
+UNION ALL SELECT 3, 'release_year', count(*), {rmse("score")} FROM step3 WHERE NOT is_train
+UNION ALL SELECT 4, 'rating_year', count(*), {rmse("score")} FROM step4 WHERE NOT is_train
+UNION ALL SELECT 5, 'user_genres', count(*), {rmse("score")} FROM step5 WHERE NOT is_train
+UNION ALL SELECT 6, 'user_day', count(*), {rmse("score")} FROM step6 WHERE NOT is_train"""
+
 REPEATED_HOLDOUT_RMSE = f"""
 WITH {HISTORY}, {", ".join(map(_holdout, _SEEDS))}
 {" UNION ALL ".join(f"SELECT * FROM result{seed}" for seed in _SEEDS)}"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.operators import profile
 from halfstar.operators.splits import hold_out, split_datasets
 from halfstar.plans import study
 from halfstar.queries.inputs import history, movies, scratch_output
@@ -14,11 +15,24 @@ def dev_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.write_profile(dev, movies(spark, data_dir), scratch_output(spark))
 
 
+def format_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`dev_profile_report` for people: its column names and figures as labelled lines of text."""
+    columns = profile.enriched_columns(history(spark, data_dir), movies(spark, data_dir))
+    return profile.report_lines(dev_profile_report(spark, data_dir), columns)
+
+
 def fit_predict_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test row with the predictions of the four untuned models."""
     return study.evaluate_untuned(split_datasets(history(spark, data_dir)), scratch_output(spark))
 
 
+def append_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results table to which `fit_predict_evaluate` has appended each model's labelled RMSE."""
+    out = scratch_output(spark)
+    study.evaluate_untuned(split_datasets(history(spark, data_dir)), out)
+    return out.read("results")
+
+
 def tune_refit_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every validation row with its prediction, after tuning on test and refitting on all of dev."""
     return study.tune_and_validate(split_datasets(history(spark, data_dir)), scratch_output(spark))

@@ -41,6 +41,11 @@ UNION ALL SELECT 'top_items', CAST(place AS INT), title, item_id, NULL, n
     FROM top_items LEFT JOIN movies USING (item_id) WHERE place <= 10
 UNION ALL SELECT 'top_ratings', CAST(place AS INT), NULL, NULL, rating, n FROM top_ratings WHERE place <= 10"""
 
+FORMAT_LABELS = f"""
+SELECT translate(concat_ws(' ', section, item_id, label, rating), chr(13) || chr(10), '  ') || ': ' || n AS line
+FROM ({DEV_PROFILE_REPORT})
+UNION ALL SELECT 'column: ' || unnest(['user_id', 'item_id', 'rating', 'ts', 'title', 'genres'])"""
+
 FIT_PREDICT_EVALUATE = f"""
 WITH {DATASETS}, {fitted("train", "SELECT unnest([0, 4]) AS lam")}, {scored("test", "train")}
 SELECT t.user_id, t.item_id, rating, ts, {_snapped("mu")} AS pred_mean, {_snapped("mu + t.b_i")} AS pred_item,
@@ -69,3 +74,5 @@ UNION ALL SELECT 5, 'tuned_lambda', {_LAM}, NULL, count(*), {rmse("mu + b_i + b_
 UNION ALL SELECT 6, 'clamped', {_LAM}, NULL, count(*), {rmse(clamped("mu + b_i + b_u"))} FROM at_best_lam
 UNION ALL SELECT 7, 'interaction', {_LAM}, {_C}, count(*), {rmse(full_formula(_C))} FROM at_best_lam
 UNION ALL SELECT 8, 'final_validation', {_LAM}, {_C}, count(*), {rmse(full_formula(_C))} FROM validation_scored"""
+
+APPEND_RESULTS = f"SELECT * FROM ({MODEL_LEADERBOARD}) WHERE step <= 4"

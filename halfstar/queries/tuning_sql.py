@@ -15,6 +15,7 @@ from halfstar.queries.inputs_sql import (
 _SWEPT = f"{HISTORY}, {PROBE}, {fitted(lams=LAM_GRID)}, {scored()}"
 _TUNED = f"{_SWEPT}, {tuned()}"
 _FOLDS = range(5)
+_WIDE_GRID = "unnest(CAST([0.5, 1, 2, 4, 8, 16] AS DOUBLE[]))"
 
 _LAM_CURVE = """
 SELECT CAST(row_number() OVER (ORDER BY lam) AS INT) AS grid_no, lam, n_scored, rmse,
@@ -68,3 +69,32 @@ lam_curve AS (
     SELECT lam, count(rating) AS n_scored, {rmse("mu + b_i + b_u")} AS rmse
     FROM ({LAM_GRID}) LEFT JOIN pooled USING (lam) GROUP BY lam)
 {_LAM_CURVE}"""
+
+TUNE_SEPARATE_LAMBDAS = f"""
+WITH {HISTORY}, {PROBE}, {fitted(lams=f"SELECT {_WIDE_GRID} AS lam")},
+points AS (SELECT lam, {_WIDE_GRID} AS user_lam FROM (SELECT {_WIDE_GRID} AS lam)),
+users AS (
+    SELECT lam, user_lam, user_id, sum(rating - (SELECT mu FROM history_mean) - b_i) / (count(*) + user_lam) AS b_u
+    FROM history JOIN history_items USING (item_id) JOIN points USING (lam) GROUP BY lam, user_lam, user_id),
+measured AS (
+    SELECT lam, user_lam, {rmse("(SELECT mu FROM history_mean) + b_i + b_u")} AS rmse
+    FROM probe JOIN history_items USING (item_id) JOIN users USING (user_id, lam) GROUP BY lam, user_lam)
+SELECT lam AS item_lam, user_lam, rmse,
+    rmse IS NOT NULL AND row_number() OVER (ORDER BY rmse, lam, user_lam) = 1 AS is_best
+FROM points LEFT JOIN measured USING (lam, user_lam)"""
+
+ESTIMATE_SHRINKAGE = f"""
+WITH {HISTORY}, {fitted()},
+observed AS (
+    SELECT 'item' AS kind, item_id AS id, rating AS value FROM history
+    UNION ALL SELECT 'user', user_id, rating - b_i FROM history JOIN history_items USING (item_id)),
+placed AS (
+    SELECT *, count(*) OVER own AS n, avg(value) OVER own AS own_mean, avg(value) OVER (PARTITION BY kind) AS mean
+    FROM observed WINDOW own AS (PARTITION BY kind, id)),
+components AS (
+    SELECT kind, count(DISTINCT id) AS n_keys,
+        sum(pow(value - own_mean, 2)) / nullif(count(id) - n_keys, 0) AS noise_variance,
+        (sum(pow(own_mean - mean, 2)) - (n_keys - 1) * noise_variance) / nullif(count(id) - avg(n), 0)
+            AS effect_variance
+    FROM (SELECT unnest(['item', 'user']) AS kind) LEFT JOIN placed USING (kind) GROUP BY kind)
+SELECT *, CASE WHEN effect_variance > 1e-9 THEN noise_variance / effect_variance END AS lam FROM components"""

@@ -33,6 +33,7 @@ SHRINKAGE = 4.0
 INTERACTION = -0.3
 SHRINKAGE_GRID = tenths(30, 60)
 INTERACTION_GRID = tenths(-10, 10)
+WIDE_SHRINKAGE_GRID = (0.5, 1.0, 2.0, 4.0, 8.0, 16.0)
 POPULAR_ABOVE = 2000
 MIN_RATINGS = 20
 SAMPLE_SIZE = 1000
