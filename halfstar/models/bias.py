@@ -9,7 +9,7 @@
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,6 +103,7 @@ class BiasModel:
 
     items: DataFrame
     users: DataFrame
+    n_rows: int
     n_items: int
     n_users: int
     mu: float | None
@@ -118,6 +119,17 @@ class BiasModel:
         """The user effects as a lookup table."""
         return Keyed.numeric(self.users, "user_id", max_rows=self.n_users)
 
+    def part_for(self, batch: DataFrame) -> "BiasModel":
+        """The effects that a small batch needs. A large model is then scanned for it, not shuffled."""
+        if self.item_table().fits_broadcast and self.user_table().fits_broadcast:
+            return self
+        n = batch.count()
+        items, users = (
+            lookup(effects, Keyed.numeric(batch.select(key).distinct(), key, max_rows=n), how="left_semi")
+            for effects, key in ((self.items, "item_id"), (self.users, "user_id"))
+        )
+        return replace(self, items=items, users=users, n_items=min(n, self.n_items), n_users=min(n, self.n_users))
+
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add `mu`, `n_i`, `b_i`, `n_u` and `b_u`, null for an unseen id. `how="inner"` drops such rows."""
         return lookup(rows, self.item_table(), self.user_table(), how=how).withColumn("mu", double(self.mu))
@@ -167,7 +179,8 @@ class BiasGrid:
     def model(self, lam: float, c: float = INTERACTION) -> BiasModel:
         """The model at one of the shrinkages. Nothing is fitted again."""
         users = self.users.select("user_id", "n_u", F.col(self._user_column(lam)).alias("b_u"))
-        return BiasModel(self.totals.effects(lam), users, self.totals.n_items, self.n_users, self.totals.mu, lam, c)
+        totals = self.totals
+        return BiasModel(totals.effects(lam), users, totals.n_rows, totals.n_items, self.n_users, totals.mu, lam, c)
 
 
 def fit_grid(train: DataFrame, lams: Sequence[float], totals: ItemTotals | None = None) -> BiasGrid:

@@ -4,21 +4,19 @@ Drawing n rows with replacement picks each row about Poisson(1) times, independe
 others. So every task can resample its own rows, and only two sums per resample are combined.
 """
 
-from math import ceil
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.formula import double, squared_error
-from halfstar.session import ship_with_tasks, shuffle_partitions
+from halfstar.session import partitions_for, ship_with_tasks
 from halfstar.settings import SAMPLE_SEED
 from halfstar.sources.scratch import checkpoint
 
 ship_with_tasks(__name__)
 
-_ROWS_PER_BUCKET = 8192
+_VALUES_PER_BUCKET = 8192
 
 
 def rmse_interval(
@@ -40,12 +38,12 @@ def rmse_interval(
     rounded = error.cast("float").alias("rounded")
     errors = checkpoint(predictions.groupBy(rounded).agg(F.count("*").alias("n"), F.sum(error).alias("total")))
     pooled_rmse = F.sqrt(F.try_divide(F.sum("total"), F.sum("n")))
-    n_scored, observed = errors.agg(F.zeroifnull(F.sum("n")), pooled_rmse).first()
+    n_values, n_scored, observed = errors.agg(F.count("*"), F.zeroifnull(F.sum("n")), pooled_rmse).first()
 
-    bucket = F.pmod(F.xxhash64("rounded"), F.lit(max(1, ceil(n_scored / _ROWS_PER_BUCKET))))
+    bucket = F.pmod(F.xxhash64("rounded"), F.lit(n_values // _VALUES_PER_BUCKET + 1))
     sums = (
         errors.withColumn("bucket", bucket)
-        .repartition(shuffle_partitions(predictions.sparkSession), "bucket")
+        .repartition(partitions_for(predictions.sparkSession, n_values, _VALUES_PER_BUCKET), "bucket")
         .groupBy("bucket")
         .applyInPandas(resample, "resample int, n bigint, total double")
     )

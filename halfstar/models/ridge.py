@@ -81,7 +81,7 @@ def fit_jointly(
     scaled = residual / (F.col("n_i") + lam)
     progress = F.sum(residual * scaled), F.zeroifnull(F.max(F.abs(residual) / F.col("margin")))
 
-    with RatingMatrix(_centered(ratings, totals.mu), totals.n_items, item_values=1) as matrix:
+    with RatingMatrix(_centered(ratings, totals.mu), totals.n_rows, totals.n_items, item_values=1) as matrix:
         state = _starting_state(matrix, totals, lam)
         energy, bound = state.agg(*progress).first()
         iterations, earlier_energy = 0, energy
@@ -100,7 +100,7 @@ def fit_jointly(
     if bound > tolerance:
         _log.warning("joint fit stopped after %d iterations, within %.2g of the minimum", iterations, bound)
     items = state.select("item_id", "n_i", "total", "b_i")
-    model = BiasModel(items, users, totals.n_items, users.count(), totals.mu, lam, c=0.0)
+    model = BiasModel(items, users, totals.n_rows, totals.n_items, users.count(), totals.mu, lam, c=0.0)
     return JointFit(model, iterations, bound, bound <= tolerance)
 
 
@@ -141,7 +141,7 @@ def alternating_curve(train: DataFrame, test: DataFrame, passes: int = 10, lam:
     first_items = items = totals.effects(lam).select("item_id", "b_i")
     refitted = F.col("train_sum") / (F.col("train_n") + lam)
     history = []
-    with RatingMatrix(rows, totals.n_items, item_values=1) as matrix:
+    with RatingMatrix(rows, totals.n_rows, totals.n_items, item_values=1) as matrix:
         for number in range(1, passes + 1):
             history.append(checkpoint(_pass_sums(matrix, items, lam).withColumn("round_no", F.lit(number))))
             items = history[-1].select("item_id", refitted.alias("b_i"))

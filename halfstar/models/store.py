@@ -11,7 +11,7 @@ from halfstar.models.bias import BiasModel
 from halfstar.session import concurrently
 from halfstar.sources.outputs import Version, Versions
 
-_SCALARS = ("n_items", "n_users", "mu", "lam", "c")
+_SCALARS = ("n_rows", "n_items", "n_users", "mu", "lam", "c")
 
 
 class ModelStore(Versions):

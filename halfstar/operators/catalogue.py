@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.joins import Keyed, lookup
 from halfstar.operators.ordering import top_places
-from halfstar.session import local_frame
 
 CATALOGUE_COLUMNS = ("item_id", "title", "genres")
 
@@ -32,7 +31,6 @@ def titled_chart(items: DataFrame, movies: DataFrame, k: int, merit: Column) ->
     The winners are fetched first so that their ids reach the catalogue scan as a filter.
     """
     top = top_places(items, k, merit.desc(), "item_id")
-    winners = top.collect()
-    listed = movies.where(F.col("item_id").isin([row.item_id for row in winners]))
-    chart = with_titles(local_frame(items.sparkSession, winners, top.schema), F.broadcast(listed))
+    listed = movies.where(F.col("item_id").isin([row.item_id for row in top.collect()]))
+    chart = with_titles(top, F.broadcast(listed))
     return chart.select("place", *chart.drop("place").columns)

@@ -8,8 +8,9 @@ from math import ceil, floor
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from halfstar.session import local_frame
 from halfstar.sources.scratch import stage
@@ -180,6 +181,7 @@ def with_place(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def top_places(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
-    """The first `k` rows in a total order, numbered from 1 as `place`. Each task passes on only `k`."""
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
+    """Fetch the first `k` rows in a total order, numbered from 1 as `place`. Each task passes on only `k`."""
+    top = enumerate(rows.orderBy(*order).limit(k).collect(), start=1)
+    schema = StructType([StructField("place", IntegerType()), *rows.schema])
+    return local_frame(rows.sparkSession, [(place, *row) for place, row in top], schema)

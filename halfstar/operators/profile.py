@@ -112,7 +112,7 @@ def report_lines(rows: DataFrame, column_names: list[str]) -> DataFrame:
     lines = rows.select("section", "place", labelled(on_one_line, F.col("n")).alias("line"))
     names = local_frame(rows.sparkSession, enumerate(column_names), "place int, name string")
     header = names.select(F.lit("column"), "place", labelled(F.lit("column"), F.col("name")))
-    return lines.union(header).coalesce(1).sortWithinPartitions("section", "place").select("line")
+    return lines.union(header).orderBy("section", "place").select("line")
 
 
 def integrity_findings(ratings: DataFrame, movies: DataFrame, min_items: int = MIN_RATINGS) -> DataFrame:

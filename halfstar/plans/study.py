@@ -1,7 +1,5 @@
 """The rating study: profile, diagnostics, tuning, final fit and leaderboard, singly or end to end."""
 
-import logging
-from collections.abc import Callable
 from functools import cache, partial
 
 from pyspark.sql import DataFrame
@@ -13,18 +11,17 @@ from halfstar.models import diagnostics
 from halfstar.models.bias import BiasGrid, BiasModel, ItemTotals, fit, fit_grid
 from halfstar.models.leaderboard import NO_SHRINKAGE, leaderboard, score_steps, untuned_steps, validation_score
 from halfstar.models.store import ModelStore
-from halfstar.models.tuning import Tuning, tune
+from halfstar.models.tuning import Tuning, lowest, tune
 from halfstar.operators import profile
 from halfstar.operators.frames import union_all
 from halfstar.operators.splits import Datasets
 from halfstar.plans.ingest import ingest_archives
 from halfstar.plans.prepare import prepare_datasets, read_datasets
+from halfstar.plans.progress import Progress
 from halfstar.session import concurrently
 from halfstar.settings import DEFAULT_STUDY, SHRINKAGE, StudySettings
 from halfstar.sources.archives import describe_folder
-from halfstar.sources.outputs import Output, Versions
-
-_log = logging.getLogger(__name__)
+from halfstar.sources.outputs import Output
 
 
 def write_profile(dev: DataFrame, movies: DataFrame, out: Output) -> DataFrame:
@@ -107,59 +104,41 @@ def compare_models(sets: Datasets, out: Output, settings: StudySettings = DEFAUL
     return out.read("leaderboard")
 
 
-class _Progress:
-    """Which stages of a run are finished. Other input or settings start the run afresh."""
+def _run_model_stages(sets: Datasets, out: Output, settings: StudySettings, progress: Progress) -> None:
+    # Fitted by whichever stage needs it first, so not at all if both are finished.
+    grid = cache(partial(_fit_ladder, sets.train, settings))
 
-    def __init__(self, out: Output, fingerprint: str) -> None:
-        self._record = Versions(out.spark, out.path("progress"))
-        self._fingerprint = fingerprint
-        notes = self._record.latest_notes()
-        self._finished: dict[str, dict] = {}
-        if notes.get("fingerprint") == fingerprint:
-            self._finished = notes["finished"]
-        else:
-            self._save()
+    def search() -> None:
+        _write_curves(tune(grid(), sets.test, settings.lam_grid, settings.c_grid), out)
 
-    def _save(self) -> None:
-        self._record.commit(fingerprint=self._fingerprint, finished=self._finished)
+    def refit() -> None:
+        lam, c = (lowest(dict(out.read(f"{name}_curve").select(name, "rmse").collect())) for name in ("lam", "c"))
+        _refit_and_save(sets.dev, lam, c, out)
 
-    def run(self, name: str, stage: Callable[[], object]) -> dict:
-        """Run a stage unless it is finished. A dict that it returns is kept for later runs."""
-        if name in self._finished:
-            _log.info("stage %s is already finished", name)
-        else:
-            _log.info("running stage %s", name)
-            outcome = stage()
-            self._finished[name] = outcome if isinstance(outcome, dict) else {}
-            self._save()
-        return self._finished[name]
+    def score() -> None:
+        final = ModelStore(out.spark, out.path("model")).load()
+        out.write(leaderboard=leaderboard(grid(), sets.test, final, sets.validation, settings.untuned_lam))
+
+    progress.run("tune", search)
+    progress.run("refit", refit)
+    progress.run("score", score)
 
 
 def run_study(archive_folder: str, out: Output, settings: StudySettings = DEFAULT_STUDY) -> DataFrame:
     """Go from a folder of zipped exports to a saved model, and return its leaderboard.
 
     Every stage reads what earlier ones stored in `out`. After a stop, call it again with the same
-    arguments and it continues with the first unfinished stage.
+    arguments and it runs only the unfinished stages.
     """
-    progress = _Progress(out, f"{describe_folder(out.spark, archive_folder)} {settings}")
-    progress.run("ingest", lambda: ingest_archives(archive_folder, out))
-    movies = out.read("catalogue")
-    progress.run("split", lambda: prepare_datasets(out.read("ratings"), movies, out, settings))
+    progress = Progress(out, fingerprint=f"{describe_folder(out.spark, archive_folder)} {settings}")
+    progress.run("ingest", ingest_archives, archive_folder, out)
+    ratings, movies = out.read("ratings"), out.read("catalogue")
+    progress.run("split", prepare_datasets, ratings, movies, out, settings)
     sets = read_datasets(out)
-    progress.run("profile", lambda: write_profile(sets.dev, movies, out))
-    progress.run("diagnostics", lambda: write_diagnostics(sets.train, movies, out, settings.untuned_lam))
-    grid = cache(lambda: _fit_ladder(sets.train, settings))
-
-    def choose_parameters() -> dict:
-        tuning = tune(grid(), sets.test, settings.lam_grid, settings.c_grid)
-        _write_curves(tuning, out)
-        return {"lam": tuning.lam, "c": tuning.c}
-
-    def score() -> None:
-        final = ModelStore(out.spark, out.path("model")).load()
-        out.write(leaderboard=leaderboard(grid(), sets.test, final, sets.validation, settings.untuned_lam))
-
-    best = progress.run("tune", choose_parameters)
-    progress.run("refit", lambda: _refit_and_save(sets.dev, best["lam"], best["c"], out))
-    progress.run("score", score)
+    concurrently(
+        out.spark,
+        partial(progress.run, "profile", write_profile, sets.dev, movies, out),
+        partial(progress.run, "diagnostics", write_diagnostics, sets.train, movies, out, settings.untuned_lam),
+        partial(_run_model_stages, sets, out, settings, progress),
+    )
     return out.read("leaderboard")

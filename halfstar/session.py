@@ -44,6 +44,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, n_rows: int, worth_a_task: int) -> int:
+    """`shuffle_partitions`, or fewer if they would each get fewer rows than are worth a task."""
+    return max(1, min(shuffle_partitions(spark), n_rows // worth_a_task))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few Python rows. Passing them as Arrow avoids starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -52,6 +52,14 @@ def ingest_archive_stream(archive_folder: str, out: Output, interval: str | None
     return RunningJob(for_each_batch(stream, load, out, "archives", interval), ratings.reader(RATING_SCHEMA))
 
 
+def _entries_for(batch: DataFrame, catalogue: Keyed) -> Keyed:
+    """A catalogue that is too large to broadcast is scanned for a batch's items, not shuffled."""
+    if catalogue.fits_broadcast:
+        return catalogue
+    wanted = Keyed(batch.select("item_id").distinct(), "item_id")
+    return by_item(stage(lookup(catalogue.frame, wanted, how="left_semi")))
+
+
 def ingest_line_stream(lines: DataFrame, movies: DataFrame, out: Output, interval: str | None = None) -> RunningJob:
     """Append usable lines to `accepted`, typed and enriched, and the others to `rejected` with a reason."""
     accepted, rejected = StreamTable(out, "accepted"), StreamTable(out, "rejected")
@@ -59,7 +67,8 @@ def ingest_line_stream(lines: DataFrame, movies: DataFrame, out: Output, interva
 
     def route(batch: DataFrame, batch_id: int) -> None:
         checked = stage(check_ratings(batch))
-        accepted.write(lookup(checked.where(reason.isNull()).select("line_id", *RATING_COLUMNS), catalogue), batch_id)
+        rows = checked.where(reason.isNull()).select("line_id", *RATING_COLUMNS)
+        accepted.write(lookup(rows, _entries_for(rows, catalogue)), batch_id)
         rejected.write(checked.where(reason.isNotNull()).select(*batch.columns, reason), batch_id)
 
     result = accepted.reader(f"line_id bigint, {RATING_SCHEMA}, title string, genres string")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR, SECONDS_PER_DAY, has_ids
-from halfstar.operators.joins import Keyed, join_many
+from halfstar.operators.joins import Keyed, join_many, lookup
 from halfstar.sources.outputs import Output
 from halfstar.sources.scratch import stage
 from halfstar.streaming.feed import usable_events
@@ -20,24 +20,34 @@ OUTCOME_SCHEMA = (
     "request_id bigint, event_id bigint, user_id bigint, item_id bigint, rating double, wait_seconds bigint"
 )
 
+_KEYS = (*PAIR, "slot")
+_MAX_SLOTS_IN_FILTER = 1000
 
-def match_outcomes(requests: DataFrame, events: DataFrame, max_wait: int = MAX_WAIT_SECONDS) -> DataFrame:
-    """Join requests to the events of their pair with a `ts` from `asked` to `asked + max_wait`.
 
-    Time is cut into slots of that length and made part of the key, so a request is compared only
-    with the events of two slots.
-    """
-    slots = F.expr(f"explode(sequence(asked DIV {max_wait}, (asked + {max_wait}) DIV {max_wait}))")
-    near = join_many(
-        requests.withColumn("slot", slots), events.withColumn("slot", F.expr(f"ts DIV {max_wait}")), [*PAIR, "slot"]
+def _with_slots(requests: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut time into slots as long as the longest wait. An event lies in one, and a request spans two."""
+    asked = requests.where(has_ids()).select("request_id", *PAIR, F.unix_seconds("requested_at").alias("asked"))
+    rated = usable_events(feed.where(F.col("ts").isNotNull()), *PAIR, "rating", "ts")
+    spanned = f"sequence(asked DIV {MAX_WAIT_SECONDS}, (asked + {MAX_WAIT_SECONDS}) DIV {MAX_WAIT_SECONDS})"
+    return (
+        asked.withColumn("slot", F.explode(F.expr(spanned))),
+        rated.withColumn("slot", F.expr(f"ts DIV {MAX_WAIT_SECONDS}")),
     )
-    matched = near.where(F.col("ts").between(F.col("asked"), F.col("asked") + max_wait))
-    wait = (F.col("ts") - F.col("asked")).alias("wait_seconds")
-    return matched.select("request_id", "event_id", *PAIR, "rating", wait)
 
 
-def _pairs_of(rows: DataFrame) -> Keyed:
-    return Keyed(rows.select(*PAIR).distinct(), *PAIR)
+def _matches(requests: DataFrame, events: DataFrame) -> DataFrame:
+    wait = F.col("ts") - F.col("asked")
+    near = join_many(requests, events, _KEYS).where(wait.between(0, MAX_WAIT_SECONDS))
+    return near.select("request_id", "event_id", *PAIR, "rating", wait.alias("wait_seconds"))
+
+
+def _partners(new_rows: DataFrame, other_side: StreamTable) -> DataFrame:
+    """The stored rows that share a key with new ones. A filter on slots lets Parquet skip other weeks."""
+    stored = other_side.read()
+    slots = [row.slot for row in new_rows.select("slot").distinct().take(_MAX_SLOTS_IN_FILTER + 1)]
+    if len(slots) <= _MAX_SLOTS_IN_FILTER:
+        stored = stored.where(F.col("slot").isin(slots))
+    return stage(lookup(stored, Keyed(new_rows.select(*_KEYS).distinct(), *_KEYS), how="left_semi"))
 
 
 def track_outcomes(requests: DataFrame, feed: DataFrame, out: Output, interval: str | None = None) -> RunningJob:
@@ -49,19 +59,18 @@ def track_outcomes(requests: DataFrame, feed: DataFrame, out: Output, interval:
     outcomes, seen_requests, seen_events = (
         StreamTable(out, name) for name in ("outcomes", "seen_requests", "seen_events")
     )
-    asked = requests.where(has_ids()).select("request_id", *PAIR, F.unix_seconds("requested_at").alias("asked"))
-    rated = usable_events(feed.where(F.col("ts").isNotNull()), *PAIR, "rating", "ts")
+    asked, rated = _with_slots(requests, feed)
 
     def match(batch: DataFrame, batch_id: int) -> None:
         batch = stage(batch)
         new_requests = batch.where(F.col("request_id").isNotNull()).select(*asked.columns)
         new_events = batch.where(F.col("event_id").isNotNull()).select(*rated.columns)
         if seen_events.exists():
-            events = new_events.unionByName(seen_events.read(only=_pairs_of(new_requests)))
-            old_requests = seen_requests.read(only=_pairs_of(new_events))
-            found = match_outcomes(new_requests, events).unionByName(match_outcomes(old_requests, new_events))
+            events = new_events.unionByName(_partners(new_requests, seen_events))
+            old_requests = _partners(new_events, seen_requests)
+            found = _matches(new_requests, events).unionByName(_matches(old_requests, new_events))
         else:
-            found = match_outcomes(new_requests, new_events)
+            found = _matches(new_requests, new_events)
         outcomes.write(found, batch_id)
         seen_requests.write(new_requests, batch_id)
         seen_events.write(new_events, batch_id)

@@ -1,7 +1,8 @@
 """Streams that apply a saved model.
 
-The model is joined batch by batch, where its size can be checked and hot keys can be found. A
-plain join of a stream with a large table would send a hot item's events to one task.
+The model is joined batch by batch, where it can be cut down to the batch's ids and hot keys can
+be found. A plain join of a stream with a large table would shuffle that table for every batch,
+and send a hot item's events to one task.
 """
 
 from pyspark.sql import DataFrame
@@ -26,7 +27,8 @@ def answer_requests(store: ModelStore, requests: DataFrame, out: Output, interva
     model, predictions = store.load(), StreamTable(out, "predictions")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        predictions.write(model.predict(batch).select("request_id", *PAIR, "prediction"), batch_id)
+        answered = model.part_for(batch).predict(batch)
+        predictions.write(answered.select("request_id", *PAIR, "prediction"), batch_id)
 
     result = predictions.reader("request_id bigint, user_id bigint, item_id bigint, prediction double")
     return RunningJob(for_each_batch(requests, answer, out, "predictions", interval), result)
@@ -52,9 +54,11 @@ def adapt_user_effects(store: ModelStore, feed: DataFrame, out: Output, interval
     adapted = {"n_u": n_u, "b_u": (fitted_sum + F.col("event_sum")) / (n_u + model.lam)}
 
     def adapt(batch: DataFrame, batch_id: int) -> None:
-        accepted = lookup(stage(batch), model.item_table(), how="inner")
+        events = stage(batch)
+        part = model.part_for(events)
+        accepted = lookup(events, part.item_table(), how="inner")
         added = accepted.groupBy("user_id").agg(F.count("*").alias("n_events"), F.sum(residual).alias("event_sum"))
-        effects.write(effects.plus(added).join(model.users, "user_id", "left").withColumns(adapted), batch_id)
+        effects.write(lookup(effects.plus(added), part.user_table()).withColumns(adapted), batch_id)
 
     stream = for_each_batch(usable_events(feed, *PAIR, "rating"), adapt, out, "user_effects", interval)
     return RunningJob(stream, effects.reader("user_id bigint, n_events bigint, n_u bigint, b_u double"))
@@ -78,10 +82,12 @@ def watch_error(store: ModelStore, feed: DataFrame, out: Output, interval: str |
     rmse = F.sqrt(F.try_divide("squares", "n_scored"))
 
     def measure(batch: DataFrame, batch_id: int) -> None:
-        days = model.predict(stage(batch)).groupBy(day).agg(*(value.alias(name) for name, value in sums.items()))
+        events = stage(batch)
+        predicted = model.part_for(events).predict(events)
+        days = predicted.groupBy(day).agg(*(value.alias(name) for name, value in sums.items()))
         added = days.withColumn("end_date", end_date).groupBy("end_date").agg(*(F.sum(n).alias(n) for n in sums))
         periods.write(periods.plus(added).withColumn("rmse", rmse), batch_id)
 
-    events = usable_events(feed, *PAIR, "rating", "received_at")
-    stream = for_each_batch(events, measure, out, "rolling_error", interval)
+    arrivals = usable_events(feed, *PAIR, "rating", "received_at")
+    stream = for_each_batch(arrivals, measure, out, "rolling_error", interval)
     return RunningJob(stream, periods.reader("end_date date, n_scored bigint, n_cold bigint, rmse double"))

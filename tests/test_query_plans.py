@@ -43,10 +43,10 @@ def test_all_shrinkages_share_one_scan_and_one_shuffle(spark, small_data):
     assert (count_nodes(plan, "Scan parquet"), count_nodes(plan, "Exchange")) == (1, 1)
 
 
-def test_a_pass_over_the_matrix_shuffles_only_the_item_sums(spark, small_data):
-    train = history(spark, small_data)
+def test_a_pass_over_the_matrix_shuffles_only_the_item_sums(spark, medium_data):
+    train = history(spark, medium_data)
     totals = ItemTotals.of(train)
-    with RatingMatrix(train, totals.n_items, item_values=2) as matrix:
+    with RatingMatrix(train, totals.n_rows, totals.n_items, item_values=2) as matrix:
         users = matrix.per_user(totals.frame, F.sum("total").alias("value"))
         plan = physical_plan(matrix.per_item(users, F.sum("value")))
     assert re.findall(r"hashpartitioning\((\w+)#.*ENSURE_REQUIREMENTS", plan) == ["item_id"]

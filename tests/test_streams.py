@@ -1,7 +1,7 @@
 """Streams get their input in three shuffled deliveries, with a restart for each.
 
 One batch is also run twice, as happens when a job dies after writing but before Spark notes it.
-The final table must equal the SQL over all the input.
+The last delivery is processed without broadcasts. The final table must equal the SQL over all the input.
 """
 
 from pathlib import Path
@@ -14,7 +14,7 @@ from halfstar.queries import live_sql
 from halfstar.sources.tables import read_table, stream_files
 from halfstar.streaming import feed, ingest, outcomes, serving
 from halfstar.streaming.tables import StreamTable
-from tests.helpers import assert_matches_sql, assert_same_rows, rating_frame
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, assert_same_rows, rating_frame
 from tests.odd_tables import NEW_YEAR, RATING_LINES, odd_rows, write_rows
 
 DELIVERIES = 3
@@ -72,13 +72,14 @@ def forget_that_batch_finished(out, batch_id):
 
 
 @pytest.mark.parametrize(("job", "inputs", "sql"), JOBS.values(), ids=JOBS)
-def test_restarts_and_repeated_batches_change_nothing(inbox, static_inputs, odd_data, out, job, inputs, sql):
+def test_restarts_and_repeated_batches_change_nothing(inbox, static_inputs, odd_data, out, configure, job, inputs, sql):
     arguments = [(inbox.streams | static_inputs)[name] for name in inputs]
     for number in range(DELIVERIES):
         inbox.deliver(number)
         result = job(*arguments, out).finish()
         if number == 1:
             forget_that_batch_finished(out, number)
+            configure(AS_IF_LARGE)
     assert_matches_sql(result.toArrow(), sql, odd_data)
 
 
