@@ -12,9 +12,9 @@ from typing import Annotated, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.models.factors import FactorModel
+from halfstar.models.factors import DEFAULT_FACTORS, FactorModel, FactorSettings
 from halfstar.models.recommend import recommend_by_bias, recommend_by_taste
-from halfstar.models.store import ModelStore
+from halfstar.models.store import Kind, ModelStore
 from halfstar.operators.frames import usable
 from halfstar.plans import ingest, maintain, prepare, publish, search, study
 from halfstar.queries import find_analyses
@@ -55,6 +55,24 @@ def ingest_archives(archive_folder: str, output: Output) -> DataFrame:
     return ingest.ingest_archives(archive_folder, output)
 
 
+@command
+def extract_archives(archive_folder: str, output: Output) -> DataFrame:
+    """Store the rating and catalogue members of a folder of zips as numbered lines."""
+    return ingest.extract_members(archive_folder, output)
+
+
+@command
+def load_ratings(text_folder: str, output: Output) -> DataFrame:
+    """Load '::' rating files into a typed table, without checking the values."""
+    return ingest.load_rating_files(text_folder, output)
+
+
+@command
+def load_catalogue(text_folder: str, output: Output) -> DataFrame:
+    """Load '::' catalogue files into a table of id, title and genres."""
+    return ingest.load_catalogue_files(text_folder, output)
+
+
 @command
 def validate_files(text_folder: str, output: Output) -> DataFrame:
     """Sort the lines of '::' rating files into typed rows and rejected lines."""
@@ -107,6 +125,20 @@ def publish_model(ratings: DataFrame, model: ModelStore, lam: float = SHRINKAGE,
     return publish.publish_model(ratings, model, lam, c).effects()
 
 
+@command
+def publish_joint_model(ratings: DataFrame, model: ModelStore, lam: float = SHRINKAGE) -> DataFrame:
+    """Like publish-model, but fit movie and user effects jointly until they converge."""
+    return publish.publish_joint_model(ratings, model, lam).effects()
+
+
+@command
+def publish_factor_model(
+    ratings: DataFrame, model: ModelStore, rank: int = DEFAULT_FACTORS.rank, penalty: float = DEFAULT_FACTORS.penalty
+) -> DataFrame:
+    """Like publish-model, but also learn latent tastes."""
+    return publish.publish_factor_model(ratings, model, settings=FactorSettings(rank, penalty)).items()
+
+
 @command
 def refresh_model(model: ModelStore, history: DataFrame, events: DataFrame) -> DataFrame:
     """Save a new version of a model that was published on HISTORY, with EVENTS added."""
@@ -122,7 +154,7 @@ def score(model: ModelStore, requests: DataFrame, output: Output) -> DataFrame:
 @command
 def recommend(model: ModelStore, ratings: DataFrame, output: Output, top: int = TOP_K) -> DataFrame:
     """Give every user of a saved model the best movies that they have not rated in RATINGS."""
-    if "factors" in model.get().notes:
+    if model.get().notes["kind"] == Kind.FACTORS:
         output.write(recommendations=recommend_by_taste(FactorModel.load(model), usable(ratings), top))
     else:
         output.write(recommendations=recommend_by_bias(model.load(), usable(ratings), top))

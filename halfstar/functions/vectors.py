@@ -55,7 +55,7 @@ def times_matrix(vector: str, matrix: np.ndarray) -> Column:
     return F.arrow_udf(multiply, "array<double>")(vector)
 
 
-def ridge_solution(target: str, vector: str, length: int, penalty: float) -> Column:
+def ridge_solution(target: str, vector: str, length: int, penalty: Column) -> Column:
     """Aggregate: the x that minimizes the sum of (target - x . vector)^2, plus penalty * |x|^2.
 
     Spark sums up the normal equations, so a group of any size reaches Python as one short row.
@@ -64,13 +64,14 @@ def ridge_solution(target: str, vector: str, length: int, penalty: float) -> Col
     products = [f"sum({vector}[{i}] * {vector}[{j}])" for i, j in zip(rows, columns, strict=True)]
     moments = [f"sum({target} * {vector}[{i}])" for i in range(length)]
 
-    def solve(sums: pa.Array) -> pa.Array:
+    def solve(sums: pa.Array, penalties: pa.Array) -> pa.Array:
         triangle, right = np.hsplit(to_matrix(sums), [len(rows)])
         left = np.empty((len(sums), length, length))
         left[:, rows, columns] = left[:, columns, rows] = triangle
-        return _to_vectors(np.linalg.solve(left + penalty * np.eye(length), right[..., None])[..., 0])
+        left += penalties.to_numpy()[:, None, None] * np.eye(length)
+        return _to_vectors(np.linalg.solve(left, right[..., None])[..., 0])
 
-    return F.arrow_udf(solve, "array<double>")(array_of(products + moments))
+    return F.arrow_udf(solve, "array<double>")(array_of(products + moments), penalty)
 
 
 def partial_gram(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

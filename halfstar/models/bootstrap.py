@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.formula import double, squared_error
 from halfstar.session import partitions_for, ship_with_tasks
-from halfstar.settings import SAMPLE_SEED
+from halfstar.settings import SEED
 from halfstar.sources.scratch import checkpoint
 
 ship_with_tasks(__name__)
@@ -20,7 +20,7 @@ _VALUES_PER_BUCKET = 8192
 
 
 def rmse_interval(
-    predictions: DataFrame, resamples: int = 200, level: float = 0.95, seed: int = SAMPLE_SEED
+    predictions: DataFrame, resamples: int = 200, level: float = 0.95, seed: int = SEED
 ) -> DataFrame:
     """`(n_scored, rmse, rmse_low, rmse_high)` of rows with `rating` and `prediction`.
 

@@ -11,14 +11,13 @@ from halfstar.functions.ratings import rating_year
 from halfstar.functions.text import release_year
 from halfstar.functions.vectors import array_of
 from halfstar.models.bias import BiasModel, ItemTotals, item_effect
-from halfstar.models.leaderboard import NO_SHRINKAGE
 from halfstar.operators.catalogue import titled_chart
 from halfstar.operators.frames import union_labelled
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import exact_quantiles
 from halfstar.operators.sampling import sample_rating_values
 from halfstar.session import local_frame
-from halfstar.settings import RATING_SCALE, SAMPLE_SEED, SAMPLE_SIZE, SHRINKAGE, TOP_K
+from halfstar.settings import NO_SHRINKAGE, RATING_SCALE, SAMPLE_SIZE, SEED, SHRINKAGE, TOP_K
 from halfstar.sources.scratch import stage
 
 _PERCENTS = range(1, 100)
@@ -42,7 +41,7 @@ def shrinkage_table(totals: ItemTotals, lam: float = SHRINKAGE) -> DataFrame:
     )
 
 
-def normal_quantile_points(ratings: DataFrame, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
+def normal_quantile_points(ratings: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """A sorted sample of ratings beside the quantiles that a normal sample of its size would have."""
     sample = sample_rating_values(ratings, size, seed)
     # The customary plotting positions: Blom's for very small samples, else Hazen's.

@@ -8,8 +8,7 @@ from halfstar.functions.formula import NOISE, SIGNIFICANT_DECIMALS, coverage, do
 from halfstar.functions.text import genre_list
 from halfstar.functions.vectors import array_of
 from halfstar.models.bias import BiasModel, fit_grid
-from halfstar.models.leaderboard import NO_SHRINKAGE
-from halfstar.settings import SHRINKAGE
+from halfstar.settings import NO_SHRINKAGE, SHRINKAGE
 
 # Below this eigenvalue of their correlation matrix, features count as linearly dependent.
 _COLLINEAR = 1e-12

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.formula import clamp, double, rmse, squared_error
 from halfstar.models.bias import BiasGrid, BiasModel, fit_grid, item_effect
-from halfstar.settings import INTERACTION, SHRINKAGE
-
-NO_SHRINKAGE = 0.0
+from halfstar.settings import INTERACTION, NO_SHRINKAGE, SHRINKAGE
 
 
 @dataclass(frozen=True)

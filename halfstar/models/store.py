@@ -1,6 +1,7 @@
 """Saving and loading models."""
 
 from collections.abc import Mapping
+from enum import StrEnum
 from functools import partial
 from typing import Any
 
@@ -14,10 +15,24 @@ from halfstar.sources.outputs import Version, Versions
 _SCALARS = ("n_rows", "n_items", "n_users", "mu", "lam", "c")
 
 
+class Kind(StrEnum):
+    """How a saved model was fitted."""
+
+    ONE_PASS = "one_pass"
+    JOINT = "joint"
+    FACTORS = "factors"
+
+
 class ModelStore(Versions):
     """The versions of a model. A version exists only once all its tables are written."""
 
-    def save(self, model: BiasModel, extra_tables: Mapping[str, DataFrame] | None = None, **notes: Any) -> None:
+    def save(
+        self,
+        model: BiasModel,
+        extra_tables: Mapping[str, DataFrame] | None = None,
+        kind: Kind = Kind.ONE_PASS,
+        **notes: Any,
+    ) -> None:
         """Save a model as the next version, with any further tables and notes that belong to it."""
         tables = {"items": model.items, "users": model.users, **(extra_tables or {})}
         part = self.new_part()
@@ -25,6 +40,7 @@ class ModelStore(Versions):
         concurrently(self.spark, *writes)
         self.commit(
             [part],
+            kind=kind,
             parameters={name: getattr(model, name) for name in _SCALARS},
             limits=model.limits,
             schemas={name: rows.schema.jsonValue() for name, rows in tables.items()},

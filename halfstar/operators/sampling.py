@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.ordering import select_ranks
 from halfstar.session import local_frame
-from halfstar.settings import RATING_SCALE, SAMPLE_SEED, SAMPLE_SIZE
+from halfstar.settings import RATING_SCALE, SAMPLE_SIZE, SEED
 
 _BUCKETS_PER_RANK = 32
 
@@ -24,7 +24,7 @@ def _random_ranks(size: int, seed: int) -> Callable[[int], list[int]]:
     return lambda n_rows: random.Random(seed).sample(range(1, n_rows + 1), min(size, n_rows))
 
 
-def sample_rows(rows: DataFrame, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
+def sample_rows(rows: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """Exactly `size` rows, or all if there are fewer."""
     ticket = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1)
     chosen = select_ranks(rows, ticket, _random_ranks(size, seed), (0, 2**63), size * _BUCKETS_PER_RANK)
@@ -45,7 +45,7 @@ def sample_rows(rows: DataFrame, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEE
     )
 
 
-def sample_rating_values(ratings: DataFrame, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> list[float]:
+def sample_rating_values(ratings: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> list[float]:
     """The ratings of `size` random usable rows, ascending. Ranking by rating needs only one scan."""
     ranks = _random_ranks(size, seed)
     chosen = select_ranks(ratings, F.col("rating"), ranks, RATING_SCALE, size * _BUCKETS_PER_RANK)

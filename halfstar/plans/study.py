@@ -9,7 +9,7 @@ from halfstar.functions.formula import snap_to_zero
 from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.models import diagnostics
 from halfstar.models.bias import BiasGrid, BiasModel, ItemTotals, fit, fit_grid
-from halfstar.models.leaderboard import NO_SHRINKAGE, leaderboard, score_steps, untuned_steps, validation_score
+from halfstar.models.leaderboard import leaderboard, score_steps, untuned_steps, validation_score
 from halfstar.models.store import ModelStore
 from halfstar.models.tuning import Tuning, lowest, tune
 from halfstar.operators import profile
@@ -19,7 +19,7 @@ from halfstar.plans.ingest import ingest_archives
 from halfstar.plans.prepare import prepare_datasets, read_datasets
 from halfstar.plans.progress import Progress
 from halfstar.session import concurrently
-from halfstar.settings import DEFAULT_STUDY, SHRINKAGE, StudySettings
+from halfstar.settings import DEFAULT_STUDY, NO_SHRINKAGE, SHRINKAGE, StudySettings
 from halfstar.sources.archives import describe_folder
 from halfstar.sources.outputs import Output
 
@@ -101,7 +101,7 @@ def compare_models(sets: Datasets, out: Output, settings: StudySettings = DEFAUL
     tuning = tune(grid, sets.test, settings.lam_grid, settings.c_grid)
     final = fit(sets.dev, tuning.lam, tuning.c)
     out.write(leaderboard=leaderboard(grid, sets.test, final, sets.validation, settings.untuned_lam))
-    return out.read("leaderboard")
+    return out.read("leaderboard").orderBy("step")
 
 
 def _run_model_stages(sets: Datasets, out: Output, settings: StudySettings, progress: Progress) -> None:
@@ -141,4 +141,4 @@ def run_study(archive_folder: str, out: Output, settings: StudySettings = DEFAUL
         partial(progress.run, "diagnostics", write_diagnostics, sets.train, movies, out, settings.untuned_lam),
         partial(_run_model_stages, sets, out, settings, progress),
     )
-    return out.read("leaderboard")
+    return out.read("leaderboard").orderBy("step")

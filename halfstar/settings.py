@@ -29,6 +29,7 @@ class Draw:
 RATING_SCALE = (0.0, 5.0)
 VALIDATION_DRAW = Draw(Fraction(1, 10), seed=1)
 TEST_DRAW = Draw(Fraction(1, 5), seed=2020)
+NO_SHRINKAGE = 0.0
 SHRINKAGE = 4.0
 INTERACTION = -0.3
 SHRINKAGE_GRID = tenths(30, 60)
@@ -37,9 +38,11 @@ WIDE_SHRINKAGE_GRID = (0.5, 1.0, 2.0, 4.0, 8.0, 16.0)
 POPULAR_ABOVE = 2000
 MIN_RATINGS = 20
 SAMPLE_SIZE = 1000
-SAMPLE_SEED = 7
 TOP_K = 10
 
+# For samples, resamples and starting vectors.
+SEED = 7
+
 
 @dataclass(frozen=True)
 class StudySettings:

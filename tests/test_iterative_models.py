@@ -110,7 +110,7 @@ def test_factors_beat_the_bias_model_on_held_out_ratings(spark, medium_data):
 
 
 def test_saved_user_vectors_solve_their_ridge_problem(spark, odd_data, as_if_large, tmp_path):
-    rows, settings = history(odd_data), FactorSettings(rank=2, penalty=1.5, iterations=1)
+    rows, settings = history(odd_data), FactorSettings(rank=2, penalty=1.5, penalty_per_rating=0.1, iterations=1)
     ratings, store = rating_frame(spark, rows), ModelStore(spark, str(tmp_path))
     fit_factors(fit(ratings), ratings, settings).save(store)
     model = FactorModel.load(store)
@@ -120,7 +120,8 @@ def test_saved_user_vectors_solve_their_ridge_problem(spark, odd_data, as_if_lar
     seen = np.array([item_vectors[row[1]] for row in rows])
     for user, vector in tuples(model.user_vectors):
         own = np.array([row[0] == user for row in rows])
-        assert np.allclose((seen[own].T @ seen[own] + 1.5 * np.eye(2)) @ vector, seen[own].T @ residuals[own])
+        penalty = 1.5 + 0.1 * own.sum()
+        assert np.allclose((seen[own].T @ seen[own] + penalty * np.eye(2)) @ vector, seen[own].T @ residuals[own])
 
 
 def test_the_best_factor_model_is_refitted_on_all_rows_and_saved(spark, small_data, out):
