@@ -115,6 +115,10 @@ class Salting:
         """
         return self._with_lane(rows, "pmod(spark_partition_id(), coalesce(_lanes, 1))")
 
+    def repartition(self, rows: DataFrame, partitions: int) -> DataFrame:
+        """`scatter`, and then bring the rows of each key and lane together."""
+        return self.scatter(rows).repartition(partitions, *self.keys, *self.columns)
+
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every lane of its key."""
         return self._with_lane(rows, "explode(sequence(0, coalesce(_lanes, 1) - 1))")

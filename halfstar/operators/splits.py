@@ -17,16 +17,17 @@ from math import ceil, sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.formula import coverage
 from halfstar.functions.ratings import PAIR, RATING_COLUMNS
-from halfstar.operators.joins import Keyed, lookup
+from halfstar.operators.joins import Keyed, Salting, lookup
 from halfstar.operators.ordering import Ranked, exact_quantiles, select_ranks, select_ranks_by
 from halfstar.session import concurrently
 from halfstar.settings import RATING_SCALE, TEST_DRAW, VALIDATION_DRAW, Draw
 from halfstar.sources.scratch import stage
 
+# Thirteen hex digits are 52 bits, which a double still holds exactly.
 _TICKET_DIGITS = 13
 _TICKETS = 16**_TICKET_DIGITS
+# Tickets are uniform, so the last one drawn is first sought within this many 1 / sqrt(n) of the share.
 _LIKELY_ERROR = 5
 _LIKELY_BUCKETS = 2**15
 _SMALL_INPUT_ROWS_PER_CORE = 250_000
@@ -73,7 +74,9 @@ def _issue_tickets(ratings: DataFrame, n_rows: int, draws: Sequence[Draw]) -> Da
     cores = ratings.sparkSession.sparkContext.defaultParallelism
     if n_rows < cores * _SMALL_INPUT_ROWS_PER_CORE:
         # Hashing is the costly step, and a small input is read by too few tasks to share it.
-        ratings = ratings.repartition(cores, "user_id")
+        # Keeping users together lets later aggregates reduce them before their shuffle.
+        salting = Salting.of(ratings, ["user_id"])
+        ratings = salting.repartition(ratings, cores).drop(salting.column)
     tickets = {_ticket_column(draw.seed): _digest_part(draw.seed, 0) for draw in draws}
     return stage(ratings.withColumns({**tickets, "_row_id": F.monotonically_increasing_id()}))
 
@@ -92,7 +95,6 @@ def _up_to(rows: DataFrame, key: Column, last: Ranked, rank: int, tie_breakers:
 
 def _is_drawn(ticketed: DataFrame, bands: Bands, draw: Draw) -> Column:
     band, ticket = bands.band(), F.col(_ticket_column(draw.seed))
-    # Tickets are uniform, so the last one drawn is almost surely this close to the share.
     margin = _LIKELY_ERROR / sqrt(bands.n_rows + 1)
     likely = (draw.share - margin) * _TICKETS, (draw.share + margin) * _TICKETS
     last_drawn = select_ranks_by(ticketed, band, ticket, lambda n: [ceil(n * draw.share)], likely, _LIKELY_BUCKETS)
@@ -187,36 +189,3 @@ def split_datasets(
     inner = _hold_out(dev, Bands.of(dev), test_draw).select(ratings.columns)
     outer = outer.select(ratings.columns)
     return Datasets(outer.training(), outer.known, inner.undrawn, inner.known, inner.cold)
-
-
-def _seen(train: DataFrame, key: str) -> Keyed:
-    keys = stage(train.select(key).distinct())
-    return Keyed.numeric(keys.withColumn(f"_seen_{key}", F.lit(True)), key, max_rows=keys.count())
-
-
-def mark_unseen(holdout: DataFrame, train: DataFrame) -> DataFrame:
-    """Add `reason`: which of a row's ids `train` lacks, or null if it has both, together or not."""
-    marked = lookup(holdout, *concurrently(train.sparkSession, *(partial(_seen, train, key) for key in PAIR)))
-    user_seen, item_seen = (F.col(f"_seen_{key}").isNotNull() for key in PAIR)
-    return marked.select(*holdout.columns, coverage(user_seen, item_seen, both_known=None).alias("reason"))
-
-
-def keep_known(holdout: DataFrame, train: DataFrame) -> DataFrame:
-    """The holdout rows that a model fitted on `train` can score."""
-    return mark_unseen(holdout, train).where(F.col("reason").isNull()).drop("reason")
-
-
-def shared_pairs(train: DataFrame, holdout: DataFrame) -> DataFrame:
-    """The pairs in both tables, with their row counts and how many holdout rows repeat a rating."""
-    holdout_pairs = Keyed.numeric(holdout.select(*PAIR).distinct(), *PAIR, max_rows=holdout.count())
-    leaked = lookup(train.select(*PAIR, "rating"), holdout_pairs, how="left_semi")
-    both = leaked.withColumn("in_train", F.lit(True)).union(holdout.select(*PAIR, "rating", F.lit(False)))
-    per_rating = both.groupBy(*PAIR, "rating").agg(
-        F.count_if("in_train").alias("train"), F.count_if(~F.col("in_train")).alias("holdout")
-    )
-    per_pair = per_rating.groupBy(*PAIR).agg(
-        F.sum("train").alias("n_train"),
-        F.sum("holdout").alias("n_probe"),
-        F.sum(F.when(F.col("train") > 0, F.col("holdout")).otherwise(0)).alias("n_same_rating"),
-    )
-    return per_pair.where(F.col("n_train") > 0)

@@ -10,7 +10,8 @@ from halfstar.functions.ratings import PAIR, RATING_COLUMNS
 from halfstar.operators.catalogue import by_item, enrich
 from halfstar.operators.frames import checksums, union_labelled, unusable, usable
 from halfstar.operators.joins import lookup
-from halfstar.operators.splits import Datasets, mark_unseen, split_datasets
+from halfstar.operators.overlap import mark_unseen
+from halfstar.operators.splits import Datasets, split_datasets
 from halfstar.session import concurrently
 from halfstar.settings import DEFAULT_STUDY, StudySettings
 from halfstar.sources.outputs import Output

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators import splits
+from halfstar.operators import overlap, splits
 from halfstar.operators.frames import union_all, union_labelled
 from halfstar.plans import prepare
 from halfstar.queries.inputs import history, movies, probe, scratch_output
@@ -44,7 +44,7 @@ def prepare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def semi_join_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probe ratings that a model of the history can score."""
-    return splits.keep_known(probe(spark, data_dir), history(spark, data_dir))
+    return overlap.keep_known(probe(spark, data_dir), history(spark, data_dir))
 
 
 def anti_join_removed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +62,4 @@ def union_returned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_holdout_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that are in both the history and the probe, and so flatter a holdout RMSE."""
-    return splits.shared_pairs(history(spark, data_dir), probe(spark, data_dir))
+    return overlap.shared_pairs(history(spark, data_dir), probe(spark, data_dir))

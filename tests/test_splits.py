@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators import splits
+from halfstar.operators import overlap, splits
 from halfstar.queries import holdouts
 from halfstar.settings import VALIDATION_DRAW, Draw
 from tests import brute_force
@@ -53,7 +53,7 @@ def test_user_and_item_need_not_be_seen_together(spark):
     train = rating_frame(spark, [(1, 10, 5.0), (2, 30, 5.0)])
     holdout = rating_frame(spark, [(1, 30, 5.0), (1, 30, 5.0), (4, 10, 4.0), (1, 40, 2.0), (4, 40, 1.0)])
     reasons = [(1, 30, None), (1, 30, None), (4, 10, "unknown_user"), (1, 40, "unknown_item"), (4, 40, "unknown_both")]
-    assert_same_rows(splits.mark_unseen(holdout, train).drop("rating", "ts"), reasons)
+    assert_same_rows(overlap.mark_unseen(holdout, train).drop("rating", "ts"), reasons)
 
 
 def test_the_approximate_draw_takes_about_a_tenth_of_every_large_group(spark, medium_data):
