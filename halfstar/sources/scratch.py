@@ -17,8 +17,11 @@ from halfstar.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Small row groups let many tasks share the reading of what a single task wrote.
-_ROW_GROUP_BYTES = 8 * 2**20
+_STAGE_OPTIONS = {
+    # Small row groups let many tasks share the reading of what a single task wrote.
+    "parquet.block.size": 8 * 2**20,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch scope", default=None)
@@ -64,7 +67,7 @@ def stage(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame once, into scratch space, and return a scan of the result."""
     spark = frame.sparkSession
     path = scratch_path(spark, "stage")
-    frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    frame.write.options(**_STAGE_OPTIONS).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -1,4 +1,5 @@
 import os
+import sys
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -9,15 +10,22 @@ from halfstar.sources.outputs import Output, Versions
 from tests.helpers import AS_IF_LARGE
 from tests.odd_tables import odd_rows, write_tables
 
+# For thousands of tiny jobs: the optimizing compiler never pays back, and Hadoop starts chmod for each file.
+JAVA_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
     config = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.leafNodeDefaultParallelism": "3",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
-        # Tests run thousands of tiny jobs, on which the optimizing compiler never pays back.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", config)
