@@ -173,7 +173,7 @@ def analyse(name: str, data_dir: str, output: Output) -> DataFrame:
 
 @command
 def show(table: DataFrame) -> DataFrame:
-    """Print the first current rows of a table that a job or a stream has written."""
+    """Print the first current rows of a table, text or model that a job or a stream has written."""
     return table
 
 
@@ -254,12 +254,20 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows at a path, whichever kind of output it is."""
     folder, _, name = path.rstrip("/").rpartition("/")
-    out = Output(spark, folder or ".")
-    notes = out.table(name).latest_notes()
-    if not notes:
-        return spark.read.parquet(path)
-    return StreamTable.open(out, name).read() if "keys" in notes else out.read(name)
+    out = Output(spark, folder if "/" in path.rstrip("/") else ".")
+    match out.table(name).latest_notes():
+        case {"kind": _}:
+            return ModelStore(spark, path).load().effects()
+        case {"format": "text"}:
+            return spark.read.text(out.text(name).folder())
+        case {"keys": _}:
+            return StreamTable.open(out, name).read()
+        case {"schema": _}:
+            return out.read(name)
+        case _:
+            return spark.read.parquet(path)
 
 
 def _open(spark: SparkSession, kind: object, value: str) -> object:

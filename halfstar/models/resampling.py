@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.formula import bias_score, clamp, rmse
 from halfstar.functions.ratings import PAIR, rating_year
+from halfstar.functions.vectors import array_of
 from halfstar.models.bias import fit_users, item_effect, user_effect_column
 from halfstar.models.tuning import Curve, shrinkage_curve
 from halfstar.operators.joins import Keyed, lookup, table_bytes
@@ -31,7 +32,8 @@ class _Design:
     tests: str
 
     def expand(self, rows: DataFrame, condition: str) -> DataFrame:
-        scenarios = F.lit(list(self.scenarios)).cast("array<int>")
+        """Each row once for every `scenario` in which it meets the condition."""
+        scenarios = array_of(map(str, self.scenarios)).cast("array<int>")
         return rows.withColumn("scenario", F.explode(scenarios)).where(condition)
 
 

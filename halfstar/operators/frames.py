@@ -30,7 +30,9 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def checksums(tables: Mapping[str, DataFrame]) -> dict[str, list[int]]:
-    """Each table's row count and sum of row hashes. They ignore row order and add up over parts."""
-    hashes = {name: rows.select(F.hash(*rows.columns).cast("bigint").alias("hash")) for name, rows in tables.items()}
-    sums = union_labelled("name", hashes).groupBy("name").agg(F.count("*"), F.sum("hash")).collect()
-    return {name: [0, 0] for name in tables} | {name: [n_rows, total] for name, n_rows, total in sums}
+    """Each table's row count and sums of row hashes. They ignore row order and add up over parts."""
+    hashes = {name: rows.select(F.hash(*rows.columns).alias("hash")) for name, rows in tables.items()}
+    # In halves, because the whole hashes of a few billion copies of a row would overflow.
+    sums = F.count("*"), F.expr("sum(shiftright(hash, 16))"), F.expr("sum(hash & 65535)")
+    found = union_labelled("name", hashes).groupBy("name").agg(*sums).collect()
+    return {name: [0] * len(sums) for name in tables} | {name: values for name, *values in found}

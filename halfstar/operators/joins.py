@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from halfstar.functions.ratings import PAIR
 from halfstar.session import local_frame, shuffle_partitions
 
 BROADCAST_BYTES_SETTING = "spark.halfstar.broadcastBytes"
@@ -22,6 +23,8 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 
 _FIELD_BYTES = 8
 _SAMPLED_ROWS_OF_HOT_KEY = 50
+# Lanes are hashed to tasks, and several small ones each come out more even than one large one.
+_LANES_PER_TASK = 4
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -87,14 +90,14 @@ class Salting:
         partitions = shuffle_partitions(spark)
         hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / hot_rows)
-        lanes = F.least(F.ceil(F.col("count") / (fraction * hot_rows)), F.lit(partitions)).cast("int")
+        tasks = F.least(F.ceil(F.col("count") / (fraction * hot_rows)), F.lit(partitions)).cast("int")
         hottest = (
             rows.select(*(F.col(key).alias(f"_hot_{key}") for key in keys))
             .sample(fraction, seed=0)
             .groupBy(*(f"_hot_{key}" for key in keys))
             .count()
-            .withColumn("_lanes", lanes)
-            .where(F.col("_lanes") > 1)
+            .where(tasks > 1)
+            .withColumn("_lanes", tasks * _LANES_PER_TASK)
             .orderBy(F.desc("count"))
             .limit(2 * partitions)
             .drop("count")
@@ -110,10 +113,12 @@ class Salting:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one lane of its key.
 
-        The lane follows the input partition. Unlike a hash of the row, that also spreads exact
-        copies, and unlike a random number, it is the same when a lost task is run again.
+        The lane follows the row's ids and its input partition. Unlike a hash of the row alone, that
+        also spreads exact copies, and unlike a random number, it is the same when a lost task is
+        run again.
         """
-        return self._with_lane(rows, "pmod(spark_partition_id(), coalesce(_lanes, 1))")
+        sources = ", ".join(["spark_partition_id()", *(column for column in PAIR if column in rows.columns)])
+        return self._with_lane(rows, f"pmod(hash({sources}), coalesce(_lanes, 1))")
 
     def repartition(self, rows: DataFrame, partitions: int) -> DataFrame:
         """`scatter`, and then bring the rows of each key and lane together."""

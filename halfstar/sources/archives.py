@@ -69,8 +69,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 def describe_folder(spark: SparkSession, folder: str) -> str:
     """A short text that changes when a zip file in the folder is added, removed or rewritten."""
     files = _zip_files(spark, folder).select("path", "length", "modificationTime")
-    n_files, total = checksums({folder: files})[folder]
-    return f"{n_files} files, checksum {total}"
+    n_files, *sums = checksums({folder: files})[folder]
+    return f"{n_files} files, checksums {sums}"
 
 
 def stream_archives(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -40,7 +41,7 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another job")
 
-    def _new_child(self, prefix: str):
+    def _new_child(self, prefix: str) -> JavaObject:
         child = self._hadoop_path(self._root, f"{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(child)
         return child

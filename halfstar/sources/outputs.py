@@ -11,6 +11,7 @@ readable. An output has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 from halfstar.session import concurrently
 from halfstar.sources.filesystem import Folder
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -127,7 +130,8 @@ class TextExport(Versions):
         """Write a version with one line per row of a single string column."""
         part = self.new_part()
         lines.write.text(f"{self.path}/{part}")
-        self.commit([part])
+        self.commit([part], format="text")
+        _log.info("wrote text files to %s/%s", self.path, part)
 
 
 @dataclass(frozen=True)

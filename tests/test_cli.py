@@ -16,7 +16,7 @@ def test_every_command_explains_itself(name, capsys):
     assert COMMANDS[name].__doc__.split()[0] in capsys.readouterr().out
 
 
-def test_from_text_files_to_predictions(spark, tmp_path, out):
+def test_from_text_files_to_predictions(spark, tmp_path, out, capsys):
     texts = write_files(tmp_path / "texts", {"a.dat": "1::10::5::1\n2::20::1::1\nnot a rating\n"})
     requests, model = tmp_path / "requests", str(tmp_path / "model")
     requests.mkdir()
@@ -32,6 +32,12 @@ def test_from_text_files_to_predictions(spark, tmp_path, out):
     assert_same_rows(out.read("predictions"), [(1, 1, 20, "scored", 2.5), (2, None, 20, "unknown_user", None)])
     assert_same_rows(StreamTable.open(live, "predictions").read(), out.read("predictions").drop("status"))
 
+    main(["convert-files", texts, out.folder])
+    for path, expected in ((model, "effect"), (out.path("tab_separated"), "not a rating")):
+        capsys.readouterr()
+        main(["show", path])
+        assert expected in capsys.readouterr().out
+
 
 def test_an_analysis_is_stored_under_its_name(odd_data, out):
     main(["analyse", "global_mean", odd_data, out.folder])

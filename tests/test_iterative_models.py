@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -7,7 +9,7 @@ from halfstar.models.ridge import alternating_curve, fit_jointly
 from halfstar.models.spectrum import decompose_residuals
 from halfstar.models.store import ModelStore
 from halfstar.plans import publish, search
-from halfstar.queries import effects, evaluation, serving
+from halfstar.queries import effects, evaluation, serving, tuning
 from halfstar.sources.tables import read_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, rating_frame, stored_rows, tuples
@@ -69,9 +71,11 @@ def test_the_alternating_curve_without_rows(spark):
     assert_same_rows(alternating_curve(nothing, nothing, passes=2), [(1, 0.0, None, None), (2, 0.0, None, None)])
 
 
-def test_singular_values_and_stored_vectors_match_a_dense_decomposition(spark, small_data, out):
-    matrix, _, _ = brute_force.residual_matrix(history(small_data))
-    result = sorted(tuples(publish.write_spectrum(read_table(spark, small_data, "ratings"), out)))
+@pytest.mark.parametrize("tables", ["small_data", "odd_data"])
+def test_singular_values_and_stored_vectors_match_a_dense_decomposition(spark, request, tables, out):
+    data = request.getfixturevalue(tables)
+    matrix, _, _ = brute_force.residual_matrix(history(data))
+    result = sorted(tuples(publish.write_spectrum(read_table(spark, data, "ratings"), out)))
     components, values, squares = zip(*result, strict=True)
     assert components == tuple(range(1, 11))
     assert values == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:10], rel=0.01)
@@ -136,6 +140,15 @@ def test_the_best_factor_model_is_refitted_on_all_rows_and_saved(spark, small_da
     assert saved.bias.n_users == len({row[0] for row in history(small_data) + history(small_data, "probe_ratings")})
 
 
+def test_the_factor_search_measures_every_candidate_on_the_same_odd_rows(spark, odd_data):
+    residuals = brute_force.residuals(history(odd_data, "probe_ratings"), *brute_force.fit(history(odd_data)))
+    scores = tuning.tune_factor_model(spark, odd_data)
+    baseline = len(residuals), root_mean_square(residuals)
+    expected = [(*point, *baseline) for point in product(search.RANK_GRID, search.PENALTY_GRID)]
+    assert_same_rows(scores.drop("rmse", "is_best"), expected)
+    assert [row.is_best for row in scores.orderBy("rmse").collect()] == [True] + [False] * (scores.count() - 1)
+
+
 @pytest.mark.parametrize(
     "query", [effects.joint_ridge_effects, effects.residual_singular_values, serving.factor_model_predictions]
 )

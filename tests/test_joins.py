@@ -34,6 +34,12 @@ def test_hot_copies_and_null_keys_are_spread_over_tasks(as_if_large, configure,
     assert largest_share(lookup(skewed, Keyed(table, "key"))) < 1 / 6
 
 
+def test_a_hot_item_in_a_single_input_partition_is_spread_by_user(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    ratings = spark.range(6000, numPartitions=1).selectExpr("id AS user_id", "if(id % 2 = 0, 7, id) AS item_id")
+    assert largest_share(lookup(ratings, Keyed(spark.range(100).selectExpr("id AS item_id"), "item_id"))) < 1 / 6
+
+
 def test_a_table_is_broadcast_only_within_the_limit(configure, skewed, table):
     size = measure_bytes(table)
     configure({BROADCAST_BYTES_SETTING: str(size)})

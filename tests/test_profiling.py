@@ -49,12 +49,14 @@ def test_a_small_table_is_sampled_whole(spark):
     assert_same_rows(sampling.sample_rows(ratings), ratings)
 
 
-def test_quantile_points_follow_the_ratings(spark, medium_data):
-    places, theoretical, sample = zip(*sorted(tuples(profiling.qq_points(spark, medium_data))), strict=True)
+@pytest.mark.parametrize("tables", ["medium_data", "odd_data"])
+def test_quantile_points_follow_the_ratings(spark, request, tables):
+    data = request.getfixturevalue(tables)
+    places, theoretical, sample = zip(*sorted(tuples(profiling.qq_points(spark, data))), strict=True)
     assert places == tuple(range(1, 1001))
     assert (theoretical[0], theoretical[-1]) == pytest.approx((-3.290527, 3.290527))
     assert list(sample) == sorted(sample)
-    assert largest_gap(sample, [row[2] for row in brute_force.usable(stored_rows(medium_data, "ratings"))]) < 0.08
+    assert largest_gap(sample, [row[2] for row in brute_force.usable(stored_rows(data, "ratings"))]) < 0.08
 
 
 def test_quantile_plot_of_six_ratings(spark):
@@ -65,21 +67,23 @@ def test_quantile_plot_of_six_ratings(spark):
     assert_same_rows(normal_quantile_line(ratings), [(6, 2.5, 4.75, 1.667927, 3.625)], tolerance=1e-6)
 
 
-def test_distinct_estimates_are_close_and_ignore_repeats(spark, medium_data):
+@pytest.mark.parametrize("tables", ["medium_data", "odd_data"])
+def test_distinct_estimates_are_close_and_ignore_repeats(spark, request, tables):
+    data = request.getfixturevalue(tables)
     periods = defaultdict(list)
-    for user, item, _, ts in stored_rows(medium_data, "ratings"):
+    for user, item, _, ts in stored_rows(data, "ratings"):
         if user is not None and item is not None:
             periods["all"].append((user, item))
             if ts is not None and 1 <= ts <= 4_102_444_799:
                 periods[str(datetime.fromtimestamp(ts, UTC).year)].append((user, item))
 
-    estimates = tuples(profiling.approx_distinct_keys(spark, medium_data))
+    estimates = tuples(profiling.approx_distinct_keys(spark, data))
     assert {period: n for period, n, *_ in estimates} == {period: len(pairs) for period, pairs in periods.items()}
     for period, _, *counts in estimates:
         users, items = zip(*periods[period], strict=True)
         assert counts == pytest.approx([len(set(keys)) for keys in (users, items, periods[period])], rel=0.05, abs=2)
 
-    ratings = read_table(spark, medium_data, "ratings")
+    ratings = read_table(spark, data, "ratings")
     doubled = sketches.estimate_distinct_keys(ratings.union(ratings).repartition(5))
     assert_same_rows(doubled, [(period, 2 * n, *counts) for period, n, *counts in estimates])
 

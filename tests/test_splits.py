@@ -56,9 +56,11 @@ def test_user_and_item_need_not_be_seen_together(spark):
     assert_same_rows(overlap.mark_unseen(holdout, train).drop("rating", "ts"), reasons)
 
 
-def test_the_approximate_draw_takes_about_a_tenth_of_every_large_group(spark, medium_data):
-    flagged = tuples(holdouts.approx_stratified_split(spark, medium_data))
-    rows = brute_force.usable(stored_rows(medium_data, "ratings"))
+@pytest.mark.parametrize("tables", ["medium_data", "odd_data"])
+def test_the_approximate_draw_takes_about_a_tenth_of_every_large_group(spark, request, tables):
+    data = request.getfixturevalue(tables)
+    flagged = tuples(holdouts.approx_stratified_split(spark, data))
+    rows = brute_force.usable(stored_rows(data, "ratings"))
     assert Counter(row[:5] for row in flagged) == Counter(row[:5] for row in brute_force.draw(rows, 0.1, 1))
 
     distinct = set(flagged)
