@@ -241,6 +241,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog="halfstar", description="Rating analysis and prediction on Spark.")
     parser.add_argument("--master", help="where to run, such as local[8]; by default spark-submit decides")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         subcommand = subcommands.add_parser(name, help=function.__doc__, description=function.__doc__)
@@ -285,7 +286,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
-    spark, function = build_session(arguments.master), COMMANDS[arguments.command]
+    spark = build_session(arguments.master, dict(setting.split("=", 1) for setting in arguments.conf))
+    function = COMMANDS[arguments.command]
     parameters = inspect.signature(function).parameters.values()
     result = function(*(_open(spark, each.annotation, getattr(arguments, each.name)) for each in parameters))
     (result.finish() if isinstance(result, RunningJob) else result).show(truncate=60)

@@ -55,7 +55,10 @@ class StreamTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless they were added before a restart."""
-        if self._table.latest_notes().get(_BATCH, -1) >= batch_id:
+        last_written = self._table.latest_notes().get(_BATCH, -1)
+        if batch_id < last_written:
+            raise RuntimeError(f"{self._table.path} is ahead of the stream's checkpoint; use a new output folder")
+        if batch_id == last_written:
             # Spark commits a batch's state only if all its rows are consumed.
             rows.write.format("noop").mode("append").save()
             return

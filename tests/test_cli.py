@@ -2,6 +2,7 @@ import pytest
 
 from halfstar.cli import COMMANDS, build_parser, main
 from halfstar.models.store import ModelStore
+from halfstar.operators.joins import BROADCAST_BYTES_SETTING, broadcast_limit
 from halfstar.queries.effects_sql import GLOBAL_MEAN
 from halfstar.sources.outputs import Output
 from halfstar.streaming.tables import StreamTable
@@ -53,3 +54,9 @@ def test_show_prints_only_the_current_rows_of_an_upserted_table(spark, out, caps
     main(["show", out.path("latest")])
     printed = capsys.readouterr().out
     assert "current" in printed and "outdated" not in printed
+
+
+def test_settings_can_be_overridden(spark, configure, odd_data):
+    configure({BROADCAST_BYTES_SETTING: "1"})
+    main(["--conf", f"{BROADCAST_BYTES_SETTING}=2", "show", f"{odd_data}/movies.parquet"])
+    assert broadcast_limit(spark) == 2

@@ -1,3 +1,5 @@
+"""Column expressions. All lines and titles here, malformed ones included, are made up for the tests."""
+
 from datetime import date
 from fractions import Fraction
 

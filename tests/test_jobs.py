@@ -1,4 +1,7 @@
-"""What the batch jobs write besides their result, and how they behave when rerun or stopped."""
+"""What the batch jobs write besides their result, and how they behave when rerun or stopped.
+
+All input, malformed lines included, is made up for the tests.
+"""
 
 from dataclasses import replace
 

@@ -63,3 +63,5 @@ def test_upserts_survive_repeated_batches_and_the_merging_of_parts(spark, out):
         table.write(spark.sql(f"SELECT {batch_id % 3} AS key, {batch_id} AS value"), batch_id)
     assert_same_rows(table.read(), [(0, 6), (1, 7), (2, 8)])
     assert (out.table("latest").count(), len(out.table("latest").get().parts)) == (9, 2)
+    with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
+        table.write(spark.sql("SELECT 0 AS key, 0 AS value"), batch_id=0)
