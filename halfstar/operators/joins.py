@@ -5,6 +5,7 @@ broadcasts a table only after checking its size. Beyond the limit it shuffles, a
 that would otherwise swamp one task.
 """
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -64,6 +65,11 @@ class Keyed:
         """A table of numbers that is known to have no more than `max_rows` rows."""
         return cls(frame, *keys, max_bytes=table_bytes(max_rows, len(frame.columns)))
 
+    @classmethod
+    def large(cls, frame: DataFrame, *keys: str) -> "Keyed":
+        """A table that is not worth measuring, and is never broadcast."""
+        return cls(frame, *keys, max_bytes=sys.maxsize)
+
     @cached_property
     def fits_broadcast(self) -> bool:
         """Whether the table is small enough to send to every executor."""

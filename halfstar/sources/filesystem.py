@@ -17,6 +17,10 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same to every process."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of this name."""
         return self._fs.exists(self._hadoop_path(self._root, name))

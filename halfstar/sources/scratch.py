@@ -7,7 +7,7 @@ has less overhead, which suits the narrow per-key tables that are always read wh
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -63,12 +63,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def _write_and_scan(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.options(**_STAGE_OPTIONS).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame once, into scratch space, and return a scan of the result."""
-    spark = frame.sparkSession
+    return _write_and_scan(frame, scratch_path(frame.sparkSession, "stage"))
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `compute` returns, and free all the scratch space that it used on the way."""
     path = scratch_path(spark, "stage")
-    frame.write.options(**_STAGE_OPTIONS).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with scratch_scope(spark):
+        return _write_and_scan(compute(), path)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
