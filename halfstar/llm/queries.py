@@ -27,10 +27,9 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document, beside the size and target of its source."""
-    documents = _documents(spark, data_dir)
-    mix = mix_sources(documents, repeating_weights(MIX_WEIGHTS), MIX_BUDGET, MIX_MAX_REPEATS, keep=["doc_id"])
+    mix = mix_sources(_documents(spark, data_dir), repeating_weights(MIX_WEIGHTS), MIX_BUDGET, MIX_MAX_REPEATS)
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return mix.draws.select("row.doc_id", "size", "source_size", "target", taken, "copies")
+    return mix.draws.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
