@@ -84,6 +84,18 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
             yield batch[first:end]
 
 
+def group_slices(batches: Iterable[pa.RecordBatch], key: str, max_rows: int) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by `key`, in batches of whole groups that exceed `max_rows` by one group at most."""
+    unfinished = []
+    for batch in batches:
+        batch = pa.concat_batches([*unfinished, batch])
+        groups = np.flatnonzero(starts_run(as_numpy(batch[key])))
+        firsts = groups[starts_run(groups // max_rows)].tolist()
+        yield from (batch[first:end] for first, end in pairwise(firsts))
+        unfinished = [batch[first:] for first in firsts[-1:]]
+    yield from unfinished
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts in a row: text `i` is `vocabulary[ids[offsets[i] : offsets[i + 1]]]`."""

@@ -38,3 +38,11 @@ def in_fold(remainder: int, n_folds: int) -> Column:
 def packed(documents: DataFrame, *columns: Column | str) -> DataFrame:
     """Each whole row as the struct `row`, beside working columns that can then have any name."""
     return documents.select(F.struct("*").alias("row"), *columns)
+
+
+def hash_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most `size` distinct rows, chosen by a hash of their content and so the same in every run."""
+    draw = F.xxhash64(*rows.columns)
+    # Thinning first keeps each task from passing on `size` rows of its own.
+    thinned = rows.where(F.pmod(draw, F.lit(max(1, rows.count() // (2 * size)))) == 0)
+    return thinned.distinct().orderBy(draw).limit(size)

@@ -67,12 +67,15 @@ class BetaPrior:
         chance would have it, or there is no way to tell, the prior is as strong as allowed.
         """
         rate = F.col("n_failed") / F.col("n_documents")
-        mean, variance, noise = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("n_documents"))).first()
+        # A single document tells about the mean, but only adds noise to the variance.
+        size = F.nullif("n_documents", F.lit(1))
+        several = F.col("n_failed") / size
+        spread = F.try_divide(F.var_samp(several), F.avg(several) * (1 - F.avg(several)))
+        mean, correlation = hosts.agg(F.avg(rate), (spread - F.avg(1 / size)) / (1 - F.avg(1 / size))).first()
         weakest, strongest = PRIOR_STRENGTH_LIMITS
-        if not variance or noise == 1:
+        if correlation is None or correlation <= 0:
             return cls(mean or 0.0, strongest)
-        correlation = (variance / (mean * (1 - mean)) - noise) / (1 - noise)
-        return cls(mean, min(max(1 / correlation - 1, weakest), strongest) if correlation > 0 else strongest)
+        return cls(mean, min(max(1 / correlation - 1, weakest), strongest))
 
     def shrink(self, n_failed: Column, n_documents: Column) -> Column:
         """The posterior mean of a host's failure rate."""
