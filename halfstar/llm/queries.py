@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.corpus import read_corpus_table
+from halfstar.llm.chosen_path import join_similar
+from halfstar.llm.corpus import in_fold, read_corpus_table
 from halfstar.llm.decontamination import find_contamination
+from halfstar.llm.language import learn_languages
 from halfstar.llm.mixing import mix_sources, repeating_weights
 from halfstar.llm.quality import MEASURES, judge_quality
-from halfstar.llm.settings import MIX_BUDGET, MIX_MAX_REPEATS, MIX_WEIGHTS
+from halfstar.llm.settings import END_OF_DOCUMENT, MIX_BUDGET, MIX_MAX_REPEATS, MIX_WEIGHTS, TOKENIZER_FILE, TOXIC_SCORE
+from halfstar.llm.suffix_tree import score_with_suffix_tree
+from halfstar.llm.token_store import TokenStore
+from halfstar.llm.tokenizing import Vocabulary
+from halfstar.llm.toxicity import learn_toxicity
+from halfstar.sources.scratch import scratch_path
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +32,15 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *MEASURES, base_failed, "kept", failed_rules, "host_failure_rate", "host_blocked")
 
 
+def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under word frequencies and under a suffix tree, with a tenth held out."""
+    tree = score_with_suffix_tree(_documents(spark, data_dir), held_out=in_fold(0, 10))
+    train_tokens = F.lit(tree.train_tokens).cast("bigint").alias("train_tokens")
+    return tree.scores.select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "mean_context_length"
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document, beside the size and target of its source."""
     mix = mix_sources(_documents(spark, data_dir), repeating_weights(MIX_WEIGHTS), MIX_BUDGET, MIX_MAX_REPEATS)
@@ -32,6 +48,34 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.draws.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a model that a third of them are held out from."""
+    documents, held_out = _documents(spark, data_dir), in_fold(1, 3)
+    model = learn_languages(documents.where(~held_out))
+    predicted = documents.select("doc_id", held_out.alias("held_out"), model.predict().alias("prediction"))
+    return predicted.select("doc_id", "held_out", "prediction.*")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that a third of them are held out from."""
+    documents, held_out = _documents(spark, data_dir), in_fold(1, 3)
+    model = learn_toxicity(documents.where(~held_out), read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def token_store_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus to a token store in scratch space, and give each document's checksum as read back."""
+    store = TokenStore(spark, scratch_path(spark, "tokens"))
+    store.replace(_documents(spark, data_dir), Vocabulary.load(TOKENIZER_FILE), END_OF_DOCUMENT)
+    return store.checksums()
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and the number of documents that it is similar to."""
+    return join_similar(_documents(spark, data_dir)).classes()
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a passage of the benchmark, and a digest of the items concerned."""
     report = find_contamination(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")).report()

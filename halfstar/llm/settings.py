@@ -4,3 +4,9 @@
 MIX_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MIX_MAX_REPEATS = 2
+
+# The tokenizer of the token store, and the id that closes each document there.
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+
+TOXIC_SCORE = 0.7
