@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from halfstar.settings import RATING_SCALE
+from halfstar.settings import RATING_SCALE, Scale
 
 PAIR = ("user_id", "item_id")
 RATING_COLUMNS = (*PAIR, "rating", "ts")
@@ -23,19 +23,19 @@ def is_missing() -> Column:
     return F.col("rating").isNull() | F.isnan("rating")
 
 
-def is_on_scale() -> Column:
+def is_on_scale(scale: Scale = RATING_SCALE) -> Column:
     """The rating lies on the scale. NaN does not, since Spark orders it above every number."""
-    return F.col("rating").isNotNull() & F.col("rating").between(*RATING_SCALE)
+    return F.col("rating").isNotNull() & F.col("rating").between(*scale)
 
 
-def is_usable() -> Column:
+def is_usable(scale: Scale = RATING_SCALE) -> Column:
     """The row can be fitted or scored. Never null, so its negation selects all other rows."""
-    return has_ids() & is_on_scale()
+    return has_ids() & is_on_scale(scale)
 
 
-def unusable_reason() -> Column:
+def unusable_reason(scale: Scale = RATING_SCALE) -> Column:
     """The first reason why a row is not usable, or null if it is."""
-    return F.when(~has_ids(), "bad_id").when(is_missing(), "bad_rating").when(~is_on_scale(), "off_scale")
+    return F.when(~has_ids(), "bad_id").when(is_missing(), "bad_rating").when(~is_on_scale(scale), "off_scale")
 
 
 def plausible_ts() -> Column:

@@ -18,7 +18,7 @@ from halfstar.functions.formula import bias_score, clamp, coverage, double
 from halfstar.functions.ratings import PAIR, is_usable
 from halfstar.operators.frames import union_labelled
 from halfstar.operators.joins import Keyed, lookup
-from halfstar.settings import INTERACTION, RATING_SCALE, SHRINKAGE
+from halfstar.settings import INTERACTION, RATING_SCALE, SHRINKAGE, Scale
 from halfstar.sources.scratch import checkpoint, stage
 
 
@@ -55,23 +55,28 @@ class ItemTotals:
     n_items: int
     n_rows: int
     mu: float | None
+    scale: Scale
 
     @classmethod
-    def of(cls, train: DataFrame, earlier: DataFrame | None = None) -> "ItemTotals":
+    def of(cls, train: DataFrame, earlier: DataFrame | None = None, scale: Scale = RATING_SCALE) -> "ItemTotals":
         """Sum up training rows, on top of `earlier` totals if given. An unusable row is an error."""
         refusal = F.raise_error("cannot fit a row without ids or without a rating on the scale")
-        rating = F.when(is_usable(), F.col("rating")).otherwise(refusal)
+        rating = F.when(is_usable(scale), F.col("rating")).otherwise(refusal)
         rows = train.select("item_id", F.lit(1).alias("n_i"), rating.alias("total"))
         if earlier is not None:
             rows = rows.unionByName(earlier.select(*rows.columns))
         totals = rows.groupBy("item_id").agg(F.sum("n_i").alias("n_i"), F.sum("total").alias("total"))
-        return cls.stored(checkpoint(totals))
+        return cls.stored(checkpoint(totals), scale)
 
     @classmethod
-    def stored(cls, frame: DataFrame) -> "ItemTotals":
+    def stored(cls, frame: DataFrame, scale: Scale = RATING_SCALE) -> "ItemTotals":
         """Totals that were already summed up and stored."""
         n_items, n_rows, total = frame.agg(F.count("*"), F.sum("n_i"), F.sum("total")).first()
-        return cls(frame, n_items, n_rows or 0, total / n_rows if n_rows else None)
+        return cls(frame, n_items, n_rows or 0, total / n_rows if n_rows else None, scale)
+
+    def plus(self, more: DataFrame) -> "ItemTotals":
+        """The totals with further rows added. The earlier rows are not read again."""
+        return ItemTotals.of(more, self.frame, self.scale)
 
     def _with_centered_sum(self) -> DataFrame:
         return self.frame.withColumn("s_i", F.col("total") - F.col("n_i") * double(self.mu))
@@ -109,7 +114,7 @@ class BiasModel:
     mu: float | None
     lam: float
     c: float = INTERACTION
-    limits: tuple[float, float] = RATING_SCALE
+    limits: Scale = RATING_SCALE
 
     def item_table(self) -> Keyed:
         """The item effects as a lookup table."""
@@ -176,21 +181,26 @@ class BiasGrid:
         """The unclamped prediction for attached rows."""
         return bias_score(F.col("mu"), item_effect(lam), F.col(self._user_column(lam)), c)
 
+    def prediction(self, lam: float, c: Column | float | None = None) -> Column:
+        """`score`, clamped to the rating scale."""
+        return clamp(self.score(lam, c), self.totals.scale)
+
     def model(self, lam: float, c: float = INTERACTION) -> BiasModel:
         """The model at one of the shrinkages. Nothing is fitted again."""
         users = self.users.select("user_id", "n_u", F.col(self._user_column(lam)).alias("b_u"))
         totals = self.totals
-        return BiasModel(totals.effects(lam), users, totals.n_rows, totals.n_items, self.n_users, totals.mu, lam, c)
+        sizes = totals.n_rows, totals.n_items, self.n_users
+        return BiasModel(totals.effects(lam), users, *sizes, totals.mu, lam, c, totals.scale)
 
 
 def fit_grid(train: DataFrame, lams: Sequence[float], totals: ItemTotals | None = None) -> BiasGrid:
-    """Fit all the shrinkages in two scans of `train`, or in one if its `totals` are at hand."""
+    """Fit all the shrinkages in two scans of `train`, or in one given its `totals`, which also set the scale."""
     lams = tuple(dict.fromkeys(map(float, lams)))
     totals = totals or ItemTotals.of(train)
     users = stage(totals.user_effects(train, lams))
     return BiasGrid(totals, users, users.count(), lams)
 
 
-def fit(train: DataFrame, lam: float = SHRINKAGE, c: float = INTERACTION) -> BiasModel:
-    """Fit one bias model."""
-    return fit_grid(train, [lam]).model(float(lam), c)
+def fit(train: DataFrame, lam: float = SHRINKAGE, c: float = INTERACTION, scale: Scale = RATING_SCALE) -> BiasModel:
+    """Fit one bias model. Its predictions are clamped to the scale."""
+    return fit_grid(train, [lam], ItemTotals.of(train, scale=scale)).model(float(lam), c)

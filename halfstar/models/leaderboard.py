@@ -8,7 +8,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.formula import clamp, double, rmse, squared_error
+from halfstar.functions.formula import double, rmse, squared_error
 from halfstar.models.bias import BiasGrid, BiasModel, fit_grid, item_effect
 from halfstar.settings import INTERACTION, NO_SHRINKAGE, SHRINKAGE
 
@@ -38,7 +38,7 @@ def untuned_steps(grid: BiasGrid, lam: float) -> list[Step]:
 
 
 def _finishing_steps(grid: BiasGrid, lam: float, c: float) -> list[Step]:
-    return [Step("clamped", clamp(grid.score(lam)), lam), Step("interaction", clamp(grid.score(lam, c)), lam, c)]
+    return [Step("clamped", grid.prediction(lam), lam), Step("interaction", grid.prediction(lam, c), lam, c)]
 
 
 def score_steps(attached: DataFrame, steps: Sequence[Step], first: int = 1) -> DataFrame:
@@ -100,16 +100,16 @@ def validation_score(final: BiasModel, predictions: DataFrame, step: int = 1) ->
 
 
 def leaderboard(
-    grid: BiasGrid, test: DataFrame, final: BiasModel, validation: DataFrame, untuned_lam: float = SHRINKAGE
+    grid: BiasGrid, attached: DataFrame, final: BiasModel, validation: DataFrame, untuned_lam: float = SHRINKAGE
 ) -> DataFrame:
-    """Seven models of the training rows scored on `test`, then the final one on `validation`.
+    """Seven models of the training rows scored on the test rows, then the final one on `validation`.
 
-    `grid` must hold the fits without shrinkage, at `untuned_lam` and at the final model's.
+    The test rows must be `attached` to the fits without shrinkage, at `untuned_lam` and at the final model's.
     """
     steps = [
         *untuned_steps(grid, untuned_lam),
         Step("tuned_lambda", grid.score(final.lam), final.lam),
         *_finishing_steps(grid, final.lam, final.c),
     ]
-    on_test = score_steps(grid.attach(test, [NO_SHRINKAGE, untuned_lam, final.lam]), steps)
+    on_test = score_steps(attached, steps)
     return on_test.unionByName(validation_score(final, final.predict(validation), step=len(steps) + 1))

@@ -82,17 +82,22 @@ def sweep_shrinkage(grid: BiasGrid, test: DataFrame, lams: Sequence[float] = SHR
     return shrinkage_curve(grid.attach(test, lams), grid.lams, lams)
 
 
-def sweep_interaction(grid: BiasGrid, test: DataFrame, lam: float, cs: Sequence[float] = INTERACTION_GRID) -> Curve:
+def interaction_curve(grid: BiasGrid, attached: DataFrame, lam: float, cs: Sequence[float]) -> Curve:
     """The RMSE of the full, clamped formula at each interaction weight. The effects stay as they are."""
-    expanded = grid.attach(test, [lam]).withColumn("c", F.explode(_grid_array(list(dict.fromkeys(cs)))))
-    return Curve.measure(expanded, "c", cs, clamp(grid.score(lam, F.col("c"))))
+    expanded = attached.withColumn("c", F.explode(_grid_array(list(dict.fromkeys(cs)))))
+    return Curve.measure(expanded, "c", cs, grid.prediction(lam, F.col("c")))
+
+
+def sweep_interaction(grid: BiasGrid, test: DataFrame, lam: float, cs: Sequence[float] = INTERACTION_GRID) -> Curve:
+    """`interaction_curve` over the test rows that the grid can score."""
+    return interaction_curve(grid, grid.attach(test, [lam]), lam, cs)
 
 
 def sweep_jointly(grid: BiasGrid, test: DataFrame, cs: Sequence[float]) -> dict[tuple[float, float], float]:
     """The RMSE of the full, clamped formula at each `(lam, c)`; empty if no row could be scored."""
     expanded = expand_over_shrinkage(grid.attach(test, grid.lams), grid.lams, grid.lams)
     terms = expanded.withColumns({"additive": _additive_score(), "product": F.col("b_i") * F.col("b_u")})
-    squares = [F.sum(squared_error(clamp(F.expr(f"additive + {c}D * product")))) for c in cs]
+    squares = [F.sum(squared_error(clamp(F.expr(f"additive + {c}D * product"), grid.totals.scale))) for c in cs]
     per_lam = terms.groupBy("lam").agg(F.count("*"), F.array(*squares).alias("squares")).collect()
     return {(lam, c): math.sqrt(total / n) for lam, n, row in per_lam for c, total in zip(cs, row, strict=True)}
 

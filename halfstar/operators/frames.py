@@ -5,18 +5,34 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from halfstar.functions.ratings import is_usable, unusable_reason
+from halfstar.settings import RATING_SCALE, RatingColumns, Scale
 
 
-def usable(ratings: DataFrame) -> DataFrame:
+def as_ratings(table: DataFrame, columns: RatingColumns, *others: str) -> DataFrame:
+    """A caller's table under the names and types that all jobs expect. `others` are kept as they are."""
+    for name in (columns.user_id, columns.item_id):
+        if not isinstance(table.select(name).schema[0].dataType, IntegralType):
+            raise TypeError(f"the ids in {name} must be whole numbers")
+    return table.select(
+        F.col(columns.user_id).cast("bigint").alias("user_id"),
+        F.col(columns.item_id).cast("bigint").alias("item_id"),
+        F.col(columns.rating).try_cast("double").alias("rating"),
+        (F.col(columns.ts) if columns.ts else F.lit(None)).try_cast("bigint").alias("ts"),
+        *others,
+    )
+
+
+def usable(ratings: DataFrame, scale: Scale = RATING_SCALE) -> DataFrame:
     """The rows that have a user, an item and a rating on the scale. Repeats stay."""
-    return ratings.where(is_usable())
+    return ratings.where(is_usable(scale))
 
 
-def unusable(ratings: DataFrame) -> DataFrame:
+def unusable(ratings: DataFrame, scale: Scale = RATING_SCALE) -> DataFrame:
     """The rows that `usable` leaves out, with their `reason`."""
-    return ratings.where(~is_usable()).withColumn("reason", unusable_reason())
+    return ratings.where(~is_usable(scale)).withColumn("reason", unusable_reason(scale))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -6,8 +6,10 @@ that would otherwise swamp one task.
 """
 
 import sys
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from halfstar.functions.ratings import PAIR
 from halfstar.session import local_frame, shuffle_partitions
+from halfstar.sources.scratch import stage
 
 BROADCAST_BYTES_SETTING = "spark.halfstar.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.halfstar.hotKeyRows"
@@ -77,6 +80,61 @@ class Keyed:
         return limit >= 0 and (measure_bytes(self.frame) if self._max_bytes is None else self._max_bytes) <= limit
 
 
+def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hot keys of `rows`, null included, each with its number of lanes.
+
+    The sample and the limit decide only which task a row goes to, never whether it is joined.
+    Of twice as many keys as partitions, the last holds at most half an average partition.
+    """
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
+    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / hot_rows)
+    tasks = F.least(F.ceil(F.col("count") / (fraction * hot_rows)), F.lit(partitions)).cast("int")
+    hottest = (
+        rows.select(*(F.col(key).alias(f"_hot_{key}") for key in keys))
+        .sample(fraction, seed=0)
+        .groupBy(*(f"_hot_{key}" for key in keys))
+        .count()
+        .where(tasks > 1)
+        .withColumn("_lanes", tasks * _LANES_PER_TASK)
+        .orderBy(F.desc("count"))
+        .limit(2 * partitions)
+        .drop("count")
+    )
+    found = hottest.collect()
+    return local_frame(spark, found, hottest.schema) if found else None
+
+
+@dataclass
+class _HotKeys:
+    """The hot keys of a table, sought when they are first needed."""
+
+    rows: DataFrame
+    found: dict[tuple[str, ...], DataFrame | None] = field(default_factory=dict)
+
+    def of(self, keys: tuple[str, ...]) -> DataFrame | None:
+        if keys not in self.found:
+            self.found[keys] = _find_hot_keys(self.rows, keys)
+        return self.found[keys]
+
+
+_shared_hot_keys: ContextVar[_HotKeys | None] = ContextVar("shared hot keys", default=None)
+
+
+@contextmanager
+def sharing_hot_keys(whole: DataFrame) -> Iterator[None]:
+    """For a block that joins only parts of one table: seek that table's hot keys once, not those of each part.
+
+    An enclosing block already covers a larger table, and stays in force.
+    """
+    token = _shared_hot_keys.set(_shared_hot_keys.get() or _HotKeys(whole))
+    try:
+        yield
+    finally:
+        _shared_hot_keys.reset(token)
+
+
 @dataclass(frozen=True)
 class Salting:
     """Splits the hot keys of one side of a join into lanes, and copies the other side to each."""
@@ -87,29 +145,11 @@ class Salting:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], column: str = "_lane") -> "Salting":
-        """Find the hot keys of `rows`, null included.
-
-        The sample and the limit decide only which task a row goes to, never whether it is joined.
-        Of twice as many keys as partitions, the last holds at most half an average partition.
-        """
-        spark = rows.sparkSession
-        partitions = shuffle_partitions(spark)
-        hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / hot_rows)
-        tasks = F.least(F.ceil(F.col("count") / (fraction * hot_rows)), F.lit(partitions)).cast("int")
-        hottest = (
-            rows.select(*(F.col(key).alias(f"_hot_{key}") for key in keys))
-            .sample(fraction, seed=0)
-            .groupBy(*(f"_hot_{key}" for key in keys))
-            .count()
-            .where(tasks > 1)
-            .withColumn("_lanes", tasks * _LANES_PER_TASK)
-            .orderBy(F.desc("count"))
-            .limit(2 * partitions)
-            .drop("count")
-        )
-        found = hottest.collect()
-        return cls(keys, local_frame(spark, found, hottest.schema) if found else None, column)
+        """The salting that suits the hot keys of `rows`."""
+        hot_keys = _shared_hot_keys.get()
+        if hot_keys is None or not set(keys) <= set(hot_keys.rows.columns):
+            hot_keys = _HotKeys(rows)
+        return cls(keys, hot_keys.of(tuple(keys)), column)
 
     @property
     def columns(self) -> list[str]:
@@ -157,6 +197,19 @@ def lookup(rows: DataFrame, *tables: Keyed, how: str = "left") -> DataFrame:
     return joined.select(*own, *(column for column in joined.columns if column not in own))
 
 
+def not_yet_in(delivered: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
+    """The delivered rows whose keys `stored` lacks. For a small delivery that table is scanned, not shuffled."""
+    wanted = Keyed(delivered.select(*keys).distinct(), *keys)
+    present = stage(lookup(stored.select(*keys), wanted, how="left_semi").distinct())
+    return lookup(delivered, Keyed(present, *keys), how="left_anti")
+
+
+def new_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """`not_yet_in` by whole rows, in which null equals null."""
+    digest = F.md5(F.to_json(F.struct(*stored.columns))).alias("_digest")
+    return not_yet_in(delivered.select(*stored.columns, digest), stored.select(digest), "_digest").drop("_digest")
+
+
 def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which a key may be hot on either side, or on both."""
     by_left, by_right = Salting.of(left, keys, "_left_lane"), Salting.of(right, keys, "_right_lane")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR, RATING_COLUMNS
-from halfstar.operators.joins import Keyed, Salting, lookup
+from halfstar.operators.joins import Keyed, Salting, lookup, sharing_hot_keys
 from halfstar.operators.ordering import Ranked, exact_quantiles, select_ranks, select_ranks_by
 from halfstar.session import concurrently
 from halfstar.settings import RATING_SCALE, TEST_DRAW, VALIDATION_DRAW, Draw
@@ -147,11 +147,13 @@ class Holdout:
 
 def _hold_out(ticketed: DataFrame, bands: Bands, draw: Draw) -> Holdout:
     is_drawn = _is_drawn(ticketed, bands, draw)
-    most_drawn = ceil(bands.n_rows * draw.share) + len(bands.cuts)
+    sightings = ticketed.select(F.posexplode(F.array(*PAIR)).alias("key", "id"), is_drawn.alias("is_drawn"))
+    cold = stage(sightings.groupBy("key", "id").agg(F.bool_and("is_drawn").alias("is_cold")).where("is_cold"))
+    n_cold = cold.count()
 
     def wholly_drawn(key: str) -> Keyed:
-        keys = ticketed.groupBy(key).agg(F.bool_and(is_drawn).alias(f"_cold_{key}")).where(f"_cold_{key}")
-        return Keyed.numeric(keys, key, max_rows=most_drawn)
+        ids = cold.where(F.col("key") == PAIR.index(key)).drop("key").toDF(key, f"_cold_{key}")
+        return Keyed.numeric(ids, key, max_rows=n_cold)
 
     marked = lookup(ticketed.where(is_drawn), *map(wholly_drawn, PAIR))
     is_cold = F.coalesce(*(f"_cold_{key}" for key in PAIR), F.lit(False))
@@ -162,7 +164,8 @@ def _hold_out(ticketed: DataFrame, bands: Bands, draw: Draw) -> Holdout:
 def hold_out(ratings: DataFrame, draw: Draw) -> Holdout:
     """Make one draw and tell the drawn rows that can be scored from those that cannot."""
     bands = Bands.of(ratings)
-    return _hold_out(_issue_tickets(ratings, bands.n_rows, [draw]), bands, draw).select(ratings.columns)
+    with sharing_hot_keys(ratings):
+        return _hold_out(_issue_tickets(ratings, bands.n_rows, [draw]), bands, draw).select(ratings.columns)
 
 
 @dataclass(frozen=True)
@@ -184,8 +187,9 @@ def split_datasets(
     Cold rows of the first draw go back to `dev`; those of the second are dropped.
     """
     bands = Bands.of(ratings)
-    outer = _hold_out(_issue_tickets(ratings, bands.n_rows, [validation_draw, test_draw]), bands, validation_draw)
-    dev = outer.training()
-    inner = _hold_out(dev, Bands.of(dev), test_draw).select(ratings.columns)
+    with sharing_hot_keys(ratings):
+        outer = _hold_out(_issue_tickets(ratings, bands.n_rows, [validation_draw, test_draw]), bands, validation_draw)
+        dev = outer.training()
+        inner = _hold_out(dev, Bands.of(dev), test_draw).select(ratings.columns)
     outer = outer.select(ratings.columns)
     return Datasets(outer.training(), outer.known, inner.undrawn, inner.known, inner.cold)

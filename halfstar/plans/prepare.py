@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import PAIR, RATING_COLUMNS
 from halfstar.operators.catalogue import by_item, enrich
 from halfstar.operators.frames import checksums, union_labelled, unusable, usable
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, sharing_hot_keys
 from halfstar.operators.overlap import mark_unseen
 from halfstar.operators.splits import Datasets, split_datasets
 from halfstar.session import concurrently
@@ -62,13 +62,13 @@ def prepare_datasets(
     Writes `dev`, `validation`, `train`, `test`, `dropped` and `unusable_ratings`, and verifies
     what it wrote.
     """
-    history = ratings.select(*RATING_COLUMNS)
-    sets = split_datasets(usable(history), settings.validation_draw, settings.test_draw)
-    catalogue = by_item(movies)
-    enriched = {name: lookup(rows, catalogue) for name, rows in vars(sets).items()}
-    out.write(unusable_ratings=unusable(ratings), **enriched)
+    history, catalogue = usable(ratings, settings.scale).select(*RATING_COLUMNS), by_item(movies)
+    with sharing_hot_keys(history):
+        sets = split_datasets(history, settings.validation_draw, settings.test_draw)
+        enriched = {name: lookup(rows, catalogue) for name, rows in vars(sets).items()}
+    out.write(unusable_ratings=unusable(ratings, settings.scale), **enriched)
     stored = read_datasets(out)
-    verify_datasets(usable(history), stored)
+    verify_datasets(history, stored)
     return union_labelled("role", {role: getattr(stored, role) for role in ROLES})
 
 

@@ -1,27 +1,30 @@
 """The rating study: profile, diagnostics, tuning, final fit and leaderboard, singly or end to end."""
 
+from collections.abc import Sequence
 from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.formula import snap_to_zero
-from halfstar.functions.ratings import RATING_COLUMNS
+from halfstar.functions.ratings import PAIR, RATING_COLUMNS
 from halfstar.models import diagnostics
-from halfstar.models.bias import BiasGrid, BiasModel, ItemTotals, fit, fit_grid
+from halfstar.models.bias import BiasGrid, BiasModel, ItemTotals, fit_grid
 from halfstar.models.leaderboard import leaderboard, score_steps, untuned_steps, validation_score
 from halfstar.models.store import ModelStore
-from halfstar.models.tuning import Tuning, lowest, tune
+from halfstar.models.tuning import Tuning, interaction_curve, lowest, sweep_shrinkage, tune
 from halfstar.operators import profile
-from halfstar.operators.frames import union_all
-from halfstar.operators.splits import Datasets
+from halfstar.operators.frames import as_ratings, union_all, unusable, usable
+from halfstar.operators.joins import sharing_hot_keys
+from halfstar.operators.splits import Datasets, split_datasets
 from halfstar.plans.ingest import ingest_archives
 from halfstar.plans.prepare import prepare_datasets, read_datasets
 from halfstar.plans.progress import Progress
 from halfstar.session import concurrently
-from halfstar.settings import DEFAULT_STUDY, NO_SHRINKAGE, SHRINKAGE, StudySettings
+from halfstar.settings import DEFAULT_STUDY, NO_SHRINKAGE, SHRINKAGE, RatingColumns, StudySettings
 from halfstar.sources.archives import describe_folder
 from halfstar.sources.outputs import Output
+from halfstar.sources.scratch import scratch_scope, stage
 
 
 def write_profile(dev: DataFrame, movies: DataFrame, out: Output) -> DataFrame:
@@ -32,9 +35,11 @@ def write_profile(dev: DataFrame, movies: DataFrame, out: Output) -> DataFrame:
     return report
 
 
-def write_diagnostics(train: DataFrame, movies: DataFrame, out: Output, lam: float = SHRINKAGE) -> None:
+def write_diagnostics(
+    train: DataFrame, movies: DataFrame, out: Output, settings: StudySettings = DEFAULT_STUDY
+) -> None:
     """Write `top_items_raw`, `top_items_regularized`, `shrinkage`, `quantile_points` and `quantile_line`."""
-    totals = ItemTotals.of(train)
+    totals, lam = ItemTotals.of(train, scale=settings.scale), settings.untuned_lam
     tables = {
         "top_items_raw": partial(diagnostics.best_items, totals, movies, NO_SHRINKAGE),
         "top_items_regularized": partial(diagnostics.best_items, totals, movies, lam),
@@ -70,10 +75,21 @@ def _write_curves(tuning: Tuning, out: Output) -> None:
     out.write(lam_curve=tuning.lam_curve.frame(out.spark), c_curve=tuning.c_curve.frame(out.spark))
 
 
-def _refit_and_save(dev: DataFrame, lam: float, c: float, out: Output) -> BiasModel:
-    final = fit(dev, lam, c)
-    ModelStore(out.spark, out.path("model")).save(final)
-    return final
+def _fit(train: DataFrame, lams: Sequence[float], settings: StudySettings) -> BiasGrid:
+    return fit_grid(train, lams, ItemTotals.of(train, scale=settings.scale))
+
+
+def _fit_ladder(train: DataFrame, settings: StudySettings) -> BiasGrid:
+    return _fit(train, [*settings.lam_grid, NO_SHRINKAGE, settings.untuned_lam], settings)
+
+
+def _refit(grid: BiasGrid, sets: Datasets, lam: float, c: float) -> BiasModel:
+    """The model of all of dev. Its item totals are those of train, with the rest of dev added."""
+    return fit_grid(sets.dev, [lam], grid.totals.plus(sets.test.unionByName(sets.dropped))).model(lam, c)
+
+
+def _model_store(out: Output) -> ModelStore:
+    return ModelStore(out.spark, out.path("model"))
 
 
 def tune_and_validate(sets: Datasets, out: Output, settings: StudySettings = DEFAULT_STUDY) -> DataFrame:
@@ -81,31 +97,54 @@ def tune_and_validate(sets: Datasets, out: Output, settings: StudySettings = DEF
 
     Writes `lam_curve`, `c_curve`, `model`, `predictions` and `validation_score`.
     """
-    tuning = tune(fit_grid(sets.train, settings.lam_grid), sets.test, settings.lam_grid, settings.c_grid)
-    final, _ = concurrently(
-        out.spark, partial(_refit_and_save, sets.dev, tuning.lam, tuning.c, out), partial(_write_curves, tuning, out)
-    )
+    with sharing_hot_keys(sets.dev):
+        grid = _fit(sets.train, settings.lam_grid, settings)
+        tuning = tune(grid, sets.test, settings.lam_grid, settings.c_grid)
+        final = _refit(grid, sets, tuning.lam, tuning.c)
+        predicted = final.predict(sets.validation)
+    concurrently(out.spark, partial(_model_store(out).save, final), partial(_write_curves, tuning, out))
     chosen = F.lit(final.lam).alias("lam"), F.lit(final.c).alias("c")
-    out.write(predictions=final.predict(sets.validation).select(*RATING_COLUMNS, *chosen, "prediction"))
+    out.write(predictions=predicted.select(*RATING_COLUMNS, *chosen, "prediction"))
     out.write(validation_score=validation_score(final, out.read("predictions")))
     return out.read("predictions")
 
 
-def _fit_ladder(train: DataFrame, settings: StudySettings) -> BiasGrid:
-    return fit_grid(train, [*settings.lam_grid, NO_SHRINKAGE, settings.untuned_lam])
+def _split_and_compare(ratings: DataFrame, out: Output, settings: StudySettings) -> tuple[Tuning, BiasModel]:
+    with sharing_hot_keys(ratings):
+        sets = split_datasets(ratings, settings.validation_draw, settings.test_draw)
+        grid, test = _fit_ladder(sets.train, settings), sets.test.select(*PAIR, "rating")
+        lam_curve = sweep_shrinkage(grid, test, settings.lam_grid)
+        attached = stage(grid.attach(test, [NO_SHRINKAGE, settings.untuned_lam, lam_curve.best]).drop(*PAIR))
+        tuning = Tuning(lam_curve, interaction_curve(grid, attached, lam_curve.best, settings.c_grid))
+        final = _refit(grid, sets, tuning.lam, tuning.c)
+        out.write(leaderboard=leaderboard(grid, attached, final, sets.validation, settings.untuned_lam))
+    return tuning, final
 
 
-def compare_models(sets: Datasets, out: Output, settings: StudySettings = DEFAULT_STUDY) -> DataFrame:
-    """Return the holdout RMSE of all eight stages of the model. Writes it as `leaderboard`."""
-    grid = _fit_ladder(sets.train, settings)
-    tuning = tune(grid, sets.test, settings.lam_grid, settings.c_grid)
-    final = fit(sets.dev, tuning.lam, tuning.c)
-    out.write(leaderboard=leaderboard(grid, sets.test, final, sets.validation, settings.untuned_lam))
+def compare_models(ratings: DataFrame, out: Output, settings: StudySettings = DEFAULT_STUDY) -> DataFrame:
+    """Split usable ratings, and return the holdout RMSE of all eight stages of the model. Writes `leaderboard`."""
+    with scratch_scope(out.spark):
+        _split_and_compare(ratings, out, settings)
+    return out.read("leaderboard").orderBy("step")
+
+
+def study_table(
+    table: DataFrame, out: Output, columns: RatingColumns = RatingColumns(), settings: StudySettings = DEFAULT_STUDY
+) -> DataFrame:
+    """Run the study on any table of ratings, with its own column names and scale, and return the leaderboard.
+
+    Writes `unusable_ratings`, `lam_curve`, `c_curve`, `leaderboard` and `model`, which keeps the scale.
+    """
+    ratings = as_ratings(table, columns)
+    out.write(unusable_ratings=unusable(ratings, settings.scale))
+    with scratch_scope(out.spark):
+        tuning, final = _split_and_compare(usable(ratings, settings.scale), out, settings)
+        concurrently(out.spark, partial(_model_store(out).save, final), partial(_write_curves, tuning, out))
     return out.read("leaderboard").orderBy("step")
 
 
 def _run_model_stages(sets: Datasets, out: Output, settings: StudySettings, progress: Progress) -> None:
-    # Fitted by whichever stage needs it first, so not at all if both are finished.
+    # Fitted by whichever stage needs it first, so not at all if all are finished.
     grid = cache(partial(_fit_ladder, sets.train, settings))
 
     def search() -> None:
@@ -113,15 +152,17 @@ def _run_model_stages(sets: Datasets, out: Output, settings: StudySettings, prog
 
     def refit() -> None:
         lam, c = (lowest(dict(out.read(f"{name}_curve").select(name, "rmse").collect())) for name in ("lam", "c"))
-        _refit_and_save(sets.dev, lam, c, out)
+        _model_store(out).save(_refit(grid(), sets, lam, c))
 
     def score() -> None:
-        final = ModelStore(out.spark, out.path("model")).load()
-        out.write(leaderboard=leaderboard(grid(), sets.test, final, sets.validation, settings.untuned_lam))
+        final = _model_store(out).load()
+        attached = grid().attach(sets.test, [NO_SHRINKAGE, settings.untuned_lam, final.lam])
+        out.write(leaderboard=leaderboard(grid(), attached, final, sets.validation, settings.untuned_lam))
 
-    progress.run("tune", search)
-    progress.run("refit", refit)
-    progress.run("score", score)
+    with sharing_hot_keys(sets.dev):
+        progress.run("tune", search)
+        progress.run("refit", refit)
+        progress.run("score", score)
 
 
 def run_study(archive_folder: str, out: Output, settings: StudySettings = DEFAULT_STUDY) -> DataFrame:
@@ -130,15 +171,18 @@ def run_study(archive_folder: str, out: Output, settings: StudySettings = DEFAUL
     Every stage reads what earlier ones stored in `out`. After a stop, call it again with the same
     arguments and it runs only the unfinished stages.
     """
-    progress = Progress(out, fingerprint=f"{describe_folder(out.spark, archive_folder)} {settings}")
-    progress.run("ingest", ingest_archives, archive_folder, out)
+    with scratch_scope(out.spark):
+        progress = Progress(out, fingerprint=f"{describe_folder(out.spark, archive_folder)} {settings}")
+        progress.run("ingest", ingest_archives, archive_folder, out)
     ratings, movies = out.read("ratings"), out.read("catalogue")
-    progress.run("split", prepare_datasets, ratings, movies, out, settings)
+    with scratch_scope(out.spark):
+        progress.run("split", prepare_datasets, ratings, movies, out, settings)
     sets = read_datasets(out)
-    concurrently(
-        out.spark,
-        partial(progress.run, "profile", write_profile, sets.dev, movies, out),
-        partial(progress.run, "diagnostics", write_diagnostics, sets.train, movies, out, settings.untuned_lam),
-        partial(_run_model_stages, sets, out, settings, progress),
-    )
+    with scratch_scope(out.spark):
+        concurrently(
+            out.spark,
+            partial(progress.run, "profile", write_profile, sets.dev, movies, out),
+            partial(progress.run, "diagnostics", write_diagnostics, sets.train, movies, out, settings),
+            partial(_run_model_stages, sets, out, settings, progress),
+        )
     return out.read("leaderboard").orderBy("step")

@@ -12,18 +12,20 @@ HISTORY = f"history AS (SELECT user_id, item_id, rating, ts FROM ratings WHERE {
 PROBE = f"probe AS (SELECT user_id, item_id, rating, ts FROM probe_ratings WHERE {USABLE})"
 FEED = "feed AS (SELECT DISTINCT * FROM rating_feed)"
 
+SCALE = (0, 5)
 LAM_GRID = "SELECT tick / 10 AS lam FROM range(30, 61) ticks(tick)"
 C_GRID = "SELECT tick / 10 AS c FROM range(-10, 11) ticks(tick)"
 
 
-def clamped(value: str) -> str:
+def clamped(value: str, scale: tuple[int, int] = SCALE) -> str:
     """A value moved into the rating scale; null stays null."""
-    return f"CASE WHEN {value} < 0 THEN 0 WHEN {value} > 5 THEN 5 ELSE {value} END"
+    low, high = scale
+    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
 
 
-def full_formula(c: str = "-0.3") -> str:
+def full_formula(c: str = "-0.3", scale: tuple[int, int] = SCALE) -> str:
     """The clamped prediction with an interaction weight."""
-    return clamped(f"mu + b_i + b_u + {c} * b_i * b_u")
+    return clamped(f"mu + b_i + b_u + {c} * b_i * b_u", scale)
 
 
 def rmse(prediction: str) -> str:
@@ -67,17 +69,17 @@ def attached(rows: str) -> str:
         LEFT JOIN history_items i ON r.item_id = i.item_id LEFT JOIN history_users u ON r.user_id = u.user_id)"""
 
 
-def tuned(test: str = "probe") -> str:
+def tuned(test: str = "probe", lams: str = LAM_GRID, cs: str = C_GRID, scale: tuple[int, int] = SCALE) -> str:
     """`lam_curve`, `best_lam`, `at_best_lam`, `c_curve` and `best_c`, from `<test>_scored`."""
     return f"""
     lam_curve AS (
         SELECT lam, count(rating) AS n_scored, {rmse("mu + b_i + b_u")} AS rmse
-        FROM ({LAM_GRID}) LEFT JOIN {test}_scored USING (lam) GROUP BY lam),
+        FROM ({lams}) LEFT JOIN {test}_scored USING (lam) GROUP BY lam),
     best_lam AS (SELECT lam, rmse FROM lam_curve ORDER BY rmse, lam LIMIT 1),
     at_best_lam AS (SELECT * FROM {test}_scored WHERE lam = (SELECT lam FROM best_lam)),
     c_curve AS (
-        SELECT c, {rmse(full_formula("c"))} AS rmse FROM ({C_GRID})
-        LEFT JOIN (SELECT *, unnest((SELECT list(c) FROM ({C_GRID}))) AS c FROM at_best_lam) USING (c) GROUP BY c),
+        SELECT c, {rmse(full_formula("c", scale))} AS rmse FROM ({cs})
+        LEFT JOIN (SELECT *, unnest((SELECT list(c) FROM ({cs}))) AS c FROM at_best_lam) USING (c) GROUP BY c),
     best_c AS (SELECT c, rmse FROM c_curve ORDER BY rmse, c LIMIT 1)"""
 
 
@@ -104,16 +106,25 @@ def drawn(name: str, source: str, one_in: int, seed: int) -> str:
         FROM {name}_flagged)"""
 
 
-DEV_AND_VALIDATION = f"""{HISTORY}, {drawn("first_draw", "history", 10, 1)},
+def split_once(first: tuple[int, int]) -> str:
+    """`dev` and `validation` of `history`, by a draw of one row in so many with a seed."""
+    return f"""{drawn("first_draw", "history", *first)},
     validation AS (SELECT user_id, item_id, rating, ts FROM first_draw WHERE is_drawn AND is_known),
     dev AS (SELECT user_id, item_id, rating, ts FROM first_draw WHERE NOT (is_drawn AND is_known))"""
 
-DATASETS = f"""{DEV_AND_VALIDATION}, {drawn("second_draw", "dev", 5, 2020)},
+
+def split_twice(first: tuple[int, int], second: tuple[int, int]) -> str:
+    """`split_once`, and then `train`, `test` and `dropped` of `dev`."""
+    return f"""{split_once(first)}, {drawn("second_draw", "dev", *second)},
     train AS (SELECT user_id, item_id, rating, ts FROM second_draw WHERE NOT is_drawn),
     test AS (SELECT user_id, item_id, rating, ts FROM second_draw WHERE is_drawn AND is_known),
     dropped AS (SELECT user_id, item_id, rating, ts FROM second_draw WHERE is_drawn AND NOT is_known)"""
 
 
+DEV_AND_VALIDATION = f"{HISTORY}, {split_once((10, 1))}"
+DATASETS = f"{HISTORY}, {split_twice((10, 1), (5, 2020))}"
+
+
 def _whole(field: str) -> str:
     return f"CASE WHEN regexp_full_match({field}, ' *[0-9]{{1,18}} *') THEN TRY_CAST({field} AS BIGINT) END"
 

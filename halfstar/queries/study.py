@@ -47,4 +47,4 @@ def final_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout RMSE of the eight stages of the model, from the plain mean to the final refit."""
-    return study.compare_models(split_datasets(history(spark, data_dir)), scratch_output(spark))
+    return study.compare_models(history(spark, data_dir), scratch_output(spark))

@@ -1,9 +1,11 @@
 """The results of `study` in DuckDB SQL."""
 
 from halfstar.queries.inputs_sql import (
+    C_GRID,
     DATASETS,
     DEV_AND_VALIDATION,
     LAM_GRID,
+    SCALE,
     clamped,
     fitted,
     full_formula,
@@ -14,15 +16,36 @@ from halfstar.queries.inputs_sql import (
 
 _LAM = "(SELECT lam FROM best_lam)"
 _C = "(SELECT c FROM best_c)"
-_STUDIED = f"""{DATASETS},
-    {fitted("train", f"{LAM_GRID} UNION ALL SELECT 0")}, {scored("test", "train")}, {tuned("test")},
+
+
+def _studied(datasets: str, lams: str, cs: str, scale: tuple[int, int]) -> str:
+    return f"""{datasets},
+    {fitted("train", f"{lams} UNION ALL SELECT 0")}, {scored("test", "train")}, {tuned("test", lams, cs, scale)},
     {fitted("dev", "SELECT lam FROM best_lam")}, {scored("validation", "dev")}"""
 
 
+def leaderboard(datasets: str, lams: str, cs: str, scale: tuple[int, int]) -> str:
+    """The eight steps on the given sets, with grids that hold the untuned shrinkage."""
+    limited, full = clamped("mu + b_i + b_u", scale), full_formula(_C, scale)
+    return f"""
+WITH {_studied(datasets, lams, cs, scale)}
+SELECT 1 AS step, 'global_mean' AS method, CAST(NULL AS DOUBLE) AS lam, CAST(NULL AS DOUBLE) AS c,
+    count(*) AS n_scored, {rmse("mu")} AS rmse FROM at_best_lam
+UNION ALL SELECT 2, 'item_effect', 0, NULL, count(*), {rmse("mu + b_i")} FROM test_scored WHERE lam = 0
+UNION ALL SELECT 3, 'item_user_effect', 0, NULL, count(*), {rmse("mu + b_i + b_u")} FROM test_scored WHERE lam = 0
+UNION ALL SELECT 4, 'regularized', 4, NULL, count(*), {rmse("mu + b_i + b_u")} FROM test_scored WHERE lam = 4
+UNION ALL SELECT 5, 'tuned_lambda', {_LAM}, NULL, count(*), {rmse("mu + b_i + b_u")} FROM at_best_lam
+UNION ALL SELECT 6, 'clamped', {_LAM}, NULL, count(*), {rmse(limited)} FROM at_best_lam
+UNION ALL SELECT 7, 'interaction', {_LAM}, {_C}, count(*), {rmse(full)} FROM at_best_lam
+UNION ALL SELECT 8, 'final_validation', {_LAM}, {_C}, count(*), {rmse(full)} FROM validation_scored"""
+
+
 def _snapped(value: str) -> str:
     return f"if(abs({value}) <= 1e-9, 0, {value})"
 
 
+_STUDIED = _studied(DATASETS, LAM_GRID, C_GRID, SCALE)
+
 DEV_PROFILE_REPORT = f"""
 WITH {DEV_AND_VALIDATION},
 sizes AS (
@@ -63,16 +86,6 @@ FINAL_VALIDATION = f"""
 WITH {_STUDIED}
 SELECT {_LAM} AS lam, {_C} AS c, count(*) AS n_scored, {rmse(full_formula(_C))} AS rmse FROM validation_scored"""
 
-MODEL_LEADERBOARD = f"""
-WITH {_STUDIED}
-SELECT 1 AS step, 'global_mean' AS method, CAST(NULL AS DOUBLE) AS lam, CAST(NULL AS DOUBLE) AS c,
-    count(*) AS n_scored, {rmse("mu")} AS rmse FROM at_best_lam
-UNION ALL SELECT 2, 'item_effect', 0, NULL, count(*), {rmse("mu + b_i")} FROM test_scored WHERE lam = 0
-UNION ALL SELECT 3, 'item_user_effect', 0, NULL, count(*), {rmse("mu + b_i + b_u")} FROM test_scored WHERE lam = 0
-UNION ALL SELECT 4, 'regularized', 4, NULL, count(*), {rmse("mu + b_i + b_u")} FROM test_scored WHERE lam = 4
-UNION ALL SELECT 5, 'tuned_lambda', {_LAM}, NULL, count(*), {rmse("mu + b_i + b_u")} FROM at_best_lam
-UNION ALL SELECT 6, 'clamped', {_LAM}, NULL, count(*), {rmse(clamped("mu + b_i + b_u"))} FROM at_best_lam
-UNION ALL SELECT 7, 'interaction', {_LAM}, {_C}, count(*), {rmse(full_formula(_C))} FROM at_best_lam
-UNION ALL SELECT 8, 'final_validation', {_LAM}, {_C}, count(*), {rmse(full_formula(_C))} FROM validation_scored"""
+MODEL_LEADERBOARD = leaderboard(DATASETS, LAM_GRID, C_GRID, SCALE)
 
 APPEND_RESULTS = f"SELECT * FROM ({MODEL_LEADERBOARD}) WHERE step <= 4"

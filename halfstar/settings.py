@@ -3,6 +3,9 @@
 from dataclasses import dataclass
 from fractions import Fraction
 
+# The lowest and the highest rating.
+Scale = tuple[float, float]
+
 
 def tenths(first: int, last: int) -> tuple[float, ...]:
     """The grid first/10, ..., last/10. Integer steps keep floating-point error from piling up."""
@@ -53,6 +56,21 @@ class StudySettings:
     untuned_lam: float = SHRINKAGE
     lam_grid: tuple[float, ...] = SHRINKAGE_GRID
     c_grid: tuple[float, ...] = INTERACTION_GRID
+    scale: Scale = RATING_SCALE
+
+    def __post_init__(self) -> None:
+        if not (self.lam_grid and self.c_grid and self.scale[0] < self.scale[1]):
+            raise ValueError(f"need two grids with values and a scale from low to high, got {self}")
+
+
+@dataclass(frozen=True)
+class RatingColumns:
+    """What a caller's table calls the columns of a rating. An empty `ts` says that it has no times."""
+
+    user_id: str = "user_id"
+    item_id: str = "item_id"
+    rating: str = "rating"
+    ts: str = "ts"
 
 
 DEFAULT_STUDY = StudySettings()

@@ -1,6 +1,9 @@
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.operators import joins
 from halfstar.operators.joins import BROADCAST_BYTES_SETTING, Keyed, join_many, lookup, measure_bytes
 from halfstar.session import local_frame
 from tests.helpers import assert_same_rows, physical_plan
@@ -40,6 +43,16 @@ def test_a_hot_item_in_a_single_input_partition_is_spread_by_user(spark, as_if_l
     assert largest_share(lookup(ratings, Keyed(spark.range(100).selectExpr("id AS item_id"), "item_id"))) < 1 / 6
 
 
+def test_parts_of_one_table_share_a_single_search_for_hot_keys(as_if_large, configure, monkeypatch, skewed, table):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    search = Mock(wraps=joins._find_hot_keys)
+    monkeypatch.setattr(joins, "_find_hot_keys", search)
+    with joins.sharing_hot_keys(skewed):
+        parts = [lookup(part, Keyed(table, "key")) for part in (skewed, skewed.where("key IS NULL OR key < 5000"))]
+    assert search.call_count == 1
+    assert max(map(largest_share, parts)) < 1 / 6
+
+
 def test_a_table_is_broadcast_only_within_the_limit(configure, skewed, table):
     size = measure_bytes(table)
     configure({BROADCAST_BYTES_SETTING: str(size)})
