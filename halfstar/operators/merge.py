@@ -7,7 +7,7 @@ shuffle. The stored table is then only scanned, not shuffled, as long as the del
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR
@@ -21,10 +21,11 @@ _PRECEDENCE = ("ts", "event_id", "rating")
 
 @dataclass(frozen=True)
 class Merged:
-    """All rows after a merge, each with the `action` taken on it, and how many were changed."""
+    """All rows after a merge, each with the `action` taken on it, and the changed ones among them."""
 
     rows: DataFrame
-    n_changed: int
+    changes: DataFrame
+    keys: Sequence[str]
 
 
 def _merge(
@@ -38,12 +39,11 @@ def _merge(
     )
     action = F.when(F.col("old").isNull(), "inserted").when(F.expr(replaces), "updated")
     changes = stage(compared.select(*stored.columns, action.alias("action")).where("action IS NOT NULL"))
-    n_changed = changes.count()
-    others = lookup(stored, Keyed.numeric(changes.select(*keys), *keys, max_rows=n_changed), how="left_anti")
-    return Merged(changes.unionByName(others.withColumn("action", F.lit(untouched))), n_changed)
+    others = lookup(stored, Keyed(changes.select(*keys), *keys), how="left_anti")
+    return Merged(changes.unionByName(others.withColumn("action", F.lit(untouched))), changes, keys)
 
 
-def last_entries(entries: DataFrame, *order: str) -> DataFrame:
+def last_entries(entries: DataFrame, *order: Column | str) -> DataFrame:
     """A catalogue of each item's last entry in the given order. Entries without an id are left out."""
     last = F.max_by(F.struct("title", "genres"), F.struct(*order))
     per_item = entries.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(last.alias("entry"))

@@ -1,6 +1,7 @@
 """Jobs that keep a stored catalogue and a stored rating history up to date.
 
-A merge that changes nothing writes no new version, and a stopped one leaves the last in place.
+A merge writes only the rows that it changes. One that changes nothing writes no new version, and a
+stopped one leaves the last in place. What is set aside adds up over deliveries, each row once.
 """
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,13 @@ from pyspark.sql import functions as F
 from halfstar.operators.catalogue import CATALOGUE_COLUMNS
 from halfstar.operators.frames import unusable, usable
 from halfstar.operators.merge import Merged, current_ratings, last_entries, merge_catalogues, merge_events
+from halfstar.settings import RATING_SCALE, Scale
 from halfstar.sources.lines import parse_items
 from halfstar.sources.outputs import Output, Table
 
 
 def _store(merged: Merged, table: Table) -> DataFrame:
-    if merged.n_changed:
-        table.replace(merged.rows.drop("action"))
+    table.upsert(merged.changes, merged.keys)
     return merged.rows
 
 
@@ -33,23 +34,23 @@ def upsert_catalogue(lines: DataFrame, out: Output) -> DataFrame:
     """
     entries = parse_items(lines)
     rejected = entries.where(F.col("item_id").isNull()).select(*lines.columns, F.lit("bad_id").alias("reason"))
-    out.write(rejected_lines=rejected)
+    out.table("rejected_lines").append_new(rejected)
     return _store(merge_catalogues(out.read("movies"), last_entries(entries, "line_id")), out.table("movies"))
 
 
-def store_history(history: DataFrame, out: Output) -> DataFrame:
+def store_history(history: DataFrame, out: Output, scale: Scale = RATING_SCALE) -> DataFrame:
     """Start the table `ratings` with each pair's latest rating, and return it.
 
     Unusable rows go to `unusable_ratings`.
     """
-    out.write(ratings=current_ratings(usable(history)), unusable_ratings=unusable(history))
+    out.write(ratings=current_ratings(usable(history, scale)), unusable_ratings=unusable(history, scale))
     return out.read("ratings")
 
 
-def merge_feed(feed: DataFrame, out: Output) -> DataFrame:
+def merge_feed(feed: DataFrame, out: Output, scale: Scale = RATING_SCALE) -> DataFrame:
     """Merge events into `ratings`, and return all its rows with the `action` taken.
 
     An event never replaces a newer rating. Unusable events go to `unusable_events`.
     """
-    out.write(unusable_events=unusable(feed))
-    return _store(merge_events(out.read("ratings"), usable(feed)), out.table("ratings"))
+    out.table("unusable_events").append_new(unusable(feed, scale))
+    return _store(merge_events(out.read("ratings"), usable(feed, scale)), out.table("ratings"))

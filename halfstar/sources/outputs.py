@@ -19,10 +19,14 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from halfstar.operators.frames import union_all
+from halfstar.operators.joins import Keyed, lookup, new_rows
 from halfstar.session import concurrently
 from halfstar.sources.filesystem import Folder
+from halfstar.sources.scratch import stage
 
 _log = logging.getLogger(__name__)
 
@@ -80,13 +84,27 @@ class Versions:
         self._log.publish_text(self._file(self.count() + 1), json.dumps({"parts": parts, "notes": notes}))
 
 
+def _last_per_key(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Each key's row in the last of the parts that has one."""
+    if len(parts) == 1:
+        return parts[0]
+    rows = union_all(part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*parts[0].columns), "_part").alias("_row")).select("_row.*")
+
+
 class Table(Versions):
-    """A versioned Parquet table."""
+    """A versioned Parquet table. Writers may note `partition_by`, the columns by which parts are split into folders."""
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the given version, by default the latest."""
         version = self.get(number)
-        return self._scan(version.parts, StructType.fromJson(version.notes["schema"]))
+        schema, keys = StructType.fromJson(version.notes["schema"]), version.notes.get("upsert_keys")
+        if not keys or len(version.parts) == 1:
+            return self._scan(version.parts, schema, version.notes)
+        # The first part is by far the largest. It is only filtered, as long as the later ones are small.
+        first, *later = (self._scan([part], schema, version.notes) for part in version.parts)
+        changes = _last_per_key(later, keys)
+        return lookup(first, Keyed(changes.select(*keys), *keys), how="left_anti").unionByName(changes)
 
     def replace(self, frame: DataFrame, **notes: Any) -> None:
         """Write a version that holds these rows only."""
@@ -107,15 +125,44 @@ class Table(Versions):
         parts = self.get().parts if self.count() else []
         if absorb:
             parts, absorbed = parts[:-absorb], parts[-absorb:]
-            frame = condense(frame.unionByName(self._scan(absorbed, frame.schema)))
+            frame = condense(frame.unionByName(self._scan(absorbed, frame.schema, notes)))
         self._write(frame, parts, notes)
 
-    def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in parts))
+    def append_new(self, frame: DataFrame) -> None:
+        """`append` the rows that the table does not hold yet, so that a rerun adds nothing."""
+        if self.count():
+            frame = stage(new_rows(frame, self.read()))
+            if frame.isEmpty():
+                return
+        self.append(frame)
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Write a version in which these rows, one per key, supersede stored rows with the same key.
+
+        Only the changes are written, together with the newest parts of about their size or less. So
+        parts stay few, and the bulk is rewritten only once half as many rows have changed.
+        """
+        version = self.get()
+        parts, schema = list(version.parts), StructType.fromJson(version.notes["schema"])
+        merged, n_rows = [changes.select(*schema.names)], changes.count()
+        if not n_rows:
+            return
+        sizes = version.notes.get("part_rows") or [self._scan([part], schema, {}).count() for part in parts]
+        while parts and sizes[-1].bit_length() <= n_rows.bit_length():
+            n_rows += sizes.pop()
+            merged.insert(0, self._scan([parts.pop()], schema, {}))
+        self._write(_last_per_key(merged, keys), parts, {"upsert_keys": keys, "part_rows": [*sizes, n_rows]})
+
+    def _scan(self, parts: Sequence[str], schema: StructType, notes: Mapping[str, Any]) -> DataFrame:
+        paths = [f"{self.path}/{part}" for part in parts]
+        if notes.get("partition_by"):
+            # Spark discovers partitions under one root at a time.
+            return union_all(self.spark.read.schema(schema).parquet(path) for path in paths).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, frame: DataFrame, kept: Sequence[str], notes: Mapping[str, Any]) -> None:
         part = self.new_part()
-        frame.write.parquet(f"{self.path}/{part}")
+        frame.write.parquet(f"{self.path}/{part}", partitionBy=notes.get("partition_by") or None)
         self.commit([*kept, part], schema=frame.schema.jsonValue(), **notes)
 
 

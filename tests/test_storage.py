@@ -4,9 +4,9 @@ from urllib.parse import urlparse
 
 import pytest
 
-from halfstar.session import concurrently
+from halfstar.session import concurrently, local_frame
 from halfstar.sources.filesystem import Folder
-from halfstar.sources.scratch import CHECKPOINT_SETTING, scratch_scope, shared_folder, stage
+from halfstar.sources.scratch import CHECKPOINT_SETTING, scratch_scope, shared_folder, stage, stage_result
 from halfstar.streaming.tables import StreamTable
 from tests.helpers import assert_same_rows, failing
 
@@ -25,6 +25,30 @@ def test_versions_replace_or_append_and_stay_readable(spark, out):
     assert_same_rows(table.read(2), [(0,), (1,), (2,)])
 
 
+def test_upserts_keep_few_parts_and_rewrite_the_bulk_only_after_many_changes(spark, out):
+    table, expected = out.table("numbers"), dict.fromkeys(range(200), 0)
+    table.replace(local_frame(spark, expected.items(), "key bigint, value bigint"))
+    n_parts = []
+    for value, keys in enumerate([range(8), range(6, 9), [7], [7, 500], range(100, 300)], start=1):
+        table.upsert(local_frame(spark, [(key, value) for key in keys], "key bigint, value bigint"), ["key"])
+        expected |= dict.fromkeys(keys, value)
+        assert_same_rows(table.read(), list(expected.items()))
+        n_parts.append(len(table.get().parts))
+    assert n_parts == [2, 3, 4, 3, 1]
+
+
+def test_a_staged_result_outlives_the_scratch_space_that_made_it(spark):
+    passing = []
+
+    def compute():
+        numbers = stage(spark.range(3))
+        passing.extend(files_of(numbers))
+        return numbers.where("id > 0")
+
+    assert_same_rows(stage_result(spark, compute), [(1,), (2,)])
+    assert passing and not any(file.exists() for file in passing)
+
+
 def test_a_stopped_write_is_never_read(spark, out):
     table = out.table("numbers")
     with pytest.raises(Exception, match="stopped"):
