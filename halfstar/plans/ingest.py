@@ -7,7 +7,7 @@ from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.functions.text import count_separators, replace_separators
 from halfstar.operators.catalogue import CATALOGUE_COLUMNS, enrich
 from halfstar.operators.merge import last_entries
-from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, read_archives, unpack
+from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, list_archives, serial_number, unpack
 from halfstar.sources.lines import (
     REJECTION_REASONS,
     check_ratings,
@@ -25,7 +25,7 @@ def extract_members(archive_folder: str, out: Output) -> DataFrame:
 
     Writes `lines` and `damaged_archives`.
     """
-    unpacked = unpack(read_archives(out.spark, archive_folder))
+    unpacked = unpack(list_archives(out.spark, archive_folder))
     out.write(lines=unpacked.lines().drop("path"), damaged_archives=unpacked.damaged())
     return out.read("lines")
 
@@ -34,13 +34,14 @@ def ingest_archives(archive_folder: str, out: Output) -> DataFrame:
     """Load a folder of zipped exports, and return its ratings with `archive_id`, title and genres.
 
     The archives are one export together: an item is described by its last line in the
-    highest-numbered archive that lists it. Writes `ratings`, `catalogue`, `damaged_archives` and
-    `malformed_lines`; a rerun replaces them.
+    highest-numbered archive that lists it. Archives without a number come first, and paths break
+    ties. Writes `ratings`, `catalogue`, `damaged_archives` and `malformed_lines`; a rerun replaces them.
     """
-    unpacked = unpack(read_archives(out.spark, archive_folder))
+    unpacked = unpack(list_archives(out.spark, archive_folder))
     rating_lines = unpacked.lines(RATINGS_MEMBER).drop("path")
+    entries = parse_items(unpacked.lines(MOVIES_MEMBER))
     out.write(
-        catalogue=last_entries(parse_items(unpacked.lines(MOVIES_MEMBER)), "archive_id", "member", "line_no"),
+        catalogue=last_entries(entries, serial_number(), "path", "member", "line_no"),
         damaged_archives=unpacked.damaged(),
         malformed_lines=malformed_ratings(rating_lines),
     )

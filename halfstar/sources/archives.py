@@ -2,14 +2,13 @@
 
 A zip cannot be split, so one task inflates each archive. That is all it does: the text is staged
 in small blocks, and cutting and parsing the lines is spread over the cluster however unequal the
-archives are. Spark limits a single archive to 2 GB.
+archives are. Tasks list and stream the files themselves, since Spark's binary reader passes over
+empty files and names that start with `_` or `.`, and fails on files over 2 GB.
 """
 
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
-from urllib.parse import unquote
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from halfstar.operators.frames import checksums
 from halfstar.operators.joins import Keyed, lookup
-from halfstar.session import local_frame
 from halfstar.sources import unzip
+from halfstar.sources.listing import Listing, is_hidden, list_files, path_below
 from halfstar.sources.scratch import stage
 
 # The members of an export that hold its ratings and its catalogue.
@@ -28,61 +27,46 @@ MOVIES_MEMBER = "movies.dat"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_OPTIONS = {"pathGlobFilter": "*.[zZ][iI][pP]", "recursiveFileLookup": "true"}
-_SERIAL_NUMBER = re.compile(r"((?:(?<=/)-)?[0-9]+)\.zip$", re.IGNORECASE)
+_ZIPPED_BYTES_PER_TASK = 32 * 2**20
 
 
-def _zip_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's binary-file view of the zips in and below a folder. Content is read only if selected."""
-    return spark.read.format("binaryFile").schema(_FILE_SCHEMA).options(**_FILE_OPTIONS).load(folder)
+def list_archives(spark: SparkSession, folder: str) -> Listing:
+    """Every zip file in and below a folder, whatever its name and size."""
+    listing = list_files(spark, folder)
+    return replace(listing, files=listing.files.where(F.lower("path").endswith(".zip")))
 
 
-def _path() -> Column:
-    return F.replace(F.col("_metadata.file_path"), F.lit(":///"), F.lit(":/")).alias("path")
+def serial_number() -> Column:
+    """The number that ends the file name in `path`, or null if there is none that fits 64 bits."""
+    return F.regexp_extract("path", r"(?i)((?:(?<![^/])-)?[0-9]+)\.zip$", 1).try_cast("bigint")
 
 
-def _listed_paths(files: DataFrame) -> list[str]:
-    return sorted(path.replace(":///", ":/") for path in files.inputFiles())
-
-
-def _empty_files(listing: DataFrame, files: DataFrame) -> DataFrame:
-    """Spark lists files of length zero but gives no row for them, and they must be reported too."""
-    return listing.join(files.select(_path()), "path", "left_anti").withColumn("content", F.lit(b""))
-
-
-def number_archives(paths: Sequence[str]) -> list[int]:
-    """The serial numbers that end the file names if all have their own, else 1, 2, ... in order."""
-    serials = [int(found[1]) for path in paths if (found := _SERIAL_NUMBER.search(unquote(path)))]
-    distinct = {serial for serial in serials if serial.bit_length() < 64}
-    return serials if len(distinct) == len(paths) else list(range(1, len(paths) + 1))
-
-
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """`(archive_id, path, content)` for every zip file in and below a folder."""
-    files = _zip_files(spark, folder)
-    paths = _listed_paths(files)
-    numbered = zip(number_archives(paths), paths, strict=True)
-    listing = local_frame(spark, numbered, "archive_id bigint, path string")
-    filled = lookup(files.select(_path(), "content"), Keyed(listing, "path"), how="inner")
-    return filled.unionByName(_empty_files(listing, files)).select("archive_id", "path", "content")
+def archive_id() -> Column:
+    """The `serial_number`, or else a very low number made from the path. Other files have no say in it."""
+    return F.coalesce(serial_number(), F.pmod(F.xxhash64("path"), F.lit(2**62)) + F.lit(-(2**63))).alias("archive_id")
 
 
 def describe_folder(spark: SparkSession, folder: str) -> str:
     """A short text that changes when a zip file in the folder is added, removed or rewritten."""
-    files = _zip_files(spark, folder).select("path", "length", "modificationTime")
-    n_files, *sums = checksums({folder: files})[folder]
+    n_files, *sums = checksums({folder: list_archives(spark, folder).files})[folder]
     return f"{n_files} files, checksums {sums}"
 
 
-def stream_archives(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """`(path, content)` for every non-empty zip file, as it lands in or below a folder."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return reader.options(maxFilesPerTrigger=files_per_batch, **_FILE_OPTIONS).load(folder).select(_path(), "content")
+def is_overlooked() -> Column:
+    """Whether a listed file is one that `stream_archives` never delivers."""
+    return (F.col("length") == 0) | is_hidden(F.col("path"))
 
 
-def read_empty_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """`(path, content)` for the zip files of length zero, which `stream_archives` never delivers."""
-    files = _zip_files(spark, folder)
-    return _empty_files(local_frame(spark, zip(_listed_paths(files)), "path string"), files)
+def stream_archives(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """`(path, length)` of the zip files that land in or below a folder, except those that are `is_overlooked`.
+
+    Every trigger brings a batch, if only an empty one, so that the caller can look for those.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    files = reader.options(maxFilesPerTrigger=files_per_batch, **_FILE_OPTIONS).load(folder)
+    arrivals = files.select(path_below(spark, folder).alias("path"), "length").where(~is_overlooked())
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return arrivals.union(ticks.where("value < 0").select(F.lit(""), "value"))
 
 
 def _member_is(name: str) -> Column:
@@ -109,31 +93,39 @@ class Unpacked:
         """The part that came from the given archives."""
         return Unpacked(lookup(self.blocks, archives, how="left_semi"), self.labels)
 
+    @cached_property
+    def _sound_blocks(self) -> DataFrame:
+        corrupt = self.verdicts().where(F.col("damage") == unzip.CORRUPT_MEMBER).select(*self.labels)
+        return lookup(self.blocks.where(F.col("member").isNotNull()), Keyed(corrupt, *self.labels), how="left_anti")
+
     def lines(self, name: str | None = None) -> DataFrame:
-        """`member`, `line_no` and `line` of all unpacked members, or of those with one file name."""
-        blocks = self.blocks.where(F.col("member").isNotNull() if name is None else _member_is(name))
+        """`member`, `line_no` and `line` of the sound archives' unpacked members, or of those with one file name."""
+        blocks = self._sound_blocks if name is None else self._sound_blocks.where(_member_is(name))
         cut = F.posexplode(F.split("text", "\n")).alias("offset", "line")
         line_no = (F.col("first_line_no") + F.col("offset")).alias("line_no")
         return blocks.select("*", cut).select(*self.labels, "member", line_no, "line")
 
 
-def unpack(
-    archives: DataFrame, names: Sequence[str] = (RATINGS_MEMBER, MOVIES_MEMBER), keep_text: bool = True
-) -> Unpacked:
-    """Check and inflate the zips in `content` once. All other columns label what comes out."""
-    labels = [column for column in archives.columns if column != "content"]
-    measured = archives.withColumns(
-        {"n_bytes": F.octet_length("content").cast("bigint"), "digest": F.sha2("content", 256)}
-    )
-    schema = StructType([*measured.drop("content").schema, *from_arrow_schema(unzip.BLOCK_FIELDS)])
-    blocks = measured.mapInArrow(partial(unzip.inflate, names=frozenset(names)), schema)
-    return Unpacked(stage(blocks if keep_text else blocks.drop("text")), labels)
+def _inflated(archives: DataFrame, names: Sequence[str], uri: str | None = None) -> DataFrame:
+    schema = StructType([*archives.drop("content").schema, *from_arrow_schema(unzip.BLOCK_FIELDS)])
+    return archives.mapInArrow(partial(unzip.inflate, names=frozenset(names), uri=uri), schema)
+
+
+def unpack(listing: Listing, names: Sequence[str] = (RATINGS_MEMBER, MOVIES_MEMBER)) -> Unpacked:
+    """Inflate and check the listed zips, once. What comes out is labelled with `archive_id` and `path`."""
+    cores = listing.files.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, listing.n_bytes // _ZIPPED_BYTES_PER_TASK)
+    archives = listing.files.select(archive_id(), "path").repartition(n_tasks, "path")
+    return Unpacked(stage(_inflated(archives, names, listing.uri)), archives.columns)
 
 
 def audit(archives: DataFrame) -> DataFrame:
     """Per `archive_id`: its size, status, line counts, and the earlier archive that it copies."""
-    unpacked = unpack(archives.select("archive_id", "content"), keep_text=False)
-    counted = unpacked.blocks.groupBy("archive_id", "n_bytes", "digest").agg(
+    blocks = _inflated(archives.select("archive_id", "content"), [RATINGS_MEMBER, MOVIES_MEMBER])
+    unpacked = Unpacked(stage(blocks.drop("text")), ["archive_id"])
+    counted = unpacked.blocks.groupBy("archive_id").agg(
+        F.max("n_bytes").alias("n_bytes"),
+        F.max("digest").alias("digest"),
         (F.count("damage") == 0).alias("is_sound"),
         F.sum(F.when(_member_is(RATINGS_MEMBER), F.col("n_lines"))).alias("ratings"),
         F.sum(F.when(_member_is(MOVIES_MEMBER), F.col("n_lines"))).alias("movies"),

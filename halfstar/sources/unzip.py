@@ -1,24 +1,32 @@
-"""The task-side part of reading zips: check an archive and inflate its members into text blocks."""
+"""The task-side part of reading zips: inflate an archive's members into text blocks, checking them on the way."""
 
+import hashlib
 import io
 import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Generator, Iterator
 from itertools import islice
 
 import pyarrow as pa
 
 from halfstar.session import ship_with_tasks
+from halfstar.sources.remote import open_folder
 
 ship_with_tasks(__name__)
 
 BLOCK_CHARS = 32_768
 BLOCKS_PER_BATCH = 256
+READ_BYTES = 2**20
+
+# The one kind of damage that may come to light after some of an archive's blocks were given out.
+CORRUPT_MEMBER = "corrupt_member"
 
 BLOCK_FIELDS = pa.schema(
     [
+        ("n_bytes", pa.int64()),
+        ("digest", pa.string()),
         ("damage", pa.string()),
         ("member", pa.string()),
         ("first_line_no", pa.int64()),
@@ -41,29 +49,45 @@ _UNREADABLE = (
 )
 
 
-def find_damage(content: bytes) -> str | None:
-    """What is wrong with an archive, or None if all its members can be trusted."""
-    if not content:
-        return "empty_file"
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-    except _UNREADABLE:
-        return "not_a_complete_zip"
-    with archive:
-        paths = archive.namelist()
-        if len(set(paths)) < len(paths):
-            return "repeated_member"
+class StorageError(Exception):
+    """A file could not be read. That says nothing about its content, so the task fails and is tried again."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A file whose storage errors cannot be mistaken for the errors that damaged content causes."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("position before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._size - self._position)
         try:
-            return None if archive.testzip() is None else "corrupt_member"
-        except _UNREADABLE:
-            return "corrupt_member"
+            data = self._file.read_at(wanted, self._position) if wanted > 0 else b""
+        except OSError as error:
+            raise StorageError(error) from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
 
 
-def _member_blocks(archive: zipfile.ZipFile, path: str) -> Iterator[dict]:
+def _member_blocks(member: io.BufferedIOBase, path: str) -> Iterator[dict]:
     """Runs of whole lines joined by LF. An empty member gives one block without lines."""
     line_no = 1
-    with io.TextIOWrapper(archive.open(path), encoding="utf-8", errors="replace", newline=None) as member:
-        while text := member.read(BLOCK_CHARS) + member.readline():
+    with io.TextIOWrapper(member, encoding="utf-8", errors="replace", newline=None) as lines:
+        while text := lines.read(BLOCK_CHARS) + lines.readline():
             text = text.removesuffix("\n")
             n_lines = text.count("\n") + 1
             yield {"member": path, "first_line_no": line_no, "n_lines": n_lines, "text": text}
@@ -72,28 +96,49 @@ def _member_blocks(archive: zipfile.ZipFile, path: str) -> Iterator[dict]:
         yield {"member": path, "first_line_no": 1, "n_lines": 0}
 
 
-def _archive_rows(content: bytes, names: Collection[str]) -> Iterator[dict]:
-    damage = find_damage(content)
-    yield {"damage": damage}
-    if damage is None:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for path in archive.namelist():
+def _checked_blocks(file: io.BufferedReader, names: Collection[str]) -> Generator[dict, None, str | None]:
+    """Read every member once, to the end where its checksum is verified. Returns the damage, if any."""
+    try:
+        archive = zipfile.ZipFile(file)
+    except _UNREADABLE:
+        return "not_a_complete_zip"
+    paths = archive.namelist()
+    if len(set(paths)) < len(paths):
+        return "repeated_member"
+    try:
+        for path in paths:
+            with archive.open(path) as member:
                 if path.rpartition("/")[2] in names:
-                    yield from _member_blocks(archive, path)
+                    yield from _member_blocks(member, path)
+                else:
+                    while member.read(READ_BYTES):
+                        pass
+    except _UNREADABLE:
+        return CORRUPT_MEMBER
+    return None
+
+
+def archive_rows(stored: pa.NativeFile, names: Collection[str]) -> Iterator[dict]:
+    """The blocks of the members with the given names, and last the verdict on the whole archive."""
+    with stored, io.BufferedReader(_StoredFile(stored), READ_BYTES) as file:
+        identity = {"n_bytes": stored.size(), "digest": hashlib.file_digest(file, "sha256").hexdigest()}
+        damage = (yield from _checked_blocks(file, names)) if identity["n_bytes"] else "empty_file"
+    yield identity | {"damage": damage}
 
 
-def inflate(batches: Iterator[pa.RecordBatch], names: Collection[str]) -> Iterator[pa.RecordBatch]:
-    """Replace each `content` by one verdict row and the blocks of the members with the given names.
+def inflate(batches: Iterator[pa.RecordBatch], names: Collection[str], uri: str | None) -> Iterator[pa.RecordBatch]:
+    """The `archive_rows` of the file at each `path` below a folder, or without a folder of each `content`.
 
-    Members are streamed, so memory does not grow with their inflated size.
+    Files and members are streamed, so memory grows with the size of neither.
     """
+    folder = open_folder(uri) if uri else None
     for batch in batches:
-        labels = batch.drop_columns("content")
+        if folder is None:
+            labels, files = batch.drop_columns("content"), (pa.BufferReader(own.as_buffer()) for own in batch["content"])
+        else:
+            labels, files = batch, map(folder.open_input_file, batch["path"].to_pylist())
         schema = pa.schema([*labels.schema, *BLOCK_FIELDS])
-        rows = (
-            label | row
-            for label, content in zip(labels.to_pylist(), batch.column("content"), strict=True)
-            for row in _archive_rows(content.as_py(), names)
-        )
+        labelled = zip(labels.to_pylist(), files, strict=True)
+        rows = (label | row for label, file in labelled for row in archive_rows(file, names))
         while some := list(islice(rows, BLOCKS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, schema)

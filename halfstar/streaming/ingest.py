@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.operators.catalogue import by_item
-from halfstar.operators.joins import Keyed, lookup
-from halfstar.sources.archives import RATINGS_MEMBER, read_empty_archives, stream_archives, unpack
+from halfstar.operators.joins import Keyed, lookup, not_yet_in
+from halfstar.sources.archives import RATINGS_MEMBER, is_overlooked, list_archives, stream_archives, unpack
 from halfstar.sources.lines import check_ratings, parse_ratings
+from halfstar.sources.listing import Listing
 from halfstar.sources.outputs import Output
 from halfstar.sources.scratch import stage
 from halfstar.sources.tables import RATING_SCHEMA
@@ -19,7 +20,8 @@ def _outcomes(verdicts: DataFrame, ledger: StreamTable) -> DataFrame:
     """Of the sound archives with the same bytes, only the first to arrive is loaded."""
     arrivals = verdicts.select("digest", "path", F.lit(True).alias("is_new"))
     if ledger.exists():
-        arrivals = arrivals.union(ledger.read().select("digest", "path", F.lit(False)))
+        earlier = ledger.read(only=Keyed(verdicts.select("digest").distinct(), "digest"))
+        arrivals = arrivals.union(earlier.select("digest", "path", F.lit(False)))
     firsts = arrivals.groupBy("digest").agg(F.when(F.bool_and("is_new"), F.min("path")).alias("first_path"))
     status = (
         F.when(F.col("damage").isNotNull(), "damaged")
@@ -39,10 +41,15 @@ def ingest_archive_stream(archive_folder: str, out: Output, interval: str | None
     ratings, ledger = StreamTable(out, "ratings"), StreamTable(out, "archives")
 
     def load(files: DataFrame, batch_id: int) -> None:
-        empty = read_empty_archives(out.spark, archive_folder)
-        if ledger.exists():
-            empty = empty.join(ledger.read(), "path", "left_anti")
-        unpacked = unpack(files.unionByName(empty), [RATINGS_MEMBER])
+        listing = list_archives(out.spark, archive_folder)
+        overlooked = listing.files.where(is_overlooked()).select(*files.columns)
+        if ledger.exists() and not overlooked.isEmpty():
+            overlooked = not_yet_in(overlooked, ledger.read(), "path")
+        files = stage(files.union(overlooked))
+        n_files, n_bytes = files.agg(F.count("*"), F.sum("length")).first()
+        if not n_files:
+            return
+        unpacked = unpack(Listing(listing.uri, files, n_bytes), [RATINGS_MEMBER])
         outcomes = stage(_outcomes(unpacked.verdicts(), ledger))
         loaded = unpacked.only(Keyed(outcomes.where(F.col("status") == "loaded").select("path"), "path"))
         ratings.write(parse_ratings(loaded.lines()).select(*RATING_COLUMNS), batch_id)

@@ -1,12 +1,16 @@
 """The archives here, damaged ones included, are made up for the tests."""
 
+import io
 import zipfile
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from halfstar.plans import ingest
 from halfstar.queries import deliveries
-from halfstar.sources import archives, unzip
+from halfstar.sources import unzip
+from halfstar.sources.outputs import Output
 from halfstar.streaming.ingest import ingest_archive_stream
 from halfstar.streaming.tables import StreamTable
 from tests.helpers import assert_same_rows, tuples, write_files, zipped
@@ -31,6 +35,11 @@ DAMAGED = {
 }
 
 
+def find_damage(content: bytes) -> str | None:
+    *_, verdict = unzip.archive_rows(pa.BufferReader(content), ["ratings.dat"])
+    return verdict["damage"]
+
+
 @pytest.fixture
 def folder(tmp_path):
     files = {"drop-9.zip": FIRST, "late one é/drop-10.ZIP": SECOND, "drop-3.zip": SECOND, "readme.txt": "no archive"}
@@ -40,7 +49,7 @@ def folder(tmp_path):
 
 @pytest.mark.parametrize("reason", DAMAGED)
 def test_damage_is_named(reason):
-    assert unzip.find_damage(DAMAGED[reason]) == reason
+    assert find_damage(DAMAGED[reason]) == reason
 
 
 def test_no_single_garbled_byte_raises():
@@ -48,13 +57,50 @@ def test_no_single_garbled_byte_raises():
         for flip in (0x01, 0x08, 0xFF):
             garbled = bytearray(FIRST)
             garbled[position] ^= flip
-            assert unzip.find_damage(bytes(garbled)) in (None, *DAMAGED)
+            assert find_damage(bytes(garbled)) in (None, *DAMAGED)
+
+
+def test_a_storage_failure_is_not_taken_for_damage():
+    class FailsOnSecondReading(io.BytesIO):
+        n_read = 0
+
+        def read(self, size=-1):
+            self.n_read += size
+            if self.n_read > len(self.getvalue()):
+                raise OSError("connection lost")
+            return super().read(size)
+
+    large = zipped({"ratings.dat": "1::1::1::1\n" * unzip.READ_BYTES}, zipfile.ZIP_STORED)
+    with pytest.raises(unzip.StorageError):
+        list(unzip.archive_rows(pa.PythonFile(FailsOnSecondReading(large), mode="r"), []))
+
 
+def test_other_files_change_no_id_and_no_title(tmp_path, out):
+    folder = write_files(tmp_path / "landing", {"2.zip": FIRST, "10.zip": SECOND, "-4.zip": SECOND})
+    before = tuples(ingest.ingest_archives(folder, out))
+    assert {(2, "New (1990)"), (10, None), (-4, None)} < {(row[0], row[5]) for row in before}
 
-def test_archives_are_numbered_by_name_only_if_all_names_allow_it():
-    assert archives.number_archives(["d/-4.zip", "d/drop-10.zip", "d/drop-9.zip"]) == [-4, 10, 9]
-    assert archives.number_archives(["a/drop-7.zip", "b/drop-7.zip"]) == [1, 2]
-    assert archives.number_archives(["d/drop-7.zip", "d/export.zip"]) == [1, 2]
+    stray = zipped({"movies.dat": "10::Stray (1990)::X"})
+    write_files(Path(folder), {"notes.zip": b"junk", "zzz.zip": stray, "again/2.zip": stray, f"{10**19}.zip": stray})
+    assert_same_rows(ingest.ingest_archives(folder, out), before)
+    assert_same_rows(out.read("damaged_archives").select("path"), [("notes.zip",)])
+
+
+def test_no_line_of_an_archive_survives_damage_that_shows_late(tmp_path, out):
+    members = {"ratings.dat": "1::1::1::1\n" * 10_000, "notes": "fine"}
+    torn = zipped(members, zipfile.ZIP_STORED).replace(b"fine", b"torn")
+    assert ingest.extract_members(write_files(tmp_path / "landing", {"1.zip": torn}), out).isEmpty()
+
+
+def test_hidden_and_oversized_archives_are_loaded(tmp_path, out):
+    folder = write_files(tmp_path / "landing", {"_3.zip": SECOND, ".late/_in/4.zip": FIRST, "a+b 100%/5.zip": FIRST})
+    # A zip may follow any other data, here a hole that takes no space on disk.
+    with open(Path(folder, "6.zip"), "wb") as file:
+        file.seek(2**31)
+        file.write(zipped({"ratings.dat": "6::60::1::1"}))
+    assert sorted(row.archive_id for row in ingest.ingest_archives(folder, out).collect()) == [3, 3, 4, 4, 5, 5, 6]
+    streamed = ingest_archive_stream(folder, Output(out.spark, out.path("live"))).finish()
+    assert sorted(row.user_id for row in streamed.collect()) == [1, 2, 3, 3, 6]
 
 
 def test_members_become_numbered_lines(folder, out):
@@ -116,3 +162,11 @@ def test_the_stream_loads_each_archive_once_across_a_crash(tmp_path, out, crash_
     ledger = StreamTable.open(out, "archives").read().selectExpr("substring_index(path, '/', -1)", "status")
     statuses = {"a": "loaded", "b": "copy", "empty": "damaged", "0": "copy", "c": "loaded", "cut": "damaged"}
     assert_same_rows(ledger, [(f"{name}.zip", status) for name, status in statuses.items()])
+
+
+def test_the_stream_notices_a_hidden_or_empty_file_that_arrives_alone(tmp_path, out):
+    for files in ({"1.zip": FIRST}, {"_2.zip": SECOND, "3.zip": b""}, {}):
+        ratings = ingest_archive_stream(write_files(tmp_path / "landing", files), out).finish()
+    ledger = StreamTable.open(out, "archives").read().select("path", "status")
+    assert_same_rows(ledger, [("1.zip", "loaded"), ("_2.zip", "loaded"), ("3.zip", "damaged")])
+    assert (ratings.count(), out.table("archives").count()) == (4, 2)
