@@ -10,15 +10,15 @@ from halfstar.functions.ratings import PAIR, RATING_COLUMNS, is_missing, is_on_s
 from halfstar.models.bias import ItemTotals
 from halfstar.operators.frames import usable
 from halfstar.operators.merge import latest_per_pair
-from halfstar.settings import SHRINKAGE
+from halfstar.settings import RATING_SCALE, SHRINKAGE, Scale
 from halfstar.sources.outputs import Output
 from halfstar.streaming.runner import RunningJob, append_to_files, first_arrivals, for_each_batch
 from halfstar.streaming.tables import StreamTable
 
 
-def usable_events(feed: DataFrame, *columns: str) -> DataFrame:
+def usable_events(feed: DataFrame, *columns: str, scale: Scale = RATING_SCALE) -> DataFrame:
     """Every usable event once, as `event_id` and the given columns."""
-    return first_arrivals(usable(feed).select("event_id", *columns), "event_id")
+    return first_arrivals(usable(feed, scale).select("event_id", *columns), "event_id")
 
 
 def _upsert(updates: DataFrame, keys: Sequence[str], out: Output, name: str, interval: str | None) -> RunningJob:

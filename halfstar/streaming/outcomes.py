@@ -2,9 +2,13 @@
 
 Either side may be late by any amount, so neither can ever be forgotten. Both are kept as tables
 instead of join state: they cost storage only, and a hot pair can be split over many tasks.
+
+Time is cut into weeks, the longest wait. An event lies in one, and a request spans two. Both tables
+are partitioned by `slot`, normally the week, so a batch reads only the weeks that it touches. Events
+whose clock is far off would each open a folder of their own. They share one slot, sorted by week.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR, SECONDS_PER_DAY, has_ids
@@ -20,18 +24,26 @@ OUTCOME_SCHEMA = (
     "request_id bigint, event_id bigint, user_id bigint, item_id bigint, rating double, wait_seconds bigint"
 )
 
-_KEYS = (*PAIR, "slot")
-_MAX_SLOTS_IN_FILTER = 1000
+STRAY_SLOT = -(2**62)
+
+_KEYS = (*PAIR, "week")
+_STRAY_WEEKS = 8
+_MAX_WEEKS_IN_FILTER = 1000
+
+
+def _week(seconds: str) -> Column:
+    return F.expr(f"({seconds}) DIV {MAX_WAIT_SECONDS}")
 
 
 def _with_slots(requests: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cut time into slots as long as the longest wait. An event lies in one, and a request spans two."""
     asked = requests.where(has_ids()).select("request_id", *PAIR, F.unix_seconds("requested_at").alias("asked"))
-    rated = usable_events(feed.where(F.col("ts").isNotNull()), *PAIR, "rating", "ts")
-    spanned = f"sequence(asked DIV {MAX_WAIT_SECONDS}, (asked + {MAX_WAIT_SECONDS}) DIV {MAX_WAIT_SECONDS})"
+    rated = usable_events(feed.where(F.col("ts").isNotNull()), *PAIR, "rating", "ts", "received_at")
+    spanned = F.sequence(_week("asked"), _week(f"asked + {MAX_WAIT_SECONDS}"))
+    is_timely = F.abs(_week("ts") - _week("unix_seconds(received_at)")) <= _STRAY_WEEKS
+    slot = F.when(is_timely, _week("ts")).otherwise(STRAY_SLOT)
     return (
-        asked.withColumn("slot", F.explode(F.expr(spanned))),
-        rated.withColumn("slot", F.expr(f"ts DIV {MAX_WAIT_SECONDS}")),
+        asked.withColumn("week", F.explode(spanned)).withColumn("slot", F.col("week")),
+        rated.withColumns({"week": _week("ts"), "slot": slot}).drop("received_at"),
     )
 
 
@@ -41,13 +53,19 @@ def _matches(requests: DataFrame, events: DataFrame) -> DataFrame:
     return near.select("request_id", "event_id", *PAIR, "rating", wait.alias("wait_seconds"))
 
 
-def _partners(new_rows: DataFrame, other_side: StreamTable) -> DataFrame:
-    """The stored rows that share a key with new ones. A filter on slots lets Parquet skip other weeks."""
-    stored = other_side.read()
-    slots = [row.slot for row in new_rows.select("slot").distinct().take(_MAX_SLOTS_IN_FILTER + 1)]
-    if len(slots) <= _MAX_SLOTS_IN_FILTER:
-        stored = stored.where(F.col("slot").isin(slots))
-    return stage(lookup(stored, Keyed(new_rows.select(*_KEYS).distinct(), *_KEYS), how="left_semi"))
+def stored_partners(new_rows: DataFrame, other_side: StreamTable) -> DataFrame:
+    """The stored rows that share a pair and a week with new ones."""
+    commonest = new_rows.groupBy("week").count().orderBy(F.desc("count"), "week")
+    weeks = [row.week for row in commonest.take(_MAX_WEEKS_IN_FILTER)]
+    others = None, None
+    if len(weeks) == _MAX_WEEKS_IN_FILTER:
+        others = new_rows.where(~F.col("week").isin(weeks)).agg(F.min("week"), F.max("week")).first()
+
+    def is_touched(column: str) -> Column:
+        return F.col(column).isin(weeks) | F.col(column).between(*others)
+
+    stored = other_side.read().where((is_touched("slot") | (F.col("slot") == STRAY_SLOT)) & is_touched("week"))
+    return lookup(stored, Keyed(new_rows.select(*_KEYS).distinct(), *_KEYS), how="left_semi")
 
 
 def track_outcomes(requests: DataFrame, feed: DataFrame, out: Output, interval: str | None = None) -> RunningJob:
@@ -56,8 +74,9 @@ def track_outcomes(requests: DataFrame, feed: DataFrame, out: Output, interval:
     `seen_requests` and `seen_events` are written after it, so a batch that is run again finds
     them as they were.
     """
-    outcomes, seen_requests, seen_events = (
-        StreamTable(out, name) for name in ("outcomes", "seen_requests", "seen_events")
+    outcomes = StreamTable(out, "outcomes")
+    seen_requests, seen_events = (
+        StreamTable(out, name, partition_by=["slot"], sort_by=["week"]) for name in ("seen_requests", "seen_events")
     )
     asked, rated = _with_slots(requests, feed)
 
@@ -66,8 +85,8 @@ def track_outcomes(requests: DataFrame, feed: DataFrame, out: Output, interval:
         new_requests = batch.where(F.col("request_id").isNotNull()).select(*asked.columns)
         new_events = batch.where(F.col("event_id").isNotNull()).select(*rated.columns)
         if seen_events.exists():
-            events = new_events.unionByName(_partners(new_requests, seen_events))
-            old_requests = _partners(new_events, seen_requests)
+            events = new_events.unionByName(stage(stored_partners(new_requests, seen_events)))
+            old_requests = stage(stored_partners(new_events, seen_requests))
             found = _matches(new_requests, events).unionByName(_matches(old_requests, new_events))
         else:
             found = _matches(new_requests, new_events)

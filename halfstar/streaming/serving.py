@@ -1,5 +1,8 @@
 """Streams that apply a saved model.
 
+An output follows the version with which it was started, whatever is published before a restart. To
+move on to a newer model, start a new output.
+
 The model is joined batch by batch, where it can be cut down to the batch's ids and hot keys can
 be found. A plain join of a stream with a large table would shuffle that table for every batch,
 and send a hot item's events to one task.
@@ -22,9 +25,17 @@ from halfstar.streaming.tables import StreamTable
 PERIOD_DAYS = 7
 
 
+def _frozen_model(store: ModelStore, out: Output) -> BiasModel:
+    """The version with which this output was started, even if newer ones were published since."""
+    pin = Versions(out.spark, out.path("frozen_model"))
+    if not pin.count():
+        pin.commit(version=store.get().number)
+    return store.load(pin.latest_notes()["version"])
+
+
 def answer_requests(store: ModelStore, requests: DataFrame, out: Output, interval: str | None = None) -> RunningJob:
     """Append every request to `predictions`, with a null prediction if either id is unknown."""
-    model, predictions = store.load(), StreamTable(out, "predictions")
+    model, predictions = _frozen_model(store, out), StreamTable(out, "predictions")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         answered = model.part_for(batch).predict(batch)
@@ -34,14 +45,6 @@ def answer_requests(store: ModelStore, requests: DataFrame, out: Output, interva
     return RunningJob(for_each_batch(requests, answer, out, "predictions", interval), result)
 
 
-def _frozen_model(store: ModelStore, out: Output) -> BiasModel:
-    """The version with which this output was started, even if newer ones were published since."""
-    pin = Versions(out.spark, out.path("frozen_model"))
-    if not pin.count():
-        pin.commit(version=store.get().number)
-    return store.load(pin.latest_notes()["version"])
-
-
 def adapt_user_effects(store: ModelStore, feed: DataFrame, out: Output, interval: str | None = None) -> RunningJob:
     """Keep `user_effects` current for every user, old or new, who rates an item that the model knows.
 
@@ -60,7 +63,8 @@ def adapt_user_effects(store: ModelStore, feed: DataFrame, out: Output, interval
         added = accepted.groupBy("user_id").agg(F.count("*").alias("n_events"), F.sum(residual).alias("event_sum"))
         effects.write(lookup(effects.plus(added), part.user_table()).withColumns(adapted), batch_id)
 
-    stream = for_each_batch(usable_events(feed, *PAIR, "rating"), adapt, out, "user_effects", interval)
+    arrivals = usable_events(feed, *PAIR, "rating", scale=model.limits)
+    stream = for_each_batch(arrivals, adapt, out, "user_effects", interval)
     return RunningJob(stream, effects.reader("user_id bigint, n_events bigint, n_u bigint, b_u double"))
 
 
@@ -70,7 +74,7 @@ def watch_error(store: ModelStore, feed: DataFrame, out: Output, interval: str |
     Days are UTC dates of `received_at`. Events are summed per day before they are spread over
     their periods.
     """
-    model, periods = store.load(), StreamTable(out, "rolling_error", ["end_date"])
+    model, periods = _frozen_model(store, out), StreamTable(out, "rolling_error", ["end_date"])
     prediction = F.col("prediction")
     sums = {
         "n_scored": F.count(prediction),
@@ -88,6 +92,6 @@ def watch_error(store: ModelStore, feed: DataFrame, out: Output, interval: str |
         added = days.withColumn("end_date", end_date).groupBy("end_date").agg(*(F.sum(n).alias(n) for n in sums))
         periods.write(periods.plus(added).withColumn("rmse", rmse), batch_id)
 
-    arrivals = usable_events(feed, *PAIR, "rating", "received_at")
+    arrivals = usable_events(feed, *PAIR, "rating", "received_at", scale=model.limits)
     stream = for_each_batch(arrivals, measure, out, "rolling_error", interval)
     return RunningJob(stream, periods.reader("end_date date, n_scored bigint, n_cold bigint, rmse double"))

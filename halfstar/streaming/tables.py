@@ -25,11 +25,24 @@ def _parts_to_merge(version: int) -> int:
 
 
 class StreamTable:
-    """A batch writes only its own rows. With `keys`, they supersede earlier rows of the same key."""
+    """A batch writes only its own rows. With `keys`, they supersede earlier rows of the same key.
 
-    def __init__(self, out: Output, name: str, keys: Sequence[str] = ()) -> None:
+    Rows are split into folders by the columns `partition_by`, and ordered by `sort_by` within them, so
+    that readers can skip most of a long history.
+    """
+
+    def __init__(
+        self,
+        out: Output,
+        name: str,
+        keys: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ) -> None:
         self._table = out.table(name)
         self._keys = list(keys)
+        self._partition_by = list(partition_by)
+        self._order = [*partition_by, *sort_by]
 
     @classmethod
     def open(cls, out: Output, name: str) -> "StreamTable":
@@ -64,7 +77,8 @@ class StreamTable:
             return
         absorbed = _parts_to_merge(self._table.count() + 1)
         stamped = rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
-        self._table.append(stamped, absorb=absorbed, condense=self._newest, batch_id=batch_id, keys=self._keys)
+        notes = {_BATCH: batch_id, "keys": self._keys, "partition_by": self._partition_by}
+        self._table.append(self._in_order(stamped), absorbed, self._condensed, **notes)
 
     def plus(self, increments: DataFrame) -> DataFrame:
         """For each key in `increments`, its numbers added to those stored under the same names."""
@@ -75,6 +89,12 @@ class StreamTable:
         sums = (F.sum(name).alias(name) for name in increments.drop(*self._keys).columns)
         return increments.unionByName(stored.select(*increments.columns)).groupBy(*self._keys).agg(*sums)
 
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._order) if self._order else rows
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        return self._in_order(self._newest(rows))
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         if not self._keys:
             return rows

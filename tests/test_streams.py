@@ -4,6 +4,8 @@ One batch is also run twice, as happens when a job dies after writing but before
 The last delivery is processed without broadcasts. The final table must equal the SQL over all the input.
 """
 
+import re
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -11,10 +13,11 @@ import pytest
 from halfstar.models.store import ModelStore
 from halfstar.plans.publish import publish_model
 from halfstar.queries import live_sql
+from halfstar.sources.outputs import Output
 from halfstar.sources.tables import read_table, stream_files
 from halfstar.streaming import feed, ingest, outcomes, serving
 from halfstar.streaming.tables import StreamTable
-from tests.helpers import AS_IF_LARGE, assert_matches_sql, assert_same_rows, rating_frame
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, assert_same_rows, physical_plan, rating_frame
 from tests.odd_tables import NEW_YEAR, RATING_LINES, odd_rows, write_rows
 
 DELIVERIES = 3
@@ -128,6 +131,39 @@ def test_user_effects_keep_the_model_that_they_started_from(spark, inbox, out):
     assert_same_rows(effects, [(2, 2, 2, 0.5)])
 
 
+def test_scores_and_errors_keep_the_model_that_they_started_from(spark, inbox, out):
+    store = ModelStore(spark, out.path("model"))
+    for number, rating in enumerate([8.0, 6.0]):
+        publish_model(rating_frame(spark, [(1, 10, rating)]), store, scale=(1.0, 10.0))
+        inbox.put("score_requests", number, [(number, 1, 10, NEW_YEAR)])
+        inbox.put("rating_feed", number, [(number, 1, 10, 8.0, 1, NEW_YEAR)])
+        scores = serving.answer_requests(store, inbox.streams["score_requests"], Output(spark, out.path("a"))).finish()
+        errors = serving.watch_error(store, inbox.streams["rating_feed"], Output(spark, out.path("b"))).finish()
+    assert_same_rows(scores.select("request_id", "prediction"), [(0, 8.0), (1, 8.0)])
+    assert_same_rows(errors.select("n_scored", "rmse"), [(2, 0.0)] * serving.PERIOD_DAYS)
+
+
+def test_a_batch_reads_only_the_stored_weeks_that_it_touches(spark, inbox, out):
+    def event(number, rated_week, received_week):
+        ts = int((NEW_YEAR + timedelta(weeks=rated_week)).timestamp())
+        return number, 1, 10, 4.0, ts, NEW_YEAR + timedelta(weeks=received_week)
+
+    arguments = inbox.streams["score_requests"], inbox.streams["rating_feed"], out
+    broken_clocks = [event(100 + week, 5000 + week, 0) for week in range(1200)]
+    inbox.put("rating_feed", 0, [*(event(week, week, week) for week in range(6)), event(6, 2, 50), *broken_clocks])
+    outcomes.track_outcomes(*arguments).finish()
+    assert len(list(Path(out.path("seen_events")).glob("*/slot=*"))) == 7
+
+    seen = StreamTable.open(out, "seen_events")
+    partners = outcomes.stored_partners(seen.read().where("event_id = 2"), seen)
+    assert re.search(r"PartitionFilters: \[[^\]]*slot", physical_plan(partners))
+    assert_same_rows(partners.select("event_id"), [(2,), (6,)])
+    assert outcomes.stored_partners(seen.read(), seen).count() == 1207
+
+    inbox.put("score_requests", 0, [(1, 1, 10, NEW_YEAR + timedelta(weeks=1, days=1))])
+    assert_same_rows(outcomes.track_outcomes(*arguments).finish().select("event_id"), [(2,), (6,)])
+
+
 def test_a_stream_that_got_nothing_yet_has_an_empty_result(inbox, out):
     result = feed.track_item_effects(inbox.streams["rating_feed"], out).finish()
     assert (result.columns, result.count()) == (["item_id", "n_i", "mu", "b_i"], 0)
