@@ -17,14 +17,18 @@ from pyspark.sql import functions as F
 from halfstar.functions.formula import double, square
 from halfstar.functions.ratings import PAIR
 from halfstar.models.bias import BiasModel, ItemTotals
+from halfstar.models.convergence import NotConverged
 from halfstar.operators.frames import union_all
 from halfstar.operators.matrix import RatingMatrix
 from halfstar.session import local_frame
-from halfstar.settings import SHRINKAGE
+from halfstar.settings import RATING_SCALE, SHRINKAGE, Scale
 from halfstar.sources.scratch import checkpoint
 
 _log = logging.getLogger(__name__)
 
+TOLERANCE = 5e-4
+MAX_ITERATIONS = 200
+
 
 @dataclass(frozen=True)
 class JointFit:
@@ -33,7 +37,6 @@ class JointFit:
     model: BiasModel
     iterations: int
     error_bound: float
-    converged: bool
 
 
 def _centered(ratings: DataFrame, mu: float | None) -> DataFrame:
@@ -66,17 +69,22 @@ def _with_response(matrix: RatingMatrix, state: DataFrame, lam: float) -> DataFr
 
 
 def fit_jointly(
-    ratings: DataFrame, lam: float = SHRINKAGE, tolerance: float = 5e-4, max_iterations: int = 200
+    ratings: DataFrame,
+    lam: float = SHRINKAGE,
+    tolerance: float = TOLERANCE,
+    max_iterations: int = MAX_ITERATIONS,
+    scale: Scale = RATING_SCALE,
 ) -> JointFit:
     """Solve for all effects by preconditioned conjugate gradients.
 
     The best user effects follow from the item effects, which leaves a linear system in the items
     alone. Its inverse has no negative entry, so the largest ratio of residual to row sum is a
-    proven bound on the error of every effect. Iteration stops once that is within `tolerance`.
+    proven bound on the error of every effect. Iteration stops once that is within `tolerance`,
+    and fails if `max_iterations` do not get there.
     """
     if lam <= 0:
         raise ValueError(f"the joint minimum is unique only for a positive lam, got {lam}")
-    totals = ItemTotals.of(ratings)
+    totals = ItemTotals.of(ratings, scale=scale)
     residual, direction = F.col("residual"), F.col("direction")
     scaled = residual / (F.col("n_i") + lam)
     progress = F.sum(residual * scaled), F.zeroifnull(F.max(F.abs(residual) / F.col("margin")))
@@ -85,7 +93,9 @@ def fit_jointly(
         state = _starting_state(matrix, totals, lam)
         energy, bound = state.agg(*progress).first()
         iterations, earlier_energy = 0, energy
-        while bound > tolerance and iterations < max_iterations:
+        while bound > tolerance:
+            if iterations == max_iterations:
+                raise NotConverged(f"after {iterations} iterations, effects are only within {bound:.2g} of the minimum")
             state = state.withColumn("direction", scaled + energy / earlier_energy * direction)
             state = _with_response(matrix, state, lam)
             step = energy / state.agg(F.sum(direction * F.col("response"))).first()[0]
@@ -97,11 +107,9 @@ def fit_jointly(
             _log.info("joint fit, iteration %d: effects are within %.2g of the minimum", iterations, bound)
         users = checkpoint(_best_users(matrix, state, lam))
 
-    if bound > tolerance:
-        _log.warning("joint fit stopped after %d iterations, within %.2g of the minimum", iterations, bound)
     items = state.select("item_id", "n_i", "total", "b_i")
-    model = BiasModel(items, users, totals.n_rows, totals.n_items, users.count(), totals.mu, lam, c=0.0)
-    return JointFit(model, iterations, bound, bound <= tolerance)
+    model = BiasModel(items, users, totals.n_rows, totals.n_items, users.count(), totals.mu, lam, c=0.0, limits=scale)
+    return JointFit(model, iterations, bound)
 
 
 def _pass_sums(matrix: RatingMatrix, items: DataFrame, lam: float) -> DataFrame:

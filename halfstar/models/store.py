@@ -13,6 +13,7 @@ from halfstar.session import concurrently
 from halfstar.sources.outputs import Version, Versions
 
 _SCALARS = ("n_rows", "n_items", "n_users", "mu", "lam", "c")
+_CANDIDATES = "candidates"
 
 
 class Kind(StrEnum):
@@ -23,6 +24,13 @@ class Kind(StrEnum):
     FACTORS = "factors"
 
 
+def _parts_of(version: Version, name: str) -> list[str]:
+    """The subfolders that hold one of a version's tables; none if it has no such table."""
+    if name not in version.notes["schemas"]:
+        return []
+    return [*version.notes.get("earlier_parts", {}).get(name, []), *version.parts]
+
+
 class ModelStore(Versions):
     """The versions of a model. A version exists only once all its tables are written."""
 
@@ -31,10 +39,15 @@ class ModelStore(Versions):
         model: BiasModel,
         extra_tables: Mapping[str, DataFrame] | None = None,
         kind: Kind = Kind.ONE_PASS,
+        continues: Version | None = None,
         **notes: Any,
     ) -> None:
-        """Save a model as the next version, with any further tables and notes that belong to it."""
-        tables = {"items": model.items, "users": model.users, **(extra_tables or {})}
+        """Save a model as the next version, with any further tables and notes that belong to it.
+
+        The further tables also hold the rows that they have in `continues`, which are not written again.
+        """
+        extra_tables = extra_tables or {}
+        tables = {"items": model.items, "users": model.users, **extra_tables}
         part = self.new_part()
         writes = (partial(rows.write.parquet, f"{self.path}/{part}/{name}") for name, rows in tables.items())
         concurrently(self.spark, *writes)
@@ -44,13 +57,23 @@ class ModelStore(Versions):
             parameters={name: getattr(model, name) for name in _SCALARS},
             limits=model.limits,
             schemas={name: rows.schema.jsonValue() for name, rows in tables.items()},
+            earlier_parts={name: _parts_of(continues, name) for name in extra_tables if continues},
             **notes,
         )
 
+    def candidates(self) -> "ModelStore":
+        """The models that were saved for a trial. None is in service before `promote`."""
+        return ModelStore(self.spark, f"{self.path}/{_CANDIDATES}")
+
+    def promote(self, candidate: Version) -> None:
+        """Make a version of `candidates` the next version here, without copying it."""
+        self.commit([f"{_CANDIDATES}/{part}" for part in candidate.parts], **candidate.notes)
+
     def table(self, version: Version, name: str) -> DataFrame:
         """One of the tables of a version."""
         schema = StructType.fromJson(version.notes["schemas"][name])
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{version.parts[0]}/{name}")
+        paths = (f"{self.path}/{part}/{name}" for part in _parts_of(version, name))
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def load(self, number: int | None = None) -> BiasModel:
         """The given version of the model, by default the latest."""

@@ -1,6 +1,6 @@
 """The exact results of `serving` in DuckDB SQL."""
 
-from halfstar.queries.inputs_sql import FEED, HISTORY, USABLE, attached, fitted, full_formula, unknown_side
+from halfstar.queries.inputs_sql import FEED, HISTORY, USABLE, attached, fitted, full_formula, rmse, unknown_side
 
 
 def _effects(train: str) -> str:
@@ -11,6 +11,16 @@ def _effects(train: str) -> str:
         UNION ALL SELECT 'user', user_id, n_u, b_u FROM {train}_users)"""
 
 
+def _tried(name: str, train: str) -> str:
+    return f"""
+    SELECT '{name}' AS model, (SELECT count(*) FROM {train}) AS n_train, count(*) AS n_trial,
+        count(*) FILTER (is_cold) AS n_cold, {rmse(full_formula())} AS rmse
+    FROM (
+        SELECT rating, (SELECT mu FROM {train}_mean) AS mu, i.b_i IS NULL OR u.b_u IS NULL AS is_cold,
+            coalesce(i.b_i, 0) AS b_i, coalesce(u.b_u, 0) AS b_u
+        FROM trial LEFT JOIN {train}_items i USING (item_id) LEFT JOIN {train}_users u USING (user_id))"""
+
+
 PUBLISH_BIAS_MODEL = f"""
 WITH {HISTORY}, {_effects("history")}
 SELECT *, (SELECT mu FROM history_mean) AS mu, CAST(4 AS DOUBLE) AS lam, CAST(-0.3 AS DOUBLE) AS c
@@ -28,3 +38,17 @@ grown AS (SELECT * FROM history UNION ALL SELECT user_id, item_id, rating, ts FR
 {_effects("history")}, {_effects("grown")}
 SELECT kind, id, g.n, g.effect, h.effect AS old_effect
 FROM grown_effects g LEFT JOIN history_effects h USING (kind, id)"""
+
+RETRAIN_AND_PROMOTE = f"""
+WITH {HISTORY}, {FEED},
+dated AS (SELECT *, floor(epoch(received_at) / 86400) AS day FROM feed WHERE {USABLE}),
+trial AS (SELECT * FROM dated WHERE day >= (SELECT max(day) - 6 FROM dated)),
+grown AS (
+    SELECT * FROM history
+    UNION ALL SELECT user_id, item_id, rating, ts FROM dated WHERE event_id NOT IN (SELECT event_id FROM trial)),
+{fitted()}, {fitted("grown")},
+scores AS ({_tried("deployed", "history")} UNION ALL {_tried("candidate", "grown")}),
+decision AS (
+    SELECT round(max(rmse) FILTER (model = 'candidate'), 9) < round(max(rmse) FILTER (model = 'deployed'), 9) AS wins
+    FROM scores)
+SELECT *, model = (SELECT if(wins, 'candidate', 'deployed') FROM decision) AS is_live FROM scores"""

@@ -1,11 +1,13 @@
+from collections import Counter
 from itertools import product
 
 import numpy as np
 import pytest
 
 from halfstar.models.bias import fit
+from halfstar.models.convergence import NotConverged
 from halfstar.models.factors import FactorModel, FactorSettings, fit_factors
-from halfstar.models.ridge import alternating_curve, fit_jointly
+from halfstar.models.ridge import alternating_curve
 from halfstar.models.spectrum import decompose_residuals
 from halfstar.models.store import ModelStore
 from halfstar.plans import publish, search
@@ -50,9 +52,14 @@ def test_the_error_bound_holds_with_hot_keys_and_is_reported(spark, odd_data, as
     assert found == pytest.approx(brute_force.joint_minimum(history(odd_data)), abs=report["error_bound"])
 
 
-def test_a_joint_fit_that_is_cut_short_says_so(spark, odd_data):
-    joint = fit_jointly(rating_frame(spark, history(odd_data)), tolerance=1e-12, max_iterations=1)
-    assert (joint.iterations, joint.converged) == (1, False)
+def test_a_fit_that_has_not_converged_never_becomes_the_latest_model(spark, odd_data, tmp_path):
+    ratings, store = read_table(spark, odd_data, "ratings"), ModelStore(spark, str(tmp_path))
+    publish.publish_model(ratings, store)
+    with pytest.raises(NotConverged, match="after 1 iterations"):
+        publish.publish_joint_model(ratings, store, max_iterations=1)
+    with pytest.raises(NotConverged, match="after 2 sweeps"):
+        publish.publish_factor_model(ratings, store, settings=FactorSettings(rank=2, max_sweeps=2))
+    assert store.count() == 1
 
 
 def test_the_alternating_curve_equals_plain_passes(spark, small_data):
@@ -113,8 +120,8 @@ def test_factors_beat_the_bias_model_on_held_out_ratings(spark, medium_data):
     assert root_mean_square(rating - prediction) < 0.98 * root_mean_square(rating - baseline)
 
 
-def test_saved_user_vectors_solve_their_ridge_problem(spark, odd_data, as_if_large, tmp_path):
-    rows, settings = history(odd_data), FactorSettings(rank=2, penalty=1.5, penalty_per_rating=0.1, iterations=1)
+def test_saved_vectors_solve_their_ridge_problem_and_training_stops_on_its_loss(spark, odd_data, as_if_large, tmp_path):
+    rows, settings = history(odd_data), FactorSettings(rank=2, penalty=1.5, penalty_per_rating=0.1, tolerance=0.02)
     ratings, store = rating_frame(spark, rows), ModelStore(spark, str(tmp_path))
     fit_factors(fit(ratings), ratings, settings).save(store)
     model = FactorModel.load(store)
@@ -127,6 +134,17 @@ def test_saved_user_vectors_solve_their_ridge_problem(spark, odd_data, as_if_lar
         penalty = 1.5 + 0.1 * own.sum()
         assert np.allclose((seen[own].T @ seen[own] + penalty * np.eye(2)) @ vector, seen[own].T @ residuals[own])
 
+    gains = -np.diff(model.losses) / model.losses[1:]
+    assert gains[:-1].min() > settings.tolerance >= gains[-1] >= 0
+    assert store.get().notes["convergence"] == {"sweeps": len(model.losses), "converged": True, "losses": model.losses}
+    user_vectors = dict(tuples(model.user_vectors))
+    loss = np.square(residuals - (seen * [user_vectors[row[0]] for row in rows]).sum(axis=1)).sum()
+    for side, vectors in enumerate([user_vectors, item_vectors]):
+        counts = Counter(row[side] for row in rows)
+        loss += sum((1.5 + 0.1 * counts[key]) * np.square(vector).sum() for key, vector in vectors.items())
+    # The users were solved once more after the last loss was taken.
+    assert (1 - settings.tolerance) * model.losses[-1] < loss <= model.losses[-1]
+
 
 def test_the_best_factor_model_is_refitted_on_all_rows_and_saved(spark, small_data, out):
     train, test = (read_table(spark, small_data, name) for name in ("ratings", "probe_ratings"))

@@ -4,6 +4,7 @@ All input, malformed lines included, is made up for the tests.
 """
 
 from dataclasses import replace
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -11,13 +12,15 @@ import pytest
 from halfstar.models.bias import fit_grid
 from halfstar.models.store import ModelStore
 from halfstar.operators.splits import Datasets
-from halfstar.plans import ingest, maintain, prepare, publish, search, study
+from halfstar.plans import ingest, maintain, prepare, promote, publish, search, study
+from halfstar.session import local_frame
 from halfstar.settings import StudySettings
 from halfstar.sources.lines import read_lines
-from halfstar.sources.tables import read_table
+from halfstar.sources.outputs import Output
+from halfstar.sources.tables import SCHEMAS, read_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, rating_frame, stored_rows, tuples, write_files
-from tests.odd_tables import RATING_LINES
+from tests.odd_tables import NAN, NEW_YEAR, RATING_LINES
 
 
 @pytest.fixture
@@ -48,6 +51,13 @@ def test_rating_files_are_typed_and_malformed_lines_set_aside(tmp_path, out):
     assert_same_rows(out.read("malformed_lines"), [("a.dat", "", "blank"), ("b.dat", "1::2", "bad_shape")])
 
 
+def test_files_in_subfolders_are_read_and_hidden_ones_are_reported(spark, tmp_path, caplog):
+    files = {"a.dat": "1", "2024/a.dat": "2", "year=2025/é +%/b.dat": "3"}
+    folder = write_files(tmp_path / "in é", {**files, "_SUCCESS": "", "2024/_c.dat": "4"})
+    assert_same_rows(read_lines(spark, folder), list(files.items()))
+    assert [record.args[0].rpartition("in é/")[2] for record in caplog.records] == ["2024/_c.dat"]
+
+
 def test_catalogue_files_are_read_as_utf8(tmp_path, out):
     folder = write_files(tmp_path / "in", {"a.dat": '1::"Ça" ケズ, The::Drama \n\n'})
     assert_same_rows(ingest.load_catalogue_files(folder, out), [(1, '"Ça" ケズ, The', "Drama "), (None, "", "")])
@@ -91,6 +101,22 @@ def test_a_merge_can_be_stopped_and_repeated(odd, odd_data, out, crash_once):
     assert out.read("unusable_events").count() == count_unusable(odd_data, "rating_feed")
 
 
+def test_a_merge_writes_only_what_it_changes_and_keeps_earlier_rejects(spark, out):
+    def events(*rows):
+        return local_frame(spark, [(*row, NEW_YEAR) for row in rows], SCHEMAS["rating_feed"])
+
+    maintain.store_history(rating_frame(spark, [(user, 1, 3.0, 10) for user in range(1000)]), out)
+    deliveries = [events((1, 7, 1, 5.0, 20), (2, None, 1, NAN, 20)), events((3, 7, 1, 1.0, 30), (4, 1, 1, 9.0, 30))]
+    table = out.table("ratings")
+    for delivery in [*deliveries, *deliveries]:
+        maintain.merge_feed(delivery, out)
+        assert spark.read.parquet(f"{table.path}/{table.get().parts[-1]}").count() == 1
+    assert table.get().parts[0] == table.get(1).parts[0]
+    expected = [(user, 1, 1.0, 30, 3) if user == 7 else (user, 1, 3.0, 10, None) for user in range(1000)]
+    assert_same_rows(out.read("ratings"), expected)
+    assert_same_rows(out.read("unusable_events").select("event_id", "reason"), [(2, "bad_id"), (4, "off_scale")])
+
+
 def test_verification_finds_doubled_changed_and_unseen_rows(spark, sets):
     source = sets.dev.union(sets.validation)
     prepare.verify_datasets(source, sets)
@@ -156,6 +182,48 @@ def test_overlapping_deliveries_add_up_to_one_fit(odd, odd_data, store):
     expected = [(kind, key, b, b) for kind, effects in (("item", b_i), ("user", b_u)) for key, b in effects.items()]
     assert_same_rows(repeated.drop("n"), expected)
 
+    latest = store.get()
+    written = store.spark.read.parquet(f"{store.path}/{latest.parts[0]}/{publish.APPLIED_EVENTS}")
+    assert min(row.event_id for row in written.collect()) >= 200
+    assert store.table(latest, publish.APPLIED_EVENTS).count() == len(brute_force.usable(events.values()))
+    assert store.table(latest, publish.UNUSABLE_EVENTS).count() == count_unusable(odd_data, "rating_feed")
+
+
+def test_only_a_candidate_that_wins_its_trial_is_ever_served(spark, store, crash_once):
+    def feed(earlier_rating, trial_rating):
+        rows = [(1, 1, 10, earlier_rating, 1, NEW_YEAR), (2, 1, 10, trial_rating, 1, NEW_YEAR + timedelta(days=7))]
+        return local_frame(spark, rows, SCHEMAS["rating_feed"])
+
+    def live_model(events):
+        (live,) = promote.retrain_and_promote(store, history, events).where("is_live").collect()
+        return live.model, store.load().mu
+
+    history = rating_frame(spark, [(1, 10, 3.0)])
+    publish.publish_model(history, store)
+    assert live_model(feed(1.0, 5.0)) == ("deployed", 3.0)
+    with crash_once(before_writing=promote.TRIALS):
+        live_model(feed(5.0, 5.0))
+    assert (store.load().mu, store.candidates().load().mu) == (3.0, 4.0)
+    assert live_model(feed(5.0, 5.0)) == ("candidate", 4.0)
+    assert live_model(feed(5.0, 5.0)) == ("deployed", 4.0)
+
+    trials = Output(spark, store.path).read(promote.TRIALS).where("model = 'candidate'")
+    assert_same_rows(trials.select("deployed_version", "rmse", "is_live"), [(1, 3, False), (1, 1, True), (2, 1, False)])
+    publish.refresh_model(store, history, feed(5.0, 5.0))
+    assert store.load().n_rows == 3
+
+
+def test_a_model_keeps_its_own_scale_when_it_is_loaded_refreshed_and_scored(spark, store, out):
+    history = rating_frame(spark, [(1, 10, 10.0), (1, 20, 8.0), (2, 20, 1.0), (3, 30, 10.0), (3, 30, 0.5)])
+    assert publish.publish_model(history, store, lam=0.0, c=0.0, scale=(1.0, 10.0)).n_rows == 4
+    events = [(1, 4, 40, 9.0, 1, NEW_YEAR), (2, 4, 40, 0.0, 1, NEW_YEAR), (3, 5, 50, 1.0, 1, NEW_YEAR)]
+    publish.refresh_model(store, history, local_frame(spark, events, SCHEMAS["rating_feed"]))
+    assert (store.load().n_rows, store.load().limits) == (6, (1.0, 10.0))
+
+    requests = [(1, 1, 30, NEW_YEAR), (2, 2, 50, NEW_YEAR), (3, 4, 40, NEW_YEAR)]
+    scored = publish.score_requests(store, local_frame(spark, requests, SCHEMAS["score_requests"]), out)
+    assert_same_rows(scored.select("request_id", "prediction"), [(1, 10.0), (2, 1.0), (3, 9.0)])
+
 
 def test_a_grid_search_scores_only_the_points_that_it_lacks(sets, out, crash_once, monkeypatch):
     def run(test, lams):
