@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.formula import bias_score
-from halfstar.functions.ratings import rating_date, rating_year
+from halfstar.functions.ratings import RATING_COLUMNS, rating_date, rating_year
 from halfstar.functions.text import release_year
 from halfstar.models.bias import BiasModel
 from halfstar.models.leaderboard import Step, score_steps
-from halfstar.operators.joins import Keyed, lookup
+from halfstar.operators.frames import union_labelled
+from halfstar.operators.joins import Keyed, lookup, sharing_hot_keys
 from halfstar.sources.scratch import checkpoint, stage
 
 # Each further effect with the columns that it is estimated for, in the order of fitting.
@@ -42,16 +43,18 @@ def further_effects_ladder(
         "rating_date": rating_date(),
         "step_0": bias_score(F.col("mu"), F.col("b_i"), F.col("b_u")),
     }
-    columns = dict.fromkeys(["rating", "step_0", *(key for keys in effects.values() for key in keys)])
-    train, test = (
-        stage(model.attach(lookup(rows, catalogue), how="inner").withColumns(derived).select(*columns))
-        for rows in (train, test)
-    )
-
-    tables: list[Keyed] = []
-    for name, keys in effects.items():
-        so_far, column = steps[-1].prediction, f"step_{len(steps)}"
+    both = union_labelled("part", {"train": train.select(*RATING_COLUMNS), "test": test.select(*RATING_COLUMNS)})
+    with sharing_hot_keys(both):
+        rows = model.attach(lookup(both, catalogue), how="inner").withColumns(derived)
+
+    # Both parts carry their prediction forward together, so each effect is joined once.
+    for number, (name, keys) in enumerate(effects.items()):
+        still_needed = dict.fromkeys(key for later in list(effects.values())[number:] for key in later)
+        for_scoring = (F.when(F.col("part") == "test", F.col(f"step_{i}")).alias(f"step_{i}") for i in range(number))
+        so_far, column = steps[-1].prediction, f"step_{number + 1}"
+        rows = stage(rows.select("part", "rating", *still_needed, *for_scoring, so_far))
         effect = F.sum(F.col("rating") - so_far) / (F.count("*") + model.lam)
-        tables.append(Keyed(checkpoint(lookup(train, *tables).groupBy(*keys).agg(effect.alias(column))), *keys))
-        steps.append(Step(name, so_far + F.zeroifnull(column)))
-    return score_steps(lookup(test, *tables), steps).drop("lam", "c")
+        fitted = checkpoint(rows.where(F.col("part") == "train").groupBy(*keys).agg(effect.alias("effect")))
+        rows = lookup(rows, Keyed(fitted, *keys)).withColumn(column, so_far + F.zeroifnull("effect"))
+        steps.append(Step(name, F.col(column)))
+    return score_steps(rows.where(F.col("part") == "test"), steps).drop("lam", "c")

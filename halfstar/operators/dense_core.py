@@ -1,43 +1,55 @@
 """The part of a rating table in which every user and every item is well covered."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR
-from halfstar.operators.joins import Keyed, lookup
+from halfstar.operators.joins import Keyed, lookup, sharing_hot_keys
 from halfstar.settings import MIN_RATINGS
 from halfstar.sources.scratch import checkpoint, stage
 
+_WORTH_RESTAGING = 3 / 4
+
 
 def _ids(counted: DataFrame, key: str) -> Keyed:
     return Keyed(counted.select(key), key)
 
 
+def _peel(pairs: DataFrame, minimum: int) -> list[Keyed]:
+    """The users and the items that remain."""
+    is_covered = F.col("count") >= minimum
+    surviving_pairs = F.zeroifnull(F.sum(F.when(is_covered, F.col("count"))))
+    remaining = {key: checkpoint(pairs.groupBy(key).count()) for key in PAIR}
+    n_stored = pairs.count()
+    for turn, (key, partner) in enumerate(cycle([PAIR, PAIR[::-1]])):
+        n_removed, n_left = remaining[key].agg(F.count_if(~is_covered), surviving_pairs).first()
+        if n_removed:
+            uncovered = Keyed.numeric(remaining[key].where(~is_covered).select(key), key, max_rows=n_removed)
+            remaining[key] = remaining[key].where(is_covered)
+            if n_left <= _WORTH_RESTAGING * n_stored:
+                pairs = stage(lookup(pairs, *(_ids(remaining[each], each) for each in PAIR), how="left_semi"))
+                counts, n_stored = pairs.groupBy(partner).count(), n_left
+            else:
+                lost = lookup(pairs, uncovered, how="left_semi").select(partner, F.lit(-1))
+                counts = remaining[partner].union(lost).groupBy(partner).agg(F.sum("count").alias("count"))
+            remaining[partner] = checkpoint(counts.where(F.col("count") > 0))
+        elif turn:
+            break
+    return [_ids(remaining[key], key) for key in PAIR]
+
+
 def dense_core(ratings: DataFrame, minimum: int = MIN_RATINGS) -> DataFrame:
     """The largest set of rows in which each user has `minimum` distinct items, and vice versa.
 
     Removing a user can push an item below the minimum and so on, so users and items are removed in
-    turn until none is left to remove. The pairs are written once. A pass looks up those of the
-    keys that it removes, which soon are few, and lowers their partners' counts.
+    turn until none is left to remove. A pass looks up the pairs of the keys that it removes, which
+    soon are few, and lowers their partners' counts. Whenever a quarter of the stored pairs has gone,
+    the survivors are stored anew, so passes read little more than what is left.
     """
-    is_covered = F.col("count") >= minimum
-    # Most users have too few rows to begin with, and need not be shuffled to remove repeats.
-    active = checkpoint(ratings.groupBy("user_id").count().where(is_covered))
-    pairs = stage(lookup(ratings.select(*PAIR), _ids(active, "user_id"), how="left_semi").distinct())
-    remaining = {key: checkpoint(pairs.groupBy(key).count()) for key in PAIR}
-
-    def remove_uncovered(key: str, partner: str) -> int:
-        uncovered = remaining[key].where(~is_covered).select(key)
-        n_removed = uncovered.count()
-        if n_removed:
-            gone = lookup(pairs, Keyed.numeric(uncovered, key, max_rows=n_removed), how="left_semi")
-            lost = remaining[partner].join(gone.groupBy(partner).agg(F.count("*").alias("lost")), partner, "left")
-            remaining[key] = remaining[key].where(is_covered)
-            remaining[partner] = checkpoint(lost.selectExpr(partner, "count - coalesce(lost, 0) AS count"))
-        return n_removed
-
-    remove_uncovered("user_id", "item_id")
-    turn = "item_id", "user_id"
-    while remove_uncovered(*turn):
-        turn = turn[::-1]
-    return lookup(ratings, *(_ids(remaining[key], key) for key in PAIR), how="left_semi")
+    with sharing_hot_keys(ratings):
+        # Most users have too few rows to begin with, and need not be shuffled to remove repeats.
+        active = checkpoint(ratings.groupBy("user_id").count().where(F.col("count") >= minimum))
+        pairs = stage(lookup(ratings.select(*PAIR), _ids(active, "user_id"), how="left_semi").distinct())
+        return lookup(ratings, *_peel(pairs, minimum), how="left_semi")
