@@ -7,12 +7,12 @@ from halfstar.operators import profile, sampling, sketches
 from halfstar.operators.catalogue import with_titles
 from halfstar.operators.dense_core import dense_core
 from halfstar.queries.inputs import history, movies
-from halfstar.sources.tables import read_table
+from halfstar.sources.tables import read_table, table_path
 
 
 def ratings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw history's shape, zero and missing ratings, and exact numbers of movies and users."""
-    return profile.summarize(read_table(spark, data_dir, "ratings"))
+    return profile.summarize(spark.read.parquet(table_path(data_dir, "ratings")))
 
 
 def audit_rating_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from halfstar.session import build_session
 from halfstar.sources.outputs import Output, Versions
 from tests.helpers import AS_IF_LARGE
-from tests.odd_tables import odd_rows, write_tables
+from tests.odd_tables import odd_rows, popular_rows, write_tables
 
 # For thousands of tiny jobs: the optimizing compiler never pays back, and Hadoop starts chmod for each file.
 JAVA_OPTIONS = (
@@ -35,6 +35,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,6 +55,11 @@ def odd_data(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
 
 
+@pytest.fixture(scope="session")
+def popular_data(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("popular"), popular_rows())
+
+
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

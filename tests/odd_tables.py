@@ -111,6 +111,15 @@ def odd_rows() -> dict[str, list[tuple]]:
     }
 
 
+def popular_rows() -> dict[str, list[tuple]]:
+    """Twelve items with over 2000 ratings, of which 11 and 12 tie and 10 is unlisted, and item 13 with just 2000."""
+    counts = {item: 2400 + 40 * min(item, 11) for item in range(1, 13)} | {13: 2000}
+    return {
+        "ratings": [(i % 50, item, _STARS[i * item % 10], i) for item, n in counts.items() for i in range(n)],
+        "movies": [(item, f"Film {item} (1990)", "Drama") for item in counts if item != 10],
+    }
+
+
 def write_rows(path: Path | str, name: str, rows: list[tuple]) -> None:
     """Write rows with the named table's schema as one Parquet file."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))

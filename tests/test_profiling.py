@@ -2,6 +2,8 @@ from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from halfstar.models.diagnostics import normal_quantile_line, normal_quantile_po
 from halfstar.operators import profile, sampling, sketches
 from halfstar.operators.dense_core import dense_core
 from halfstar.queries import profiling
-from halfstar.sources.tables import read_table
+from halfstar.sources.tables import read_table, table_path
 from tests import brute_force
 from tests.helpers import assert_same_rows, rating_frame, stored_rows, tuples
 
@@ -28,6 +30,22 @@ def test_an_item_exactly_at_the_threshold_is_not_popular(spark):
     assert_same_rows(profile.keep_popular_items(rating_frame(spark, rows), above=3), rows[3:7])
 
 
+def test_the_chart_of_most_rated_items(spark, popular_data):
+    ratings, movies = (read_table(spark, popular_data, name) for name in ("ratings", "movies"))
+    chart = sorted(tuples(profiling.top_items_by_count(spark, popular_data)))
+    assert chart[:3] == [(1, 11, "Film 11 (1990)", 2840), (2, 12, "Film 12 (1990)", 2840), (3, 10, None, 2800)]
+    assert [row[1] for row in chart[3:]] == [9, 8, 7, 6, 5, 4, 3]
+    assert {row.item_id for row in profile.most_rated(ratings, movies, k=20).collect()} == set(range(1, 13))
+    in_report = profile.report(ratings, movies).where("section = 'top_items'")
+    assert_same_rows(in_report.select("place", "item_id", "label", "n"), chart)
+
+
+def test_the_profile_gives_the_columns_that_the_file_has(spark, tmp_path):
+    columns = {"rating": [0.0, None], "device": ["tv", "tv"], "item_id": [1, 2], "ts": [1, 1], "user_id": [1, None]}
+    pq.write_table(pa.table(columns), table_path(str(tmp_path), "ratings"))
+    assert tuples(profiling.ratings_profile(spark, str(tmp_path))) == [(2, 5, ",".join(columns), 1, 1, 2, 2)]
+
+
 @pytest.mark.parametrize("tables", ["medium_data", "odd_data"])
 def test_a_sample_resembles_its_table(spark, request, tables):
     data = request.getfixturevalue(tables)
