@@ -2,12 +2,14 @@
 
 A subcommand is a function below. Its parameters become the arguments, those with a default become
 options, and their types say how to open them. A table is a Parquet path or a job's output table.
+A parameter whose type is in `OPTION_GROUPS` stands for all the parameters of that group.
 """
 
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from fractions import Fraction
 from typing import Annotated, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +18,20 @@ from halfstar.models.factors import DEFAULT_FACTORS, FactorModel, FactorSettings
 from halfstar.models.recommend import recommend_by_bias, recommend_by_taste
 from halfstar.models.store import Kind, ModelStore
 from halfstar.operators.frames import usable
-from halfstar.plans import ingest, maintain, prepare, publish, search, study
+from halfstar.plans import ingest, maintain, prepare, promote, publish, search, study
 from halfstar.queries import find_analyses
 from halfstar.session import build_session
-from halfstar.settings import INTERACTION, SHRINKAGE, TOP_K
+from halfstar.settings import (
+    DEFAULT_STUDY,
+    INTERACTION,
+    RATING_SCALE,
+    SHRINKAGE,
+    TOP_K,
+    Draw,
+    RatingColumns,
+    Scale,
+    StudySettings,
+)
 from halfstar.sources.lines import read_lines
 from halfstar.sources.outputs import Output
 from halfstar.sources.tables import stream_files
@@ -34,9 +46,47 @@ Feed = Annotated[DataFrame, "rating_feed"]
 Requests = Annotated[DataFrame, "score_requests"]
 Lines = Annotated[DataFrame, "rating_lines"]
 
+Grid = tuple[float, ...]
+
 COMMANDS: dict[str, Callable[..., DataFrame | RunningJob]] = {}
 
 
+def parse_scale(text: str) -> Scale:
+    """Read LOW:HIGH."""
+    low, high = map(float, text.split(":"))
+    return low, high
+
+
+def parse_grid(text: str) -> Grid:
+    """Read values between commas, or FIRST:LAST:STEP. Exact steps keep floating-point error from piling up."""
+    if ":" not in text:
+        return tuple(map(float, text.split(",")))
+    first, last, step = map(Fraction, text.split(":"))
+    if step <= 0:
+        raise ValueError("the step must be positive")
+    return tuple(float(first + i * step) for i in range((last - first) // step + 1))
+
+
+def study_options(
+    validation_share: Fraction = DEFAULT_STUDY.validation_draw.share,
+    validation_seed: int = DEFAULT_STUDY.validation_draw.seed,
+    test_share: Fraction = DEFAULT_STUDY.test_draw.share,
+    test_seed: int = DEFAULT_STUDY.test_draw.seed,
+    untuned_lam: float = DEFAULT_STUDY.untuned_lam,
+    lam_grid: Grid = DEFAULT_STUDY.lam_grid,
+    c_grid: Grid = DEFAULT_STUDY.c_grid,
+    scale: Scale = DEFAULT_STUDY.scale,
+) -> StudySettings:
+    """The settings of a study, from one option each."""
+    draws = Draw(validation_share, validation_seed), Draw(test_share, test_seed)
+    return StudySettings(*draws, untuned_lam, lam_grid, c_grid, scale)
+
+
+PARSERS = {Scale: parse_scale, Grid: parse_grid}
+NOTATIONS = {Scale: "LOW:HIGH", Grid: "A,B,...|FIRST:LAST:STEP", Fraction: "1/N"}
+OPTION_GROUPS = {StudySettings: study_options, RatingColumns: RatingColumns}
+
+
 def command(function: Callable) -> Callable:
     """Offer a function as the subcommand of its name, with dashes for underscores."""
     COMMANDS[function.__name__.replace("_", "-")] = function
@@ -44,9 +94,15 @@ def command(function: Callable) -> Callable:
 
 
 @command
-def run_study(archive_folder: str, output: Output) -> DataFrame:
+def run_study(archive_folder: str, output: Output, settings: StudySettings) -> DataFrame:
     """Go from a folder of zipped exports to a saved model and its leaderboard; rerun to resume."""
-    return study.run_study(archive_folder, output)
+    return study.run_study(archive_folder, output, settings)
+
+
+@command
+def study_table(table: DataFrame, output: Output, columns: RatingColumns, settings: StudySettings) -> DataFrame:
+    """Split any table of ratings, tune and save a model of it, and give the leaderboard."""
+    return study.study_table(table, output, columns, settings)
 
 
 @command
@@ -94,17 +150,17 @@ def upsert_catalogue(movies: DataFrame, lines: DataFrame, output: Output) -> Dat
 
 
 @command
-def merge_feed(history: DataFrame, events: DataFrame, output: Output) -> DataFrame:
+def merge_feed(history: DataFrame, events: DataFrame, output: Output, scale: Scale = RATING_SCALE) -> DataFrame:
     """Merge events into the stored ratings, which the first run builds from HISTORY."""
     if not output.table("ratings").count():
-        maintain.store_history(history, output)
-    return maintain.merge_feed(events, output).groupBy("action").count()
+        maintain.store_history(history, output, scale)
+    return maintain.merge_feed(events, output, scale).groupBy("action").count()
 
 
 @command
-def prepare_datasets(ratings: DataFrame, movies: DataFrame, output: Output) -> DataFrame:
+def prepare_datasets(ratings: DataFrame, movies: DataFrame, output: Output, settings: StudySettings) -> DataFrame:
     """Cut ratings into verified dev, validation, train and test tables."""
-    return prepare.prepare_datasets(ratings, movies, output).groupBy("role").count()
+    return prepare.prepare_datasets(ratings, movies, output, settings).groupBy("role").count()
 
 
 @command
@@ -120,23 +176,31 @@ def search_factors(train: DataFrame, test: DataFrame, output: Output) -> DataFra
 
 
 @command
-def publish_model(ratings: DataFrame, model: ModelStore, lam: float = SHRINKAGE, c: float = INTERACTION) -> DataFrame:
+def publish_model(
+    ratings: DataFrame, model: ModelStore, lam: float = SHRINKAGE, c: float = INTERACTION, scale: Scale = RATING_SCALE
+) -> DataFrame:
     """Fit a bias model and save it as the next version in the folder MODEL."""
-    return publish.publish_model(ratings, model, lam, c).effects()
+    return publish.publish_model(ratings, model, lam, c, scale).effects()
 
 
 @command
-def publish_joint_model(ratings: DataFrame, model: ModelStore, lam: float = SHRINKAGE) -> DataFrame:
+def publish_joint_model(
+    ratings: DataFrame, model: ModelStore, lam: float = SHRINKAGE, scale: Scale = RATING_SCALE
+) -> DataFrame:
     """Like publish-model, but fit movie and user effects jointly until they converge."""
-    return publish.publish_joint_model(ratings, model, lam).effects()
+    return publish.publish_joint_model(ratings, model, lam, scale).effects()
 
 
 @command
 def publish_factor_model(
-    ratings: DataFrame, model: ModelStore, rank: int = DEFAULT_FACTORS.rank, penalty: float = DEFAULT_FACTORS.penalty
+    ratings: DataFrame,
+    model: ModelStore,
+    rank: int = DEFAULT_FACTORS.rank,
+    penalty: float = DEFAULT_FACTORS.penalty,
+    scale: Scale = RATING_SCALE,
 ) -> DataFrame:
     """Like publish-model, but also learn latent tastes."""
-    return publish.publish_factor_model(ratings, model, settings=FactorSettings(rank, penalty)).items()
+    return publish.publish_factor_model(ratings, model, settings=FactorSettings(rank, penalty), scale=scale).items()
 
 
 @command
@@ -145,6 +209,12 @@ def refresh_model(model: ModelStore, history: DataFrame, events: DataFrame) -> D
     return publish.refresh_model(model, history, events)
 
 
+@command
+def retrain(model: ModelStore, history: DataFrame, events: DataFrame, days: int = promote.TRIAL_DAYS) -> DataFrame:
+    """Retrain on HISTORY and EVENTS, and put the result into service if it predicts the latest days better."""
+    return promote.retrain_and_promote(model, history, events, days)
+
+
 @command
 def score(model: ModelStore, requests: DataFrame, output: Output) -> DataFrame:
     """Predict a rating for every request from a saved model."""
@@ -237,6 +307,13 @@ def stream_outcomes(requests: Requests, feed: Feed, output: Output, interval: st
     return outcomes.track_outcomes(requests, feed, output, interval)
 
 
+def _parameters(function: Callable) -> Iterator[inspect.Parameter]:
+    """A function's parameters, with option groups spelled out."""
+    for parameter in inspect.signature(function).parameters.values():
+        group = OPTION_GROUPS.get(parameter.annotation)
+        yield from _parameters(group) if group else [parameter]
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog="halfstar", description="Rating analysis and prediction on Spark.")
@@ -245,12 +322,17 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         subcommand = subcommands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for parameter in inspect.signature(function).parameters.values():
+        for parameter in _parameters(function):
             if parameter.default is parameter.empty:
                 subcommand.add_argument(parameter.name, metavar=parameter.name.upper())
             else:
-                option = {"type": parameter.annotation, "default": parameter.default, "help": "default: %(default)r"}
-                subcommand.add_argument(f"--{parameter.name}", **option)
+                subcommand.add_argument(
+                    f"--{parameter.name.replace('_', '-')}",
+                    type=PARSERS.get(parameter.annotation, parameter.annotation),
+                    metavar=NOTATIONS.get(parameter.annotation),
+                    default=parameter.default,
+                    help="default: %(default)r",
+                )
     return parser
 
 
@@ -281,13 +363,20 @@ def _open(spark: SparkSession, kind: object, value: str) -> object:
     return value
 
 
+def _call(spark: SparkSession, function: Callable, arguments: argparse.Namespace) -> object:
+    def value_of(parameter: inspect.Parameter) -> object:
+        if parameter.annotation in OPTION_GROUPS:
+            return _call(spark, OPTION_GROUPS[parameter.annotation], arguments)
+        return _open(spark, parameter.annotation, getattr(arguments, parameter.name))
+
+    return function(*map(value_of, inspect.signature(function).parameters.values()))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a subcommand and print the first rows of its result."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
     spark = build_session(arguments.master, dict(setting.split("=", 1) for setting in arguments.conf))
-    function = COMMANDS[arguments.command]
-    parameters = inspect.signature(function).parameters.values()
-    result = function(*(_open(spark, each.annotation, getattr(arguments, each.name)) for each in parameters))
+    result = _call(spark, COMMANDS[arguments.command], arguments)
     (result.finish() if isinstance(result, RunningJob) else result).show(truncate=60)

@@ -1,9 +1,15 @@
+from fractions import Fraction
+from unittest.mock import Mock
+
 import pytest
 
 from halfstar.cli import COMMANDS, build_parser, main
 from halfstar.models.store import ModelStore
 from halfstar.operators.joins import BROADCAST_BYTES_SETTING, broadcast_limit
+from halfstar.plans import study
 from halfstar.queries.effects_sql import GLOBAL_MEAN
+from halfstar.session import local_frame
+from halfstar.settings import Draw, StudySettings
 from halfstar.sources.outputs import Output
 from halfstar.streaming.tables import StreamTable
 from tests.helpers import assert_matches_sql, assert_same_rows, write_files
@@ -40,6 +46,27 @@ def test_from_text_files_to_predictions(spark, tmp_path, out, capsys):
         assert expected in capsys.readouterr().out
 
 
+def test_a_study_takes_its_seeds_shares_grids_and_scale(spark, out, monkeypatch):
+    monkeypatch.setattr(study, "run_study", Mock())
+    options = "--validation-share 1/8 --validation-seed 7 --test-share 0.25 --test-seed 11 --untuned-lam 2"
+    options += " --lam-grid 1,2.5 --c-grid=-0.1:0.2:0.1 --scale 1:10"
+    main(["run-study", "exports", out.folder, *options.split()])
+    draws = Draw(Fraction(1, 8), 7), Draw(Fraction(1, 4), 11)
+    expected = StudySettings(*draws, 2, (1, 2.5), (-0.1, 0, 0.1, 0.2), (1, 10))
+    study.run_study.assert_called_once_with("exports", out, expected)
+
+
+def test_a_table_with_its_own_names_and_scale_is_studied(spark, tmp_path, out):
+    rows = [(user, item, 6 + user * item % 5) for user in range(20) for item in range(10)] + [(1, 1, 0), (1, 1, 11)]
+    local_frame(spark, rows, "account int, product int, points int").write.parquet(str(tmp_path / "own"))
+    options = "--user-id account --item-id product --rating points --ts= --scale 1:10 --lam-grid 1,2 --c-grid 0"
+    main(["study-table", str(tmp_path / "own"), out.folder, *options.split()])
+    sizes = {name: out.read(name).count() for name in ("unusable_ratings", "lam_curve", "c_curve", "leaderboard")}
+    assert sizes == {"unusable_ratings": 2, "lam_curve": 2, "c_curve": 1, "leaderboard": 8}
+    assert ModelStore(spark, out.path("model")).load().limits == (1, 10)
+    assert out.read("leaderboard").where("step = 8").first().rmse < 1.5
+
+
 def test_an_analysis_is_stored_under_its_name(odd_data, out):
     main(["analyse", "global_mean", odd_data, out.folder])
     assert_matches_sql(out.read("global_mean").toArrow(), GLOBAL_MEAN, odd_data)
