@@ -25,7 +25,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +35,7 @@ from halfstar.llm.tokenizing import Vocabulary
 from halfstar.session import local_frame
 from halfstar.sources.filesystem import Folder
 from halfstar.sources.outputs import Versions
+from halfstar.sources.remote import open_folder
 from halfstar.sources.scratch import scratch_scope, stage
 
 DICTIONARY_FILE = "dictionary.zstd"
@@ -43,6 +43,7 @@ DICTIONARY_FILE = "dictionary.zstd"
 _FRAME_SCHEMA = "doc_id bigint, n_tokens bigint, frame binary"
 _INDEX_COLUMNS = ["doc_id", "shard", "offset", "n_bytes", "start_in_shard", "n_tokens"]
 _INDEX_SCHEMA = ", ".join(f"{name} {'string' if name == 'shard' else 'bigint'}" for name in _INDEX_COLUMNS)
+_READ_COLUMNS = ["doc_id", "start", "n_tokens", "ids"]
 _READ_BYTES = 2**20
 
 
@@ -92,10 +93,9 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
     first = next(batches, None)
     if first is None:
         return
-    filesystem, root = FileSystem.from_uri(folder)
     name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.bin"
     n_written = 0
-    with filesystem.open_output_stream(f"{root}/shards/{name}") as file:
+    with open_folder(folder).open_output_stream(f"shards/{name}") as file:
         for batch in chain([first], batches):
             offsets = file.tell() + offsets_of(as_numpy(pc.binary_length(batch["frame"])))
             starts = n_written + offsets_of(as_numpy(batch["n_tokens"]))
@@ -116,11 +116,11 @@ def _adjacent_entries(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _read_frames(
     batches: Iterator[pa.RecordBatch], folder: str, dictionary: bytes, id_type: str, as_bytes: bool
 ) -> Iterator[pa.RecordBatch]:
-    filesystem, root = FileSystem.from_uri(folder)
+    files = open_folder(folder)
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
     for entries in chain.from_iterable(map(_adjacent_entries, batches)):
         bounds = offsets_of(as_numpy(entries["n_bytes"])).tolist()
-        with filesystem.open_input_file(f"{root}/shards/{entries['shard'][0].as_py()}") as file:
+        with files.open_input_file(f"shards/{entries['shard'][0].as_py()}") as file:
             frames = file.read_at(bounds[-1], entries["offset"][0].as_py())
         arrays = [np.frombuffer(decompressor.decompress(frames[first:end]), id_type) for first, end in pairwise(bounds)]
         lengths = np.fromiter(map(len, arrays), np.int64)
@@ -128,7 +128,7 @@ def _read_frames(
             ids = pa.array([array.astype("<u4").tobytes() for array in arrays], pa.binary())
         else:
             ids = lists_of(np.concatenate(arrays).astype(np.int32), offsets_of(lengths))
-        yield pa.record_batch({"doc_id": entries["doc_id"], "start": entries["start"], "n_tokens": lengths, "ids": ids})
+        yield pa.record_batch([entries["doc_id"], entries["start"], lengths, ids], _READ_COLUMNS)
 
 
 class TokenStore(Versions):
@@ -152,9 +152,9 @@ class TokenStore(Versions):
 
         part = self.new_part()
         folder = Folder(self.spark, f"{self.path}/{part}").uri()
-        filesystem, root = FileSystem.from_uri(folder)
-        filesystem.create_dir(f"{root}/shards")
-        with filesystem.open_output_stream(f"{root}/{DICTIONARY_FILE}", compression=None) as file:
+        files = open_folder(folder)
+        files.create_dir("shards")
+        with files.open_output_stream(DICTIONARY_FILE, compression=None) as file:
             file.write(dictionary)
 
         with scratch_scope(self.spark):
@@ -197,8 +197,7 @@ class TokenStore(Versions):
         """
         version = self.get()
         folder = Folder(self.spark, f"{self.path}/{version.parts[0]}").uri()
-        filesystem, root = FileSystem.from_uri(folder)
-        with filesystem.open_input_file(f"{root}/{DICTIONARY_FILE}") as file:
+        with open_folder(folder).open_input_file(DICTIONARY_FILE) as file:
             dictionary = file.read()
         if hashlib.sha256(dictionary).hexdigest() != version.notes["dictionary_sha256"]:
             raise ValueError(f"{folder}/{DICTIONARY_FILE} is not the dictionary that the store was written with")
