@@ -2,13 +2,15 @@
 
 A tokenizer splits text into pre-tokens and encodes each on its own. Texts are therefore cut at places
 where a pre-token surely ends, and the pieces, mostly single words, are looked up in a cache. The ids
-are exactly those of encoding the whole text.
+are exactly those of encoding the whole text. A new piece that is a plain word goes straight to the
+tokenizer's model, since normalizing and splitting it would take three times as long as encoding it.
 """
 
 import hashlib
 import os
+from array import array
+from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import batched, chain
 from pathlib import Path
 from string import ascii_letters
 
@@ -22,7 +24,8 @@ from halfstar.llm.arrays import as_numpy, offsets_of, ranges, run_sums, utf8_byt
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_CACHED_PIECES = 1_000_000
 
-_PIECES_PER_CALL = 2000
+# The Latin and Cyrillic letters of which plain words consist.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x400, 0x460)])))
 _IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 _ENDS_WORD = np.isin(np.arange(256), list(b"\n.,!?;:#$%&*"))
 _PROBE = "It's 1,234.50  km:\tnot   far!\n\n Ça\u00a0 va?\u2003 Σ ΟΔΟΣ. e\u0301 \u0301x a#b, 'll we'll 語 語。 \r\n end "
@@ -64,15 +67,40 @@ class Pieces:
         return ids, offsets_of(run_sums(self.n_tokens, self.offsets))
 
 
+def _open_tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _word_spelling(tokenizer: Tokenizer) -> dict[str, str]:
+    """What the tokenizer hands its model for each letter of a word, and for a space before it.
+
+    Empty unless a word is always one pre-token that is spelled letter by letter.
+    """
+
+    def pre_tokens(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not tokenizer.pre_tokenizer or any(set(token.content) <= {" ", *_LETTERS} for token in added):
+        return {}
+    spelling = {letter: parts[0] for letter in _LETTERS if len(parts := pre_tokens(letter)) == 1}
+    word, spelled = "".join(spelling), "".join(spelling.values())
+    space = "".join(pre_tokens(f" {word}")).removesuffix(spelled)
+    is_regular = pre_tokens(word) == [spelled] and pre_tokens(f" {word}") == [space + spelled]
+    return spelling | {" ": space} if is_regular else {}
+
+
 class PieceEncoder:
     """A tokenizer with a bounded cache of pieces, for use within one task."""
 
-    def __init__(self, definition: str) -> None:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self, tokenizer: Tokenizer, spelling: Mapping[str, str]) -> None:
+        self.tokenizer = tokenizer
+        self._spelling = str.maketrans(spelling)
+        self._plain_word = f"^ ?[{''.join(filter(str.isalpha, spelling))}]+$" if spelling else "^$"
         self._forget()
 
     def _forget(self) -> None:
@@ -81,13 +109,17 @@ class PieceEncoder:
         self._pool = np.zeros(0, np.int32)
 
     def _learn(self, pieces: pa.Array) -> None:
-        lengths, pool = [self._lengths], [self._pool]
-        for some in batched(as_numpy(pieces), _PIECES_PER_CALL):
-            ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            lengths.append(np.fromiter(map(len, ids), np.int32))
-            pool.append(np.fromiter(chain.from_iterable(ids), np.int32))
+        lengths, pool, model = array("i"), array("i"), self.tokenizer.model
+        plain = pc.match_substring_regex(pieces, self._plain_word)
+        for piece, is_plain in zip(as_numpy(pieces), as_numpy(plain), strict=True):
+            if is_plain:
+                ids = [token.id for token in model.tokenize(piece.translate(self._spelling))]
+            else:
+                ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            lengths.append(len(ids))
+            pool.fromlist(ids)
         self._known = pa.concat_arrays([self._known, pieces])
-        self._lengths, self._pool = np.concatenate(lengths), np.concatenate(pool)
+        self._lengths, self._pool = np.append(self._lengths, lengths), np.append(self._pool, pool)
 
     def encode(self, texts: pa.Array) -> Pieces:
         """Cut texts, none of them null, into pieces and encode these without adding special tokens."""
@@ -114,6 +146,7 @@ class Vocabulary:
 
     definition: str
     n_ids: int
+    spelling: Mapping[str, str]
 
     @classmethod
     def load(cls, file_name: str, folder: str | None = None) -> "Vocabulary":
@@ -124,12 +157,13 @@ class Vocabulary:
         if folder is None and FOLDER_VARIABLE not in os.environ:
             raise ValueError(f"give the folder of {file_name}, or set {FOLDER_VARIABLE}")
         definition = Path(folder or os.environ[FOLDER_VARIABLE], file_name).read_text(encoding="utf-8")
-        encoder = PieceEncoder(definition)
-        probe = " ".join([_PROBE, *(token.content for token in encoder.tokenizer.get_added_tokens_decoder().values())])
-        in_pieces, _ = encoder.encode(pa.array([probe])).token_ids()
-        if in_pieces.tolist() != encoder.tokenizer.encode(probe, add_special_tokens=False).ids:
+        tokenizer = _open_tokenizer(definition)
+        spelling = _word_spelling(tokenizer)
+        probe = " ".join([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
+        in_pieces, _ = PieceEncoder(tokenizer, spelling).encode(pa.array([probe])).token_ids()
+        if in_pieces.tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
             raise ValueError(f"{file_name} does not encode words independently of their neighbours")
-        return cls(definition, max(encoder.tokenizer.get_vocab().values()) + 1)
+        return cls(definition, max(tokenizer.get_vocab().values()) + 1, spelling)
 
     @property
     def sha256(self) -> str:
@@ -138,4 +172,4 @@ class Vocabulary:
 
     def encoder(self) -> PieceEncoder:
         """A new encoder with an empty cache."""
-        return PieceEncoder(self.definition)
+        return PieceEncoder(_open_tokenizer(self.definition), self.spelling)

@@ -53,6 +53,21 @@ def test_pieces_give_the_ids_of_whole_texts(encoder, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:])[:-1]] == whole
 
 
+def test_plain_words_give_the_ids_of_the_full_tokenizer(encoder):
+    rng = random.Random(0)
+    letters = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
+    text = " ".join("".join(rng.choices(letters, k=rng.randint(1, 3))) for _ in range(20_000))
+    assert encoder.encode(pa.array([text])).token_ids()[0].tolist() == encoder.tokenizer.encode(text).ids
+
+
+def test_an_added_token_inside_a_plain_word_is_still_found(vocabulary, tmp_path):
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    tokenizer.add_tokens(["star"])
+    tokenizer.save(str(tmp_path / "extended.json"))
+    ids, _ = Vocabulary.load("extended.json", str(tmp_path)).encoder().encode(pa.array(["halfstars"])).token_ids()
+    assert ids.tolist() == tokenizer.encode("halfstars").ids
+
+
 def test_a_full_cache_is_dropped_without_changing_ids(encoder, monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_CACHED_PIECES", 10)
     for seed in range(3):
