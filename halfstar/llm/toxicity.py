@@ -36,13 +36,14 @@ class LexiconSettings:
 
     The `max_candidates` terms with the strongest evidence and at least `min_precision` compete. The best
     is taken, the toxic examples that it explains keep only `covered_weight` of their weight, and so on
-    while a term has `min_evidence` nats left. Terms that merely accompany insults thus drop out.
+    while a term has `min_evidence` nats left. Examples that the same terms explain, such as near copies,
+    count as one. Words that merely accompany insults thus drop out.
     """
 
     max_examples: int = 20_000
     max_candidates: int = 5000
     min_precision: float = 0.6
-    covered_weight: float = 0.6
+    covered_weight: float = 0.8
     min_evidence: float = 6.0
 
 
@@ -125,7 +126,9 @@ def _examples(documents: DataFrame, labels: DataFrame, characters: CharacterMode
     texts = documents.select("doc_id", "text").join(F.broadcast(hash_sample(usable, max_examples)), "doc_id")
     list_terms = partial(_list_terms, characters=characters)
     return stage(
-        texts.groupBy(whole_text())
+        texts.groupBy("doc_id", "toxic")
+        .agg(F.max("text").alias("text"))
+        .groupBy(whole_text())
         .agg(F.max("toxic").alias("toxic"))
         .select(text_key(), "toxic", "text")
         .mapInArrow(list_terms, "text_key bigint, toxic boolean, terms array<string>")
@@ -161,19 +164,23 @@ def _cover(candidates: pa.Table, settings: LexiconSettings) -> tuple[dict[str, f
     terms = owners_of(np.array([len(row["keys"]) for row in rows], np.int64))
     keys, examples = np.unique([key for row in rows for key in row["keys"]], return_inverse=True)
 
-    weights, is_explained, lexicon = np.ones(len(terms)), np.zeros(len(keys), dtype=bool), {}
+    # Examples with the same chosen terms have the same explanation, and 0 stands for none.
+    weights, explanations, lexicon = np.ones(len(terms)), np.zeros(len(keys), np.int64), {}
     while len(lexicon) < len(rows):
-        evidence = np.bincount(terms, weights) * support - objection
+        voters = np.where(explanations[examples] > 0, len(keys) + explanations[examples], examples)
+        votes = np.unique(terms << 32 | voters, return_index=True)[1]
+        evidence = np.bincount(terms[votes], weights[votes]) * support - objection
         best = evidence.argmax()
         if evidence[best] < settings.min_evidence:
             break
         lexicon[rows[best]["term"]], objection[best] = rows[best]["precision"], np.inf
-        is_explained[examples[terms == best]] = True
+        explained = examples[terms == best]
+        explanations[explained] = explanations.max() + 1 + np.unique(explanations[explained], return_inverse=True)[1]
         # Another stem of the same word adds nothing in these examples.
         is_related = np.array([own.startswith(letters[best]) or letters[best].startswith(own) for own in letters])
-        covered = np.isin(examples, examples[terms == best])
+        covered = np.isin(examples, explained)
         weights[covered] *= settings.covered_weight * ~is_related[terms[covered]]
-    return lexicon, int(is_explained.sum())
+    return lexicon, int(np.count_nonzero(explanations))
 
 
 def learn_toxicity(
@@ -182,8 +189,8 @@ def learn_toxicity(
     """Fit the character model to all `documents`, and the lexicon to those that `labels` marks by `toxic`.
 
     Labels with a null `doc_id` or `toxic`, or without a document, are ignored. Copies of a text count
-    once, as toxic if any label says so. Without toxic examples the lexicon is empty and every text gets
-    the same score, below one half.
+    once, as toxic if any label says so, and of several texts with one id the greatest stands for it.
+    Without toxic examples the lexicon is empty and every text gets the same score, below one half.
     """
     with scratch_scope(documents.sparkSession):
         characters = learn_characters(documents)

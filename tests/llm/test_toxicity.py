@@ -40,7 +40,7 @@ def model(spark):
     rng = random.Random(0)
     toxic = [f"{prose(rng, 20)} {rng.choice(INSULTS)} {prose(rng, 20)}, {rng.choice(INSULTS)}." for _ in range(80)]
     # One toxic text has many near copies, whose other words must not be blamed.
-    toxic += [f"idiot loser stupid scum worthless gardening {prose(rng, 2)}" for _ in range(8)]
+    toxic += [f"idiot loser stupid scum worthless gardening {prose(rng, 2)}" for _ in range(40)]
     texts = [*toxic, *(prose(rng, 50) for _ in range(400))]
     labels = [(i, 1, int(i < len(toxic))) for i in range(len(texts))]
     labels += [(None, 1, 1), (300, 1, None), (9000, 1, 1), (9100, 1, 0), (9100, 1, 0), (123_456, 1, 1)]
