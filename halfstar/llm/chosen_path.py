@@ -50,7 +50,7 @@ class JoinSettings:
     target_recall: float = 0.999
     seed: int = 0
     brute_force_size: int = 200
-    tile_size: int = 1024
+    tile_size: int = 400
     block_bytes: int = 8 * 2**20
 
     def __post_init__(self) -> None:
@@ -193,7 +193,7 @@ def _verify(documents: DataFrame, candidates: DataFrame, copies: DataFrame, sett
     return (
         residents.unionByName(visits.join(texts.hint("merge"), "text_key"), allowMissingColumns=True)
         .withColumn("is_visitor", F.col("partners").isNotNull())
-        .repartition(n_blocks, "block")
+        .repartitionById(n_blocks, F.col("block").cast("int"))
         .sortWithinPartitions("block", "is_visitor", "text_key")
         .mapInArrow(compare, from_arrow_schema(shingles.VERDICTS))
     )
