@@ -134,7 +134,8 @@ def inflate(batches: Iterator[pa.RecordBatch], names: Collection[str], uri: str
     folder = open_folder(uri) if uri else None
     for batch in batches:
         if folder is None:
-            labels, files = batch.drop_columns("content"), (pa.BufferReader(own.as_buffer()) for own in batch["content"])
+            labels = batch.drop_columns("content")
+            files = (pa.BufferReader(content.as_buffer()) for content in batch["content"])
         else:
             labels, files = batch, map(folder.open_input_file, batch["path"].to_pylist())
         schema = pa.schema([*labels.schema, *BLOCK_FIELDS])
