@@ -69,18 +69,18 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
-def slice_bounds(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Cut rows into even slices that exceed `max_bytes` by one text at most. No text is ever cut."""
+def slice_bounds(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut rows into even slices with about `n_bytes` of text. No text is ever cut."""
     offsets = offsets_of(as_numpy(pc.binary_length(texts)))
-    n_slices = offsets[-1] // max_bytes + 1
+    n_slices = max(1, round(offsets[-1] / n_bytes))
     firsts = np.flatnonzero(starts_run(offsets[:-1] // (offsets[-1] // n_slices + 1)))
     return pairwise([*firsts.tolist(), len(texts)])
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with a bounded amount of `text`, which bounds a task's memory."""
     for batch in batches:
-        for first, end in slice_bounds(batch["text"], max_bytes):
+        for first, end in slice_bounds(batch["text"], n_bytes):
             yield batch[first:end]
 
 

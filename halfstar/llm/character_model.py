@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import Words, as_numpy, offsets_of, text_slices
-from halfstar.llm.corpus import whole_text
+from halfstar.llm.corpus import texts_for_python
 from halfstar.sources.scratch import stage
 
 ORDER = 4
@@ -36,7 +36,7 @@ def letter_table() -> np.ndarray:
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each character with those before it in its word, at 16 bits apiece, and how often that occurs."""
     is_letter = letter_table()
-    for batch in text_slices(batches, max_bytes=4 * 2**20):
+    for batch in text_slices(batches, 4 * 2**20):
         words = Words.of(pc.utf8_lower(batch["text"]))
         chars, offsets = code_points(words.vocabulary)
         letters = (chars * is_letter.take(chars, mode="clip")).astype(np.int64)
@@ -90,7 +90,7 @@ class CharacterModel:
 
 def learn_characters(documents: DataFrame, max_letters: int = 46) -> CharacterModel:
     """Count the n-grams of all texts in lower case. The alphabet bounds the model's size, whatever the corpus."""
-    counted = documents.select(whole_text()).mapInArrow(_count_grams, "gram bigint, n bigint")
+    counted = texts_for_python(documents).mapInArrow(_count_grams, "gram bigint, n bigint")
     chars = [F.shiftrightunsigned("gram", 16 * place).bitwiseAND(0xFFFF) for place in reversed(range(ORDER))]
     totals = stage(counted.groupBy("gram").agg(F.sum("n").alias("n")))
     letters = totals.groupBy(chars[-1].alias("letter")).agg(F.sum("n").alias("n")).where(F.col("letter") != BOUNDARY)

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.llm import shingles
 from halfstar.llm.components import connected_components
-from halfstar.llm.corpus import packed, text_key, whole_text
+from halfstar.llm.corpus import packed, text_key, texts_for_python, whole_text
 from halfstar.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES
 from halfstar.operators.joins import Keyed, lookup
 from halfstar.sources.scratch import stage, stage_result
@@ -221,7 +221,7 @@ def join_similar(documents: DataFrame, settings: JoinSettings = JoinSettings())
     spark = documents.sparkSession
     sketch = partial(shingles.sketch_texts, width=settings.shingle_words, seed=settings.seed)
     texts = stage(
-        documents.select(F.col("doc_id").cast("bigint"), text_key(), whole_text())
+        texts_for_python(documents, text_key())
         .mapInArrow(sketch, "doc_id bigint, text_key bigint, sketch binary")
         .where(F.col("sketch").isNotNull())
         .groupBy("text_key", "sketch")

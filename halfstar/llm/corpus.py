@@ -14,6 +14,9 @@ SCHEMAS = {
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * 2**20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table of a data folder."""
@@ -25,6 +28,21 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have Spark pass rows to Python in batches of `BATCH_BYTES`, unless the session names a size itself.
+
+    By default a batch of documents takes up to 64 MB, several copies of which lie outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
+def texts_for_python(documents: DataFrame, *columns: Column) -> DataFrame:
+    """`doc_id`, the given columns and the `whole_text`, to be read in small batches."""
+    limit_text_batches(documents.sparkSession)
+    return documents.select(F.col("doc_id").cast("bigint"), *columns, whole_text())
+
+
 def text_key() -> Column:
     """A 64-bit name for a text. Results that depend on the text alone are joined on it, since ids may repeat."""
     return F.xxhash64("text").alias("text_key")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import as_numpy, offsets_of, slice_bounds, utf8_bytes
-from halfstar.llm.corpus import whole_text
+from halfstar.llm.corpus import limit_text_batches, whole_text
 from halfstar.llm.suffix_automaton import CrossParser, Segments, SuffixAutomaton
 from halfstar.session import local_frame
 
@@ -107,6 +107,7 @@ def learn_languages(
     characters, one per document. A hash of the text picks documents and places, so repeated rows and
     ids have no say. A task needs about 300 bytes of memory per character of all samples.
     """
+    limit_text_batches(documents.sparkSession)
     labelled = documents.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text())
     sizes = labelled.groupBy("lang").count().limit(max_languages + 1).collect()
     if len(sizes) > max_languages:

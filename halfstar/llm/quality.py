@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import Words, as_numpy, owners_of, run_sums, text_slices
-from halfstar.llm.corpus import WORD, whole_text
+from halfstar.llm.corpus import WORD, texts_for_python
 from halfstar.operators.joins import Keyed, lookup
 from halfstar.sources.scratch import stage
 
@@ -124,7 +124,7 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, max_bytes=2**19):
+    for batch in text_slices(batches, 2**19):
         words = Words.of(batch["text"])
         measures = [
             words.counts,
@@ -151,7 +151,7 @@ def judge_quality(
     Texts are read once and never shuffled.
     """
     host = F.col(host) if isinstance(host, str) else host
-    texts = documents.select(F.col("doc_id").cast("bigint"), host.cast("string").alias("host"), whole_text())
+    texts = texts_for_python(documents, host.cast("string").alias("host"))
     schema = ", ".join(["doc_id bigint", "host string", *(f"{name} bigint" for name in MEASURES)])
     failures = rules.failures()
     failed_rules = F.array_compact(F.array(*(F.when(failed, name) for name, failed in failures.items())))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType
 
-from halfstar.llm.corpus import hash_sample, whole_text
+from halfstar.llm.corpus import hash_sample, texts_for_python
 from halfstar.llm.secret_features import CANDIDATES, CONTEXT_CHARS, Featurizer, extract_candidates
 from halfstar.session import local_frame
 
@@ -36,7 +36,7 @@ def _text_or_empty(column: Column | str) -> Column:
 
 
 def _texts(documents: DataFrame, path: Column | str) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("bigint"), _text_or_empty(path).alias("path"), whole_text())
+    return texts_for_python(documents, _text_or_empty(path).alias("path"))
 
 
 def find_candidates(documents: DataFrame, path: Column | str = "source") -> DataFrame:

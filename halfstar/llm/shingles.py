@@ -64,7 +64,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 def sketch_texts(batches: Iterator[pa.RecordBatch], width: int, seed: int) -> Iterator[pa.RecordBatch]:
     """Replace `text` by `sketch`, its first shingle in each of `SKETCH_TOKENS` random orders; null if it has none."""
     masks, factors = np.random.default_rng(seed).integers(2**32, size=(2, SKETCH_TOKENS), dtype=np.uint32)
-    for batch in text_slices(batches, max_bytes=2**20):
+    for batch in text_slices(batches, 2**20):
         hashes, offsets = shingle_hashes(batch["text"], width)
         hashes, has_words = hashes.astype(np.uint32), np.diff(offsets) > 0
         firsts = offsets[:-1][has_words]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.llm.arrays import as_numpy, lists_of, offsets_of, owners_of, ranges, run_sums, text_slices
-from halfstar.llm.corpus import whole_text
+from halfstar.llm.corpus import texts_for_python
 from halfstar.llm.tokenizing import PieceEncoder, Pieces, Vocabulary
 from halfstar.operators.joins import Keyed, lookup, measure_bytes
 
@@ -200,8 +200,7 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null text becomes empty and has no tokens. No special tokens are added, and nothing is shuffled.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint"), whole_text())
-    return texts.mapInArrow(partial(_count, vocabulary=vocabulary), from_arrow_schema(_TREES))
+    return texts_for_python(documents).mapInArrow(partial(_count, vocabulary=vocabulary), from_arrow_schema(_TREES))
 
 
 def apply_edits(counted: DataFrame, edits: DataFrame | Column, vocabulary: Vocabulary) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import as_numpy, lists_of, offsets_of, starts_run, text_slices
-from halfstar.llm.corpus import hash_sample, whole_text
+from halfstar.llm.corpus import hash_sample, texts_for_python
 from halfstar.llm.tokenizing import Vocabulary
 from halfstar.session import local_frame
 from halfstar.sources.filesystem import Folder
@@ -65,7 +65,7 @@ def _serialized(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, id_type: str
 ) -> Iterator[pa.RecordBatch]:
     encoder = vocabulary.encoder()
-    for batch in text_slices(batches, max_bytes=4 * 2**20):
+    for batch in text_slices(batches, 3 * 2**20):
         ids, offsets = encoder.encode(batch["text"]).token_ids()
         ids, offsets = np.insert(ids.astype(id_type), offsets[1:], end_id), offsets + np.arange(len(offsets))
         frames = pa.array([ids[first:end].tobytes() for first, end in pairwise(offsets)], pa.binary())
@@ -144,7 +144,7 @@ class TokenStore(Versions):
         """
         id_type = "<u2" if max(vocabulary.n_ids - 1, end_id) < 2**16 else "<u4"
         serialize = partial(_serialized, vocabulary=vocabulary, end_id=end_id, id_type=id_type)
-        texts = documents.select(F.col("doc_id").cast("bigint"), whole_text())
+        texts = texts_for_python(documents)
         short = texts.where(F.length("text") <= compression.short_document_chars)
         sample = hash_sample(short.withColumn("doc_id", F.lit(0).cast("bigint")), compression.sample_documents)
         samples = sample.mapInArrow(serialize, _FRAME_SCHEMA).toArrow()["frame"].to_pylist()
