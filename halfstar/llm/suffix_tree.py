@@ -16,19 +16,18 @@ and gets the totals back. As a block names a cell once, even the commonest word
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.llm.arrays import Words, as_numpy, find, hash_strings, lists_of, offsets_of, text_slices
-from halfstar.llm.corpus import whole_text
+from halfstar.llm.arrays import Words, as_numpy, find, hash_strings, lists_of, offsets_of, starts_run, text_slices
+from halfstar.llm.corpus import BATCH_BYTES, texts_for_python
+from halfstar.llm.packing import compress, decompress, from_messages, to_messages
 from halfstar.sources.scratch import stage
 
 # The interpolation weights among which each context chooses.
@@ -76,7 +75,7 @@ class TreeSettings:
     min_context_count: int = 5
     min_divergence: float = 5.0
     smoothing: float = 0.1
-    block_bytes: int = 12 * 2**20
+    block_bytes: int = BATCH_BYTES
 
     def __post_init__(self) -> None:
         if self.min_context_share * _MAX_CONTEXTS < 1 or self.min_context_count < 2 or self.smoothing <= 0:
@@ -107,16 +106,6 @@ class TreeScores:
     train_vocabulary: int
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit integers, with bytes of equal significance next to each other."""
-    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), level=1)
-
-
-def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel()
-
-
 def _cells(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return contexts.astype(np.uint64) << _TOKEN_BITS | tokens & (2**_TOKEN_BITS - 1)
 
@@ -137,8 +126,8 @@ def _make_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
             "doc_ids": lists_of(batch["doc_id"], whole),
             "held_out": lists_of(batch["held_out"], whole),
             "lengths": lists_of(words.counts + 1, whole),
-            "words": [_pack(hashes[by_frequency])],
-            "tokens": [_pack(np.argsort(by_frequency)[tokens])],
+            "words": [compress(hashes[by_frequency])],
+            "tokens": [compress(np.argsort(by_frequency)[tokens])],
         }
         yield pa.record_batch(block)
 
@@ -150,7 +139,7 @@ class _Block:
         self.held_out = as_numpy(rows["held_out"][row].values)
         self.lengths = as_numpy(rows["lengths"][row].values)
         self.firsts = offsets_of(self.lengths)[:-1]
-        self.tokens = _unpack(rows["words"][row].as_py())[_unpack(rows["tokens"][row].as_py())]
+        self.tokens = decompress(rows["words"][row].as_py())[decompress(rows["tokens"][row].as_py())]
 
     def walk(self, levels: Sequence[Level]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each level, the positions whose history ends in one of its contexts, and their cells.
@@ -176,21 +165,22 @@ def _distinct_keys(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ask(batches: Iterator[pa.RecordBatch], levels: Sequence[Level], n_shards: int) -> Iterator[pa.RecordBatch]:
-    """Per block and shard, the cells of the deepest level and how often the block's training tokens have them."""
-    lowest_keys = np.arange(n_shards, dtype=np.uint64) * np.uint64((2**64 - 1) // n_shards)
+    """Per block and shard, the cells of the deepest level and how often the block's training tokens have them.
+
+    A shard owns a range of keys. Each key is sent as its gap to the one before, which is shorter.
+    """
     for batch in batches:
         for row, number in enumerate(batch["block"].to_pylist()):
             block = _Block(batch, row)
             *_, (positions, cells) = block.walk(levels)
             keys, places = _distinct_keys(cells)
             counts = np.bincount(places[np.repeat(~block.held_out, block.lengths)[positions]], minlength=len(keys))
-            bounds = np.append(np.searchsorted(keys, lowest_keys), len(keys))
-            requests = []
-            for shard in np.flatnonzero(np.diff(bounds)):
-                own = slice(bounds[shard], bounds[shard + 1])
-                gaps = np.diff(keys[own], prepend=np.uint64(0))
-                requests.append({"shard": shard, "block": number, "keys": _pack(gaps), "counts": _pack(counts[own])})
-            yield pa.RecordBatch.from_pylist(requests, _REQUESTS)
+            shards = ((keys >> 32) * np.uint64(n_shards) >> 32).astype(np.int64)
+            firsts = np.flatnonzero(starts_run(shards))
+            gaps, offsets = np.diff(keys, prepend=np.uint64(0)), np.append(firsts, len(keys))
+            gaps[firsts] = keys[firsts]
+            messages = to_messages(gaps, offsets), to_messages(counts, offsets)
+            yield pa.record_batch([shards[firsts], np.full(len(firsts), number), *messages], schema=_REQUESTS)
 
 
 def _evidence(cells: np.ndarray, counts: np.ndarray, levels: Sequence[Level], min_count: int) -> pa.Table:
@@ -212,16 +202,17 @@ def _evidence(cells: np.ndarray, counts: np.ndarray, levels: Sequence[Level], mi
 
 def _answer(requests: pa.Table, levels: Sequence[Level], min_count: int) -> pa.Table:
     """Total the cells of one shard, reply to each block in the order it asked, and report on the contexts."""
-    asked = [np.cumsum(_unpack(gaps)) for gaps in requests["keys"].to_pylist()]
-    keys, places = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(places, np.concatenate([*map(_unpack, requests["counts"].to_pylist())])).astype(np.int64)
-    replies = [_pack(totals[places[first:end]]) for first, end in pairwise(offsets_of([*map(len, asked)]))]
+    gaps, offsets = from_messages(requests["keys"])
+    sums = np.cumsum(gaps)
+    keys, places = np.unique(sums - np.repeat((sums - gaps)[offsets[:-1]], np.diff(offsets)), return_inverse=True)
+    totals = np.bincount(places, from_messages(requests["counts"])[0]).astype(np.int64)
+    replies = to_messages(totals[places], offsets)
 
     cells, counts = keys[totals > 0] * np.uint64(_UNSCRAMBLE), totals[totals > 0]
     frequent = counts >= min_count
     findings = [
         _FINDINGS.empty_table(),
-        requests.select(["shard", "block"]).append_column("totals", pa.array(replies, pa.binary())),
+        requests.select(["shard", "block"]).append_column("totals", replies),
         pa.table({"n_cells": [len(cells)]}),
         pa.table({"cell": cells[frequent].view(np.int64), "count": counts[frequent]}),
         *([_evidence(cells, counts, levels, min_count)] if len(levels) > 1 else []),
@@ -231,12 +222,12 @@ def _answer(requests: pa.Table, levels: Sequence[Level], min_count: int) -> pa.T
 
 def _score(rows: pa.Table, replies: pa.Table, levels: Sequence[Level], n_words: int, smoothing: float) -> pa.Table:
     block = _Block(rows, 0)
-    replies = replies.sort_by("shard").to_pylist()
+    replies = replies.sort_by("shard")
     context_length = np.zeros(len(block.tokens), np.int8)
     for depth, (level, (positions, cells)) in enumerate(zip(levels, block.walk(levels), strict=True)):
         if not len(cells):
             break
-        totals = np.concatenate([_unpack(reply["totals"]) for reply in replies if reply["depth"] == depth])
+        totals, _ = from_messages(replies["totals"].filter(pc.equal(replies["depth"], depth)))
         counts = totals[_distinct_keys(cells)[1]]
         if depth == 0:
             probability = (counts + smoothing) / (level.counts[0] + smoothing * (n_words + 1))
@@ -300,7 +291,7 @@ def score_with_suffix_tree(
     A null text is empty and has only the end token. Repeated rows count each time. With nothing to learn
     from, all scores are 0. To score one corpus by another, pass their union and hold the first out.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint"), held_out.eqNullSafe(True).alias("held_out"), whole_text())
+    texts = texts_for_python(documents, held_out.eqNullSafe(True).alias("held_out"))
     blocks = texts.mapInArrow(partial(_make_blocks, block_bytes=settings.block_bytes), _BLOCKS)
     blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
     sizes = blocks.select(F.inline(F.arrays_zip("held_out", "lengths")))

@@ -3,9 +3,15 @@ import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from halfstar.llm.arrays import offsets_of
+from halfstar.llm.packing import compress, decompress, from_messages, to_messages
 from halfstar.llm.suffix_tree import WEIGHTS, TreeSettings, score_with_suffix_tree
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.corpora import corpus, document_rows, odd_rows, words_of
@@ -92,3 +98,11 @@ def test_without_training_text_all_scores_are_zero(spark):
 def test_the_number_of_contexts_must_be_bounded():
     with pytest.raises(ValueError, match="min_context_share"):
         TreeSettings(min_context_share=0)
+
+
+@given(st.lists(st.lists(st.integers(0, 2**64 - 1) | st.sampled_from([127, 128, 2**63]), max_size=5), max_size=5))
+def test_packed_numbers_come_back(runs):
+    numbers, offsets = np.array([number for run in runs for number in run], np.uint64), offsets_of([*map(len, runs)])
+    found, found_offsets = from_messages(pa.chunked_array([to_messages(numbers, offsets)]))
+    assert found.tolist() == decompress(compress(numbers)).tolist() == numbers.tolist()
+    assert found_offsets.tolist() == offsets.tolist()
