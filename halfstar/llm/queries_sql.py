@@ -38,10 +38,14 @@ item_windows AS (
         unnest(list_transform(range(1, len(words) - width + 2), lambda i: words[i:i + width - 1])) AS passage
     FROM items WHERE width > 0
 ),
+positions AS (SELECT n, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM split),
+ahead AS (
+    SELECT n, start, list(word) OVER (PARTITION BY n ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    FROM positions
+),
 windows AS (
-    SELECT n, unnest(range(1, len(words) - width + 2)) AS start,
-        unnest(list_transform(range(1, len(words) - width + 2), lambda i: words[i:i + width - 1])) AS passage
-    FROM split, (SELECT DISTINCT width FROM item_windows)
+    SELECT n, start, words[1:width] AS passage
+    FROM ahead JOIN (SELECT DISTINCT width FROM item_windows) ON width <= len(words)
 ),
 hit_words AS (
     SELECT n, item_id, unnest(range(start, start + width)) AS i FROM windows JOIN item_windows USING (passage)
