@@ -82,6 +82,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -
     for batch in batches:
         for first, end in slice_bounds(batch["text"], n_bytes):
             yield batch[first:end]
+        # Workers outlive their tasks, and NumPy cannot reuse what Arrow's allocator holds on to.
+        pa.default_memory_pool().release_unused()
 
 
 def group_slices(batches: Iterable[pa.RecordBatch], key: str, max_rows: int) -> Iterator[pa.RecordBatch]:

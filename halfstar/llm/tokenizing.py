@@ -130,7 +130,10 @@ class PieceEncoder:
 
         if len(self._known) > MAX_CACHED_PIECES:
             self._forget()
-        entries = as_numpy(pc.index_in(distinct.dictionary, self._known).fill_null(-1)).copy()
+        # The cache is looked up among the pieces, since a hash table of the cache would be far larger.
+        places = as_numpy(pc.index_in(self._known, distinct.dictionary).fill_null(-1))
+        entries = np.full(len(distinct.dictionary), -1, np.int32)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._known) + np.arange(len(new))
         self._learn(distinct.dictionary.take(new))
