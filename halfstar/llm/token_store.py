@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import as_numpy, lists_of, offsets_of, starts_run, text_slices
 from halfstar.llm.corpus import hash_sample, texts_for_python
-from halfstar.llm.tokenizing import Vocabulary
+from halfstar.llm.tokenizing import Vocabulary, WorkerEncoder
 from halfstar.session import local_frame
 from halfstar.sources.filesystem import Folder
 from halfstar.sources.outputs import Versions
@@ -62,9 +62,8 @@ class Compression:
 
 
 def _serialized(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, id_type: str
+    batches: Iterator[pa.RecordBatch], encoder: WorkerEncoder, end_id: int, id_type: str
 ) -> Iterator[pa.RecordBatch]:
-    encoder = vocabulary.encoder()
     for batch in text_slices(batches):
         ids, offsets = encoder.encode(batch["text"]).token_ids()
         ids, offsets = np.insert(ids.astype(id_type), offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -143,7 +142,7 @@ class TokenStore(Versions):
         `doc_id` are all written, next to each other, in an order that their ids decide.
         """
         id_type = "<u2" if max(vocabulary.n_ids - 1, end_id) < 2**16 else "<u4"
-        serialize = partial(_serialized, vocabulary=vocabulary, end_id=end_id, id_type=id_type)
+        serialize = partial(_serialized, encoder=WorkerEncoder(self.spark, vocabulary), end_id=end_id, id_type=id_type)
         texts = texts_for_python(documents)
         short = texts.where(F.length("text") <= compression.short_document_chars)
         sample = hash_sample(short.withColumn("doc_id", F.lit(0).cast("bigint")), compression.sample_documents)

@@ -10,39 +10,54 @@ import hashlib
 import os
 from array import array
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from pathlib import Path
-from string import ascii_letters
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from halfstar.llm.arrays import as_numpy, offsets_of, ranges, run_sums, utf8_bytes
+from halfstar.llm.arrays import as_numpy, hash_strings, offsets_of, ranges, run_sums, utf8_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_CACHED_PIECES = 1_000_000
+MAX_CACHED_BYTES = 48 * 2**20
+CACHE_SLOTS = 2**22
 
 # The Latin and Cyrillic letters of which plain words consist.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x400, 0x460)])))
-_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
-_ENDS_WORD = np.isin(np.arange(256), list(b"\n.,!?;:#$%&*"))
-_PROBE = "It's 1,234.50  km:\tnot   far!\n\n Ça\u00a0 va?\u2003 Σ ΟΔΟΣ. e\u0301 \u0301x a#b, 'll we'll 語 語。 \r\n end "
+_ENDS_WORD = bytes(byte in b"\n.,!?;:#$%&*" for byte in range(256))
+_PROBE = "It's 1,234.50  km:\tnot   far!\n\n Ça\u00a0 va?\u2003 Σ ΟΔΟΣ. é, e\u0301 \u0301x a#b, 'll we'll 語 語。 \r\n end "
+
+
+def _letter_endings() -> np.ndarray:
+    """By the last two bytes of a text, whether it ends in one of `_LETTERS` that normalizing leaves a letter."""
+    table = np.zeros((256, 256), dtype=bool)
+    for letter in _LETTERS:
+        *lead, last = letter.encode()
+        table[lead or slice(None), last] = normalize("NFKC", letter).lower().isalpha()
+    return table
+
+
+_ENDS_IN_LETTER = _letter_endings()
 
 
 def find_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where pieces start among the UTF-8 bytes of some texts, followed by where the last one ends.
 
     A cut depends only on the character before it and the one after it. It lies before a space that
-    follows no white space, and between an ASCII letter and punctuation.
+    follows no white space, and between a Latin or Cyrillic letter and punctuation.
     """
     cuts = np.zeros(len(data) + 1, dtype=bool)
     cuts[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" "))
     # White space beyond ASCII starts with the byte C2 if it has two bytes, and E1 to E3 if it has three.
     cuts[2:] &= data[:-1] != 0xC2
     cuts[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
-    cuts[1:-1] |= _IS_LETTER[data[:-1]] & _ENDS_WORD[data[1:]]
+    marks = 1 + np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_ENDS_WORD), bool))
+    cuts[marks] = _ENDS_IN_LETTER[data[marks - 2], data[marks - 1]]
     cuts[offsets] = True
     return np.flatnonzero(cuts)
 
@@ -95,7 +110,11 @@ def _word_spelling(tokenizer: Tokenizer) -> dict[str, str]:
 
 
 class PieceEncoder:
-    """A tokenizer with a bounded cache of pieces, for use within one task."""
+    """A tokenizer with a bounded cache of pieces, for use by one task at a time.
+
+    A piece's hash names a slot, which points to the last piece stored with such a hash. The two are
+    compared, so a collision only costs a second encoding.
+    """
 
     def __init__(self, tokenizer: Tokenizer, spelling: Mapping[str, str]) -> None:
         self.tokenizer = tokenizer
@@ -104,8 +123,10 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.large_string())
-        self._lengths = np.zeros(0, np.int32)
+        # Unused slots point to the empty string, which is never a piece.
+        self._slots = np.zeros(CACHE_SLOTS, np.int32)
+        self._known = pa.array([""], pa.large_string())
+        self._bounds = np.zeros(2, np.int64)
         self._pool = np.zeros(0, np.int32)
 
     def _learn(self, pieces: pa.Array) -> None:
@@ -119,7 +140,8 @@ class PieceEncoder:
             lengths.append(len(ids))
             pool.fromlist(ids)
         self._known = pa.concat_arrays([self._known, pieces])
-        self._lengths, self._pool = np.append(self._lengths, lengths), np.append(self._pool, pool)
+        self._bounds = np.append(self._bounds, len(self._pool) + np.cumsum(lengths))
+        self._pool = np.append(self._pool, pool)
 
     def encode(self, texts: pa.Array) -> Pieces:
         """Cut texts, none of them null, into pieces and encode these without adding special tokens."""
@@ -128,19 +150,16 @@ class PieceEncoder:
         strings = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         distinct = pc.dictionary_encode(strings)
 
-        if len(self._known) > MAX_CACHED_PIECES:
+        if len(self._known) > MAX_CACHED_PIECES or self._known.nbytes + self._pool.nbytes > MAX_CACHED_BYTES:
             self._forget()
-        # The cache is looked up among the pieces, since a hash table of the cache would be far larger.
-        places = as_numpy(pc.index_in(self._known, distinct.dictionary).fill_null(-1))
-        entries = np.full(len(distinct.dictionary), -1, np.int32)
-        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._known) + np.arange(len(new))
+        slots = hash_strings(distinct.dictionary) % len(self._slots)
+        entries = self._slots[slots]
+        new = np.flatnonzero(as_numpy(pc.not_equal(self._known.take(entries), distinct.dictionary)))
+        entries[new] = self._slots[slots[new]] = len(self._known) + np.arange(len(new))
         self._learn(distinct.dictionary.take(new))
 
-        entries = entries[as_numpy(distinct.indices)]
-        first_token = offsets_of(self._lengths)[entries]
-        return Pieces(strings, np.searchsorted(cuts, offsets), self._lengths[entries], first_token, self._pool)
+        first, end, places = self._bounds[entries], self._bounds[entries + 1], as_numpy(distinct.indices)
+        return Pieces(strings, np.searchsorted(cuts, offsets), (end - first)[places], first[places], self._pool)
 
 
 @dataclass(frozen=True)
@@ -176,3 +195,18 @@ class Vocabulary:
     def encoder(self) -> PieceEncoder:
         """A new encoder with an empty cache."""
         return PieceEncoder(_open_tokenizer(self.definition), self.spelling)
+
+
+class WorkerEncoder:
+    """An encoder that each Python worker builds once, so that its cache lasts from task to task."""
+
+    def __init__(self, spark: SparkSession, vocabulary: Vocabulary) -> None:
+        # Workers keep a broadcast value between tasks. It must be plain data, since they may lack this package.
+        self.state = spark.sparkContext.broadcast(asdict(vocabulary))
+
+    def encode(self, texts: pa.Array) -> Pieces:
+        """As `PieceEncoder.encode`."""
+        state = self.state.value
+        if "encoder" not in state:
+            state["encoder"] = Vocabulary(**state).encoder()
+        return state["encoder"].encode(texts)

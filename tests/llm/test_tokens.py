@@ -1,5 +1,6 @@
 """Encoding in pieces, counts under edits, and the token store, all against encoding whole texts."""
 
+import pickle
 import random
 import zlib
 from itertools import accumulate
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer, models
 from halfstar.llm import tokenizing
 from halfstar.llm.token_counts import apply_edits, count_tokens
 from halfstar.llm.token_store import DICTIONARY_FILE, TokenStore
-from halfstar.llm.tokenizing import Vocabulary
+from halfstar.llm.tokenizing import Vocabulary, WorkerEncoder
 from halfstar.session import local_frame
 from halfstar.sources.scratch import stage
 from tests.helpers import assert_same_rows, failing, tuples
@@ -24,7 +25,7 @@ from tests.llm.corpora import corpus, document_rows, odd_rows, prose
 
 EDIT_SCHEMA = "doc_id bigint, start int, end int, replacement string"
 AWKWARD = [
-    *" \n\t\r.,!'#&*aZ1éΣ語😀\x00\x1c\x85\xa0\u0301\u1680\u2003\u2028\u3000«—",
+    *" \n\t\r.,!'#&*aZ1éİж×Σ語😀\x00\x1c\x85\xa0\u0301\u1680\u2003\u2028\u3000«—",
     *("  ", "'s", "'ll", "the", "<|endoftext|>"),
 ]
 
@@ -68,11 +69,35 @@ def test_an_added_token_inside_a_plain_word_is_still_found(vocabulary, tmp_path)
     assert ids.tolist() == tokenizer.encode("halfstars").ids
 
 
-def test_a_full_cache_is_dropped_without_changing_ids(encoder, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_CACHED_PIECES", 10)
+def test_any_character_before_punctuation_gives_the_ids_of_the_full_tokenizer(encoder):
+    text = " ".join(f"a{chr(code)}{mark}" for code in range(0x500) for mark in ".\n#")
+    assert encoder.encode(pa.array([text])).token_ids()[0].tolist() == encoder.tokenizer.encode(text).ids
+
+
+@pytest.mark.parametrize("limit", ["MAX_CACHED_PIECES", "MAX_CACHED_BYTES"])
+def test_a_full_cache_is_dropped_without_changing_ids(encoder, monkeypatch, limit):
+    monkeypatch.setattr(tokenizing, limit, 10)
     for seed in range(3):
         text = prose(random.Random(seed), 50)
-        assert encoder.encode(pa.array([text])).token_ids()[0].tolist() == encoder.tokenizer.encode(text).ids
+        pieces = encoder.encode(pa.array([text]))
+        assert pieces.token_ids()[0].tolist() == encoder.tokenizer.encode(text).ids
+        assert len(pieces.token_pool) <= pieces.n_tokens.sum()
+
+
+def test_pieces_that_share_a_slot_keep_their_own_ids(vocabulary, encode, monkeypatch):
+    monkeypatch.setattr(tokenizing, "CACHE_SLOTS", 3)
+    crowded = vocabulary.encoder()
+    for seed in (0, 1, 0):
+        text = prose(random.Random(seed), 200)
+        assert crowded.encode(pa.array([text])).token_ids()[0].tolist() == encode(text)
+
+
+def test_a_worker_needs_no_package_to_load_its_encoder_and_keeps_the_cache(spark, vocabulary, encode):
+    worker = WorkerEncoder(spark, vocabulary)
+    assert b"halfstar" not in pickle.dumps(worker.state.value)
+    first, second = (worker.encode(pa.array([text])) for text in ("one two three", "one three"))
+    assert second.token_ids()[0].tolist() == encode("one three")
+    assert len(second.token_pool) == len(first.token_pool)
 
 
 def test_a_tokenizer_that_merges_across_words_is_refused(tmp_path):
