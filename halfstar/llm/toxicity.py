@@ -1,11 +1,11 @@
 """Toxicity scores that see through leetspeak, spacing and repetition.
 
-Texts are first restored by `halfstar.llm.deobfuscation`. A learned lexicon then gives each restored word
-the probability that it makes a text toxic, and a text's distinct words are combined as a noisy-or. So
-one insult counts as much in a long text as in a short one.
+Texts are first restored by `halfstar.llm.deobfuscation`. Each distinct restored word that a learned lexicon
+matches then adds its weight to the log odds of the text. So one plain insult is enough even in a long
+text, while a word that harmless texts use too needs a second one beside it.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from math import log
@@ -22,12 +22,13 @@ from halfstar.llm.corpus import hash_sample, text_key, whole_text
 from halfstar.llm.deobfuscation import Decoder
 from halfstar.sources.scratch import scratch_scope, stage
 
-# A term is a whole word, or the stem of one of these lengths followed by `STEM_MARK`.
+# A term is a whole word, or a stem of one of these lengths followed by `STEM_MARK` for one or more letters.
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 STEM_MARK = "*"
 
 _NON_LETTERS = r"[^\pL\pM]+"
 _SLICE_BYTES = 4 * 2**20
+_WEIGHT_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,8 @@ class LexiconSettings:
     The `max_candidates` terms with the strongest evidence and at least `min_precision` compete. The best
     is taken, the toxic examples that it explains keep only `covered_weight` of their weight, and so on
     while a term has `min_evidence` nats left. Examples that the same terms explain, such as near copies,
-    count as one. Words that merely accompany insults thus drop out.
+    count as one. Words that merely accompany insults thus drop out. In each example a stem counts once
+    per word that has it, up to `max_stem_votes` times.
     """
 
     max_examples: int = 20_000
@@ -45,6 +47,7 @@ class LexiconSettings:
     min_precision: float = 0.6
     covered_weight: float = 0.8
     min_evidence: float = 6.0
+    max_stem_votes: int = 2
 
 
 def _letter_runs(words: Words) -> Words:
@@ -58,7 +61,7 @@ def _terms(vocabulary: pa.Array) -> pa.Array:
     """The words, then all their stems of each length in turn; null where a word is too short."""
     stems = [
         pc.if_else(
-            pc.greater_equal(pc.utf8_length(vocabulary), length),
+            pc.greater(pc.utf8_length(vocabulary), length),
             pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, length), STEM_MARK, ""),
             None,
         )
@@ -72,8 +75,24 @@ def _distinct_pairs(owners: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _list_terms(batches: Iterator[pa.RecordBatch], characters: CharacterModel) -> Iterator[pa.RecordBatch]:
-    """Replace `text` by the distinct `terms` of its restored form."""
+def _first_match(vocabulary: pa.Array, terms: Sequence[str]) -> np.ndarray:
+    """For each word the place of the first of the terms that matches it, or their number if none does."""
+    places = pc.index_in(_terms(vocabulary), pa.array(terms, pa.string())).fill_null(len(terms))
+    return as_numpy(places).reshape(1 + len(STEM_LENGTHS), -1).min(axis=0)
+
+
+def _log_odds(probability: np.ndarray | float) -> np.ndarray:
+    return np.log(probability) - np.log1p(-probability)
+
+
+def _probability(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def _list_terms(
+    batches: Iterator[pa.RecordBatch], characters: CharacterModel, max_stem_votes: int
+) -> Iterator[pa.RecordBatch]:
+    """Replace `text` by the `terms` of the distinct words of its restored form, each once per vote."""
     decoder = None
     for batch in text_slices(batches):
         decoder = decoder or Decoder(characters)
@@ -81,27 +100,28 @@ def _list_terms(batches: Iterator[pa.RecordBatch], characters: CharacterModel) -
         owners, ids = _distinct_pairs(owners_of(words.counts), words.ids)
         terms = pc.dictionary_encode(_terms(words.vocabulary))
         ids = as_numpy(terms.indices.fill_null(-1)).reshape(1 + len(STEM_LENGTHS), -1)[:, ids]
-        owners, ids = _distinct_pairs(np.broadcast_to(owners, ids.shape)[ids >= 0], ids[ids >= 0])
+        pairs, n_words = np.unique((owners << 32 | ids)[ids >= 0], return_counts=True)
+        owners, ids = np.divmod(np.repeat(pairs, np.minimum(n_words, max_stem_votes)), 2**32)
         lists = lists_of(terms.dictionary.take(ids), offsets_of(np.bincount(owners, minlength=len(batch))))
         yield batch.drop_columns("text").append_column("terms", lists)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model to restore text with, the strength of each toxic term, and the risk without any."""
+    """A character model to restore text with, the weight of each toxic term, and the risk without any.
+
+    A word has the weight of the first term in `lexicon` that matches it.
+    """
 
     characters: CharacterModel
     lexicon: Mapping[str, float]
     background: float
 
     def _score(self, words: Words) -> np.ndarray:
-        places = pc.index_in(_terms(words.vocabulary), pa.array(self.lexicon, pa.string())).fill_null(-1)
-        by_term = np.array([*self.lexicon.values(), 0.0])[as_numpy(places)]
-        strengths = by_term.reshape(1 + len(STEM_LENGTHS), -1).max(axis=0)
-        hits = np.flatnonzero(strengths[words.ids])
+        weights = np.array([*self.lexicon.values(), 0.0])[_first_match(words.vocabulary, list(self.lexicon))]
+        hits = np.flatnonzero(weights[words.ids])
         owners, ids = _distinct_pairs(np.searchsorted(words.offsets, hits, side="right") - 1, words.ids[hits])
-        harmless = np.exp(np.bincount(owners, np.log1p(-strengths[ids]), minlength=len(words.counts)))
-        return 1 - (1 - self.background) * harmless
+        return _probability(_log_odds(self.background) + np.bincount(owners, weights[ids], len(words.counts)))
 
     def score(self) -> Column:
         """How likely the whole of each row's `text` is toxic. A null or empty one gets the background risk."""
@@ -118,13 +138,15 @@ class ToxicityModel:
         return score_toxicity(whole_text())
 
 
-def _examples(documents: DataFrame, labels: DataFrame, characters: CharacterModel, max_examples: int) -> DataFrame:
+def _examples(
+    documents: DataFrame, labels: DataFrame, characters: CharacterModel, settings: LexiconSettings
+) -> DataFrame:
     """`text_key`, `toxic` and `terms` of the distinct texts of a bounded sample of labelled documents."""
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     ids = documents.select("doc_id").distinct().hint("merge")
     usable = stage(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(ids, "doc_id"))
-    texts = documents.select("doc_id", "text").join(F.broadcast(hash_sample(usable, max_examples)), "doc_id")
-    list_terms = partial(_list_terms, characters=characters)
+    texts = documents.select("doc_id", "text").join(F.broadcast(hash_sample(usable, settings.max_examples)), "doc_id")
+    list_terms = partial(_list_terms, characters=characters, max_stem_votes=settings.max_stem_votes)
     return stage(
         texts.groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
@@ -154,8 +176,8 @@ def _candidate_terms(examples: DataFrame, settings: LexiconSettings) -> pa.Table
     return in_toxic.groupBy(*best.columns).agg(F.sort_array(F.collect_list("text_key")).alias("keys")).toArrow()
 
 
-def _cover(candidates: pa.Table, settings: LexiconSettings) -> tuple[dict[str, float], int]:
-    """Choose terms by weighted covering. Also returns how many toxic examples have any of them."""
+def _cover(candidates: pa.Table, settings: LexiconSettings) -> dict[str, float]:
+    """Choose terms by weighted covering, and give their precisions, the highest first."""
     # Of terms with equal evidence the most specific comes first, and wins.
     rows = candidates.to_pylist()
     rows.sort(key=lambda row: (row["term"].endswith(STEM_MARK), -len(row["term"]), row["term"]))
@@ -163,9 +185,11 @@ def _cover(candidates: pa.Table, settings: LexiconSettings) -> tuple[dict[str, f
     support, objection = (np.array([row[name] for row in rows]) for name in ("support", "objection"))
     terms = owners_of(np.array([len(row["keys"]) for row in rows], np.int64))
     keys, examples = np.unique([key for row in rows for key in row["keys"]], return_inverse=True)
+    pairs, n_votes = np.unique(terms << 32 | examples, return_counts=True)
+    terms, examples = np.divmod(pairs, 2**32)
 
     # Examples with the same chosen terms have the same explanation, and 0 stands for none.
-    weights, explanations, lexicon = np.ones(len(terms)), np.zeros(len(keys), np.int64), {}
+    weights, explanations, lexicon = n_votes.astype(float), np.zeros(len(keys), np.int64), {}
     while len(lexicon) < len(rows):
         voters = np.where(explanations[examples] > 0, len(keys) + explanations[examples], examples)
         votes = np.unique(terms << 32 | voters, return_index=True)[1]
@@ -180,7 +204,50 @@ def _cover(candidates: pa.Table, settings: LexiconSettings) -> tuple[dict[str, f
         is_related = np.array([own.startswith(letters[best]) or letters[best].startswith(own) for own in letters])
         covered = np.isin(examples, explained)
         weights[covered] *= settings.covered_weight * ~is_related[terms[covered]]
-    return lexicon, int(np.count_nonzero(explanations))
+    return dict(sorted(lexicon.items(), key=lambda entry: -entry[1]))
+
+
+def _hit_patterns(examples: DataFrame, terms: Sequence[str]) -> pa.Table:
+    """Each list of `hits`, the places of the terms that an example's words match, with `n_toxic` and `n_all`."""
+
+    @F.arrow_udf("array<int>")
+    def match(words: pa.Array) -> pa.Array:
+        return lists_of(_first_match(words.flatten(), terms), offsets_of(as_numpy(words.value_lengths())))
+
+    places = match(F.filter("terms", lambda term: ~term.endswith(STEM_MARK)))
+    hits = F.sort_array(F.array_remove(places, len(terms))).alias("hits")
+    counts = F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n_all")
+    return examples.select(hits, "toxic").groupBy("hits").agg(*counts).orderBy("hits").toArrow()
+
+
+def _fit_weights(patterns: pa.Table, precisions: np.ndarray) -> tuple[np.ndarray, float]:
+    """The weights of the terms by logistic regression, and the risk of a text without any hit.
+
+    As a prior, each term is the only hit of one more example, whose label is the term's precision.
+    """
+    hits, n_toxic, n_all = (patterns[name].combine_chunks() for name in ("hits", "n_toxic", "n_all"))
+    once_each = np.ones(len(precisions), np.int64)
+    terms, n_hits = np.append(hits.flatten(), np.arange(len(precisions))), np.append(hits.value_lengths(), once_each)
+    owners, n_toxic, n_all = owners_of(n_hits), np.append(n_toxic, precisions), np.append(n_all, once_each)
+    background = float((n_toxic[n_hits == 0].sum() + 0.1) / (n_all[n_hits == 0].sum() + 1))
+
+    def log_odds(weights: np.ndarray) -> np.ndarray:
+        return _log_odds(background) + np.bincount(owners, weights[terms], len(n_hits))
+
+    def loss(weights: np.ndarray) -> float:
+        return n_all @ np.logaddexp(0, log_odds(weights)) - n_toxic @ log_odds(weights)
+
+    weights = step = _log_odds(precisions) - _log_odds(background)
+    while np.abs(step).max(initial=0) > _WEIGHT_TOLERANCE:
+        risks = _probability(log_odds(weights))
+        slope = np.bincount(terms, (n_toxic - n_all * risks)[owners])
+        curvature = np.bincount(terms, (n_all * risks * (1 - risks) * n_hits)[owners])
+        # A Newton step for each weight, kept below 1 and halved until it lowers the loss.
+        step = slope / (curvature + np.abs(slope))
+        while loss(weights + step) >= loss(weights) and np.abs(step).max() > _WEIGHT_TOLERANCE:
+            step /= 2
+        weights = weights + step
+    return weights, background
 
 
 def learn_toxicity(
@@ -194,7 +261,8 @@ def learn_toxicity(
     """
     with scratch_scope(documents.sparkSession):
         characters = learn_characters(documents)
-        examples = _examples(documents, labels, characters, settings.max_examples)
-        lexicon, n_explained = _cover(_candidate_terms(examples, settings), settings)
-        n_toxic, n_all = examples.agg(F.count_if("toxic"), F.count("*")).first()
-    return ToxicityModel(characters, lexicon, (n_toxic - n_explained + 0.1) / (n_all - n_explained + 1))
+        examples = _examples(documents, labels, characters, settings)
+        precisions = _cover(_candidate_terms(examples, settings), settings)
+        patterns = _hit_patterns(examples, list(precisions))
+    weights, background = _fit_weights(patterns, np.array([*precisions.values()]))
+    return ToxicityModel(characters, dict(zip(precisions, weights.tolist(), strict=True)), background)

@@ -105,6 +105,19 @@ def test_clean_and_odd_texts_get_the_background_risk(spark, model):
     assert column(spark, texts, model.score()) == pytest.approx([model.background] * len(texts))
 
 
+def test_words_that_harmless_texts_use_too_count_only_in_company(spark):
+    rng = random.Random(2)
+    family = [f"grobb{first}{second}" for first in "aeiou" for second in "lmnrst"]
+    toxic = [" ".join([prose(rng, 30), *rng.sample(family, rng.choice([2, 3]))]) for _ in range(40)]
+    toxic += [f"{prose(rng, 30)} idiot" for _ in range(20)]
+    harmless = [f"{prose(rng, 30)} {word}" for word in [*rng.sample(family, 10), *["grobb"] * 100, *[""] * 200]]
+    labels = local_frame(spark, [(i, 1, int(i < len(toxic))) for i in range(len(toxic + harmless))], SCHEMAS["labels"])
+    learned = learn_toxicity(corpus(spark, document_rows(toxic + harmless)), labels)
+    # The last text has two words of the family that no example had.
+    texts = ["grobb", "grobbal", "grobbal grobbal", "idiot", "grobbal grobbet", "grobbad grobbik"]
+    assert [score >= 0.7 for score in column(spark, texts, learned.score())] == [False] * 3 + [True] * 3
+
+
 def test_without_labels_nothing_is_toxic(spark):
     untaught = learn_toxicity(corpus(spark, odd_rows()[:5]), local_frame(spark, [], SCHEMAS["labels"]))
     assert column(spark, ["idiot", None], untaught.score()) == pytest.approx([0.1, 0.1])
