@@ -28,6 +28,7 @@ STEM_MARK = "*"
 
 _NON_LETTERS = r"[^\pL\pM]+"
 _SLICE_BYTES = 4 * 2**20
+_WORD_SLICE_BYTES = 2**18
 _WEIGHT_TOLERANCE = 1e-3
 
 
@@ -212,7 +213,9 @@ def _hit_patterns(examples: DataFrame, terms: Sequence[str]) -> pa.Table:
 
     @F.arrow_udf("array<int>")
     def match(words: pa.Array) -> pa.Array:
-        return lists_of(_first_match(words.flatten(), terms), offsets_of(as_numpy(words.value_lengths())))
+        flat, offsets = words.flatten(), offsets_of(as_numpy(words.value_lengths()))
+        places = [_first_match(flat[first:end], terms) for first, end in slice_bounds(flat, _WORD_SLICE_BYTES)]
+        return lists_of(pa.chunked_array(places, pa.int32()).combine_chunks(), offsets)
 
     places = match(F.filter("terms", lambda term: ~term.endswith(STEM_MARK)))
     hits = F.sort_array(F.array_remove(places, len(terms))).alias("hits")
