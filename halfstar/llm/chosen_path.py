@@ -8,8 +8,9 @@ buckets are compared by brute force, and large ones split again. Runs are repeat
 at the threshold, which follows from this branching process, reaches its target.
 
 Pairs whose sketches agree are then compared exactly, so no link is false. Exact copies count as one
-text. Near copies must be compared pair by pair to count their links, but that work is spread in
-tiles and blocks, and pairs travel as lists of keys, never as rows.
+text, and close near copies form cliques, whose links are counted without being compared or listed.
+Looser ones must be compared pair by pair, but that work is spread in tiles and blocks, and pairs
+travel as lists of keys, never as rows.
 """
 
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.llm import shingles
+from halfstar.llm.cliques import find_cliques
 from halfstar.llm.components import connected_components
 from halfstar.llm.corpus import packed, text_key, texts_for_python, whole_text
 from halfstar.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES
@@ -34,6 +36,7 @@ _BACKGROUND_SIMILARITY = 0.15
 # The share of the tolerated misses that the comparison of sketches may cause.
 _SKETCH_MISS_SHARE = 0.1
 _PAIRS_WORTH_A_BLOCK = 2_000_000
+_TALLY = ("text_key", "neighbour", "n_linked")
 
 
 @dataclass(frozen=True)
@@ -96,6 +99,7 @@ class SimilarityJoin:
     corpus: DataFrame
     texts: DataFrame
     verdicts: DataFrame
+    clique_members: DataFrame
     related: DataFrame
 
     def classes(self) -> DataFrame:
@@ -107,8 +111,17 @@ class SimilarityJoin:
         class_id = F.coalesce("class_id", "doc_id").alias("class_id")
         return rows.select("doc_id", class_id, F.zeroifnull("n_links").alias("n_links"))
 
+    def cliques(self) -> DataFrame:
+        """`doc_id` and `clique` of the different texts, each by its smallest id, that are all similar to each other."""
+        return self.clique_members.select("doc_id", "clique")
+
     def links(self) -> DataFrame:
-        """`left_id`, `right_id` and `similarity` once per similar pair of different texts, each by its smallest id."""
+        """`left_id`, `right_id` and `similarity` once per similar pair of different texts, each by its smallest id.
+
+        Pairs within one of the `cliques` are implied and not listed.
+        """
+        if "partners" not in self.verdicts.columns:
+            raise ValueError("join with keep_links=True to list the links")
         pairs = self.verdicts.select("text_key", F.inline(F.arrays_zip("partners", "similarities")))
         ids = self.texts.select("text_key", "doc_id")
         named = lookup(pairs, Keyed(ids, "text_key"), Keyed(ids.toDF("partners", "other_id"), "partners"))
@@ -154,16 +167,34 @@ def _leaf_buckets(sketches: DataFrame, settings: JoinSettings) -> DataFrame:
     return reduce(DataFrame.unionByName, [*leaves, level])
 
 
-def _candidates(sketches: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Brute-force the leaves. One that is still large is cut into parts, and each pair of parts is a tile."""
-    n_parts = F.ceil(F.col("count") / settings.tile_size)
-    own, other = F.pmod(F.xxhash64("text_key"), n_parts), F.col("other")
+def _with_cores(leaves: DataFrame) -> DataFrame:
+    """Mark as `in_core` the `n_core` texts of a leaf that need not be compared with each other there.
+
+    Texts with the same home meet at home, so other runs can skip them. At home, a clique can be skipped.
+    """
+    peers = F.when(F.col("home") == F.col("bucket"), F.col("clique")).otherwise(F.col("home"))
+    sizes = leaves.where(peers.isNotNull()).groupBy("bucket", peers.alias("core")).agg(F.count("*").alias("n_core"))
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("n_core", "core")).alias("largest"))
+    marked = lookup(leaves, Keyed(stage(largest.select("bucket", "largest.*")), "bucket"))
+    in_core = F.coalesce(peers == F.col("core"), F.lit(False))
+    return marked.withColumns({"in_core": in_core, "n_core": F.zeroifnull("n_core")})
+
+
+def _candidates(leaves: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Brute-force the leaves. Each is cut into parts, and each pair of parts that are not both core is a tile."""
+    in_core, draw, other = F.col("in_core"), F.xxhash64("text_key"), F.col("other")
+    n_inner = F.ceil(F.col("n_core") / settings.tile_size)
+    n_outer = F.ceil((F.col("count") - F.col("n_core")) / settings.tile_size)
+    own = F.when(in_core, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
+    n_others = F.when(in_core, n_outer).otherwise(n_outer + n_inner)
     tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile")
+    clique = F.coalesce("clique", "text_key").alias("clique")
     compare = partial(shingles.compare_sketches, min_agreement=settings.min_agreement())
     return (
-        _leaf_buckets(sketches, settings)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        .select(tile, F.signum(own - other).cast("int").alias("side"), "text_key", "sketch")
+        _with_cores(leaves)
+        .where(n_outer > 0)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
+        .select(tile, F.signum(own - other).cast("int").alias("side"), "text_key", clique, "sketch")
         .repartition("tile")
         .sortWithinPartitions("tile", "side")
         .mapInArrow(compare, "text_key bigint, partners array<bigint>")
@@ -199,7 +230,15 @@ def _verify(documents: DataFrame, candidates: DataFrame, copies: DataFrame, sett
     )
 
 
-def _related(texts: DataFrame, verdicts: DataFrame) -> DataFrame:
+def _clique_verdicts(members: DataFrame) -> DataFrame:
+    """Each member is linked to all the others, and one edge to the first of them keeps the clique connected."""
+    totals = members.groupBy("clique").agg(F.min("text_key").alias("neighbour"), F.sum("n_copies").alias("n_rows"))
+    n_linked = (F.col("n_rows") - F.col("n_copies")).alias("n_linked")
+    return lookup(members, Keyed(stage(totals), "clique")).select("text_key", "neighbour", n_linked)
+
+
+def _related(texts: DataFrame, compared: DataFrame, clique_members: DataFrame) -> DataFrame:
+    verdicts = compared.select(*_TALLY).union(stage(_clique_verdicts(clique_members)))
     n_linked = verdicts.groupBy("text_key").agg(F.sum("n_linked").alias("n_linked"))
     n_links = (F.zeroifnull("n_linked") + F.col("n_copies") - 1).alias("n_links")
     counted = texts.join(n_linked.hint("merge"), "text_key", "left").select("text_key", "doc_id", n_links)
@@ -211,12 +250,16 @@ def _related(texts: DataFrame, verdicts: DataFrame) -> DataFrame:
     return lookup(members, Keyed(stage(classes), "root")).select("text_key", "class_key", "class_id", "n_links")
 
 
-def join_similar(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> SimilarityJoin:
+def join_similar(
+    documents: DataFrame, settings: JoinSettings = JoinSettings(), keep_links: bool = False
+) -> SimilarityJoin:
     """Link the documents whose sets of lower-case word shingles reach the threshold, ties included.
 
     A text with fewer words than a shingle is one shingle. A null or blank text has none and is linked
     to nothing. Repeated rows are exact copies of each other. A null id names a class only if all its
     ids are null. Texts and shingles are known by 64-bit hashes, and reruns give the same result.
+
+    Links are only counted and joined into classes, unless `keep_links` asks to store them too.
     """
     spark = documents.sparkSession
     sketch = partial(shingles.sketch_texts, width=settings.shingle_words, seed=settings.seed)
@@ -227,10 +270,16 @@ def join_similar(documents: DataFrame, settings: JoinSettings = JoinSettings())
         .groupBy("text_key", "sketch")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"))
     )
+    leaves = stage_result(spark, lambda: _leaf_buckets(texts.select("text_key", "sketch"), settings))
+    large = leaves.where(F.col("count") > settings.tile_size)
+    crowded = stage_result(spark, lambda: find_cliques(documents, large, settings.shingle_words, settings.threshold))
 
     def find_links() -> DataFrame:
-        candidates = stage_result(spark, lambda: _candidates(texts.select("text_key", "sketch"), settings))
-        return _verify(documents, candidates, texts.select("text_key", "n_copies"), settings)
+        candidates = stage_result(spark, lambda: _candidates(lookup(leaves, Keyed(crowded, "text_key")), settings))
+        verified = _verify(documents, candidates, texts.select("text_key", "n_copies"), settings)
+        return verified if keep_links else verified.select(*_TALLY)
 
     verdicts = stage_result(spark, find_links)
-    return SimilarityJoin(documents, texts, verdicts, stage_result(spark, lambda: _related(texts, verdicts)))
+    members = texts.drop("sketch").join(crowded.where(F.col("clique").isNotNull()).hint("merge"), "text_key")
+    related = stage_result(spark, lambda: _related(texts, verdicts, members))
+    return SimilarityJoin(documents, texts, verdicts, members, related)

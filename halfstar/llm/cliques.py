@@ -1,0 +1,80 @@
+"""Groups of near copies whose members are proven similar without comparing any two of them.
+
+Take any set of n shingles as a centre, and let a text lack r of them and have e others. Two texts
+share at least n - r1 - r2 shingles and have at most n + e1 + e2 between them. So the texts for which
+(n - 2r) / (n + 2e) reaches the threshold are all similar to each other: they form a clique.
+
+A large bucket's centre is what most of a few of its texts have. A poor centre only makes the clique
+smaller, and leaves more pairs to be compared.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from halfstar.llm.arrays import as_numpy, text_slices
+from halfstar.llm.corpus import text_key, whole_text
+from halfstar.llm.shingles import shingle_sets
+from halfstar.operators.joins import Keyed, lookup
+from halfstar.session import local_frame
+from halfstar.sources.scratch import stage
+
+# Between this many and twice as many texts of a bucket are expected to vote on its centre.
+_VOTERS = 25
+_SLICE_BYTES = 2**20
+
+
+def _elect_centre(voters: pa.Table, width: int) -> pa.Table:
+    slices = text_slices(voters.to_batches(), _SLICE_BYTES)
+    sets = [shingles for rows in slices for shingles in shingle_sets(rows["text"], width)]
+    shingles, votes = np.unique(np.concatenate(sets), return_counts=True)
+    return pa.table({"home": voters["home"][:1], "centre": [shingles[2 * votes > len(sets)].tobytes()]})
+
+
+def _worst_similarity(shingles: np.ndarray, centre: bytes) -> float:
+    """The least similarity of two texts that are as far from the centre as this one."""
+    central = np.frombuffer(centre, np.uint64)
+    n_shared = len(np.intersect1d(shingles, central, assume_unique=True))
+    n_lacking, n_extra = len(central) - n_shared, len(shingles) - n_shared
+    return (len(central) - 2 * n_lacking) / (len(central) + 2 * n_extra)
+
+
+def _measure(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, _SLICE_BYTES):
+        worst = map(_worst_similarity, shingle_sets(batch["text"], width), as_numpy(batch["centre"]))
+        yield batch.select(["text_key", "clique"]).append_column("worst", pa.array(worst, pa.float64()))
+
+
+def _centres(texts: DataFrame, buckets: DataFrame, homes: DataFrame, width: int) -> DataFrame:
+    stride = F.greatest(F.floor(F.col("count") / _VOTERS), F.lit(1))
+    drawn = buckets.where(F.pmod("text_key", stride) == 0).select("text_key", F.col("bucket").alias("home"))
+    voters = stage(lookup(drawn, Keyed(homes.select("home").distinct(), "home"), how="left_semi"))
+    fetched = lookup(texts, Keyed(voters.select("text_key").distinct(), "text_key"), how="left_semi")
+    by_home = fetched.dropDuplicates(["text_key"]).join(voters.hint("merge"), "text_key").groupBy("home")
+    return by_home.applyInArrow(lambda rows: _elect_centre(rows, width), "home bigint, centre binary")
+
+
+def find_cliques(documents: DataFrame, buckets: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Per `text_key` of some large buckets its `home`, the largest that it is in, and its `clique`, or null.
+
+    `buckets` has `text_key`, `bucket` and the bucket's size as `count`. A text is measured against
+    the centre of its home only. A clique is named after its centre, so homes that agree on one share it.
+    """
+    if buckets.isEmpty():
+        return local_frame(documents.sparkSession, [], "text_key bigint, home bigint, clique bigint")
+    homes = stage(buckets.groupBy("text_key").agg(F.max(F.struct("count", "bucket"))["bucket"].alias("home")))
+    texts = documents.select(text_key(), whole_text())
+    centres = stage(_centres(texts, buckets, homes, width).withColumn("clique", F.xxhash64("centre")))
+    housed = lookup(texts, Keyed(homes, "text_key"), how="inner")
+    members = (
+        lookup(housed, Keyed(centres, "home"), how="inner")
+        .mapInArrow(partial(_measure, width=width), "text_key bigint, clique bigint, worst double")
+        .where(F.col("worst") >= threshold)
+        .select("text_key", "clique")
+        .distinct()
+    )
+    return homes.join(members.hint("merge"), "text_key", "left")

@@ -55,7 +55,8 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return hashes, offsets_of(counts)
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """The distinct `shingle_hashes` of each text, in ascending order."""
     hashes, offsets = shingle_hashes(texts, width)
     in_order = (np.sort(hashes[first:end]) for first, end in pairwise(offsets))
     return [shingles[starts_run(shingles)] for shingles in in_order]
@@ -90,7 +91,7 @@ def compare_sketches(batches: Iterator[pa.RecordBatch], min_agreement: int) -> I
     """The pairs within each tile whose sketches agree on enough tokens, as `text_key` and `partners`.
 
     Rows come sorted by `tile` and `side`. Those of side 0 are compared with each other, and those of
-    side -1 with those of side 1.
+    side -1 with those of side 1. Pairs within one `clique` are left out.
     """
     for rows in group_slices(batches, "tile", _ROWS_AT_ONCE):
         # One byte of each token will do: chance agreement only lets a few more pairs through.
@@ -105,7 +106,9 @@ def compare_sketches(batches: Iterator[pa.RecordBatch], min_agreement: int) -> I
             some = slice(first, first + _PAIRS_AT_ONCE)
             agrees = sketches.take(left[some], axis=0) == sketches.take(right[some], axis=0)
             is_close[some] = agrees.sum(axis=1, dtype=np.uint8) >= min_agreement
-        yield _partner_lists(as_numpy(rows["text_key"]), left[is_close], right[is_close])
+        left, right, cliques = left[is_close], right[is_close], as_numpy(rows["clique"])
+        is_open = cliques[left] != cliques[right]
+        yield _partner_lists(as_numpy(rows["text_key"]), left[is_open], right[is_open])
 
 
 def split_by_block(batches: Iterator[pa.RecordBatch], n_blocks: int) -> Iterator[pa.RecordBatch]:
@@ -132,7 +135,7 @@ class _Residents:
         for batch in text_slices(batches):
             keys += batch["text_key"].to_pylist()
             n_copies += batch["n_copies"].to_pylist()
-            sets += _shingle_sets(batch["text"], width)
+            sets += shingle_sets(batch["text"], width)
         self.keys, self.n_copies, self.sizes = np.array(keys), np.array(n_copies), np.array([*map(len, sets)])
         self.starts = offsets_of(self.sizes)
         self.shingles, self.members = np.unique(np.concatenate(sets), return_inverse=True)
@@ -154,7 +157,7 @@ class _Residents:
         """The `VERDICTS` on the visitors that are similar to any of their `partners` here."""
         columns = (as_numpy(visitors[name]) for name in ("text_key", "n_copies", "partners"))
         verdicts = []
-        for key, n_copies, partners, shingles in zip(*columns, _shingle_sets(visitors["text"], width), strict=True):
+        for key, n_copies, partners, shingles in zip(*columns, shingle_sets(visitors["text"], width), strict=True):
             partners = np.searchsorted(self.keys, partners)
             similarities = self._similarities(shingles, partners)
             linked, similarities = partners[similarities >= threshold], similarities[similarities >= threshold]

@@ -40,11 +40,14 @@ def assert_matches_brute_force(spark, rows, settings):
     degrees, roots = Counter(i for pair in links for i in pair), roots_of(links)
     first_copies = {min(i for i, row in enumerate(rows) if row[1] == text) for text in {row[1] for row in rows}}
 
-    joined = join_similar(corpus(spark, rows), settings)
+    joined = join_similar(corpus(spark, rows), settings, keep_links=True)
     assert_same_rows(joined.classes(), [(row[0], rows[roots.get(i, i)][0], degrees[i]) for i, row in enumerate(rows)])
     between_texts = [(rows[i][0], rows[j][0], value) for (i, j), value in links.items() if {i, j} <= first_copies]
-    assert_same_rows(joined.links(), between_texts)
+    implied = {(a, b) for (a, own), (b, other) in combinations(sorted(tuples(joined.cliques())), 2) if own == other}
+    assert implied <= {link[:2] for link in between_texts}
+    assert_same_rows(joined.links(), [link for link in between_texts if link[:2] not in implied])
     assert_same_rows(joined.deduplicated(), with_extras(row for i, row in enumerate(rows) if roots.get(i, i) == i))
+    return joined
 
 
 def test_odd_rows_ties_and_chains(spark):
@@ -68,11 +71,40 @@ def test_hot_groups_are_split_into_buckets_tiles_and_blocks(spark, as_if_large,
     assert_matches_brute_force(spark, document_rows(rng.sample(texts, len(texts))), settings)
 
 
+def test_close_near_copies_are_counted_without_listing_their_pairs(spark):
+    rng = random.Random(2)
+    templates = [prose(rng, 200), prose(rng, 300)]
+    texts = [edited(rng, template, 1) for template in templates for _ in range(120)]
+    settings = JoinSettings(target_recall=0.999999, brute_force_size=4, tile_size=25)
+    joined = assert_matches_brute_force(spark, [*document_rows(texts + texts[::7]), *odd_rows()], settings)
+    assert sorted(Counter(clique for _, clique in tuples(joined.cliques())).values()) == [120, 120]
+    assert joined.links().isEmpty()
+
+
+def test_a_clique_ends_exactly_at_the_threshold(spark):
+    # One changed word swaps five shingles. Of 90, two such texts share 80 in 100, and of 89 only 79 in 99.
+    texts = [
+        " ".join("changed" if n == place else f"{n_words}-{n}" for n in range(n_words))
+        for n_words in (94, 93)
+        for place in range(4, 84)
+    ]
+    settings = JoinSettings(target_recall=0.999999, brute_force_size=4, tile_size=25)
+    joined = assert_matches_brute_force(spark, document_rows(texts), settings)
+    assert sorted(doc_id for doc_id, _ in tuples(joined.cliques())) == list(range(80))
+
+
+def test_links_are_stored_only_on_request(spark):
+    joined = join_similar(corpus(spark, document_rows(["two words", "Two  words"])))
+    assert_same_rows(joined.classes(), [(0, 0, 1), (1, 0, 1)])
+    with pytest.raises(ValueError, match="keep_links"):
+        joined.links()
+
+
 def test_pairs_at_the_threshold_are_found_as_often_as_promised(spark):
     texts = [" ".join(f"{pair}-{n}" for n in range(length)) for pair in range(1000) for length in (44, 54)]
     # No bucket is small enough to end the recursion early, which is the worst case.
     settings = JoinSettings(target_recall=0.95, brute_force_size=1)
-    assert 920 < join_similar(corpus(spark, document_rows(texts)), settings).links().count() < 1000
+    assert 920 < join_similar(corpus(spark, document_rows(texts)), settings, keep_links=True).links().count() < 1000
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8, 1.0])
