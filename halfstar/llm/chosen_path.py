@@ -13,9 +13,9 @@ Looser ones must be compared pair by pair, but that work is spread in tiles and
 travel as lists of keys, never as rows.
 """
 
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import count
 from math import ceil, comb, log
 
 import numpy as np
@@ -50,7 +50,7 @@ class JoinSettings:
 
     threshold: float = 0.8
     shingle_words: int = 5
-    target_recall: float = 0.999
+    target_recall: float = 0.9999
     seed: int = 0
     brute_force_size: int = 200
     tile_size: int = 400
@@ -85,7 +85,7 @@ class JoinSettings:
 
     def runs_needed(self, depth: int) -> int:
         """The fewest runs that reach the target recall."""
-        return next(n_runs for n_runs in count(1) if self.recall(depth, n_runs) >= self.target_recall)
+        return bisect_left(range(2**62), self.target_recall, key=partial(self.recall, depth))
 
 
 @dataclass(frozen=True)
