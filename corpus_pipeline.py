@@ -3,21 +3,28 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder. All but the last return rows
 of `docs` unchanged, so their columns, whatever they are called, pass through. A stage that is given no
 rows returns none.
+
+`python corpus_pipeline.py DATA_DIR OUTPUT` runs the stages as a job that resumes after a stop.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.llm.chosen_path import join_similar
-from halfstar.llm.corpus import read_corpus_table
+from halfstar.llm.corpus import files_checksum, read_corpus_table
 from halfstar.llm.decontamination import find_contamination
 from halfstar.llm.language import learn_languages
 from halfstar.llm.mixing import mix_sources, repeating_weights
 from halfstar.llm.settings import END_OF_DOCUMENT, MIX_BUDGET, MIX_MAX_REPEATS, MIX_WEIGHTS, TOKENIZER_FILE
 from halfstar.llm.token_store import TokenStore
 from halfstar.llm.tokenizing import Vocabulary
-from halfstar.sources.scratch import scratch_path, stage_result
+from halfstar.plans.progress import Progress
+from halfstar.session import build_session, local_frame
+from halfstar.sources.outputs import Output
+from halfstar.sources.scratch import scratch_path, scratch_scope, stage_result
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +79,40 @@ def run(spark: SparkSession, sf_dir: str, store_path: str | None = None) -> Data
     for _, select in selecting:
         docs = stage_result(spark, partial(select, spark, docs, sf_dir))
     return encode(spark, docs, sf_dir, store_path)
+
+
+def build_corpus(data_dir: str, out: Output) -> DataFrame:
+    """Keep each stage's result under its name, and the token store as `tokens`. Returns `stage` and `n_rows`.
+
+    Call it again after a stop and it runs only the unfinished stages, unless the input or the recipe has changed.
+    """
+    spark = out.spark
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    recipe = MIX_WEIGHTS, MIX_BUDGET, MIX_MAX_REPEATS, TOKENIZER_FILE, END_OF_DOCUMENT
+    progress = Progress(out, fingerprint=f"{files_checksum(docs)} {files_checksum(benchmark)} {recipe}")
+
+    def store(name: str, apply: Callable[..., DataFrame], rows: DataFrame) -> None:
+        with scratch_scope(spark):
+            out.table(name).replace(apply(spark, rows, data_dir))
+
+    *selecting, (last, encode) = STAGES
+    sizes = [("documents", docs.count())]
+    for name, apply in [*selecting, (last, partial(encode, store_path=out.path("tokens")))]:
+        progress.run(name, store, name, apply, docs)
+        docs = out.read(name)
+        sizes.append((name, docs.count()))
+    return local_frame(spark, sizes, "stage string, n_rows bigint")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run `build_corpus` and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training. Rerun to resume.")
+    parser.add_argument("--master", help="where to run, such as local[8]; by default spark-submit decides")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for each stage's result and the token store")
+    arguments = parser.parse_args(argv)
+    build_corpus(arguments.data_dir, Output(build_session(arguments.master), arguments.output)).show()
+
+
+if __name__ == "__main__":
+    main()

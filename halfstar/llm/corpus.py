@@ -23,6 +23,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def files_checksum(table: DataFrame) -> int | None:
+    """A number that changes when a file with rows of a stored table is added, removed or rewritten."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return files.distinct().agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+
+
 def whole_text() -> Column:
     """`text` as valid UTF-8, and empty where it is null."""
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")

@@ -1,13 +1,16 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from halfstar.llm.corpus import files_checksum, read_corpus_table
 from halfstar.llm.settings import END_OF_DOCUMENT, TOKENIZER_FILE
 from halfstar.llm.token_store import TokenStore
 from halfstar.llm.tokenizing import Vocabulary
 from halfstar.sources.scratch import stage
+from halfstar.sources.tables import table_path
 from tests.helpers import tuples
 from tests.llm.corpora import corpus, document_rows, odd_rows, prose, with_extras, words_of
 
@@ -51,6 +54,24 @@ def test_odd_rows_and_clashing_columns_pass_through_unchanged(spark, rows, odd_c
     assert encode(spark, docs, odd_corpus).count() == docs.count() > N_CLEAN
 
 
+def test_a_stopped_job_resumes_without_repeating_a_stage(spark, rows, write_corpus, out, crash_once):
+    data_dir = write_corpus(documents=[*rows, rows[0], (N_CLEAN, None, None, "a", None)])
+    with crash_once(before_writing="decontamination"):
+        corpus_pipeline.build_corpus(data_dir, out)
+    sizes = corpus_pipeline.build_corpus(data_dir, out)
+
+    assert [n_rows for _, n_rows in tuples(sizes)] == [92, 91, 90, 90, 135, 135]
+    assert {out.table(name).count() for name, _ in corpus_pipeline.STAGES} == {1}
+    assert TokenStore(spark, out.path("tokens")).read().count() == 135
+
+
+def test_rewritten_input_has_another_checksum(spark, rows, write_corpus):
+    data_dir = write_corpus(documents=rows)
+    before, path = files_checksum(read_corpus_table(spark, data_dir, "documents")), table_path(data_dir, "documents")
+    pq.write_table(pq.read_table(path)[1:], path)
+    assert files_checksum(read_corpus_table(spark, data_dir, "documents")) != before
+
+
 def test_an_empty_corpus_gives_an_empty_store(spark, empty_corpus):
     result = corpus_pipeline.run(spark, empty_corpus)
     assert (result.columns, result.count()) == (["doc_id", "start", "n_tokens", "ids_crc32"], 0)
