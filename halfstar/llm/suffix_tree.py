@@ -7,22 +7,25 @@ longest suffix of its history that is in the tree:
     p(w | s) = weight(s) * count(s, w) / count(s) + (1 - weight(s)) * p(w | suffix of s)
     p(w)     = (count(w) + k) / (N + k * (V + 1))
 
-Only the contexts, at most 1 / `min_context_share` of each length, are known to every task. The counts
-of the *cells* (s, w) cover all tokens, grow with the corpus and stay distributed. Documents are packed
-into blocks, and each block sends its distinct cells, with its own counts, to the shards that own them
-and gets the totals back. As a block names a cell once, even the commonest word makes no shard hot.
+The contexts, their weights and the counts of the *cells* (s, w) grow with the corpus and stay
+distributed. Documents are packed into blocks, and each block sends its distinct cells, with its own
+counts, to the shards that own them and gets the totals back. These tell it which cells are the contexts
+of the next level. As a block names a cell once, even the commonest word makes no shard hot.
+
+A shard owns all cells of a context, so it tests the context itself and replies with the weight. Only a
+context that would fill much of a shard is *spread* over all of them, and its evidence is added up afterwards.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.llm.arrays import Words, as_numpy, find, hash_strings, lists_of, offsets_of, starts_run, text_slices
@@ -33,25 +36,34 @@ from halfstar.sources.scratch import stage
 # The interpolation weights among which each context chooses.
 WEIGHTS = (0.02, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.98)
 
-# A cell is the number of its context followed by this many bits of its token's hash.
-_TOKEN_BITS = 44
-_MAX_CONTEXTS = 2 ** (64 - _TOKEN_BITS)
-# Multiplying by an odd number spreads cells evenly over the shards, and can be undone.
-_SCRAMBLE = 0x9E3779B97F4A7C15
-_UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**64)
+# A pruned context has weight 0, so it predicts just what its suffix does.
+_WEIGHT_OF_CHOICE = np.array([0, *WEIGHTS])
+# Of each length, fewer than this many contexts per shard are spread. It does not affect results.
+_SPREAD_PER_SHARD = 16
 # No word holds white space, so none is taken for the end of a document.
 _END = "\n"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _GAINS = [f"gain_{i}" for i in range(len(WEIGHTS))]
-_BLOCKS = "doc_ids array<bigint>, held_out array<boolean>, lengths array<bigint>, words binary, tokens binary"
-_REQUESTS = pa.schema({"shard": pa.int64(), "block": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
-# A shard gives four kinds of rows: replies, its own size, frequent cells, and evidence on contexts.
+_BLOCKS = (
+    "doc_ids array<bigint>, held_out array<boolean>, lengths array<bigint>, hashes binary, words binary, tokens binary"
+)
+_ADDRESS = {"shard": pa.int64(), "block": pa.int64()}
+_WORD_REQUESTS = pa.schema({**_ADDRESS, "hashes": pa.binary(), "counts": pa.binary()})
+# A request has four numbers per context, and three per cell.
+_CELL_REQUESTS = pa.schema(
+    {
+        **_ADDRESS,
+        **dict.fromkeys(["contexts", "n_cells", "context_counts", "suffix_counts"], pa.binary()),
+        **dict.fromkeys(["words", "counts", "after_suffix"], pa.binary()),
+    }
+)
+# A shard gives three kinds of rows: replies, its own sizes, and evidence on spread contexts.
 _FINDINGS = pa.schema(
     {
-        **{"shard": pa.int64(), "block": pa.int64(), "totals": pa.binary()},
-        **{"n_cells": pa.int64()},
-        **{"cell": pa.int64(), "count": pa.int64()},
-        **{"context": pa.int64(), **dict.fromkeys(_GAINS, pa.float32())},
+        **{**_ADDRESS, "totals": pa.binary(), "numbers": pa.binary(), "choices": pa.binary()},
+        **dict.fromkeys(["n_words", "n_candidates", "n_kept"], pa.int64()),
+        **{"context": pa.int64(), **dict.fromkeys(_GAINS, pa.float64())},
     }
 )
 _SCORES = (
@@ -64,41 +76,36 @@ _SCORES = (
 class TreeSettings:
     """How the tree is grown.
 
-    A candidate has at most `max_depth` tokens, and precedes at least `min_context_share` of the
-    training tokens and `min_context_count` of them. It is kept if its count times its divergence
-    reaches `min_divergence` nats. `smoothing` is k. `block_bytes` sizes the work of one task and does
-    not affect results.
+    A candidate has at most `max_depth` tokens, and precedes at least `min_context_count` training
+    tokens, however large the corpus. It is kept if its count times its divergence reaches
+    `min_divergence` nats. `smoothing` is k. `block_bytes` sizes the work of one task and does not
+    affect results.
     """
 
     max_depth: int = 3
-    min_context_share: float = 1e-5
     min_context_count: int = 5
     min_divergence: float = 5.0
     smoothing: float = 0.1
     block_bytes: int = BATCH_BYTES
 
     def __post_init__(self) -> None:
-        if self.min_context_share * _MAX_CONTEXTS < 1 or self.min_context_count < 2 or self.smoothing <= 0:
-            raise ValueError(f"need min_context_share >= 1 / {_MAX_CONTEXTS}, min_context_count >= 2, smoothing > 0")
+        if self.min_context_count < 2 or self.smoothing <= 0:
+            raise ValueError("need min_context_count >= 2, smoothing > 0")
 
 
 @dataclass(frozen=True)
 class Level:
-    """The candidate contexts of one length.
-
-    Each is a frequent cell of the level before. `suffixes` numbers it there without its oldest token.
-    A pruned context has weight 0, so it predicts just what its suffix does.
-    """
+    """How many contexts of one length were tested and kept, and the numbers and weights of the spread ones."""
 
-    cells: np.ndarray
-    counts: np.ndarray
-    suffixes: np.ndarray
-    weights: np.ndarray
+    n_candidates: int
+    n_kept: int
+    spread_contexts: np.ndarray
+    spread_weights: np.ndarray
 
 
 @dataclass(frozen=True)
 class TreeScores:
-    """The scores of all documents, and the tree's levels, starting with the root."""
+    """The scores of all documents, and the tree's levels, starting with the contexts of one token."""
 
     scores: DataFrame
     levels: Sequence[Level]
@@ -106,12 +113,48 @@ class TreeScores:
     train_vocabulary: int
 
 
-def _cells(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return contexts.astype(np.uint64) << _TOKEN_BITS | tokens & (2**_TOKEN_BITS - 1)
+@dataclass(frozen=True)
+class _Plan:
+    """What all blocks and shards agree on."""
+
+    settings: TreeSettings
+    n_train: int
+    n_shards: int
+
+    def is_frequent(self, counts: np.ndarray) -> np.ndarray:
+        return counts >= self.settings.min_context_count
+
+    def is_spread(self, counts: np.ndarray) -> np.ndarray:
+        return counts > self.n_train // (_SPREAD_PER_SHARD * self.n_shards)
+
 
+def _runs(*columns: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of equal rows."""
+    return np.append(np.flatnonzero(starts_run(*columns)), len(columns[0]))
 
-def _contexts(cells: np.ndarray) -> np.ndarray:
-    return (cells >> _TOKEN_BITS).astype(np.int64)
+
+def _placed(values: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """An array with each value at its place. Values that share a place must be equal."""
+    placed = np.zeros(size, values.dtype)
+    placed[places] = values
+    return placed
+
+
+def _read(messages: pa.ChunkedArray) -> np.ndarray:
+    return from_messages(messages)[0].view(np.int64)
+
+
+def _to_gaps(numbers: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Ascending runs as messages. Each number is sent as its gap to the one before, which is shorter."""
+    gaps, firsts = np.diff(numbers, prepend=numbers.dtype.type(0)), offsets[:-1][np.diff(offsets) > 0]
+    gaps[firsts] = numbers[firsts]
+    return to_messages(gaps, offsets)
+
+
+def _from_gaps(messages: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    gaps, offsets = from_messages(messages)
+    sums = offsets_of(gaps.view(np.int64))
+    return sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets)), offsets
 
 
 def _make_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -119,6 +162,7 @@ def _make_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
         words = Words.of(pc.ascii_lower(batch["text"]))
         hashes = np.append(hash_strings(words.vocabulary), hash_strings(pa.array([_END])))
         tokens = np.insert(words.ids, words.offsets[1:], len(hashes) - 1)
+        hashes, places = np.unique(hashes, return_inverse=True)
         # Numbering words by frequency makes the numbers compress better.
         by_frequency = np.argsort(-np.bincount(tokens), kind="stable")
         whole = np.array([0, len(batch)])
@@ -126,118 +170,209 @@ def _make_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
             "doc_ids": lists_of(batch["doc_id"], whole),
             "held_out": lists_of(batch["held_out"], whole),
             "lengths": lists_of(words.counts + 1, whole),
-            "words": [compress(hashes[by_frequency])],
+            "hashes": [compress(hashes)],
+            "words": [compress(places[by_frequency])],
             "tokens": [compress(np.argsort(by_frequency)[tokens])],
         }
         yield pa.record_batch(block)
 
 
 class _Block:
-    """The tokens of some documents in a row, each document closed by an end token."""
+    """The tokens of some documents in a row, each document closed by an end token.
+
+    A token is the place of its word among the block's sorted hashes.
+    """
 
     def __init__(self, rows: pa.RecordBatch | pa.Table, row: int) -> None:
+        self.number = rows["block"][row].as_py()
         self.held_out = as_numpy(rows["held_out"][row].values)
         self.lengths = as_numpy(rows["lengths"][row].values)
         self.firsts = offsets_of(self.lengths)[:-1]
-        self.tokens = decompress(rows["words"][row].as_py())[decompress(rows["tokens"][row].as_py())]
+        self.is_training = np.repeat(~self.held_out, self.lengths)
+        self.tokens = decompress(rows["words"][row].as_py()).astype(np.int32)[decompress(rows["tokens"][row].as_py())]
+
+    def addresses(self, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return shards, np.full(len(shards), self.number)
+
 
-    def walk(self, levels: Sequence[Level]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each level, the positions whose history ends in one of its contexts, and their cells.
+class _Walk:
+    """A block's distinct cells at one level of the tree after the other, in the order in which it asks for them.
 
-        At the root a cell is the token's whole hash. An end token is the context of a document's first
-        word, and no context reaches further back.
+    `positions` are the tokens whose history ends in a candidate, and `places` gives the cell of each.
+    The other arrays are by cell. A context is numbered by the shard that counted it as a cell.
+    """
+
+    def __init__(self, block: _Block, replies: pa.Table, plan: _Plan) -> None:
+        self._block, self._replies, self._plan, self.depth = block, replies.sort_by("shard"), plan, 0
+        self.words, self.totals = _read(self.reply("numbers")), _read(self.reply("totals"))
+        self.shards = self.words % plan.n_shards
+        self.context_counts = np.full(len(self.words), plan.n_train)
+        self.positions, self.places = np.arange(len(block.tokens), dtype=np.int32), block.tokens
+        self._word_numbers = self.words
+        # Words come in the order of their hashes, but as contexts they go in the order of their numbers.
+        frequent = np.flatnonzero(plan.is_frequent(self.totals))
+        self._frequent = frequent[np.argsort(self.words[frequent])]
+        self._numbers = self.words[self._frequent]
+
+    def reply(self, column: str) -> pa.ChunkedArray:
+        return self._replies[column].filter(pc.equal(self._replies["depth"], self.depth))
+
+    def descend(self) -> bool:
+        """Go on to the cells that follow this level's frequent ones, and tell whether there are any.
+
+        An end token is the context of a document's first word, and no context reaches further back.
         """
-        positions, cells = np.arange(len(self.tokens)), _cells(np.zeros(1), self.tokens)
-        yield positions, self.tokens
-        is_first = np.zeros(len(self.tokens), dtype=bool)
-        is_first[self.firsts] = True
-        for length, level in enumerate(levels[1:], start=1):
-            contexts, positions = find(level.cells, cells), (positions + 1) % len(self.tokens)
-            found = (contexts >= 0) & ((length == 1) | ~is_first[positions])
-            positions = positions[found]
-            cells = _cells(contexts[found], self.tokens[positions])
-            yield positions, cells
+        block, plan, frequent = self._block, self._plan, self._frequent
+        self.depth += 1
+        has_history = np.ones(len(block.tokens), dtype=bool)
+        has_history[block.firsts] = self.depth == 1
+        positions = (self.positions + 1) % len(block.tokens)
+        found = plan.is_frequent(self.totals)[self.places] & has_history[positions]
+        self.positions = positions[found]
+
+        n_numbers = self._word_numbers.max() + 1
+        keys = _placed(np.arange(len(frequent)) * n_numbers, frequent, len(self.totals))[self.places[found]]
+        keys += self._word_numbers[block.tokens[self.positions]]
+        keys, places = np.unique(keys, return_inverse=True)
+        contexts, words = np.divmod(keys, n_numbers)
+        counts = self.totals[frequent]
+        shards = (self.shards[frequent][contexts] + words * plan.is_spread(counts)[contexts]) % plan.n_shards
+        shards = shards.astype(np.min_scalar_type(plan.n_shards))
+        order = np.argsort(shards, kind="stable")
+        contexts, self.words, self.shards = contexts[order], words[order], shards[order]
+        self.contexts, self.context_counts = self._numbers[contexts], counts[contexts]
+        self.places = _placed(np.arange(len(order), dtype=np.int32), order, len(order))[places]
+        return len(order) > 0
+
+    def receive(self) -> None:
+        """Take in what the shards have replied about this level's cells."""
+        self.totals = _read(self.reply("totals"))
+        self._frequent = np.flatnonzero(self._plan.is_frequent(self.totals))
+        self._numbers, _ = _from_gaps(self.reply("numbers"))
+
+
+def _ask_words(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+    """Per block and shard, the words and how often the training tokens have them. A shard owns a range of hashes."""
+    for batch in batches:
+        for row in range(len(batch)):
+            block, hashes = _Block(batch, row), decompress(batch["hashes"][row].as_py())
+            counts = np.bincount(block.tokens[block.is_training], minlength=len(hashes))
+            shards = ((hashes >> 32) * np.uint64(n_shards) >> 32).astype(np.int64)
+            offsets = _runs(shards)
+            messages = _to_gaps(hashes, offsets), to_messages(counts, offsets)
+            yield pa.record_batch([*block.addresses(shards[offsets[:-1]]), *messages], schema=_WORD_REQUESTS)
 
 
-def _distinct_keys(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys under which a block asks for cells, and each cell's place among them."""
-    return np.unique(cells * np.uint64(_SCRAMBLE), return_inverse=True)
+def _findings(requests: pa.Table, replies: dict, *others: dict) -> pa.Table:
+    parts = [{"shard": requests["shard"], "block": requests["block"], **replies}, *others]
+    return pa.concat_tables([_FINDINGS.empty_table(), *map(pa.table, parts)], promote_options="default")
 
 
-def _ask(batches: Iterator[pa.RecordBatch], levels: Sequence[Level], n_shards: int) -> Iterator[pa.RecordBatch]:
-    """Per block and shard, the cells of the deepest level and how often the block's training tokens have them.
+def _answer_words(requests: pa.Table, n_shards: int) -> pa.Table:
+    """Total and number the words of one shard. Common words get small numbers, which are shorter to send."""
+    hashes, offsets = _from_gaps(requests["hashes"])
+    _, places = np.unique(hashes, return_inverse=True)
+    totals = np.bincount(places, _read(requests["counts"])).astype(np.int64)
+    numbers = np.argsort(np.argsort(-totals, kind="stable")) * n_shards + requests["shard"][0].as_py()
+    replies = {"totals": to_messages(totals[places], offsets), "numbers": to_messages(numbers[places], offsets)}
+    return _findings(requests, replies, {"n_words": [np.count_nonzero(totals)]})
+
+
+def _ask_cells(rows: pa.Table, replies: pa.Table, depth: int, plan: _Plan) -> pa.Table:
+    """Per shard, a block's cells of one level, its own counts of them, and the totals that their test needs."""
+    block = _Block(rows, 0)
+    walk = _Walk(block, replies, plan)
+    for _ in range(depth - 1):
+        if not walk.descend():
+            return _CELL_REQUESTS.empty_table()
+        walk.receive()
+    suffixes = _placed(walk.places, walk.positions, len(block.tokens))
+    after_suffix, suffix_counts = walk.totals, walk.context_counts
+    if not walk.descend():
+        return _CELL_REQUESTS.empty_table()
+    suffixes = _placed(suffixes[walk.positions], walk.places, len(walk.words))
+
+    offsets, runs = _runs(walk.shards), _runs(walk.shards, walk.contexts)
+    firsts, context_offsets = runs[:-1], np.searchsorted(runs, offsets)
+    messages = [
+        _to_gaps(walk.contexts[firsts], context_offsets),
+        to_messages(np.diff(runs), context_offsets),
+        to_messages(walk.context_counts[firsts], context_offsets),
+        to_messages(suffix_counts[suffixes[firsts]], context_offsets),
+        to_messages(walk.words, offsets),
+        to_messages(np.bincount(walk.places[block.is_training[walk.positions]], minlength=len(walk.words)), offsets),
+        to_messages(after_suffix[suffixes], offsets),
+    ]
+    return pa.table([*block.addresses(walk.shards[offsets[:-1]]), *messages], schema=_CELL_REQUESTS)
 
-    A shard owns a range of keys. Each key is sent as its gap to the one before, which is shorter.
-    """
-    for batch in batches:
-        for row, number in enumerate(batch["block"].to_pylist()):
-            block = _Block(batch, row)
-            *_, (positions, cells) = block.walk(levels)
-            keys, places = _distinct_keys(cells)
-            counts = np.bincount(places[np.repeat(~block.held_out, block.lengths)[positions]], minlength=len(keys))
-            shards = ((keys >> 32) * np.uint64(n_shards) >> 32).astype(np.int64)
-            firsts = np.flatnonzero(starts_run(shards))
-            gaps, offsets = np.diff(keys, prepend=np.uint64(0)), np.append(firsts, len(keys))
-            gaps[firsts] = keys[firsts]
-            messages = to_messages(gaps, offsets), to_messages(counts, offsets)
-            yield pa.record_batch([shards[firsts], np.full(len(firsts), number), *messages], schema=_REQUESTS)
-
-
-def _evidence(cells: np.ndarray, counts: np.ndarray, levels: Sequence[Level], min_count: int) -> pa.Table:
-    """What these cells add to count(s) * divergence(s) of their contexts, under each of the `WEIGHTS`.
+
+def _gains(
+    requests: pa.Table, contexts: np.ndarray, totals: np.ndarray, places: np.ndarray, scales: np.ndarray, plan: _Plan
+) -> np.ndarray:
+    """What a shard's cells add to count(s) * divergence(s) of their contexts, under each of the `WEIGHTS`.
 
     Every occurrence is judged by the counts without it, or else any sparse context would seem to
-    diverge. Where the suffix's count is too rare to be at hand, its upper bound stands in, so the test
-    errs on the side of pruning.
+    diverge. A count after the suffix is taken to be at least `min_context_count`.
     """
-    shorter, level = levels[-2:]
-    contexts = _contexts(cells)
-    suffixes = level.suffixes[contexts]
-    after_suffix = np.append(level.counts, min_count)[find(level.cells, _cells(suffixes, cells))]
-    ratio = (counts - 1) / (level.counts[contexts] - 1) * (shorter.counts[suffixes] - 1) / (after_suffix - 1)
-    present = np.flatnonzero(np.bincount(contexts))
-    gains = (np.bincount(contexts, counts * np.log1p(weight * (ratio - 1)))[present] for weight in WEIGHTS)
-    return pa.table([present, *(gain.astype(np.float32) for gain in gains)], ["context", *_GAINS])
-
-
-def _answer(requests: pa.Table, levels: Sequence[Level], min_count: int) -> pa.Table:
-    """Total the cells of one shard, reply to each block in the order it asked, and report on the contexts."""
-    gaps, offsets = from_messages(requests["keys"])
-    sums = np.cumsum(gaps)
-    keys, places = np.unique(sums - np.repeat((sums - gaps)[offsets[:-1]], np.diff(offsets)), return_inverse=True)
-    totals = np.bincount(places, from_messages(requests["counts"])[0]).astype(np.int64)
-    replies = to_messages(totals[places], offsets)
-
-    cells, counts = keys[totals > 0] * np.uint64(_UNSCRAMBLE), totals[totals > 0]
-    frequent = counts >= min_count
-    findings = [
-        _FINDINGS.empty_table(),
-        requests.select(["shard", "block"]).append_column("totals", replies),
-        pa.table({"n_cells": [len(cells)]}),
-        pa.table({"cell": cells[frequent].view(np.int64), "count": counts[frequent]}),
-        *([_evidence(cells, counts, levels, min_count)] if len(levels) > 1 else []),
-    ]
-    return pa.concat_tables(findings, promote_options="default")
+    after_suffix = _placed(_read(requests["after_suffix"]), places, len(totals))
+    after_suffix = np.maximum(after_suffix, plan.settings.min_context_count)
+    excess = np.maximum(totals - 1, 0) / (after_suffix - 1) * scales[contexts] - 1
+    return np.array([np.bincount(contexts, totals * np.log1p(weight * excess)) for weight in WEIGHTS])
+
+
+def _choose(gains: np.ndarray, min_divergence: float) -> np.ndarray:
+    """For each context the choice of the weight under which it diverges most, or 0 to prune it."""
+    return (1 + gains.argmax(axis=0)) * (gains.max(axis=0) >= min_divergence)
+
+
+def _total_cells(requests: pa.Table, asked: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The context and total of each distinct cell, then the place of each requested one, and their offsets."""
+    words, offsets = from_messages(requests["words"])
+    n_numbers, keys = int(words.max()) + 1, words.view(np.int64)
+    keys += np.repeat(asked * n_numbers, _read(requests["n_cells"]))
+    keys, places = np.unique(keys, return_inverse=True)
+    return keys // n_numbers, np.bincount(places, _read(requests["counts"])).astype(np.int64), places, offsets
+
+
+def _answer_cells(requests: pa.Table, plan: _Plan) -> pa.Table:
+    """Total the cells of one shard, test its contexts, and reply to each block in the order it asked."""
+    numbers, context_offsets = _from_gaps(requests["contexts"])
+    numbers, asked = np.unique(numbers, return_inverse=True)
+    counts = _placed(_read(requests["context_counts"]), asked, len(numbers))
+    suffix_counts = _placed(_read(requests["suffix_counts"]), asked, len(numbers))
+    contexts, totals, places, offsets = _total_cells(requests, asked)
+    gains = _gains(requests, contexts, totals, places, (suffix_counts - 1) / (counts - 1), plan)
+    is_spread, is_frequent = plan.is_spread(counts), plan.is_frequent(totals)
+    choices = _choose(gains, plan.settings.min_divergence) * ~is_spread
+
+    cell_numbers, is_named = requests["shard"][0].as_py() << 32 | np.cumsum(is_frequent), is_frequent[places]
+    replies = {
+        "totals": to_messages(totals[places], offsets),
+        "numbers": _to_gaps(cell_numbers[places[is_named]], offsets_of(is_named)[offsets]),
+        "choices": to_messages(choices[asked], context_offsets),
+    }
+    sizes = {"n_candidates": [np.count_nonzero(~is_spread)], "n_kept": [np.count_nonzero(choices)]}
+    evidence = {"context": numbers[is_spread], **dict(zip(_GAINS, gains[:, is_spread], strict=True))}
+    return _findings(requests, replies, sizes, evidence)
 
 
-def _score(rows: pa.Table, replies: pa.Table, levels: Sequence[Level], n_words: int, smoothing: float) -> pa.Table:
-    block = _Block(rows, 0)
-    replies = replies.sort_by("shard")
+def _score(rows: pa.Table, replies: pa.Table, levels: Sequence[Level], n_words: int, plan: _Plan) -> pa.Table:
+    block, smoothing = _Block(rows, 0), plan.settings.smoothing
+    walk = _Walk(block, replies, plan)
+    probability = ((walk.totals + smoothing) / (plan.n_train + smoothing * (n_words + 1)))[block.tokens]
+    n_known = np.add.reduceat((walk.totals > 0)[block.tokens], block.firsts, dtype=np.int64)
+    base_score = np.add.reduceat(np.log10(probability), block.firsts)
     context_length = np.zeros(len(block.tokens), np.int8)
-    for depth, (level, (positions, cells)) in enumerate(zip(levels, block.walk(levels), strict=True)):
-        if not len(cells):
+    for level in levels:
+        if not walk.descend():
             break
-        totals, _ = from_messages(replies["totals"].filter(pc.equal(replies["depth"], depth)))
-        counts = totals[_distinct_keys(cells)[1]]
-        if depth == 0:
-            probability = (counts + smoothing) / (level.counts[0] + smoothing * (n_words + 1))
-            n_known = np.add.reduceat(counts > 0, block.firsts, dtype=np.int64)
-            base_score = np.add.reduceat(np.log10(probability), block.firsts)
-        else:
-            contexts = _contexts(cells)
-            weights = level.weights[contexts]
-            probability[positions] += weights * (counts / level.counts[contexts] - probability[positions])
-            context_length[positions[weights > 0]] = depth
+        walk.receive()
+        weights = np.repeat(_WEIGHT_OF_CHOICE[_read(walk.reply("choices"))], np.diff(_runs(walk.shards, walk.contexts)))
+        is_spread = plan.is_spread(walk.context_counts)
+        weights[is_spread] = level.spread_weights[find(level.spread_contexts, walk.contexts[is_spread])]
+        positions, weights = walk.positions, weights[walk.places]
+        probability[positions] += weights * ((walk.totals / walk.context_counts)[walk.places] - probability[positions])
+        context_length[positions[weights > 0]] = walk.depth
     return pa.table(
         {
             "doc_id": rows["doc_ids"][0].values,
@@ -251,31 +386,49 @@ def _score(rows: pa.Table, replies: pa.Table, levels: Sequence[Level], n_words:
     )
 
 
-def _count_level(blocks: DataFrame, levels: Sequence[Level], n_shards: int, min_count: int) -> DataFrame:
-    """The `_FINDINGS` of all shards on the cells of the deepest level."""
-    ask = partial(_ask, levels=levels, n_shards=n_shards)
-    shards = blocks.drop("doc_ids").mapInArrow(ask, from_arrow_schema(_REQUESTS)).groupBy("shard")
-    return stage(shards.applyInArrow(lambda rows: _answer(rows, levels, min_count), from_arrow_schema(_FINDINGS)))
+def _stage_and_release(frame: DataFrame) -> DataFrame:
+    """Stage a DataFrame and have Spark drop its shuffle files at once, so that those of the levels do not add up."""
+    conf = frame.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP_SETTING)
+    conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return stage(frame)
+    finally:
+        conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def _tested(level: Level, findings: DataFrame, min_divergence: float) -> Level:
-    """Give each context the weight under which it diverges most, or prune it."""
-    summed = findings.where(F.col("context").isNotNull()).groupBy("context").sum(*_GAINS).toArrow()
-    contexts, *gains = (column.to_numpy() for column in summed.columns)
-    weights = np.zeros(len(level.cells))
-    weights[contexts] = np.take(WEIGHTS, np.argmax(gains, axis=0)) * (np.max(gains, axis=0) >= min_divergence)
-    return replace(level, weights=weights)
+def _replies(findings: DataFrame, depth: int) -> DataFrame:
+    replies = findings.where(F.col("block").isNotNull())
+    return replies.select("block", "shard", "totals", "numbers", "choices", F.lit(depth).alias("depth"))
+
+
+def _with_replies(blocks: DataFrame, replies: DataFrame) -> PandasCogroupedOps:
+    return blocks.drop("hashes").groupBy("block").cogroup(replies.groupBy("block"))
+
 
+def _count_words(blocks: DataFrame, n_shards: int) -> DataFrame:
+    """The `_FINDINGS` of all shards on the root."""
+    ask = partial(_ask_words, n_shards=n_shards)
+    shards = blocks.drop("doc_ids").mapInArrow(ask, from_arrow_schema(_WORD_REQUESTS)).groupBy("shard")
+    findings = shards.applyInArrow(lambda rows: _answer_words(rows, n_shards), from_arrow_schema(_FINDINGS))
+    return _stage_and_release(findings)
 
-def _next_level(levels: Sequence[Level], findings: DataFrame) -> Level:
-    frequent = findings.where(F.col("cell").isNotNull()).select("cell", "count").toArrow().sort_by("cell")
-    cells, level = frequent["cell"].to_numpy().view(np.uint64), levels[-1]
-    if len(levels) == 1:
-        suffixes = np.zeros(len(cells), np.int32)
-        cells = _cells(suffixes, cells)
-    else:
-        suffixes = find(level.cells, _cells(level.suffixes[_contexts(cells)], cells))
-    return Level(cells, frequent["count"].to_numpy(), suffixes, np.zeros(len(cells)))
+
+def _count_level(blocks: DataFrame, replies: DataFrame, depth: int, plan: _Plan) -> DataFrame:
+    """The `_FINDINGS` of all shards on the contexts of `depth` tokens, given their replies on the shorter ones."""
+    answered = _with_replies(blocks.drop("doc_ids"), replies.drop("choices"))
+    schema = from_arrow_schema(_CELL_REQUESTS)
+    shards = answered.applyInArrow(lambda rows, own: _ask_cells(rows, own, depth, plan), schema).groupBy("shard")
+    return _stage_and_release(shards.applyInArrow(lambda rows: _answer_cells(rows, plan), from_arrow_schema(_FINDINGS)))
+
+
+def _tested(findings: DataFrame, min_divergence: float) -> Level:
+    """Test the spread contexts on the evidence of all shards, and count them with the others."""
+    summed = findings.where(F.col("context").isNotNull()).groupBy("context").sum(*_GAINS).toArrow()
+    contexts, *gains = (column.to_numpy() for column in summed.columns)
+    weights = _WEIGHT_OF_CHOICE[_choose(np.array(gains), min_divergence)]
+    n_candidates, n_kept = (total or 0 for total in findings.agg(F.sum("n_candidates"), F.sum("n_kept")).first())
+    return Level(n_candidates + len(contexts), n_kept + int(np.count_nonzero(weights)), contexts, weights)
 
 
 def score_with_suffix_tree(
@@ -299,21 +452,19 @@ def score_with_suffix_tree(
     n_tokens, n_train = (total or 0 for total in totals)
     # A shard gets about as many cells as a block, at six bytes a word, has tokens.
     n_shards = 1 + 6 * n_tokens // settings.block_bytes
-    min_count = max(settings.min_context_count, ceil(settings.min_context_share * n_train))
+    plan = _Plan(settings, n_train, n_shards)
 
-    levels = (Level(np.zeros(1, np.uint64), np.array([n_train]), np.zeros(1, np.int32), np.ones(1)),)
-    findings = _count_level(blocks, levels, n_shards, min_count)
-    n_words = findings.agg(F.sum("n_cells")).first()[0] or 0
-    replies = findings.withColumn("depth", F.lit(0))
+    findings = _count_words(blocks, n_shards)
+    n_words = findings.agg(F.sum("n_words")).first()[0] or 0
+    levels, replies = [], _replies(findings, 0)
     for depth in range(1, settings.max_depth + 1):
-        candidates = _next_level(levels, findings)
-        if not len(candidates.cells):
+        findings = _count_level(blocks, replies, depth, plan)
+        level = _tested(findings, settings.min_divergence)
+        if not level.n_candidates:
             break
-        findings = _count_level(blocks, (*levels, candidates), n_shards, min_count)
-        levels = (*levels, _tested(candidates, findings, settings.min_divergence))
-        replies = replies.union(findings.withColumn("depth", F.lit(depth)))
+        levels.append(level)
+        replies = replies.union(_replies(findings, depth))
 
-    replies = replies.where(F.col("block").isNotNull()).select("block", "depth", "shard", "totals")
-    answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
-    scores = answered.applyInArrow(lambda rows, own: _score(rows, own, levels, n_words, settings.smoothing), _SCORES)
+    answered = _with_replies(blocks, replies)
+    scores = answered.applyInArrow(lambda rows, own: _score(rows, own, levels, n_words, plan), _SCORES)
     return TreeScores(scores, levels, n_train, n_words)

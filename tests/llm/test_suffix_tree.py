@@ -33,7 +33,7 @@ def brute_force(rows, is_held_out, settings):
             for context in contexts:
                 after[context][token] += 1
     totals = {context: counts.total() for context, counts in after.items()}
-    min_count = max(settings.min_context_count, math.ceil(settings.min_context_share * totals[()]))
+    min_count = settings.min_context_count
 
     def gain(context, weight):
         suffix, total = context[1:], 0.0
@@ -77,11 +77,11 @@ def rows():
 @pytest.mark.parametrize("block_bytes", [2**24, 6000])
 def test_scores_match_brute_force_however_the_work_is_cut(spark, rows, block_bytes):
     rows = [*rows, *document_rows(["p q r s t p q r u"] * 40, 500), *odd_rows()]
-    settings = replace(TreeSettings(), min_context_share=2e-4, block_bytes=block_bytes)
+    settings = replace(TreeSettings(), block_bytes=block_bytes)
     expected, tree = brute_force(rows, lambda doc_id: doc_id is not None and doc_id % 10 == 0, settings)
     scored = score_with_suffix_tree(corpus(spark, rows), F.col("doc_id") % 10 == 0, settings)
     assert_same_rows(scored.scores, expected)
-    assert sum((level.weights > 0).sum() for level in scored.levels[1:]) == len(tree)
+    assert sum(level.n_kept for level in scored.levels) == len(tree)
 
 
 def test_contexts_are_only_as_long_as_the_source_needs(rows):
@@ -95,9 +95,17 @@ def test_without_training_text_all_scores_are_zero(spark):
     assert sorted(tuples(scored.scores)) == [(0, True, 3, 0, 0.0, 0.0, 0.0), (1, True, 1, 0, 0.0, 0.0, 0.0)]
 
 
-def test_the_number_of_contexts_must_be_bounded():
-    with pytest.raises(ValueError, match="min_context_share"):
-        TreeSettings(min_context_share=0)
+def test_a_rare_context_is_kept_however_large_the_corpus(spark):
+    rows = document_rows([*["p q r s"] * 6, *["a " * 10_000] * 60])
+    expected, tree = brute_force(rows, lambda doc_id: doc_id == 0, TreeSettings())
+    scored = score_with_suffix_tree(corpus(spark, rows), F.col("doc_id") == 0)
+    assert (b"p",) in tree
+    assert_same_rows(scored.scores, expected)
+
+
+def test_a_context_must_be_seen_twice_to_be_tested():
+    with pytest.raises(ValueError, match="min_context_count"):
+        TreeSettings(min_context_count=1)
 
 
 @given(st.lists(st.lists(st.integers(0, 2**64 - 1) | st.sampled_from([127, 128, 2**63]), max_size=5), max_size=5))
