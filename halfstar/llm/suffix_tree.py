@@ -307,16 +307,15 @@ def _ask_cells(rows: pa.Table, replies: pa.Table, depth: int, plan: _Plan) -> pa
 
 
 def _gains(
-    requests: pa.Table, contexts: np.ndarray, totals: np.ndarray, places: np.ndarray, scales: np.ndarray, plan: _Plan
+    requests: pa.Table, contexts: np.ndarray, totals: np.ndarray, places: np.ndarray, scales: np.ndarray
 ) -> np.ndarray:
     """What a shard's cells add to count(s) * divergence(s) of their contexts, under each of the `WEIGHTS`.
 
     Every occurrence is judged by the counts without it, or else any sparse context would seem to
-    diverge. A count after the suffix is taken to be at least `min_context_count`.
+    diverge. A cell seen once thus has a ratio of 0 to its suffix, which smoothing keeps above 0.
     """
     after_suffix = _placed(_read(requests["after_suffix"]), places, len(totals))
-    after_suffix = np.maximum(after_suffix, plan.settings.min_context_count)
-    excess = np.maximum(totals - 1, 0) / (after_suffix - 1) * scales[contexts] - 1
+    excess = np.divide(totals - 1, after_suffix - 1, out=np.zeros(len(totals)), where=totals > 1) * scales[contexts] - 1
     return np.array([np.bincount(contexts, totals * np.log1p(weight * excess)) for weight in WEIGHTS])
 
 
@@ -341,7 +340,7 @@ def _answer_cells(requests: pa.Table, plan: _Plan) -> pa.Table:
     counts = _placed(_read(requests["context_counts"]), asked, len(numbers))
     suffix_counts = _placed(_read(requests["suffix_counts"]), asked, len(numbers))
     contexts, totals, places, offsets = _total_cells(requests, asked)
-    gains = _gains(requests, contexts, totals, places, (suffix_counts - 1) / (counts - 1), plan)
+    gains = _gains(requests, contexts, totals, places, (suffix_counts - 1) / (counts - 1))
     is_spread, is_frequent = plan.is_spread(counts), plan.is_frequent(totals)
     choices = _choose(gains, plan.settings.min_divergence) * ~is_spread
 

@@ -38,8 +38,9 @@ def brute_force(rows, is_held_out, settings):
     def gain(context, weight):
         suffix, total = context[1:], 0.0
         for token, n in after[context].items():
-            under_suffix = (max(after[suffix][token], min_count) - 1) / (totals[suffix] - 1)
-            total += n * math.log(1 - weight + weight * (n - 1) / (totals[context] - 1) / under_suffix)
+            under_suffix = (after[suffix][token] - 1) / (totals[suffix] - 1)
+            ratio = (n - 1) / (totals[context] - 1) / under_suffix if n > 1 else 0
+            total += n * math.log(1 - weight + weight * ratio)
         return total
 
     tree = {}
@@ -103,6 +104,14 @@ def test_a_rare_context_is_kept_however_large_the_corpus(spark):
     assert_same_rows(scored.scores, expected)
 
 
+def test_a_context_that_predicts_rare_words_is_judged_by_their_true_counts(spark):
+    rows = document_rows([*["a b x", "a b y", "a b z"] * 2, *["c b d"] * 14])
+    expected, tree = brute_force(rows, lambda doc_id: False, TreeSettings())
+    scored = score_with_suffix_tree(corpus(spark, rows), F.lit(False))
+    assert (b"a", b"b") in tree
+    assert_same_rows(scored.scores, expected)
+
+
 def test_a_context_must_be_seen_twice_to_be_tested():
     with pytest.raises(ValueError, match="min_context_count"):
         TreeSettings(min_context_count=1)
