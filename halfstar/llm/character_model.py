@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import Words, as_numpy, offsets_of, text_slices
 from halfstar.llm.corpus import texts_for_python
-from halfstar.sources.scratch import stage
 
 ORDER = 4
 # Stands for every non-letter. The model starts afresh after it.
@@ -51,7 +50,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """Counts of n-grams over the symbols `BOUNDARY`, then the `alphabet`, then one for all other letters."""
+    """Counts of n-grams over the symbols `BOUNDARY`, then the `alphabet`, then one for letters never seen."""
 
     alphabet: np.ndarray
     grams: np.ndarray
@@ -68,36 +67,66 @@ class CharacterModel:
         symbols[self.alphabet] = 1 + np.arange(len(self.alphabet))
         return symbols
 
-    def log_probabilities(self) -> np.ndarray:
-        """Log probabilities by history and next symbol, interpolated with shorter histories (Witten-Bell).
+    def log_probabilities(self) -> "LogProbabilities":
+        """Log probabilities by history and next symbol."""
+        return LogProbabilities(self)
 
-        A history is its symbols read as the digits of a number. A boundary after a boundary is free.
-        """
-        n = self.n_symbols
-        table = np.full(n, 1 / n, np.float32)
+
+class _SparseTable:
+    """Values by sorted key, and a default for all other keys."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, default: float) -> None:
+        self._keys = np.append(keys, np.iinfo(np.int64).max)
+        self._values = np.append(values, default).astype(np.float32)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(self._keys, keys)
+        return self._values[np.where(self._keys[places] == keys, places, -1)]
+
+
+class LogProbabilities:
+    """A table by `[history, symbol]`, interpolated with shorter histories (Witten-Bell).
+
+    A history is its symbols read as the digits of a number. A boundary after a boundary is free. Only
+    the n-grams that were seen are stored, with the share that each history leaves to the shorter one.
+    """
+
+    def __init__(self, model: CharacterModel) -> None:
+        n = model.n_symbols
+        self.shape, self._orders = (n ** (ORDER - 1), n), []
+        shorter, probabilities = np.zeros(1, np.int64), np.array([1 / n])
         for order in range(1, ORDER + 1):
-            counts = np.zeros((n,) * order, np.float32)
-            cells, places = np.unique(np.ravel_multi_index(self.grams[-order:], counts.shape), return_inverse=True)
-            counts.flat[cells] = np.bincount(places, self.counts)
-            variety = np.maximum(np.count_nonzero(counts, axis=-1, keepdims=True), 1).astype(np.float32)
-            counts += variety * table
-            table = np.divide(counts, counts.sum(axis=-1, keepdims=True), out=counts)
-        table = np.log(table, out=table).reshape(-1, n)
-        table[:, -1] = _UNKNOWN_LOG_PROBABILITY
-        table[0, BOUNDARY] = 0
-        return table
-
-
-def learn_characters(documents: DataFrame, max_letters: int = 46) -> CharacterModel:
-    """Count the n-grams of all texts in lower case. The alphabet bounds the model's size, whatever the corpus."""
+            grams, places = np.unique(np.ravel_multi_index(model.grams[-order:], (n,) * order), return_inverse=True)
+            counts = np.bincount(places, model.counts)
+            histories, owners, variety = np.unique(grams // n, return_inverse=True, return_counts=True)
+            totals = np.bincount(owners, counts) + variety
+            under_shorter = probabilities[np.searchsorted(shorter, grams % n ** (order - 1))]
+            shorter, probabilities = grams, (counts + variety[owners] * under_shorter) / totals[owners]
+            seen = _SparseTable(grams, np.log(probabilities), np.nan)
+            self._orders.append((n**order, seen, _SparseTable(histories, np.log(variety / totals), 0)))
+
+    def __getitem__(self, index: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        (histories, symbols), n = index, self.shape[1]
+        grams, places = np.unique(np.asarray(histories, np.int64) * n + symbols, return_inverse=True)
+        logs, unseen = np.zeros(len(grams), np.float32), np.arange(len(grams))
+        for n_grams, seen, left_over in reversed(self._orders):
+            ends = grams[unseen] % n_grams
+            found = seen[ends]
+            is_missing = np.isnan(found)
+            found[is_missing] = left_over[ends[is_missing] // n]
+            logs[unseen] += found
+            unseen = unseen[is_missing]
+        logs[unseen] -= np.log(n)
+        logs[grams % n == n - 1] = _UNKNOWN_LOG_PROBABILITY
+        logs[grams == BOUNDARY] = 0
+        return logs[places]
+
+
+def learn_characters(documents: DataFrame) -> CharacterModel:
+    """Count the n-grams of all texts in lower case. The model's size follows the number of distinct ones."""
     counted = texts_for_python(documents).mapInArrow(_count_grams, "gram bigint, n bigint")
-    chars = [F.shiftrightunsigned("gram", 16 * place).bitwiseAND(0xFFFF) for place in reversed(range(ORDER))]
-    totals = stage(counted.groupBy("gram").agg(F.sum("n").alias("n")))
-    letters = totals.groupBy(chars[-1].alias("letter")).agg(F.sum("n").alias("n")).where(F.col("letter") != BOUNDARY)
-    alphabet = sorted(row.letter for row in letters.orderBy(F.desc("n"), "letter").limit(max_letters).collect())
-
-    for char in chars:
-        totals = totals.where(char.isin(BOUNDARY, *alphabet))
-    *columns, counts = (column.to_numpy() for column in totals.select(*chars, "n").toArrow().columns)
-    grams = np.searchsorted([BOUNDARY, *alphabet], columns).astype(np.uint8)
-    return CharacterModel(np.array(alphabet, np.int32), grams, counts)
+    packed, counts = (column.to_numpy() for column in counted.groupBy("gram").sum("n").toArrow().columns)
+    chars = np.array([(packed >> 16 * place).astype(np.uint16) for place in reversed(range(ORDER))])
+    alphabet = np.setdiff1d(chars[-1], [BOUNDARY]).astype(np.int32)
+    grams = np.searchsorted(np.append(BOUNDARY, alphabet), chars).astype(np.min_scalar_type(len(alphabet)))
+    return CharacterModel(alphabet, grams, counts)

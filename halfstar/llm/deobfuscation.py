@@ -166,12 +166,12 @@ class Decoder:
             extended = (before * n_symbols + symbol) % n_histories * (symbol != BOUNDARY)
             histories = np.where(dropped, before, extended) * ~is_last[positions]
 
-            states = positions * n_histories + histories
-            order = np.argsort(states, kind="stable")
-            firsts = starts_run(states[order])
+            # With a large alphabet, a position and a history do not fit into one 64-bit number.
+            order = np.lexsort((histories, positions))
+            firsts = starts_run(positions[order], histories[order])
             highest = np.maximum.reduceat(scores[order], np.flatnonzero(firsts))
             best = order[scores[order] == highest[np.cumsum(firsts) - 1]]
-            best = best[starts_run(states[best])]
+            best = best[starts_run(positions[best], histories[best])]
             positions, histories, scores = positions[best], histories[best], scores[best]
             trail.append(np.array([positions, readings[best], parents[best]], np.int32))
             alive = np.flatnonzero(~is_last[positions])

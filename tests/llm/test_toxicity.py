@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from halfstar.llm.character_model import BOUNDARY, code_points
+from halfstar.llm.character_model import BOUNDARY, code_points, learn_characters
 from halfstar.llm.corpus import SCHEMAS
 from halfstar.llm.deobfuscation import Decoder, restored_text
 from halfstar.llm.toxicity import learn_toxicity
@@ -84,6 +84,18 @@ def test_disguises_are_undone(spark, model):
     assert restored == [f"the {word} there" for word in DISGUISES.values()]
 
 
+def test_words_of_a_rarer_script_are_restored_beside_thousands_of_commoner_letters(spark):
+    # Made up for the test: runs of consecutive ideographs, and a disguised Russian word.
+    ideographs = " ".join("".join(map(chr, range(first, first + 4))) for first in range(0x4E00, 0x4E00 + 20_000, 4))
+    texts = [*[ideographs] * 12, *["дурак"] * 10]
+    characters = learn_characters(corpus(spark, document_rows(texts)))
+    decoder = Decoder(characters)
+    assert decoder.restore_words(pa.array(["дуурак", "ду-рак", "д.у.р.а.к"])).to_pylist() == ["дурак"] * 3
+    assert set(map(chr, characters.alphabet)) == set("".join(texts)) - {" "}
+    after_first = decoder.log_probabilities[decoder.symbols[ord("д")], np.arange(characters.n_symbols - 1)]
+    assert np.exp(after_first).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_plain_text_stays_as_it_is(spark, model):
     texts = [prose(random.Random(5), 300), "in 2011, he-ing (there) $100 the$$$ an!", "語語 😀😀", ""]
     assert column(spark, [*texts, None], restored_text(model.characters)) == [*texts, ""]
