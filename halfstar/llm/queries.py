@@ -1,15 +1,30 @@
-"""Ready-made reports on a stored corpus, at the default parameters. Each takes `(spark, data_dir)`."""
+"""Ready-made reports on a corpus, at the default parameters.
 
-from pyspark.sql import DataFrame, SparkSession
+Most take `(spark, data_dir)` and read a stored corpus. The others take their tables as DataFrames.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.byte_bpe import ByteBpe
 from halfstar.llm.chosen_path import join_similar
+from halfstar.llm.collocations import top_collocations
 from halfstar.llm.corpus import in_fold, read_corpus_table
 from halfstar.llm.decontamination import find_contamination
 from halfstar.llm.language import learn_languages
 from halfstar.llm.mixing import mix_sources, repeating_weights
+from halfstar.llm.periodic_runs import collapse_periodic_runs
 from halfstar.llm.quality import MEASURES, judge_quality
-from halfstar.llm.settings import END_OF_DOCUMENT, MIX_BUDGET, MIX_MAX_REPEATS, MIX_WEIGHTS, TOKENIZER_FILE, TOXIC_SCORE
+from halfstar.llm.settings import (
+    BYTE_BPE_FILE,
+    COLLOCATIONS_PER_LANGUAGE,
+    END_OF_DOCUMENT,
+    MIX_BUDGET,
+    MIX_MAX_REPEATS,
+    MIX_WEIGHTS,
+    TOKENIZER_FILE,
+    TOXIC_SCORE,
+)
 from halfstar.llm.suffix_tree import score_with_suffix_tree
 from halfstar.llm.token_store import TokenStore
 from halfstar.llm.tokenizing import Vocabulary
@@ -87,3 +102,41 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """Per document its number of periodic runs, the one with most repeats, and digests of the runs and kept words.
+
+    Of runs with equally many repeats the first is shown. `exponent_milli` is its repeats in thousandths.
+    """
+
+    def more_repeated(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    # Single spaces are passed over, which spares nearly all replacements.
+    kept_words = F.trim(F.regexp_replace("collapsed", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    collapsed = collapse_periodic_runs(documents)
+    return collapsed.withColumn("top", F.aggregate("runs", F.get("runs", 0), more_repeated)).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(kept_words, 256).alias("collapsed_sha256"),
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document and decode it again. Gives its number of tokens, and digests of the ids and the text."""
+    tokenizer = ByteBpe.load(BYTE_BPE_FILE)
+    decoded = tokenizer.decode(tokenizer.encode(_documents(spark, data_dir), packed=True))
+    digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    return decoded.select("doc_id", "n_tokens", *digests, "n_merged")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of each language: a phrase occurs `a` times in `n` words, its parts `l` and `r`."""
+    best = top_collocations(_documents(spark, data_dir), COLLOCATIONS_PER_LANGUAGE)
+    named = best.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"})
+    return named.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

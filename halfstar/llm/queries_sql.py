@@ -57,3 +57,47 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_found, 0) AS n_hit, coalesce(le
     sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM split LEFT JOIN hits USING (n)
 """
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_LOWER}, '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+),
+split AS MATERIALIZED (
+    SELECT row_number() OVER () AS piece_no, lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces
+),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM split GROUP BY lang),
+positions AS (SELECT piece_no, lang, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM split),
+ahead AS (
+    SELECT lang, list(word) OVER (PARTITION BY piece_no ORDER BY i ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS words
+    FROM positions
+),
+frequent AS MATERIALIZED (
+    SELECT lang, words[1:width] AS phrase, count(*) AS f
+    FROM ahead JOIN range(1, 6) AS widths(width) ON width <= len(words) GROUP BY ALL HAVING f >= 100
+),
+inner_parts AS (
+    SELECT lang, phrase[i:j] AS part, f
+    FROM frequent, range(1, 6) AS firsts(i), range(1, 6) AS lasts(j)
+    WHERE i < j AND j <= len(phrase) AND j - i + 1 < len(phrase)
+),
+free AS (
+    SELECT own.* FROM frequent AS own
+    ANTI JOIN inner_parts AS longer ON (own.lang, own.phrase) = (longer.lang, longer.part) AND longer.f >= own.f
+),
+cuts AS (
+    SELECT lang, phrase, f AS a, k, phrase[1:k] AS head, phrase[k + 1:] AS tail
+    FROM free JOIN range(1, 5) AS places(k) ON k < len(phrase)
+),
+weakest AS (
+    SELECT cuts.lang, array_to_string(cuts.phrase, ' ') AS joined, a, heads.f AS l, tails.f AS r, n,
+        ((1000::HUGEINT * a * n) // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts JOIN totals ON cuts.lang = totals.lang
+    JOIN frequent AS heads ON (cuts.lang, head) = (heads.lang, heads.phrase)
+    JOIN frequent AS tails ON (cuts.lang, tail) = (tails.lang, tails.phrase)
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, joined) AS rank,
+    joined AS phrase, a, l, r, n, score
+FROM weakest QUALIFY rank <= 2000
+"""

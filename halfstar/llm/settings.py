@@ -10,3 +10,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
 TOXIC_SCORE = 0.7
+
+# The tokenizer of the encoding and decoding report.
+BYTE_BPE_FILE = "byte_bpe_50k.json"
+
+COLLOCATIONS_PER_LANGUAGE = 2000

@@ -82,6 +82,13 @@ class Pieces:
         return ids, offsets_of(run_sums(self.n_tokens, self.offsets))
 
 
+def read_definition(file_name: str, folder: str | None = None) -> str:
+    """A JSON file of the `tokenizers` library, by default from the folder in `TOKENIZER_DIR`."""
+    if folder is None and FOLDER_VARIABLE not in os.environ:
+        raise ValueError(f"give the folder of {file_name}, or set {FOLDER_VARIABLE}")
+    return Path(folder or os.environ[FOLDER_VARIABLE], file_name).read_text(encoding="utf-8")
+
+
 def _open_tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -176,9 +183,7 @@ class Vocabulary:
 
         A tokenizer whose tokens can span the cuts between pieces is refused.
         """
-        if folder is None and FOLDER_VARIABLE not in os.environ:
-            raise ValueError(f"give the folder of {file_name}, or set {FOLDER_VARIABLE}")
-        definition = Path(folder or os.environ[FOLDER_VARIABLE], file_name).read_text(encoding="utf-8")
+        definition = read_definition(file_name, folder)
         tokenizer = _open_tokenizer(definition)
         spelling = _word_spelling(tokenizer)
         probe = " ".join([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])

@@ -21,6 +21,7 @@ SYLLABLES = {
 CLASHING = (
     "row", "text_key", "row_key", "size", "score", "host", "copies", "words", "count", "bucket", "class_id",
     "n_links", "held_out", "edits", "n_tokens", "start", "span", "toxic", "stride", "path", "kept", "a.b",
+    "runs", "ids", "phrase", "group", "rank", "family", "slack",
 )
 
 ODD_TEXTS = [

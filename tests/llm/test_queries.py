@@ -19,6 +19,7 @@ COLUMNS = {
     queries.token_store_checksums: "start:bigint n_tokens:bigint ids_crc32:bigint",
     queries.near_duplicate_classes: "class_id:bigint n_links:bigint",
     queries.benchmark_overlap: "n_words:bigint n_hit:bigint n_items:bigint items_sha256:string contaminated:boolean",
+    queries.bpe_round_trip: "n_tokens:bigint ids_sha256:string decoded_sha256:string",
 }
 
 STATED_IN_SQL = {
