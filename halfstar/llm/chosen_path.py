@@ -8,9 +8,8 @@ buckets are compared by brute force, and large ones split again. Runs are repeat
 at the threshold, which follows from this branching process, reaches its target.
 
 Pairs whose sketches agree are then compared exactly, so no link is false. Exact copies count as one
-text, and close near copies form cliques, whose links are counted without being compared or listed.
-Looser ones must be compared pair by pair, but that work is spread in tiles and blocks, and pairs
-travel as lists of keys, never as rows.
+text. A large group of near copies leaves the recursion after the first splits, as a family
+(`families.py`), and is linked from how each member differs from its centre (`family_links.py`).
 """
 
 from bisect import bisect_left
@@ -19,15 +18,17 @@ from functools import partial, reduce
 from math import ceil, comb, log
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.llm import shingles
-from halfstar.llm.cliques import find_cliques
 from halfstar.llm.components import connected_components
 from halfstar.llm.corpus import packed, text_key, texts_for_python, whole_text
+from halfstar.llm.families import take_out_families
+from halfstar.llm.family_links import FamilyLinks, link_families
 from halfstar.llm.shingles import SKETCH_TOKENS, TOKEN_BYTES
+from halfstar.llm.tiles import in_tiles
 from halfstar.operators.joins import Keyed, lookup
 from halfstar.sources.scratch import stage, stage_result
 
@@ -35,6 +36,8 @@ from halfstar.sources.scratch import stage, stage_result
 _BACKGROUND_SIMILARITY = 0.15
 # The share of the tolerated misses that the comparison of sketches may cause.
 _SKETCH_MISS_SHARE = 0.1
+# The more texts there are, the more of them share one token by chance. Few share two.
+_SPLITS_PER_SHUFFLE = 2
 _PAIRS_WORTH_A_BLOCK = 2_000_000
 _TALLY = ("text_key", "neighbour", "n_linked")
 
@@ -44,8 +47,9 @@ class JoinSettings:
     """What counts as similar, how surely it is found, and how the work is cut up.
 
     A pair right at `threshold` is found with probability `target_recall` or more, and closer pairs
-    more surely. Buckets up to `brute_force_size` are not split. Tasks compare `tile_size` sketches
-    with as many others, and hold the shingles of `block_bytes` of text.
+    more surely. Buckets up to `brute_force_size` are not split, and it takes `family_size` near copies
+    in a bucket to found a family. Tasks compare `tile_size` sketches with as many others, and hold the
+    shingles of `block_bytes` of text.
     """
 
     threshold: float = 0.8
@@ -55,6 +59,7 @@ class JoinSettings:
     brute_force_size: int = 200
     tile_size: int = 400
     block_bytes: int = 8 * 2**20
+    family_size: int = 40
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.target_recall < 1 and self.shingle_words >= 1):
@@ -93,32 +98,39 @@ class SimilarityJoin:
     """The links among the rows of `corpus`, and the classes that they connect.
 
     `related` has one row per text that is linked or copied: `text_key`, `class_key` (the key of the
-    class's first text), `class_id` and `n_links`.
+    class's first text), `class_id` and, if links were counted, `n_links`. `leaves` has a row for each text
+    in each bucket that was brute-forced, and `candidates` the `partners` that each was then compared with.
     """
 
     corpus: DataFrame
     texts: DataFrame
+    leaves: DataFrame
+    candidates: DataFrame
+    in_families: FamilyLinks
     verdicts: DataFrame
-    clique_members: DataFrame
     related: DataFrame
 
     def classes(self) -> DataFrame:
-        """Per input row `doc_id`, `class_id`, the smallest id in its class, and `n_links`.
+        """Per input row `doc_id`, `class_id`, the smallest id in its class, and `n_links` if links were counted.
 
         `n_links` counts the other rows that are similar to this one, exact copies included.
         """
         rows = lookup(self.corpus.select("doc_id", text_key()), Keyed(self.related, "text_key"))
-        class_id = F.coalesce("class_id", "doc_id").alias("class_id")
-        return rows.select("doc_id", class_id, F.zeroifnull("n_links").alias("n_links"))
+        counts = [F.zeroifnull("n_links").alias("n_links")] if "n_links" in rows.columns else []
+        return rows.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), *counts)
 
-    def cliques(self) -> DataFrame:
-        """`doc_id` and `clique` of the different texts, each by its smallest id, that are all similar to each other."""
-        return self.clique_members.select("doc_id", "clique")
+    def families(self) -> DataFrame:
+        """`doc_id`, `family` and `slack` of the different texts in large groups, each by its smallest id.
+
+        Two texts of one family whose slacks add up to zero or more are similar.
+        """
+        members = self.in_families.members.select("text_key", "family", "slack")
+        return self.texts.join(members.hint("merge"), "text_key").select("doc_id", "family", "slack")
 
     def links(self) -> DataFrame:
         """`left_id`, `right_id` and `similarity` once per similar pair of different texts, each by its smallest id.
 
-        Pairs within one of the `cliques` are implied and not listed.
+        Pairs that `families` implies are not listed.
         """
         if "partners" not in self.verdicts.columns:
             raise ValueError("join with keep_links=True to list the links")
@@ -136,69 +148,60 @@ class SimilarityJoin:
         return rows.where(F.col("class_key").isNull()).select("row.*").union(firsts.select("row.*"))
 
 
-def _split(rows: DataFrame, settings: JoinSettings) -> DataFrame:
+def _split(rows: DataFrame, settings: JoinSettings, n_splits: int) -> DataFrame:
     """Send each text down the branches that its bucket samples, into the child for its token there."""
     chance = F.pmod(F.xxhash64("bucket", F.lit(settings.seed)), F.lit(2**20)) / 2**20
     branch = F.explode(F.sequence(F.lit(1), F.floor(chance + 1 / settings.threshold).cast("int")))
     slot = F.pmod(F.xxhash64("bucket", F.lit(settings.seed), "branch"), F.lit(SKETCH_TOKENS)).cast("int")
     child = F.xxhash64("bucket", "branch", F.substring("sketch", slot * TOKEN_BYTES + 1, TOKEN_BYTES))
-    return rows.withColumn("branch", branch).select(child.alias("bucket"), "text_key", "sketch")
+    for _ in range(n_splits):
+        rows = rows.withColumn("branch", branch).withColumn("bucket", child)
+    return rows.drop("branch", "count")
+
+
+def _party() -> Column:
+    """Texts of one party need not meet in a bucket. A text without a family is a party of its own."""
+    return F.coalesce("family", "text_key")
 
 
-def _in_company(rows: DataFrame) -> DataFrame:
-    """The rows that are not alone in their bucket, with its size as `count`."""
-    sizes = stage(rows.groupBy("bucket").count().where(F.col("count") > 1))
-    return lookup(rows, Keyed(sizes, "bucket"), how="inner")
+def _in_company(rows: DataFrame, party: Column) -> DataFrame:
+    """The rows of the buckets that hold more than one party, with the bucket's size as `count`."""
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("count"), (F.min(party) < F.max(party)).alias("is_mixed"))
+    return lookup(rows, Keyed(stage(sizes.where("is_mixed").drop("is_mixed")), "bucket"), how="inner")
 
 
-def _leaf_buckets(sketches: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The buckets in which the recursion ends. All runs descend side by side."""
-    depth = settings.depth(sketches.count())
+def _first_buckets(sketches: DataFrame, settings: JoinSettings, depth: int) -> DataFrame:
+    """The buckets after the first splits of all runs. Most texts are alone by then, and need no sketch fetched."""
     roots = sketches.withColumn("bucket", F.explode(F.sequence(F.lit(1), F.lit(settings.runs_needed(depth)))))
-    # Most texts are alone after the first split, so sketches are fetched only for the others.
-    level = _in_company(_split(roots, settings).drop("sketch")).join(sketches.hint("merge"), "text_key")
+    children = _split(roots, settings, min(depth, _SPLITS_PER_SHUFFLE)).drop("sketch")
+    return _in_company(children, F.col("text_key")).join(sketches.hint("merge"), "text_key")
+
+
+def _leaf_buckets(level: DataFrame, settings: JoinSettings, depth: int) -> DataFrame:
+    """Go on from the `_first_buckets` to those in which the recursion ends. All runs descend side by side."""
     is_small, leaves = F.col("count") <= settings.brute_force_size, []
-    for _ in range(depth - 1):
+    for n_left in range(depth - _SPLITS_PER_SHUFFLE, 0, -_SPLITS_PER_SHUFFLE):
         level = stage(level)
         if level.where(~is_small).isEmpty():
             break
         leaves.append(level.where(is_small))
-        level = _in_company(_split(level.where(~is_small), settings))
+        level = _in_company(_split(level.where(~is_small), settings, min(n_left, _SPLITS_PER_SHUFFLE)), _party())
     return reduce(DataFrame.unionByName, [*leaves, level])
 
 
-def _with_cores(leaves: DataFrame) -> DataFrame:
-    """Mark as `in_core` the `n_core` texts of a leaf that need not be compared with each other there.
-
-    Texts with the same home meet at home, so other runs can skip them. At home, a clique can be skipped.
-    """
-    peers = F.when(F.col("home") == F.col("bucket"), F.col("clique")).otherwise(F.col("home"))
-    sizes = leaves.where(peers.isNotNull()).groupBy("bucket", peers.alias("core")).agg(F.count("*").alias("n_core"))
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("n_core", "core")).alias("largest"))
-    marked = lookup(leaves, Keyed(stage(largest.select("bucket", "largest.*")), "bucket"))
-    in_core = F.coalesce(peers == F.col("core"), F.lit(False))
-    return marked.withColumns({"in_core": in_core, "n_core": F.zeroifnull("n_core")})
-
-
 def _candidates(leaves: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Brute-force the leaves. Each is cut into parts, and each pair of parts that are not both core is a tile."""
-    in_core, draw, other = F.col("in_core"), F.xxhash64("text_key"), F.col("other")
-    n_inner = F.ceil(F.col("n_core") / settings.tile_size)
-    n_outer = F.ceil((F.col("count") - F.col("n_core")) / settings.tile_size)
-    own = F.when(in_core, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
-    n_others = F.when(in_core, n_outer).otherwise(n_outer + n_inner)
-    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile")
-    clique = F.coalesce("clique", "text_key").alias("clique")
+    """Brute-force the leaves, in tiles. The core of a leaf is its largest party."""
+    parties = leaves.groupBy("bucket", _party().alias("core")).agg(F.count("*").alias("n_core"))
+    largest = F.max(F.struct("n_core", "core")).alias("largest")
+    cores = parties.groupBy("bucket").agg(F.sum("n_core").alias("n_texts"), largest)
+    marked = lookup(leaves, Keyed(stage(cores.select("bucket", "n_texts", "largest.*")), "bucket"))
+    # A leaf that fits one tile is not worth parting.
+    n_core = F.when(F.col("n_texts") > settings.tile_size, F.col("n_core")).otherwise(0)
+    marked = marked.withColumn("in_core", (n_core > 0) & (_party() == F.col("core")))
+    n_parts = (F.ceil(n_texts / settings.tile_size) for n_texts in (F.col("n_texts") - n_core, n_core))
     compare = partial(shingles.compare_sketches, min_agreement=settings.min_agreement())
-    return (
-        _with_cores(leaves)
-        .where(n_outer > 0)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
-        .select(tile, F.signum(own - other).cast("int").alias("side"), "text_key", clique, "sketch")
-        .repartition("tile")
-        .sortWithinPartitions("tile", "side")
-        .mapInArrow(compare, "text_key bigint, partners array<bigint>")
-    )
+    tiles = in_tiles(marked, "bucket", *n_parts, _party().alias("family"), "sketch")
+    return tiles.mapInArrow(compare, "text_key bigint, partners array<bigint>")
 
 
 def _verify(documents: DataFrame, candidates: DataFrame, copies: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -230,15 +233,7 @@ def _verify(documents: DataFrame, candidates: DataFrame, copies: DataFrame, sett
     )
 
 
-def _clique_verdicts(members: DataFrame) -> DataFrame:
-    """Each member is linked to all the others, and one edge to the first of them keeps the clique connected."""
-    totals = members.groupBy("clique").agg(F.min("text_key").alias("neighbour"), F.sum("n_copies").alias("n_rows"))
-    n_linked = (F.col("n_rows") - F.col("n_copies")).alias("n_linked")
-    return lookup(members, Keyed(stage(totals), "clique")).select("text_key", "neighbour", n_linked)
-
-
-def _related(texts: DataFrame, compared: DataFrame, clique_members: DataFrame) -> DataFrame:
-    verdicts = compared.select(*_TALLY).union(stage(_clique_verdicts(clique_members)))
+def _related(texts: DataFrame, verdicts: DataFrame) -> DataFrame:
     n_linked = verdicts.groupBy("text_key").agg(F.sum("n_linked").alias("n_linked"))
     n_links = (F.zeroifnull("n_linked") + F.col("n_copies") - 1).alias("n_links")
     counted = texts.join(n_linked.hint("merge"), "text_key", "left").select("text_key", "doc_id", n_links)
@@ -251,15 +246,18 @@ def _related(texts: DataFrame, compared: DataFrame, clique_members: DataFrame) -
 
 
 def join_similar(
-    documents: DataFrame, settings: JoinSettings = JoinSettings(), keep_links: bool = False
+    documents: DataFrame, settings: JoinSettings = JoinSettings(), keep_links: bool = False, count_links: bool = True
 ) -> SimilarityJoin:
     """Link the documents whose sets of lower-case word shingles reach the threshold, ties included.
 
     A text with fewer words than a shingle is one shingle. A null or blank text has none and is linked
     to nothing. Repeated rows are exact copies of each other. A null id names a class only if all its
-    ids are null. Texts and shingles are known by 64-bit hashes, and reruns give the same result.
+    ids are null. Texts and shingles are known by 64-bit hashes, and reruns give the same result. A text
+    is held whole, and takes time in proportion to its length. An empty table gives no rows.
 
-    Links are only counted and joined into classes, unless `keep_links` asks to store them too.
+    Links are counted and joined into classes, and `keep_links` stores them too. With neither that nor
+    `count_links`, links between members of a family that are known to be connected are not sought. The
+    classes are the same.
     """
     spark = documents.sparkSession
     sketch = partial(shingles.sketch_texts, width=settings.shingle_words, seed=settings.seed)
@@ -270,16 +268,19 @@ def join_similar(
         .groupBy("text_key", "sketch")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"))
     )
-    leaves = stage_result(spark, lambda: _leaf_buckets(texts.select("text_key", "sketch"), settings))
-    large = leaves.where(F.col("count") > settings.tile_size)
-    crowded = stage_result(spark, lambda: find_cliques(documents, large, settings.shingle_words, settings.threshold))
-
-    def find_links() -> DataFrame:
-        candidates = stage_result(spark, lambda: _candidates(lookup(leaves, Keyed(crowded, "text_key")), settings))
-        verified = _verify(documents, candidates, texts.select("text_key", "n_copies"), settings)
-        return verified if keep_links else verified.select(*_TALLY)
-
-    verdicts = stage_result(spark, find_links)
-    members = texts.drop("sketch").join(crowded.where(F.col("clique").isNotNull()).hint("merge"), "text_key")
-    related = stage_result(spark, lambda: _related(texts, verdicts, members))
-    return SimilarityJoin(documents, texts, verdicts, members, related)
+    depth, copies = settings.depth(texts.count()), texts.select("text_key", "n_copies")
+    buckets = stage_result(spark, lambda: _first_buckets(texts.select("text_key", "sketch"), settings, depth))
+    families = take_out_families(buckets, settings.family_size, settings.threshold / 2, settings.min_agreement())
+    members = stage(copies.join(families.members.hint("merge"), "text_key"))
+    in_families = link_families(
+        documents, members, settings.shingle_words, settings.threshold, count_links or keep_links, keep_links
+    )
+
+    leaves = stage_result(spark, lambda: _leaf_buckets(families.remaining, settings, depth))
+    candidates = stage_result(spark, lambda: _candidates(leaves, settings))
+    stored = shingles.VERDICTS.names if keep_links else _TALLY
+    compared = stage_result(spark, lambda: _verify(documents, candidates, copies, settings).select(*stored))
+    verdicts = compared.union(in_families.verdicts.select(*stored))
+    related = stage_result(spark, lambda: _related(texts, verdicts))
+    related = related if count_links else related.drop("n_links")
+    return SimilarityJoin(documents, texts, leaves, candidates, in_families, verdicts, related)

@@ -20,6 +20,7 @@ from halfstar.llm.arrays import (
     text_slices,
     utf8_bytes,
 )
+from halfstar.llm.tiles import partner_ranges
 
 SKETCH_TOKENS = 64
 TOKEN_BYTES = 4
@@ -76,6 +77,18 @@ def sketch_texts(batches: Iterator[pa.RecordBatch], width: int, seed: int) -> It
         yield batch.drop_columns("text").append_column("sketch", sketches)
 
 
+def comparable_tokens(sketches: pa.Array) -> np.ndarray:
+    """One byte of each token. That will do for comparing: chance agreement only lets a few more pairs through."""
+    return utf8_bytes(sketches)[0][::TOKEN_BYTES].reshape(-1, SKETCH_TOKENS).copy()
+
+
+def tally_verdicts(keys: np.ndarray, groups: np.ndarray, n_linked: np.ndarray) -> pa.RecordBatch:
+    """The `VERDICTS`, without lists, on the texts that have links. A group is named by the place of a text in it."""
+    linked = np.flatnonzero(n_linked)
+    lists = (pa.nulls(len(linked), VERDICTS.field(name).type) for name in ("partners", "similarities"))
+    return pa.record_batch([keys[linked], keys[groups[linked]], n_linked[linked], *lists], schema=VERDICTS)
+
+
 def _partner_lists(keys: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """Pairs of rows as one list of larger keys per key. A key that is only listed gets an empty list."""
     keys, numbers = np.unique(keys, return_inverse=True)
@@ -91,24 +104,20 @@ def compare_sketches(batches: Iterator[pa.RecordBatch], min_agreement: int) -> I
     """The pairs within each tile whose sketches agree on enough tokens, as `text_key` and `partners`.
 
     Rows come sorted by `tile` and `side`. Those of side 0 are compared with each other, and those of
-    side -1 with those of side 1. Pairs within one `clique` are left out.
+    side -1 with those of side 1. Pairs within one `family` are left out.
     """
     for rows in group_slices(batches, "tile", _ROWS_AT_ONCE):
-        # One byte of each token will do: chance agreement only lets a few more pairs through.
-        sketches = utf8_bytes(rows["sketch"])[0][::TOKEN_BYTES].reshape(-1, SKETCH_TOKENS).copy()
-        tiles, sides = np.cumsum(starts_run(as_numpy(rows["tile"]))), as_numpy(rows["side"])
-        ends = np.searchsorted(tiles, tiles, side="right")
-        halves = 3 * tiles + sides
-        firsts = np.where(sides == 0, np.arange(len(rows)) + 1, np.searchsorted(halves, halves, side="right"))
-        left, right = owners_of(ends - firsts), ranges(firsts, ends - firsts)
+        sketches, families = comparable_tokens(rows["sketch"]), as_numpy(rows["family"])
+        firsts, n_partners = partner_ranges(as_numpy(rows["tile"]), as_numpy(rows["side"]))
+        left, right = owners_of(n_partners), ranges(firsts, n_partners)
+        is_open = families[left] != families[right]
+        left, right = left[is_open], right[is_open]
         is_close = np.zeros(len(left), dtype=bool)
         for first in range(0, len(left), _PAIRS_AT_ONCE):
             some = slice(first, first + _PAIRS_AT_ONCE)
             agrees = sketches.take(left[some], axis=0) == sketches.take(right[some], axis=0)
             is_close[some] = agrees.sum(axis=1, dtype=np.uint8) >= min_agreement
-        left, right, cliques = left[is_close], right[is_close], as_numpy(rows["clique"])
-        is_open = cliques[left] != cliques[right]
-        yield _partner_lists(as_numpy(rows["text_key"]), left[is_open], right[is_open])
+        yield _partner_lists(as_numpy(rows["text_key"]), left[is_close], right[is_close])
 
 
 def split_by_block(batches: Iterator[pa.RecordBatch], n_blocks: int) -> Iterator[pa.RecordBatch]:
@@ -173,10 +182,7 @@ class _Residents:
 
     def verdicts(self) -> pa.RecordBatch:
         """The `VERDICTS` on the residents that have links. The links themselves are listed with the visitors."""
-        linked = np.flatnonzero(self.n_linked)
-        lists = (pa.nulls(len(linked), VERDICTS.field(name).type) for name in ("partners", "similarities"))
-        columns = [self.keys[linked], self.keys[self.groups[linked]], self.n_linked[linked], *lists]
-        return pa.record_batch(columns, schema=VERDICTS)
+        return tally_verdicts(self.keys, self.groups, self.n_linked)
 
 
 def _by_block_and_role(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from halfstar.llm import family_links
 from halfstar.llm.chosen_path import JoinSettings, join_similar
 from halfstar.llm.components import connected_components
 from halfstar.session import local_frame
@@ -43,7 +44,8 @@ def assert_matches_brute_force(spark, rows, settings):
     joined = join_similar(corpus(spark, rows), settings, keep_links=True)
     assert_same_rows(joined.classes(), [(row[0], rows[roots.get(i, i)][0], degrees[i]) for i, row in enumerate(rows)])
     between_texts = [(rows[i][0], rows[j][0], value) for (i, j), value in links.items() if {i, j} <= first_copies]
-    implied = {(a, b) for (a, own), (b, other) in combinations(sorted(tuples(joined.cliques())), 2) if own == other}
+    members = combinations(sorted(joined.families().collect()), 2)
+    implied = {(a.doc_id, b.doc_id) for a, b in members if a.family == b.family and a.slack + b.slack >= 0}
     assert implied <= {link[:2] for link in between_texts}
     assert_same_rows(joined.links(), [link for link in between_texts if link[:2] not in implied])
     assert_same_rows(joined.deduplicated(), with_extras(row for i, row in enumerate(rows) if roots.get(i, i) == i))
@@ -77,11 +79,11 @@ def test_close_near_copies_are_counted_without_listing_their_pairs(spark):
     texts = [edited(rng, template, 1) for template in templates for _ in range(120)]
     settings = JoinSettings(target_recall=0.999999, brute_force_size=4, tile_size=25)
     joined = assert_matches_brute_force(spark, [*document_rows(texts + texts[::7]), *odd_rows()], settings)
-    assert sorted(Counter(clique for _, clique in tuples(joined.cliques())).values()) == [120, 120]
+    assert sorted(Counter(family for _, family, _ in tuples(joined.families())).values()) == [120, 120]
     assert joined.links().isEmpty()
 
 
-def test_a_clique_ends_exactly_at_the_threshold(spark):
+def test_slack_ends_exactly_at_the_threshold(spark):
     # One changed word swaps five shingles. Of 90, two such texts share 80 in 100, and of 89 only 79 in 99.
     texts = [
         " ".join("changed" if n == place else f"{n_words}-{n}" for n in range(n_words))
@@ -90,7 +92,34 @@ def test_a_clique_ends_exactly_at_the_threshold(spark):
     ]
     settings = JoinSettings(target_recall=0.999999, brute_force_size=4, tile_size=25)
     joined = assert_matches_brute_force(spark, document_rows(texts), settings)
-    assert sorted(doc_id for doc_id, _ in tuples(joined.cliques())) == list(range(80))
+    assert sorted(doc_id for doc_id, _, slack in tuples(joined.families()) if slack >= 0) == list(range(80))
+
+
+def test_a_family_with_a_fringe_variants_and_cut_copies(spark, monkeypatch):
+    monkeypatch.setattr(family_links, "_PART_MEMBERS", 40)
+    monkeypatch.setattr(family_links, "_MATCHES_AT_ONCE", 500)
+    rng = random.Random(3)
+    original = prose(rng, 150)
+    texts = [edited(rng, original, rng.choice([1, 2, 2, 2, 3, 5, 9, 14, 20])) for _ in range(260)]
+    texts += [edited(rng, text, 1) for text in texts[:70]] + [original[: rng.randrange(500, 900)] for _ in range(30)]
+    rows = document_rows(rng.sample(texts + texts[::9], len(texts)))
+    joined = assert_matches_brute_force(spark, rows, JoinSettings(target_recall=0.999999, brute_force_size=4))
+    assert joined.families().count() > 200 and joined.links().count() > 200
+
+    uncounted = join_similar(corpus(spark, rows), JoinSettings(target_recall=0.999999), count_links=False)
+    assert_same_rows(uncounted.classes(), joined.classes().drop("n_links"))
+
+
+def test_loose_near_copies_are_neither_bucketed_nor_compared_in_pairs(spark):
+    rng = random.Random(4)
+    original = prose(rng, 150)
+    for n_texts in (300, 1500):
+        rows = document_rows(edited(rng, original, 2) for _ in range(n_texts))
+        joined = join_similar(corpus(spark, rows), count_links=False)
+        n_compared = sum(len(partners) for _, partners in tuples(joined.candidates))
+        n_looked_up = joined.in_families.contenders.where("NOT in_core").count() * n_texts
+        assert joined.leaves.count() + n_compared + n_looked_up < 3 * n_texts
+        assert joined.deduplicated().count() == 1
 
 
 def test_links_are_stored_only_on_request(spark):
