@@ -44,9 +44,14 @@ def release_year(title: Column) -> Column:
     return F.nullif(F.regexp_extract(title, _RELEASE_YEAR, 1), F.lit(""))
 
 
+def named_genres(genres: Column) -> Column:
+    """The distinct pieces of a '|'-joined genre text, trimmed of spaces, without empty ones."""
+    return F.array_remove(F.array_distinct(F.transform(F.split(genres, r"\|"), lambda g: F.trim(g))), "")
+
+
 def genre_list(genres: Column) -> Column:
-    """The distinct, trimmed pieces of a '|'-joined genre text, or `NO_GENRE` alone if it has none."""
-    pieces = F.array_remove(F.array_distinct(F.transform(F.split(genres, r"\|"), lambda g: F.trim(g))), "")
+    """The `named_genres`, or `NO_GENRE` alone if there are none."""
+    pieces = named_genres(genres)
     return F.when(F.size(pieces) > 0, pieces).otherwise(F.array(F.lit(NO_GENRE)))
 
 

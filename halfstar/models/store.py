@@ -1,6 +1,6 @@
 """Saving and loading models."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from enum import StrEnum
 from functools import partial
 from typing import Any
@@ -40,13 +40,16 @@ class ModelStore(Versions):
         extra_tables: Mapping[str, DataFrame] | None = None,
         kind: Kind = Kind.ONE_PASS,
         continues: Version | None = None,
+        afresh: Collection[str] = (),
         **notes: Any,
     ) -> None:
         """Save a model as the next version, with any further tables and notes that belong to it.
 
-        The further tables also hold the rows that they have in `continues`, which are not written again.
+        The further tables also hold the rows that they have in `continues`, which are not written again,
+        unless they are named in `afresh`.
         """
         extra_tables = extra_tables or {}
+        continued = [name for name in extra_tables if continues and name not in afresh]
         tables = {"items": model.items, "users": model.users, **extra_tables}
         part = self.new_part()
         writes = (partial(rows.write.parquet, f"{self.path}/{part}/{name}") for name, rows in tables.items())
@@ -57,7 +60,7 @@ class ModelStore(Versions):
             parameters={name: getattr(model, name) for name in _SCALARS},
             limits=model.limits,
             schemas={name: rows.schema.jsonValue() for name, rows in tables.items()},
-            earlier_parts={name: _parts_of(continues, name) for name in extra_tables if continues},
+            earlier_parts={name: _parts_of(continues, name) for name in continued},
             **notes,
         )
 
