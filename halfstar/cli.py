@@ -15,6 +15,7 @@ from typing import Annotated, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.factors import DEFAULT_FACTORS, FactorModel, FactorSettings
+from halfstar.models.genres import predict_unrated
 from halfstar.models.recommend import recommend_by_bias, recommend_by_taste
 from halfstar.models.store import Kind, ModelStore
 from halfstar.operators.frames import usable
@@ -26,18 +27,19 @@ from halfstar.settings import (
     INTERACTION,
     RATING_SCALE,
     SHRINKAGE,
+    SHRINKAGE_GRID,
     TOP_K,
     Draw,
     RatingColumns,
     Scale,
     StudySettings,
 )
-from halfstar.sources.lines import read_lines
 from halfstar.sources.outputs import Output
 from halfstar.sources.tables import stream_files
 from halfstar.streaming import feed as feed_streams
 from halfstar.streaming import ingest as ingest_streams
-from halfstar.streaming import outcomes, serving
+from halfstar.streaming import outcomes, serving, training
+from halfstar.streaming.files import SWEEP_SECONDS
 from halfstar.streaming.runner import RunningJob
 from halfstar.streaming.tables import StreamTable
 
@@ -130,15 +132,15 @@ def load_catalogue(text_folder: str, output: Output) -> DataFrame:
 
 
 @command
-def validate_files(text_folder: str, output: Output) -> DataFrame:
+def validate_files(text_folder: str, output: Output, scale: Scale = RATING_SCALE) -> DataFrame:
     """Sort the lines of '::' rating files into typed rows and rejected lines."""
-    return ingest.validate_rating_lines(read_lines(output.spark, text_folder), output)
+    return ingest.validate_rating_lines(ingest.recorded_lines(text_folder, output), output, scale)
 
 
 @command
 def convert_files(text_folder: str, output: Output) -> DataFrame:
     """Rewrite '::' files as tab-separated text."""
-    return ingest.convert_to_tabs(read_lines(output.spark, text_folder), output)
+    return ingest.convert_to_tabs(ingest.recorded_lines(text_folder, output), output)
 
 
 @command
@@ -164,15 +166,15 @@ def prepare_datasets(ratings: DataFrame, movies: DataFrame, output: Output, sett
 
 
 @command
-def search_grid(train: DataFrame, test: DataFrame, output: Output) -> DataFrame:
+def search_grid(train: DataFrame, test: DataFrame, output: Output, scale: Scale = RATING_SCALE) -> DataFrame:
     """Score every pair of shrinkage and interaction weight; rerun to resume."""
-    return search.search_joint_grid(train, test, output).orderBy("rmse")
+    return search.search_joint_grid(train, test, output, scale=scale).orderBy("rmse")
 
 
 @command
-def search_factors(train: DataFrame, test: DataFrame, output: Output) -> DataFrame:
+def search_factors(train: DataFrame, test: DataFrame, output: Output, scale: Scale = RATING_SCALE) -> DataFrame:
     """Choose a factor model's rank and penalty, then refit and save the best."""
-    return search.search_factor_models(train, test, output).orderBy("rmse")
+    return search.search_factor_models(train, test, output, scale=scale).orderBy("rmse")
 
 
 @command
@@ -209,6 +211,12 @@ def refresh_model(model: ModelStore, history: DataFrame, events: DataFrame) -> D
     return publish.refresh_model(model, history, events)
 
 
+@command
+def refresh_tastes(model: ModelStore, history: DataFrame, events: DataFrame) -> DataFrame:
+    """Save a new version of a factor model that was published on HISTORY, with the users of EVENTS refitted."""
+    return publish.refresh_tastes(model, history, events).users()
+
+
 @command
 def retrain(model: ModelStore, history: DataFrame, events: DataFrame, days: int = promote.TRIAL_DAYS) -> DataFrame:
     """Retrain on HISTORY and EVENTS, and put the result into service if it predicts the latest days better."""
@@ -231,6 +239,13 @@ def recommend(model: ModelStore, ratings: DataFrame, output: Output, top: int =
     return output.read("recommendations")
 
 
+@command
+def score_unrated(ratings: DataFrame, movies: DataFrame, output: Output, scale: Scale = RATING_SCALE) -> DataFrame:
+    """Estimate from its genres the rating of every movie that nobody has rated."""
+    output.write(expected_ratings=predict_unrated(usable(ratings, scale), movies, scale))
+    return output.read("expected_ratings")
+
+
 @command
 def analyse(name: str, data_dir: str, output: Output) -> DataFrame:
     """Run one of the ready-made analyses in halfstar.queries, and store its result under its name."""
@@ -248,15 +263,35 @@ def show(table: DataFrame) -> DataFrame:
 
 
 @command
-def stream_archives(archive_folder: str, output: Output, interval: str = "") -> RunningJob:
+def stream_archives(
+    archive_folder: str, output: Output, interval: str = "", sweep_seconds: int = SWEEP_SECONDS
+) -> RunningJob:
     """Load zipped exports as they land in a folder."""
-    return ingest_streams.ingest_archive_stream(archive_folder, output, interval)
+    return ingest_streams.ingest_archive_stream(archive_folder, output, interval, sweep_seconds)
 
 
 @command
-def stream_lines(lines: Lines, movies: DataFrame, output: Output, interval: str = "") -> RunningJob:
+def stream_lines(
+    lines: Lines, movies: DataFrame, output: Output, interval: str = "", scale: Scale = RATING_SCALE
+) -> RunningJob:
     """Parse, validate and enrich rating lines as they arrive."""
-    return ingest_streams.ingest_line_stream(lines, movies, output, interval)
+    return ingest_streams.ingest_line_stream(lines, movies, output, interval, scale)
+
+
+@command
+def train_on_files(
+    text_folder: str, output: Output, scale: Scale = RATING_SCALE, lam_grid: Grid = SHRINKAGE_GRID
+) -> DataFrame:
+    """Read the '::' rating files that have landed since the last run, then tune and save a model."""
+    return training.train_on_arriving_files(text_folder, output, scale, lam_grid)
+
+
+@command
+def train_on_lines(
+    lines: Lines, output: Output, scale: Scale = RATING_SCALE, lam_grid: Grid = SHRINKAGE_GRID
+) -> DataFrame:
+    """Like train-on-files, for Parquet files of numbered lines."""
+    return training.train_on_arriving_lines(lines, output, scale, lam_grid)
 
 
 @command
@@ -266,21 +301,21 @@ def stream_event_log(feed: Feed, output: Output, interval: str = "") -> RunningJ
 
 
 @command
-def stream_latest_ratings(feed: Feed, output: Output, interval: str = "") -> RunningJob:
+def stream_latest_ratings(feed: Feed, output: Output, interval: str = "", scale: Scale = RATING_SCALE) -> RunningJob:
     """Keep each user's current rating of each movie."""
-    return feed_streams.track_latest_ratings(feed, output, interval)
+    return feed_streams.track_latest_ratings(feed, output, interval, scale)
 
 
 @command
-def stream_daily_profile(feed: Feed, output: Output, interval: str = "") -> RunningJob:
+def stream_daily_profile(feed: Feed, output: Output, interval: str = "", scale: Scale = RATING_SCALE) -> RunningJob:
     """Keep a data profile of each day of the feed."""
-    return feed_streams.track_daily_profile(feed, output, interval)
+    return feed_streams.track_daily_profile(feed, output, interval, scale)
 
 
 @command
-def stream_item_effects(feed: Feed, output: Output, interval: str = "") -> RunningJob:
+def stream_item_effects(feed: Feed, output: Output, interval: str = "", scale: Scale = RATING_SCALE) -> RunningJob:
     """Keep movie effects current from the feed alone."""
-    return feed_streams.track_item_effects(feed, output, interval)
+    return feed_streams.track_item_effects(feed, output, interval, scale=scale)
 
 
 @command

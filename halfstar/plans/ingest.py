@@ -7,17 +7,12 @@ from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.functions.text import count_separators, replace_separators
 from halfstar.operators.catalogue import CATALOGUE_COLUMNS, enrich
 from halfstar.operators.merge import last_entries
+from halfstar.settings import RATING_SCALE, Scale
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, list_archives, serial_number, unpack
-from halfstar.sources.lines import (
-    REJECTION_REASONS,
-    check_ratings,
-    malformed_ratings,
-    parse_items,
-    parse_ratings,
-    read_lines,
-)
+from halfstar.sources.lines import REJECTION_REASONS, check_ratings, malformed_ratings, parse_items, parse_ratings
 from halfstar.sources.outputs import Output
 from halfstar.sources.scratch import stage
+from halfstar.sources.text_files import read_text_files
 
 
 def extract_members(archive_folder: str, out: Output) -> DataFrame:
@@ -52,25 +47,34 @@ def ingest_archives(archive_folder: str, out: Output) -> DataFrame:
 def load_rating_files(folder: str, out: Output) -> DataFrame:
     """Return the four-field lines of a folder of rating files as typed rows, whatever their values.
 
-    Writes `ratings` and `malformed_lines`.
+    Writes `ratings`, `malformed_lines`, and `files`, which accounts for every file in the folder.
     """
-    lines = read_lines(out.spark, folder)
-    out.write(ratings=parse_ratings(lines).select(*RATING_COLUMNS), malformed_lines=malformed_ratings(lines))
+    text = read_text_files(out.spark, folder)
+    ratings = parse_ratings(text.lines).select(*RATING_COLUMNS)
+    out.write(ratings=ratings, malformed_lines=malformed_ratings(text.lines), files=text.files)
     return out.read("ratings")
 
 
 def load_catalogue_files(folder: str, out: Output) -> DataFrame:
-    """Return every line of a folder of catalogue files as id, title and genres. Writes `entries`."""
-    out.write(entries=parse_items(read_lines(out.spark, folder)).select(*CATALOGUE_COLUMNS))
+    """Return every line of a folder of catalogue files as id, title and genres. Writes `entries` and `files`."""
+    text = read_text_files(out.spark, folder)
+    out.write(entries=parse_items(text.lines).select(*CATALOGUE_COLUMNS), files=text.files)
     return out.read("entries")
 
 
-def validate_rating_lines(lines: DataFrame, out: Output) -> DataFrame:
+def recorded_lines(folder: str, out: Output) -> DataFrame:
+    """Return `file_name` and `line` for a folder of text files. Writes `files`, which accounts for them all."""
+    text = read_text_files(out.spark, folder)
+    out.write(files=text.files)
+    return text.lines
+
+
+def validate_rating_lines(lines: DataFrame, out: Output, scale: Scale = RATING_SCALE) -> DataFrame:
     """Check lines against the schema and the scale, and return each file's count of every verdict.
 
     Writes `accepted` as typed rows, and `rejected` with each line unchanged and its reason.
     """
-    checked = stage(check_ratings(lines))
+    checked = stage(check_ratings(lines, scale))
     reason = F.col("reason")
     per_file = checked.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),

@@ -83,6 +83,24 @@ def tuned(test: str = "probe", lams: str = LAM_GRID, cs: str = C_GRID, scale: tu
     best_c AS (SELECT c, rmse FROM c_curve ORDER BY rmse, c LIMIT 1)"""
 
 
+def cross_validated() -> str:
+    """`lam_curve`: the pooled error over five folds of `history` at each shrinkage."""
+    held_out = (
+        f"""
+        rest{fold} AS (SELECT * FROM folded WHERE fold <> {fold}),
+        fold{fold} AS (SELECT * FROM folded WHERE fold = {fold}),
+        {fitted(f"rest{fold}", LAM_GRID)}, {scored(f"fold{fold}", f"rest{fold}")}"""
+        for fold in range(5)
+    )
+    return f"""
+    folded AS (SELECT *, ((CAST(user_id AS HUGEINT) + item_id) % 5 + 5) % 5 AS fold FROM history),
+    {", ".join(held_out)},
+    pooled AS ({" UNION ALL ".join(f"SELECT * FROM fold{fold}_scored" for fold in range(5))}),
+    lam_curve AS (
+        SELECT lam, count(rating) AS n_scored, {rmse("mu + b_i + b_u")} AS rmse
+        FROM ({LAM_GRID}) LEFT JOIN pooled USING (lam) GROUP BY lam)"""
+
+
 def drawn(name: str, source: str, one_in: int, seed: int) -> str:
     """`<name>`: the source's rows with `band`, `is_drawn`, and whether both ids occur undrawn, `is_known`."""
     return f"""

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.queries.inputs import movies, published, scratch_output
 from halfstar.sources.tables import stream_table
-from halfstar.streaming import feed, ingest, outcomes, serving
+from halfstar.streaming import feed, ingest, outcomes, serving, training
+
+TEN_POINT_SCALE = (1.0, 10.0)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +19,12 @@ def stream_ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_line_stream(lines, movies(spark, data_dir), scratch_output(spark)).finish()
 
 
+def stream_files_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated bias model of each pair's latest arriving line, read on a scale from 1 to 10."""
+    lines = stream_table(spark, data_dir, "rating_lines")
+    return training.train_on_arriving_lines(lines, scratch_output(spark), TEN_POINT_SCALE)
+
+
 def stream_dedup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event of the feed exactly once, with its delay."""
     return feed.log_events(_feed(spark, data_dir), scratch_output(spark)).finish()

@@ -8,6 +8,7 @@ from halfstar.queries.inputs_sql import (
     RATING_DATE,
     USABLE,
     attached,
+    cross_validated,
     fitted,
     full_formula,
     rmse,
@@ -72,3 +73,17 @@ WITH {_ACCEPTED}
 SELECT request_id, event_id, user_id, item_id, rating, ts - asked AS wait_seconds
 FROM (SELECT *, {_seconds("requested_at")} AS asked FROM score_requests) JOIN accepted USING (user_id, item_id)
 WHERE ts BETWEEN asked AND asked + 604800"""
+
+STREAM_FILES_TO_MODEL = f"""
+WITH {CHECKED_LINES},
+history AS MATERIALIZED (
+    SELECT user_id, item_id, rating, ts FROM typed_lines
+    WHERE n_fields = 4 AND user_id IS NOT NULL AND item_id IS NOT NULL AND rating BETWEEN 1 AND 10
+    QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC NULLS LAST, line_id DESC) = 1),
+{cross_validated()},
+best AS MATERIALIZED (SELECT lam, rmse FROM lam_curve ORDER BY rmse, lam LIMIT 1),
+{fitted(lams="SELECT lam FROM best")}
+SELECT *, (SELECT mu FROM history_mean) AS mu, (SELECT lam FROM best) AS lam, (SELECT rmse FROM best) AS cv_rmse
+FROM (
+    SELECT 'item' AS kind, item_id AS id, n_i AS n, b_i AS effect FROM history_items
+    UNION ALL SELECT 'user', user_id, n_u, b_u FROM history_users)"""

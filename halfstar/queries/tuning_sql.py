@@ -5,6 +5,7 @@ from halfstar.queries.inputs_sql import (
     LAM_GRID,
     PROBE,
     clamped,
+    cross_validated,
     fitted,
     full_formula,
     rmse,
@@ -14,7 +15,6 @@ from halfstar.queries.inputs_sql import (
 
 _SWEPT = f"{HISTORY}, {PROBE}, {fitted(lams=LAM_GRID)}, {scored()}"
 _TUNED = f"{_SWEPT}, {tuned()}"
-_FOLDS = range(5)
 _WIDE_GRID = "unnest(CAST([0.5, 1, 2, 4, 8, 16] AS DOUBLE[]))"
 
 _LAM_CURVE = """
@@ -22,13 +22,6 @@ SELECT CAST(row_number() OVER (ORDER BY lam) AS INT) AS grid_no, lam, n_scored,
     rmse IS NOT NULL AND row_number() OVER (ORDER BY rmse, lam) = 1 AS is_best
 FROM lam_curve"""
 
-
-def _held_out(fold: int) -> str:
-    return f"""
-    rest{fold} AS (SELECT * FROM folded WHERE fold <> {fold}), fold{fold} AS (SELECT * FROM folded WHERE fold = {fold}),
-    {fitted(f"rest{fold}", LAM_GRID)}, {scored(f"fold{fold}", f"rest{fold}")}"""
-
-
 TUNE_LAMBDA = f"WITH {_TUNED} {_LAM_CURVE}"
 
 TUNE_INTERACTION = f"""
@@ -60,15 +53,7 @@ SELECT CAST(round(10 * lam) AS INT) AS lam_tenths, CAST(tick AS INT) AS c_tenths
     rmse IS NOT NULL AND row_number() OVER (ORDER BY rmse, lam, tick) = 1 AS is_best
 FROM points LEFT JOIN measured USING (lam, tick)"""
 
-CROSS_VALIDATE_LAMBDA = f"""
-WITH {HISTORY},
-folded AS (SELECT *, ((CAST(user_id AS HUGEINT) + item_id) % 5 + 5) % 5 AS fold FROM history),
-{", ".join(map(_held_out, _FOLDS))},
-pooled AS ({" UNION ALL ".join(f"SELECT * FROM fold{fold}_scored" for fold in _FOLDS)}),
-lam_curve AS (
-    SELECT lam, count(rating) AS n_scored, {rmse("mu + b_i + b_u")} AS rmse
-    FROM ({LAM_GRID}) LEFT JOIN pooled USING (lam) GROUP BY lam)
-{_LAM_CURVE}"""
+CROSS_VALIDATE_LAMBDA = f"WITH {HISTORY}, {cross_validated()} {_LAM_CURVE}"
 
 TUNE_SEPARATE_LAMBDAS = f"""
 WITH {HISTORY}, {PROBE}, {fitted(lams=f"SELECT {_WIDE_GRID} AS lam")},

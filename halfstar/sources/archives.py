@@ -18,22 +18,25 @@ from pyspark.sql.types import StructType
 from halfstar.operators.frames import checksums
 from halfstar.operators.joins import Keyed, lookup
 from halfstar.sources import unzip
-from halfstar.sources.listing import Listing, is_hidden, list_files, path_below
+from halfstar.sources.listing import Listing, list_files
 from halfstar.sources.scratch import stage
 
 # The members of an export that hold its ratings and its catalogue.
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_OPTIONS = {"pathGlobFilter": "*.[zZ][iI][pP]", "recursiveFileLookup": "true"}
 _ZIPPED_BYTES_PER_TASK = 32 * 2**20
 
 
+def is_archive() -> Column:
+    """Whether `path` names a zip file."""
+    return F.lower("path").endswith(".zip")
+
+
 def list_archives(spark: SparkSession, folder: str) -> Listing:
     """Every zip file in and below a folder, whatever its name and size."""
     listing = list_files(spark, folder)
-    return replace(listing, files=listing.files.where(F.lower("path").endswith(".zip")))
+    return replace(listing, files=listing.files.where(is_archive()))
 
 
 def serial_number() -> Column:
@@ -52,23 +55,6 @@ def describe_folder(spark: SparkSession, folder: str) -> str:
     return f"{n_files} files, checksums {sums}"
 
 
-def is_overlooked() -> Column:
-    """Whether a listed file is one that `stream_archives` never delivers."""
-    return (F.col("length") == 0) | is_hidden(F.col("path"))
-
-
-def stream_archives(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """`(path, length)` of the zip files that land in or below a folder, except those that are `is_overlooked`.
-
-    Every trigger brings a batch, if only an empty one, so that the caller can look for those.
-    """
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.options(maxFilesPerTrigger=files_per_batch, **_FILE_OPTIONS).load(folder)
-    arrivals = files.select(path_below(spark, folder).alias("path"), "length").where(~is_overlooked())
-    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return arrivals.union(ticks.where("value < 0").select(F.lit(""), "value"))
-
-
 def _member_is(name: str) -> Column:
     return F.substring_index("member", "/", -1) == name
 

@@ -25,14 +25,9 @@ class Folder:
         """Whether the folder holds an entry of this name."""
         return self._fs.exists(self._hadoop_path(self._root, name))
 
-    def hidden_entries(self) -> Iterator[str]:
-        """The files and folders at any depth whose names start with `_` or `.`, unless they hold no byte."""
-        parents = self._root
-        while self._fs.globStatus(self._hadoop_path(parents, "*")):
-            for entry in self._fs.globStatus(self._hadoop_path(parents, "[_.]*")):
-                if self._fs.getContentSummary(entry.getPath()).getLength():
-                    yield entry.getPath().toString()
-            parents = self._hadoop_path(parents, "*")
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._fs.mkdirs(self._root)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

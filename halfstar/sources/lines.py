@@ -4,33 +4,16 @@ Lines are read as text and split here. Spark's CSV reader would treat quotes in
 quoting, drop surplus fields and skip blank lines without a trace.
 """
 
-import logging
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import RATING_COLUMNS, unusable_reason
 from halfstar.functions.text import count_separators, parse_decimal, parse_whole, split_fixed
-from halfstar.sources.filesystem import Folder
-from halfstar.sources.listing import path_below
-
-_log = logging.getLogger(__name__)
+from halfstar.settings import RATING_SCALE, Scale
 
 REJECTION_REASONS = ("blank", "bad_shape", "bad_id", "bad_rating", "off_scale")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`(file_name, line)` for every line of the UTF-8 files in and below a folder, named by relative path.
-
-    Names that start with `_` or `.` mark bookkeeping and unfinished writes. Spark reads none of them, so
-    a warning names those that hold anything.
-    """
-    for path in Folder(spark, folder).hidden_entries():
-        _log.warning("%s is not read, since its name starts with '_' or '.'", path)
-    files = spark.read.schema("line string").option("recursiveFileLookup", True).text(folder)
-    return files.select(path_below(spark, folder).alias("file_name"), "line")
-
-
 def shape_problem() -> Column:
     """Why `line` does not have the four fields of a rating, or null if it does."""
     line = F.col("line")
@@ -60,9 +43,9 @@ def malformed_ratings(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", shape_problem()).where(F.col("reason").isNotNull())
 
 
-def check_ratings(lines: DataFrame) -> DataFrame:
+def check_ratings(lines: DataFrame, scale: Scale = RATING_SCALE) -> DataFrame:
     """Every line with its typed fields and the first `reason` to reject it, null if it is usable."""
-    return _with_rating_fields(lines).withColumn("reason", F.coalesce(shape_problem(), unusable_reason()))
+    return _with_rating_fields(lines).withColumn("reason", F.coalesce(shape_problem(), unusable_reason(scale)))
 
 
 def parse_items(lines: DataFrame) -> DataFrame:

@@ -33,12 +33,17 @@ def log_events(feed: DataFrame, out: Output, interval: str | None = None) -> Run
     return append_to_files(first_arrivals(events, "event_id"), out, "events", interval)
 
 
-def track_latest_ratings(feed: DataFrame, out: Output, interval: str | None = None) -> RunningJob:
+def track_latest_ratings(
+    feed: DataFrame, out: Output, interval: str | None = None, scale: Scale = RATING_SCALE
+) -> RunningJob:
     """Keep each pair's current rating in `latest_ratings`. A late event never replaces a newer one."""
-    return _upsert(latest_per_pair(usable_events(feed, *RATING_COLUMNS)), PAIR, out, "latest_ratings", interval)
+    events = usable_events(feed, *RATING_COLUMNS, scale=scale)
+    return _upsert(latest_per_pair(events), PAIR, out, "latest_ratings", interval)
 
 
-def track_daily_profile(feed: DataFrame, out: Output, interval: str | None = None) -> RunningJob:
+def track_daily_profile(
+    feed: DataFrame, out: Output, interval: str | None = None, scale: Scale = RATING_SCALE
+) -> RunningJob:
     """Keep a row per day of `ts` in `daily_profile`, with exact numbers of users and items.
 
     Each event is turned into sightings of an event, a user and an item on its day, and only first
@@ -60,23 +65,25 @@ def track_daily_profile(feed: DataFrame, out: Output, interval: str | None = Non
             F.count_if((kind == "event_id") & is_missing()).alias("n_missing"),
             F.count_if(kind == "user_id").alias("n_users"),
             F.count_if(kind == "item_id").alias("n_items"),
-            F.avg(F.when(is_on_scale(), rating)).alias("mean_rating"),
+            F.avg(F.when(is_on_scale(scale), rating)).alias("mean_rating"),
         )
     )
     return _upsert(days, ["rating_date"], out, "daily_profile", interval)
 
 
-def track_item_effects(feed: DataFrame, out: Output, interval: str | None = None, lam: float = SHRINKAGE) -> RunningJob:
+def track_item_effects(
+    feed: DataFrame, out: Output, interval: str | None = None, lam: float = SHRINKAGE, scale: Scale = RATING_SCALE
+) -> RunningJob:
     """Keep every item's count and rating total in `item_totals`. The result is `(item_id, n_i, mu, b_i)`.
 
     Each event moves mu and with it all effects, so these are derived on reading, not stored.
     """
-    events = usable_events(feed, "item_id", "rating")
+    events = usable_events(feed, "item_id", "rating", scale=scale)
     updates = events.groupBy("item_id").agg(F.count("*").alias("n_i"), F.sum("rating").alias("total"))
     job = _upsert(updates, ["item_id"], out, "item_totals", interval)
 
     def current_effects() -> DataFrame:
-        totals = ItemTotals.stored(job.result())
+        totals = ItemTotals.stored(job.result(), scale)
         return totals.effects(lam).select("item_id", "n_i", double(totals.mu).alias("mu"), "b_i")
 
     return RunningJob(job.stream, current_effects)

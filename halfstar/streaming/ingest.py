@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.operators.catalogue import by_item
-from halfstar.operators.joins import Keyed, lookup, not_yet_in
-from halfstar.sources.archives import RATINGS_MEMBER, is_overlooked, list_archives, stream_archives, unpack
+from halfstar.operators.joins import Keyed, lookup
+from halfstar.settings import RATING_SCALE, Scale
+from halfstar.sources.archives import RATINGS_MEMBER, is_archive, unpack
 from halfstar.sources.lines import check_ratings, parse_ratings
 from halfstar.sources.listing import Listing
 from halfstar.sources.outputs import Output
 from halfstar.sources.scratch import stage
 from halfstar.sources.tables import RATING_SCHEMA
+from halfstar.streaming.files import SWEEP_SECONDS, for_each_arrival
 from halfstar.streaming.runner import RunningJob, for_each_batch
 from halfstar.streaming.tables import StreamTable
 
@@ -32,31 +34,26 @@ def _outcomes(verdicts: DataFrame, ledger: StreamTable) -> DataFrame:
     return checked.withColumn("status", status).drop("first_path")
 
 
-def ingest_archive_stream(archive_folder: str, out: Output, interval: str | None = None) -> RunningJob:
+def ingest_archive_stream(
+    archive_folder: str, out: Output, interval: str | None = None, sweep_seconds: int = SWEEP_SECONDS
+) -> RunningJob:
     """Append the rating lines of zips that land in a folder to `ratings`.
 
     The table `archives` records every file as loaded, copy or damaged. It is written last, so a
-    batch that is run again still sees it as it was and comes to the same decisions.
+    batch that is run again still sees it as it was and comes to the same decisions. Empty files, and
+    names that start with `_` or `.`, are noticed at the start and then every `sweep_seconds`.
     """
     ratings, ledger = StreamTable(out, "ratings"), StreamTable(out, "archives")
 
-    def load(files: DataFrame, batch_id: int) -> None:
-        listing = list_archives(out.spark, archive_folder)
-        overlooked = listing.files.where(is_overlooked()).select(*files.columns)
-        if ledger.exists() and not overlooked.isEmpty():
-            overlooked = not_yet_in(overlooked, ledger.read(), "path")
-        files = stage(files.union(overlooked))
-        n_files, n_bytes = files.agg(F.count("*"), F.sum("length")).first()
-        if not n_files:
-            return
-        unpacked = unpack(Listing(listing.uri, files, n_bytes), [RATINGS_MEMBER])
+    def load(archives: Listing, batch_id: int) -> None:
+        unpacked = unpack(archives, [RATINGS_MEMBER])
         outcomes = stage(_outcomes(unpacked.verdicts(), ledger))
         loaded = unpacked.only(Keyed(outcomes.where(F.col("status") == "loaded").select("path"), "path"))
         ratings.write(parse_ratings(loaded.lines()).select(*RATING_COLUMNS), batch_id)
         ledger.write(outcomes, batch_id)
 
-    stream = stream_archives(out.spark, archive_folder)
-    return RunningJob(for_each_batch(stream, load, out, "archives", interval), ratings.reader(RATING_SCHEMA))
+    stream = for_each_arrival(archive_folder, is_archive(), load, out, "archives", interval, sweep_seconds)
+    return RunningJob(stream, ratings.reader(RATING_SCHEMA))
 
 
 def _entries_for(batch: DataFrame, catalogue: Keyed) -> Keyed:
@@ -67,13 +64,15 @@ def _entries_for(batch: DataFrame, catalogue: Keyed) -> Keyed:
     return by_item(stage(lookup(catalogue.frame, wanted, how="left_semi")))
 
 
-def ingest_line_stream(lines: DataFrame, movies: DataFrame, out: Output, interval: str | None = None) -> RunningJob:
+def ingest_line_stream(
+    lines: DataFrame, movies: DataFrame, out: Output, interval: str | None = None, scale: Scale = RATING_SCALE
+) -> RunningJob:
     """Append usable lines to `accepted`, typed and enriched, and the others to `rejected` with a reason."""
     accepted, rejected = StreamTable(out, "accepted"), StreamTable(out, "rejected")
     catalogue, reason = by_item(movies), F.col("reason")
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        checked = stage(check_ratings(batch))
+        checked = stage(check_ratings(batch, scale))
         rows = checked.where(reason.isNull()).select("line_id", *RATING_COLUMNS)
         accepted.write(lookup(rows, _entries_for(rows, catalogue)), batch_id)
         rejected.write(checked.where(reason.isNotNull()).select(*batch.columns, reason), batch_id)

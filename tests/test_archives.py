@@ -1,8 +1,10 @@
 """The archives here, damaged ones included, are made up for the tests."""
 
 import io
+import time
 import zipfile
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -11,6 +13,7 @@ from halfstar.plans import ingest
 from halfstar.queries import deliveries
 from halfstar.sources import unzip
 from halfstar.sources.outputs import Output
+from halfstar.streaming import files as file_streams
 from halfstar.streaming.ingest import ingest_archive_stream
 from halfstar.streaming.tables import StreamTable
 from tests.helpers import assert_same_rows, tuples, write_files, zipped
@@ -170,3 +173,33 @@ def test_the_stream_notices_a_hidden_or_empty_file_that_arrives_alone(tmp_path,
     ledger = StreamTable.open(out, "archives").read().select("path", "status")
     assert_same_rows(ledger, [("1.zip", "loaded"), ("_2.zip", "loaded"), ("3.zip", "damaged")])
     assert (ratings.count(), out.table("archives").count()) == (4, 2)
+
+
+def wait_for(condition):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
+def test_an_idle_stream_runs_no_batch_and_lists_nothing(tmp_path, out, monkeypatch):
+    monkeypatch.setattr(file_streams, "list_files", Mock(wraps=file_streams.list_files))
+    job = ingest_archive_stream(write_files(tmp_path / "landing", {"1.zip": FIRST}), out, "50 milliseconds")
+    try:
+        job.stream.processAllAvailable()
+        time.sleep(1)
+        assert (file_streams.list_files.call_count, job.result().count()) == (1, 2)
+        assert [path.name for path in Path(out.path("checkpoints/archives/offsets")).glob("[0-9]*")] == ["0"]
+    finally:
+        job.stream.stop()
+
+
+def test_a_running_stream_sweeps_for_hidden_files_at_its_interval(tmp_path, out):
+    folder = write_files(tmp_path / "landing", {"draft": SECOND})
+    job = ingest_archive_stream(folder, out, "50 milliseconds", sweep_seconds=1)
+    try:
+        Path(folder, "draft").rename(Path(folder, "_2.zip"))
+        wait_for(out.table("archives").count)
+        assert_same_rows(StreamTable.open(out, "archives").read().select("path", "status"), [("_2.zip", "loaded")])
+    finally:
+        job.stream.stop()

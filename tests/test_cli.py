@@ -87,3 +87,16 @@ def test_settings_can_be_overridden(spark, configure, odd_data):
     configure({BROADCAST_BYTES_SETTING: "1"})
     main(["--conf", f"{BROADCAST_BYTES_SETTING}=2", "show", f"{odd_data}/movies.parquet"])
     assert broadcast_limit(spark) == 2
+
+
+def test_validating_searching_and_training_on_another_scale(spark, tmp_path, out):
+    lines = [f"{user}::{item}::{6 + user * item % 5}::1" for user in range(6) for item in range(5)] + ["1::1::0.5::1"]
+    texts, scale = write_files(tmp_path / "texts", {"a.dat": "\n".join(lines)}), ["--scale", "1:10"]
+    main(["validate-files", texts, out.folder, *scale])
+    assert (out.read("accepted").count(), out.read("rejected").first().reason) == (30, "off_scale")
+    main(["search-grid", out.path("accepted"), out.path("accepted"), out.folder, *scale])
+    assert out.read("joint_scores").where("rmse < 1.5").count() == 31 * 21
+
+    write_rows(tmp_path / "movies.parquet", "movies", [(1, "Rated", "Drama"), (9, "New", "Drama")])
+    main(["score-unrated", out.path("accepted"), str(tmp_path / "movies.parquet"), out.folder, *scale])
+    assert_same_rows(out.read("expected_ratings"), [(9, "New", 1, 46 / 6)])

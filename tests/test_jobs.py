@@ -15,9 +15,9 @@ from halfstar.operators.splits import Datasets
 from halfstar.plans import ingest, maintain, prepare, promote, publish, search, study
 from halfstar.session import local_frame
 from halfstar.settings import StudySettings
-from halfstar.sources.lines import read_lines
 from halfstar.sources.outputs import Output
 from halfstar.sources.tables import SCHEMAS, read_table
+from halfstar.sources.text_files import read_text_files
 from tests import brute_force
 from tests.helpers import assert_same_rows, rating_frame, stored_rows, tuples, write_files
 from tests.odd_tables import NAN, NEW_YEAR, RATING_LINES
@@ -51,13 +51,6 @@ def test_rating_files_are_typed_and_malformed_lines_set_aside(tmp_path, out):
     assert_same_rows(out.read("malformed_lines"), [("a.dat", "", "blank"), ("b.dat", "1::2", "bad_shape")])
 
 
-def test_files_in_subfolders_are_read_and_hidden_ones_are_reported(spark, tmp_path, caplog):
-    files = {"a.dat": "1", "2024/a.dat": "2", "year=2025/é +%/b.dat": "3"}
-    folder = write_files(tmp_path / "in é", {**files, "_SUCCESS": "", "2024/_c.dat": "4"})
-    assert_same_rows(read_lines(spark, folder), list(files.items()))
-    assert [record.args[0].rpartition("in é/")[2] for record in caplog.records] == ["2024/_c.dat"]
-
-
 def test_catalogue_files_are_read_as_utf8(tmp_path, out):
     folder = write_files(tmp_path / "in", {"a.dat": '1::"Ça" ケズ, The::Drama \n\n'})
     assert_same_rows(ingest.load_catalogue_files(folder, out), [(1, '"Ça" ケズ, The', "Drama "), (None, "", "")])
@@ -73,7 +66,7 @@ def test_every_line_is_either_accepted_or_kept_unchanged(odd, out):
 
 def test_converted_lines_are_written_as_text(spark, odd, out):
     ingest.convert_to_tabs(odd("rating_lines"), out)
-    written = read_lines(spark, out.text("tab_separated").folder()).select("line")
+    written = read_text_files(spark, out.text("tab_separated").folder()).lines.select("line")
     assert_same_rows(written, [(line.replace("::", "\t"),) for line in RATING_LINES])
 
 
@@ -132,7 +125,7 @@ def test_verification_finds_doubled_changed_and_unseen_rows(spark, sets):
 
 def test_the_profile_is_also_written_as_labelled_lines(spark, sets, odd, out):
     study.write_profile(sets.dev, odd("movies"), out)
-    lines = [row.line for row in read_lines(spark, out.text("profile_text").folder()).collect()]
+    lines = [row.line for row in read_text_files(spark, out.text("profile_text").folder()).lines.collect()]
     assert lines[:6] == [f"column: {name}" for name in ("user_id", "item_id", "rating", "ts", "title", "genres")]
     assert lines[6:8] == ["size rows: 9", "size columns: 6"]
     assert "top_ratings 4.0: 3" in lines
