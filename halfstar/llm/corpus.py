@@ -1,8 +1,11 @@
 """The stored corpus tables, and the column expressions that several operators share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from halfstar.sources.scratch import stage
 from halfstar.sources.tables import table_path
 
 SCHEMAS = {
@@ -64,9 +67,36 @@ def packed(documents: DataFrame, *columns: Column | str) -> DataFrame:
     return documents.select(F.struct("*").alias("row"), *columns)
 
 
+def _draw(rows: DataFrame) -> Column:
+    """A number from 0 up to 1 that only a row's content decides."""
+    return F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / 2**53
+
+
+def _lowest_draws(rows: DataFrame, size: int, stratum: Column, n_rows: Mapping[str, int]) -> DataFrame:
+    """Per stratum the distinct rows with the lowest draws: at least `size` of them, or else all.
+
+    A limit on the draw keeps nearly all rows out of the shuffle. It is first guessed from the number of
+    rows, and raised for as long as copies leave too few distinct ones.
+    """
+    limits = {name: 2 * size / max(n, 1) for name, n in n_rows.items()}
+    while True:
+        limit = F.coalesce(*(F.when(stratum == name, value) for name, value in limits.items()), F.lit(1.0))
+        drawn = stage(rows.where(_draw(rows) < limit).distinct())
+        found = dict.fromkeys(limits, 0) | dict(drawn.groupBy(stratum).count().collect())
+        short = [name for name in limits if limits[name] < 1 and found[name] < size]
+        if not short:
+            return drawn
+        limits |= {name: limits[name] * 2 * size / (found[name] + 1) for name in short}
+
+
 def hash_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most `size` distinct rows, chosen by a hash of their content and so the same in every run."""
-    draw = F.xxhash64(*rows.columns)
-    # Thinning first keeps each task from passing on `size` rows of its own.
-    thinned = rows.where(F.pmod(draw, F.lit(max(1, rows.count() // (2 * size)))) == 0)
-    return thinned.distinct().orderBy(draw).limit(size)
+    """The `size` distinct rows with the lowest hashes, or all if there are fewer. Copies of a row have no say."""
+    drawn = _lowest_draws(rows, size, F.lit(""), {"": rows.count()})
+    return drawn.orderBy(_draw(rows), *rows.columns).limit(size)
+
+
+def hash_sample_per(rows: DataFrame, size: int, stratum: str, n_rows: Mapping[str, int]) -> DataFrame:
+    """A `hash_sample` for each value of a column. `n_rows` has all its values, with about how many rows each has."""
+    turn = F.row_number().over(Window.partitionBy(stratum).orderBy(_draw(rows), *rows.columns))
+    drawn = _lowest_draws(rows, size, F.col(stratum), n_rows)
+    return packed(drawn, turn.alias("turn")).where(F.col("turn") <= size).select("row.*")

@@ -5,6 +5,7 @@ sample of n bytes takes log2(n) bits, so phrases * log2(n) / length estimates th
 the size of the sample. The language with the lowest estimate wins.
 """
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase
@@ -12,13 +13,15 @@ from string import ascii_lowercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import as_numpy, offsets_of, slice_bounds, utf8_bytes
-from halfstar.llm.corpus import limit_text_batches, whole_text
+from halfstar.llm.corpus import hash_sample_per, limit_text_batches, whole_text
 from halfstar.llm.suffix_automaton import CrossParser, Segments, SuffixAutomaton
-from halfstar.session import local_frame
+from halfstar.sources.scratch import scratch_scope
+
+_log = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -26,8 +29,6 @@ LETTER = r"\p{L}"
 _SPACE = ord(" ")
 _FOLDED = np.array([byte if byte > 0x7F or chr(byte) in ascii_lowercase else _SPACE for byte in range(256)], np.uint8)
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "bits_per_byte": pa.float64()})
-# So many times the wanted passages are ranked, which leaves room for copies and texts without letters.
-_OVERSAMPLING = 10
 
 
 def _normalized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +79,7 @@ class LanguageModel:
         `score` is near 1 for a clear winner, and 1 / k if k languages tie, of which the first by name
         wins. It is near 0 if spelling out the bytes is cheaper than any language, as for an unknown
         script. A text that is null or has no letter is `und` with score 0, as is every text if no
-        language was learned.
+        language was learned. A text is parsed in one piece, in time proportional to its length.
         """
 
         @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
@@ -92,9 +93,16 @@ class LanguageModel:
         return cross_parse(whole_text())
 
     def keep_identified(self, documents: DataFrame, min_score: float = 0.4) -> DataFrame:
-        """The documents, unchanged, that have a language with at least this score."""
+        """The documents, unchanged, that have a language with at least this score.
+
+        A model that knows no language has no ground to reject a text. It warns, and keeps all that have a letter.
+        """
         if min_score <= 0:
             raise ValueError("min_score must be positive")
+        if not self.automata:
+            _log.warning("no language was learned, so every text with a letter is kept")
+            return documents.where(whole_text().rlike(LETTER))
+        limit_text_batches(documents.sparkSession)
         return documents.where(self.predict()["score"] >= min_score)
 
 
@@ -103,28 +111,21 @@ def learn_languages(
 ) -> LanguageModel:
     """Fit a model to the `text` of the documents whose `lang` is not null.
 
-    Each language's sample has at most `passages_per_language` distinct passages of `passage_chars`
-    characters, one per document. A hash of the text picks documents and places, so repeated rows and
-    ids have no say. A task needs about 300 bytes of memory per character of all samples.
+    Each text offers one passage of `passage_chars` characters, at a place that its hash picks. A language's
+    sample is the `passages_per_language` distinct passages with the lowest hashes, so repeated rows and
+    ids have no say. An empty or unlabelled table gives a model without languages. A task needs about
+    300 bytes of memory per character of all samples.
     """
     limit_text_batches(documents.sparkSession)
     labelled = documents.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text())
     sizes = labelled.groupBy("lang").count().limit(max_languages + 1).collect()
     if len(sizes) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")
-    strides = [(lang, max(1, size // (_OVERSAMPLING * passages_per_language))) for lang, size in sizes]
-    strides = F.broadcast(local_frame(documents.sparkSession, strides, "lang string, stride bigint"))
 
     place = F.pmod(F.hash("text"), F.greatest(F.length("text") - passage_chars + 1, F.lit(1))) + 1
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage"))
-    passages = (
-        labelled.join(strides, "lang")
-        .where(F.pmod(F.xxhash64("text"), F.col("stride")) == 0)
-        .select("lang", F.substring("text", place, passage_chars).alias("passage"))
-        .distinct()
-        .where(F.col("passage").rlike(LETTER))
-        .withColumn("turn", turn)
-        .where(F.col("turn") <= passages_per_language)
-    )
-    samples = passages.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("passage")), " "))
-    return LanguageModel.of(dict(samples.collect()))
+    offered = labelled.select("lang", F.substring("text", place, passage_chars).alias("passage"))
+    with scratch_scope(documents.sparkSession):
+        usable = offered.where(F.col("passage").rlike(LETTER))
+        passages = hash_sample_per(usable, passages_per_language, "lang", dict(sizes))
+        samples = passages.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("passage")), " "))
+        return LanguageModel.of(dict(samples.collect()))

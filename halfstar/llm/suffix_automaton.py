@@ -6,8 +6,10 @@ import numpy as np
 
 from halfstar.llm.arrays import offsets_of, ranges, run_sums
 
-# Texts are parsed in segments of this many bytes, side by side. Each segment starts a new phrase.
+# Texts are parsed in segments of this many bytes, side by side. Phrases run on from one to the next.
 SEGMENT_BYTES = 512
+# Two parses that start at different places have nearly always fallen into step after this many bytes.
+_RUN_UP_BYTES = 128
 # Fills the last segment of a text. UTF-8 never uses this byte.
 _PADDING = 0xFF
 
@@ -93,11 +95,38 @@ class CrossParser:
         table[:, padding] = 0
         self._table = table.ravel()
 
-    def count_phrases(self, segments: Segments) -> np.ndarray:
-        """The number of phrases in each text."""
-        entries = np.zeros(segments.steps.shape[1], np.uint32)
-        phrases = np.zeros_like(entries)
-        for step in segments.steps:
-            entries = self._table.take((entries >> 1) + self._column.take(step))
+    def _parse_side_by_side(self, steps: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For segments that are entered in these states, how many phrases start there, and the last states."""
+        phrases = np.zeros_like(states)
+        for step in steps:
+            entries = self._table.take(states + self._column.take(step))
             phrases += entries & 1
+            states = entries >> 1
+        return phrases, states
+
+    def _parse_alone(self, segment: np.ndarray, state: int) -> tuple[int, int]:
+        table, phrases = memoryview(self._table), 0
+        for column in self._column[segment].tolist():
+            state, starts_phrase = divmod(table[state + column], 2)
+            phrases += starts_phrase
+        return phrases, state
+
+    def count_phrases(self, segments: Segments) -> np.ndarray:
+        """The number of phrases in each whole text.
+
+        The state in which a segment is entered is guessed from a run-up. Where the segment before it turns
+        out to end in another state, it is parsed again from that one.
+        """
+        n_segments = segments.steps.shape[1]
+        continues = np.ones(n_segments + 1, dtype=bool)
+        continues[segments.offsets] = False
+        _, guesses = self._parse_side_by_side(segments.steps[-_RUN_UP_BYTES:], np.zeros(n_segments, np.uint32))
+        firsts = np.roll(guesses, 1) * continues[:-1]
+        phrases, lasts = self._parse_side_by_side(segments.steps, firsts)
+
+        for segment in np.flatnonzero(continues[:-1] & (firsts != np.roll(lasts, 1))).tolist():
+            while continues[segment] and firsts[segment] != lasts[segment - 1]:
+                firsts[segment] = lasts[segment - 1]
+                phrases[segment], lasts[segment] = self._parse_alone(segments.steps[:, segment], int(firsts[segment]))
+                segment += 1
         return run_sums(phrases, segments.offsets)

@@ -73,6 +73,12 @@ def corpus(spark, rows, partitions: int = 3):
     return documents.select("*", *(F.lit("extra").alias(name) for name in CLASHING))
 
 
+def with_flood(rows, n_copies: int = 200_000):
+    """A table with very many more copies of its last row."""
+    last = zip(rows.tail(1)[0], rows.schema, strict=True)
+    return rows.union(rows.sparkSession.range(n_copies).select(*(F.lit(value).cast(of.dataType) for value, of in last)))
+
+
 def with_extras(rows) -> list[tuple]:
     """The rows as `corpus` holds them."""
     return [(*row, *["extra"] * len(CLASHING)) for row in rows]

@@ -1,4 +1,6 @@
+import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -7,21 +9,26 @@ from hypothesis import strategies as st
 
 from halfstar.llm.arrays import offsets_of
 from halfstar.llm.language import LanguageModel, learn_languages
-from halfstar.llm.suffix_automaton import SEGMENT_BYTES, CrossParser, Segments, SuffixAutomaton
+from halfstar.llm.suffix_automaton import CrossParser, Segments, SuffixAutomaton
 from tests.helpers import assert_same_rows, tuples
-from tests.llm.corpora import SYLLABLES, corpus, document_rows, odd_rows, prose, with_extras
+from tests.llm.corpora import SYLLABLES, corpus, document_rows, odd_rows, prose, with_extras, with_flood
 
 
 def brute_force_phrases(text: bytes, sample: bytes) -> int:
-    n_phrases = 0
-    for first in range(0, len(text), SEGMENT_BYTES):
-        rest = text[first : first + SEGMENT_BYTES]
-        while rest:
-            longest = max(n for n in range(min(len(rest), len(sample)) + 1) if rest[:n] in sample)
-            rest, n_phrases = rest[max(longest, 1) :], n_phrases + 1
+    n_phrases = start = 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in sample:
+            end += 1
+        start, n_phrases = end, n_phrases + 1
     return n_phrases
 
 
+def count_phrases(sample: bytes, texts: list[bytes]) -> list[int]:
+    segments = Segments.of(np.frombuffer(b"".join(texts), np.uint8), offsets_of([*map(len, texts)]))
+    return CrossParser(SuffixAutomaton.of(sample)).count_phrases(segments).tolist()
+
+
 def predictions(spark, model, rows):
     return tuples(corpus(spark, rows).select(model.predict().alias("found")).select("found.lang_pred", "found.score"))
 
@@ -30,11 +37,42 @@ def predictions(spark, model, rows):
 @given(st.text("abé", max_size=40), st.lists(st.text("abéz", max_size=30), max_size=4), st.sampled_from([1, 40]))
 def test_phrase_counts_match_brute_force(sample, texts, repeats):
     sample, texts = sample.encode(), [text.encode() * repeats for text in texts]
-    automaton = SuffixAutomaton.of(sample)
-    assert automaton.n_states <= max(2 * len(sample), 1)
-    segments = Segments.of(np.frombuffer(b"".join(texts), np.uint8), offsets_of([*map(len, texts)]))
-    counted = CrossParser(automaton).count_phrases(segments)
-    assert counted.tolist() == [brute_force_phrases(text, sample) for text in texts]
+    assert SuffixAutomaton.of(sample).n_states <= max(2 * len(sample), 1)
+    assert count_phrases(sample, texts) == [brute_force_phrases(text, sample) for text in texts]
+
+
+def test_phrases_may_be_very_long_and_never_fall_into_step():
+    rng = random.Random(0)
+    sample = f"{prose(rng, 600)} aaaaaaa".encode()
+    texts = [sample, sample[100:] * 3, b"a" * 30_001, b"", prose(rng, 3000).encode()]
+    assert count_phrases(sample, texts) == [1, 3, 4286, 0, brute_force_phrases(texts[-1], sample)]
+
+
+def test_predictions_and_scores_match_brute_force(spark):
+    def normalized(text):
+        return re.sub(rb"[^a-z\x80-\xff]+", b" ", text.lower().encode())
+
+    rng, expected = random.Random(1), []
+    samples = {"de": prose(rng, 50, "de"), "en": prose(rng, 400), "ru": prose(rng, 20, "ru")}
+    mixes = [rng.sample([*samples], 2) for _ in range(60)]
+    texts = [", ".join(prose(rng, rng.choice([1, 2, 90]), lang) for lang in langs) for langs in mixes]
+    known = {lang: normalized(f" {sample} ") for lang, sample in samples.items()}
+    for text in map(normalized, texts):
+        bits = {lang: brute_force_phrases(text, sample) * math.log2(len(sample)) for lang, sample in known.items()}
+        fewest = min(bits.values())
+        noise = math.sqrt(fewest * np.mean([math.log2(len(sample)) for sample in known.values()])) / 4
+        score = 1 / sum(math.exp((fewest - rival) / noise) for rival in [*bits.values(), 8 * len(text)])
+        expected.append((min(bits, key=bits.get), pytest.approx(score)))
+    assert predictions(spark, LanguageModel.of(samples), document_rows(texts)) == expected
+
+
+def test_a_flood_of_copies_does_not_change_the_model(spark):
+    rng = random.Random(2)
+    rows = [row for lang in ("en", "de") for row in document_rows([prose(rng, 9, lang) for _ in range(90)], lang=lang)]
+    documents = corpus(spark, rows).select("lang", "text")
+    once, flooded = (learn_languages(rows, passages_per_language=20) for rows in (documents, with_flood(documents)))
+    assert once.automata.keys() == flooded.automata.keys() == {"en", "de"}
+    assert all(np.array_equal(once.automata[lang].edges, flooded.automata[lang].edges) for lang in once.automata)
 
 
 @pytest.fixture(scope="module")
