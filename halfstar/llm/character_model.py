@@ -1,5 +1,6 @@
 """A language model of the letters within words."""
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -11,14 +12,20 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import Words, as_numpy, offsets_of, text_slices
 from halfstar.llm.corpus import texts_for_python
+from halfstar.sources.scratch import scratch_scope, stage
 
 ORDER = 4
 # Stands for every non-letter. The model starts afresh after it.
 BOUNDARY = 0
-# Tables by character cover the basic multilingual plane. Its last code point stands for all beyond it.
-N_CODE_POINTS = 2**16
+N_CODE_POINTS = sys.maxunicode + 1
+MAX_GRAMS = 500_000
 
+# The symbols of an n-gram must fit one 64-bit number. Any rarer letters share the symbol for unseen ones.
+_MAX_LETTERS = 55_000
+_CHAR_BITS = 21
 _UNKNOWN_LOG_PROBABILITY = -3.0
+# No letter has this code point. It stands for the history of an n-gram that is too rare to keep whole.
+_FORGOTTEN = sys.maxunicode
 
 
 def code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -33,18 +40,17 @@ def letter_table() -> np.ndarray:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each character with those before it in its word, at 16 bits apiece, and how often that occurs."""
+    """Each character with the three before it in its word, two to a number, and how often that occurs."""
     is_letter = letter_table()
     for batch in text_slices(batches, 4 * 2**20):
         words = Words.of(pc.utf8_lower(batch["text"]))
         chars, offsets = code_points(words.vocabulary)
-        letters = (chars * is_letter.take(chars, mode="clip")).astype(np.int64)
-        grams, follows_letter = letters, np.roll(letters, 1) != BOUNDARY
-        for _ in range(ORDER - 1):
-            grams = (np.roll(grams, 1) * follows_letter) << 16 | letters
+        letters = (chars * is_letter[chars]).astype(np.int64)
+        tails = np.roll(letters, 1) << _CHAR_BITS | letters
+        heads = np.roll(tails, 2) * ((np.roll(letters, 1) != BOUNDARY) & (np.roll(letters, 2) != BOUNDARY))
         counts = np.repeat(np.bincount(words.ids, minlength=len(words.vocabulary)), np.diff(offsets))
-        occurrences = pa.table({"gram": grams, "n": counts}).filter(grams != BOUNDARY)
-        totals = occurrences.group_by("gram", use_threads=False).aggregate([("n", "sum")])
+        occurrences = pa.table({"head": heads, "tail": tails, "n": counts}).filter(tails != BOUNDARY)
+        totals = occurrences.group_by(["head", "tail"], use_threads=False).aggregate([("n", "sum")])
         yield from totals.rename_columns({"n_sum": "n"}).to_batches()
 
 
@@ -122,11 +128,33 @@ class LogProbabilities:
         return logs[places]
 
 
-def learn_characters(documents: DataFrame) -> CharacterModel:
-    """Count the n-grams of all texts in lower case. The model's size follows the number of distinct ones."""
-    counted = texts_for_python(documents).mapInArrow(_count_grams, "gram bigint, n bigint")
-    packed, counts = (column.to_numpy() for column in counted.groupBy("gram").sum("n").toArrow().columns)
-    chars = np.array([(packed >> 16 * place).astype(np.uint16) for place in reversed(range(ORDER))])
-    alphabet = np.setdiff1d(chars[-1], [BOUNDARY]).astype(np.int32)
-    grams = np.searchsorted(np.append(BOUNDARY, alphabet), chars).astype(np.min_scalar_type(len(alphabet)))
-    return CharacterModel(alphabet, grams, counts)
+def _pruned(counted: DataFrame, max_grams: int) -> DataFrame:
+    """At most so many n-grams, the commonest, stay whole. Each other one counts for its last character alone."""
+    band = F.floor(4 * F.log2("n"))
+    n_kept, lowest_kept = 0, sys.maxsize
+    for level, n_grams in sorted(counted.groupBy(band).count().collect(), reverse=True):
+        if (n_kept := n_kept + n_grams) <= max_grams:
+            lowest_kept = level
+    is_kept, forgotten_first = band >= lowest_kept, _FORGOTTEN << _CHAR_BITS
+    head = F.when(is_kept, F.col("head")).otherwise(forgotten_first + _FORGOTTEN)
+    tail = F.when(is_kept, F.col("tail")).otherwise(forgotten_first + F.col("tail") % 2**_CHAR_BITS)
+    return counted.groupBy(head, tail).sum("n")
+
+
+def learn_characters(documents: DataFrame, max_grams: int = MAX_GRAMS) -> CharacterModel:
+    """Count the n-grams of all texts in lower case.
+
+    The model has at most `max_grams` entries plus one per letter, of 16 bytes each, however large the corpus.
+    Rarer n-grams are left to back-off, for which every occurrence of a letter still counts.
+    """
+    counted = texts_for_python(documents).mapInArrow(_count_grams, "head bigint, tail bigint, n bigint")
+    with scratch_scope(documents.sparkSession):
+        totals = stage(counted.groupBy("head", "tail").agg(F.sum("n").alias("n")))
+        heads, tails, counts = (column.to_numpy() for column in _pruned(totals, max_grams).toArrow().columns)
+    chars = np.array([*np.divmod(heads, 2**_CHAR_BITS), *np.divmod(tails, 2**_CHAR_BITS)])
+    letters = np.setdiff1d(chars[-1], [BOUNDARY])
+    by_use = np.argsort(-np.bincount(chars[-1], counts)[letters], kind="stable")
+    alphabet = np.sort(letters[by_use[:_MAX_LETTERS]]).astype(np.int32)
+    symbols = np.full(N_CODE_POINTS, len(alphabet) + 1, np.uint16)
+    symbols[[BOUNDARY, *alphabet]] = np.arange(len(alphabet) + 1)
+    return CharacterModel(alphabet, symbols[chars], counts)

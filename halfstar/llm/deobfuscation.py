@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import Words, as_numpy, lists_of, offsets_of, owners_of, ranges, slice_bounds, starts_run
-from halfstar.llm.character_model import BOUNDARY, N_CODE_POINTS, CharacterModel, code_points
+from halfstar.llm.arrays import Words, as_numpy, lists_of, offsets_of, ranges, slice_bounds, starts_run
+from halfstar.llm.character_model import BOUNDARY, N_CODE_POINTS, ORDER, CharacterModel, code_points
 from halfstar.llm.corpus import whole_text
 
 # The letters that digits and symbols are written for.
@@ -47,8 +47,6 @@ PUNCTUATION = "\n.,;:!?()[]'\"“”‘’«»"
 _DROP = -1
 _MIN_SPACED_LETTERS = 3
 _LONE_CHARACTER = r"^[(\"']?[^|][.,;:!?)\"']*$"
-# Longer words are decoded in parts, which bounds the number of steps.
-_MAX_STEPS = 128
 
 
 @dataclass(frozen=True)
@@ -76,7 +74,9 @@ class Lattice:
 
 
 def _membership(chars: str) -> np.ndarray:
-    return np.isin(np.arange(N_CODE_POINTS), [ord(char) for char in chars])
+    table = np.zeros(N_CODE_POINTS, dtype=bool)
+    table[[ord(char) for char in chars]] = True
+    return table
 
 
 def _join_spaced_letters(words: Words) -> Words:
@@ -110,21 +110,20 @@ class Decoder:
 
     def lattice(self, chars: np.ndarray) -> Lattice:
         """The readings of words that each end in a line feed. A reading as nothing is the character -1."""
-        channel, table_chars = self.channel, np.minimum(chars, N_CODE_POINTS - 1)
-        repeats = chars == np.roll(chars, 1)
+        channel, repeats = self.channel, chars == np.roll(chars, 1)
         third = repeats & np.roll(repeats, 1)
         stretched = third | np.roll(third, -1) | np.roll(third, -2)
-        is_letter, is_separator = self.symbols[table_chars] != BOUNDARY, self._is_separator[table_chars]
+        is_letter, is_separator = self.symbols[chars] != BOUNDARY, self._is_separator[chars]
         is_digit = (chars >= ord("0")) & (chars <= ord("9"))
         # Three or more of the same symbol are decoration.
-        is_leet = self._is_leet[table_chars] & (is_digit | ~stretched)
+        is_leet = self._is_leet[chars] & (is_digit | ~stretched)
         in_word = is_letter | is_leet
         after_word, before_word = np.roll(in_word, 1), np.roll(in_word, -1)
         inside = after_word & before_word & ~np.roll(repeats, -1)
         regular = ~np.roll(is_letter, 2) & ~np.roll(is_letter, -2)
 
         literal = np.select(
-            [is_letter, inside & is_separator, inside, self._is_punctuation[table_chars], after_word | before_word],
+            [is_letter, inside & is_separator, inside, self._is_punctuation[chars], after_word | before_word],
             [0, channel.literal_separator, channel.literal_inside_word, 0, channel.literal_beside_word],
         )
         readings = [(np.arange(len(chars)), chars, literal)]
@@ -144,27 +143,33 @@ class Decoder:
         order = np.argsort(positions, kind="stable")
         return Lattice(offsets_of(np.bincount(positions)), read_as[order], costs[order])
 
+    def _extended(self, histories: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        n_histories, n_symbols = self.log_probabilities.shape
+        return (histories * n_symbols + symbols) % n_histories * (symbols != BOUNDARY)
+
     def best_path(self, lattice: Lattice, bounds: np.ndarray) -> np.ndarray:
-        """The likeliest reading of every position, for the independent stretches between `bounds`.
+        """The likeliest reading of every position, for the words between `bounds`, however long.
 
         A hypothesis is a position and a history. Each step extends all hypotheses by all readings and
-        keeps the best per position and history; of equals, the more literal one.
+        keeps the best per position and history; of equals, the more literal one. Where a whole history
+        has only one reading, all paths meet, so what follows is decoded alongside what precedes.
         """
-        n_histories, n_symbols = self.log_probabilities.shape
         symbols, n_readings = self.symbols.take(lattice.chars, mode="clip"), np.diff(lattice.offsets)
-        is_last = np.zeros(len(n_readings), dtype=bool)
+        is_last = np.logical_and.reduce([np.roll(n_readings, back) == 1 for back in range(ORDER - 1)])
         is_last[bounds[1:] - 1] = True
 
-        positions, alive = bounds[:-1] - 1, np.arange(len(bounds) - 1)
-        histories, scores, trail = np.zeros_like(positions), np.zeros(len(positions)), []
+        positions = np.flatnonzero(np.roll(is_last, 1)) - 1
+        histories = np.zeros_like(positions)
+        for back in reversed(range(ORDER - 1)):
+            histories = self._extended(histories, symbols[lattice.offsets[:-1].take(positions - back, mode="wrap")])
+        alive, scores, trail = np.arange(len(positions)), np.zeros(len(positions)), []
         while len(alive):
             ahead = positions[alive] + 1
             parents, readings = np.repeat(alive, n_readings[ahead]), ranges(lattice.offsets[ahead], n_readings[ahead])
             before, symbol, dropped = histories[parents], symbols[readings], lattice.chars[readings] == _DROP
             positions = positions[parents] + 1
             scores = scores[parents] + lattice.costs[readings] + self.log_probabilities[before, symbol] * ~dropped
-            extended = (before * n_symbols + symbol) % n_histories * (symbol != BOUNDARY)
-            histories = np.where(dropped, before, extended) * ~is_last[positions]
+            histories = np.where(dropped, before, self._extended(before, symbol)) * ~is_last[positions]
 
             # With a large alphabet, a position and a history do not fit into one 64-bit number.
             order = np.lexsort((histories, positions))
@@ -186,17 +191,15 @@ class Decoder:
     def restore_words(self, words: pa.Array) -> pa.Array:
         """The likeliest plain form of lower-case words. Those without a letter, such as numbers, stay."""
         chars, offsets = code_points(words)
-        is_letter = self.symbols.take(chars, mode="clip") != BOUNDARY
-        is_inner_separator = self._is_separator.take(chars, mode="clip") & (np.roll(chars, -1) != ord("\n"))
-        has_choice = (chars == np.roll(chars, 1)) | self._is_leet.take(chars, mode="clip") | is_inner_separator
+        is_letter = self.symbols[chars] != BOUNDARY
+        is_inner_separator = self._is_separator[chars] & (np.roll(chars, -1) != ord("\n"))
+        has_choice = (chars == np.roll(chars, 1)) | self._is_leet[chars] | is_inner_separator
         is_open = np.logical_or.reduceat(has_choice, offsets[:-1]) & np.logical_or.reduceat(is_letter, offsets[:-1])
 
         lengths = np.diff(offsets)[is_open]
         positions = ranges(offsets[:-1][is_open], lengths)
-        steps = positions - offsets[:-1][is_open][owners_of(lengths)]
-        bounds = np.append(np.flatnonzero(steps % _MAX_STEPS == 0), len(positions))
         restored = chars.copy()
-        restored[positions] = self.best_path(self.lattice(chars[positions]), bounds)
+        restored[positions] = self.best_path(self.lattice(chars[positions]), offsets_of(lengths))
         lines = pa.array([restored[restored != _DROP].tobytes().decode("utf-32-le")])
         return pc.split_pattern(lines, "\n").flatten()[:-1]
 

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import Words, as_numpy, lists_of, offsets_of, owners_of, ranges, slice_bounds, text_slices
-from halfstar.llm.character_model import CharacterModel, learn_characters
+from halfstar.llm.character_model import MAX_GRAMS, CharacterModel, learn_characters
 from halfstar.llm.corpus import hash_sample, text_key, whole_text
 from halfstar.llm.deobfuscation import Decoder
+from halfstar.operators.joins import Keyed, lookup
 from halfstar.sources.scratch import scratch_scope, stage
 
 # A term is a whole word, or a stem of one of these lengths followed by `STEM_MARK` for one or more letters.
@@ -36,15 +37,15 @@ _WEIGHT_TOLERANCE = 1e-3
 class LexiconSettings:
     """How the lexicon is learned from at most `max_examples` labelled documents.
 
-    The `max_candidates` terms with the strongest evidence and at least `min_precision` compete. The best
-    is taken, the toxic examples that it explains keep only `covered_weight` of their weight, and so on
-    while a term has `min_evidence` nats left. Examples that the same terms explain, such as near copies,
-    count as one. Words that merely accompany insults thus drop out. In each example a stem counts once
-    per word that has it, up to `max_stem_votes` times.
+    All terms with at least `min_precision` compete. The best is taken, the toxic examples that it explains
+    keep only `covered_weight` of their weight, and so on while a term has `min_evidence` nats left.
+    Examples that the same terms explain, such as near copies, count as one. Words that merely accompany
+    insults thus drop out. In each example a stem counts once per word that has it, up to `max_stem_votes`
+    times. `max_grams` bounds the character model, as `learn_characters` describes.
     """
 
     max_examples: int = 20_000
-    max_candidates: int = 5000
+    max_grams: int = MAX_GRAMS
     min_precision: float = 0.6
     covered_weight: float = 0.8
     min_evidence: float = 6.0
@@ -125,7 +126,10 @@ class ToxicityModel:
         return _probability(_log_odds(self.background) + np.bincount(owners, weights[ids], len(words.counts)))
 
     def score(self) -> Column:
-        """How likely the whole of each row's `text` is toxic. A null or empty one gets the background risk."""
+        """How likely the whole of each row's `text` is toxic. A null or empty one gets the background risk.
+
+        Time is proportional to the length of the text, and highest for unbroken stretches of disguised characters.
+        """
 
         @F.arrow_udf("double")
         def score_toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -159,7 +163,7 @@ def _examples(
 
 
 def _candidate_terms(examples: DataFrame, settings: LexiconSettings) -> pa.Table:
-    """The terms that best tell toxic examples from others, each with the keys of the toxic ones that have it."""
+    """The terms that could be chosen, each with the keys of the toxic examples that have it. Evidence only falls."""
     occurrences = examples.select("text_key", "toxic", F.explode("terms").alias("term"))
     chance = occurrences.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()[0]
     n_toxic, n_all, precision = F.col("n_toxic"), F.col("n_all"), F.col("precision")
@@ -170,10 +174,9 @@ def _candidate_terms(examples: DataFrame, settings: LexiconSettings) -> pa.Table
         .where((precision >= settings.min_precision) & (precision > chance))
         .withColumn("support", F.log(precision) - log(chance))
         .withColumn("objection", (n_all - n_toxic) * (log(1 - chance) - F.log1p(-precision)))
-        .orderBy(F.desc(n_toxic * F.col("support") - F.col("objection")), "term")
-        .limit(settings.max_candidates)
+        .where(n_toxic * F.col("support") - F.col("objection") >= settings.min_evidence)
     )
-    in_toxic = occurrences.where("toxic").join(F.broadcast(stage(best)), "term")
+    in_toxic = lookup(occurrences.where("toxic"), Keyed(stage(best), "term"), how="inner")
     return in_toxic.groupBy(*best.columns).agg(F.sort_array(F.collect_list("text_key")).alias("keys")).toArrow()
 
 
@@ -263,7 +266,7 @@ def learn_toxicity(
     Without toxic examples the lexicon is empty and every text gets the same score, below one half.
     """
     with scratch_scope(documents.sparkSession):
-        characters = learn_characters(documents)
+        characters = learn_characters(documents, settings.max_grams)
         examples = _examples(documents, labels, characters, settings)
         precisions = _cover(_candidate_terms(examples, settings), settings)
         patterns = _hit_patterns(examples, list(precisions))

@@ -1,6 +1,8 @@
 """Deobfuscation and toxicity scores. The insults and their disguises are made up for these tests."""
 
+import math
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -12,7 +14,7 @@ from hypothesis import strategies as st
 from halfstar.llm.character_model import BOUNDARY, code_points, learn_characters
 from halfstar.llm.corpus import SCHEMAS
 from halfstar.llm.deobfuscation import Decoder, restored_text
-from halfstar.llm.toxicity import learn_toxicity
+from halfstar.llm.toxicity import ToxicityModel, learn_toxicity
 from halfstar.session import local_frame
 from tests.llm.corpora import corpus, document_rows, odd_rows, prose
 
@@ -33,6 +35,8 @@ DISGUISES = {
     "worthlesssss": "worthless",
     "5cum": "scum",
 }
+SHORT_WORDS = st.text("sto10$*.", min_size=1, max_size=5)
+LONGER_WORDS = st.lists(st.sampled_from([*"p1d$", "stu", "los", "wort"]), min_size=2, max_size=5).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +71,7 @@ def path_score(decoder, chars, costs) -> float:
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.text("sto10$*.", min_size=1, max_size=5), min_size=1, max_size=4))
+@given(st.lists(SHORT_WORDS | LONGER_WORDS, min_size=1, max_size=4))
 def test_viterbi_finds_the_best_of_all_paths(decoder, words):
     chars, offsets = code_points(pa.array(words))
     lattice = decoder.lattice(chars)
@@ -96,6 +100,43 @@ def test_words_of_a_rarer_script_are_restored_beside_thousands_of_commoner_lette
     assert np.exp(after_first).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_a_disguise_is_undone_at_every_place_of_a_long_unspaced_run(decoder):
+    filler = prose(random.Random(3), 300).replace(" ", ",")[:1000]
+    runs = [f"{filler[:place]},w0rthle$$,{filler[place:]}" for place in range(len(filler))]
+    assert all(",worthless," in run for run in decoder.restore_words(pa.array(runs)).to_pylist())
+    assert decoder.restore_words(pa.array([".".join("idiot" * 100)]))[0].as_py().count("idiot") == 100
+
+
+def test_letters_beyond_the_basic_plane_are_letters(spark):
+    word = "\U0001e922\U0001e923\U0001e924\U0001e925\U0001e926"
+    decoder = Decoder(learn_characters(corpus(spark, document_rows([word] * 10))))
+    assert decoder.restore_words(pa.array([".".join(word), word + word[-1] * 4])).to_pylist() == [word] * 2
+
+
+def test_the_character_model_stops_growing_and_keeps_every_letter(spark):
+    rng, letters = random.Random(4), [*map(chr, range(0x4E00, 0x4F00))]
+    for n_texts in (40, 200):
+        texts = ["".join(rng.choices(letters, k=500)) + " idiot" for _ in range(n_texts)]
+        characters = learn_characters(corpus(spark, document_rows(texts)), max_grams=1000)
+        assert set(map(chr, characters.alphabet)) == {*letters, *"idiot"}
+        assert len(characters.counts) <= 1000 + characters.n_symbols and characters.counts.sum() == 507 * n_texts
+        assert Decoder(characters).restore_words(pa.array(["1d10t"])).to_pylist() == ["idiot"]
+
+
+def test_scores_add_up_the_weights_of_the_distinct_restored_words(spark, model):
+    rng = random.Random(6)
+    mild = ToxicityModel(model.characters, {"idiot": 1.5, "stup*": 0.7, "stupid": 9.0, "scum": -0.4}, background=0.2)
+    texts = [" ".join([prose(rng, 5), *rng.choices([*DISGUISES], k=rng.randrange(5))]) for _ in range(60)]
+    expected = []
+    for restored in column(spark, texts, restored_text(model.characters)):
+        log_odds = math.log(0.2 / 0.8)
+        for word in set(re.findall(r"[^\W\d_]+", restored)):
+            matches = (weight for term, weight in mild.lexicon.items() if re.fullmatch(term.replace("*", ".+"), word))
+            log_odds += next(matches, 0)
+        expected.append(1 / (1 + math.exp(-log_odds)))
+    assert column(spark, texts, mild.score()) == pytest.approx(expected)
+
+
 def test_plain_text_stays_as_it_is(spark, model):
     texts = [prose(random.Random(5), 300), "in 2011, he-ing (there) $100 the$$$ an!", "語語 😀😀", ""]
     assert column(spark, [*texts, None], restored_text(model.characters)) == [*texts, ""]
