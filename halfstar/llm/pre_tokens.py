@@ -19,11 +19,15 @@ _SURROGATES = range(0xD800, 0xE000)
 _CHARACTERS_AT_ONCE = 2**16
 
 
-def code_points(text: str) -> np.ndarray:
-    """The characters of a text as numbers."""
+def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def characters_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code points in UTF-8 bytes, and where each starts, followed by where the last one ends."""
+    return _code_points(data.tobytes().decode()), np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+
+
 def character_classes() -> np.ndarray:
     """The class of every code point. The `tokenizers` library is asked, since its Unicode tables are not Python's."""
     points = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), _SURROGATES)
@@ -32,7 +36,7 @@ def character_classes() -> np.ndarray:
         keep_class = Replace(Regex(all_else), "")
         for first in range(0, len(points), _CHARACTERS_AT_ONCE):
             characters = points[first : first + _CHARACTERS_AT_ONCE].tobytes().decode("utf-32-le")
-            classes[code_points(keep_class.normalize_str(characters))] = kind
+            classes[_code_points(keep_class.normalize_str(characters))] = kind
     return classes
 
 
@@ -41,8 +45,7 @@ def word_cuts(data: np.ndarray, limits: np.ndarray, classes: np.ndarray) -> np.n
 
     The `limits`, which include both ends, part stretches that are cut as if each stood alone.
     """
-    places = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
-    points = code_points(data.tobytes().decode())
+    points, places = characters_of(data)
     kinds = classes[points]
     is_limit = np.zeros(len(places), dtype=bool)
     is_limit[np.searchsorted(places, limits)] = True

@@ -15,6 +15,7 @@ from halfstar.llm.language import learn_languages
 from halfstar.llm.mixing import mix_sources, repeating_weights
 from halfstar.llm.periodic_runs import collapse_periodic_runs
 from halfstar.llm.quality import MEASURES, judge_quality
+from halfstar.llm.secret_scan import train_secret_filter
 from halfstar.llm.settings import (
     BYTE_BPE_FILE,
     COLLOCATIONS_PER_LANGUAGE,
@@ -26,6 +27,7 @@ from halfstar.llm.settings import (
     TOXIC_SCORE,
 )
 from halfstar.llm.suffix_tree import score_with_suffix_tree
+from halfstar.llm.token_counts import apply_edits, count_tokens
 from halfstar.llm.token_store import TokenStore
 from halfstar.llm.tokenizing import Vocabulary
 from halfstar.llm.toxicity import learn_toxicity
@@ -56,6 +58,23 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_report(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """Every candidate in the documents, with the score and verdict of a forest trained on labelled findings."""
+    return train_secret_filter(findings).scan(documents)
+
+
+def edited_token_report(documents: DataFrame, edits: DataFrame | Column) -> DataFrame:
+    """The token count of each document before and after some edits, and how little was encoded again."""
+    vocabulary = Vocabulary.load(BYTE_BPE_FILE)
+    return apply_edits(count_tokens(documents, vocabulary), edits, vocabulary).select(
+        "doc_id",
+        F.col("n_tokens_before").alias("n_tokens"),
+        F.col("n_tokens").alias("n_tokens_edited"),
+        F.col("n_applied").alias("n_edits"),
+        "n_reencoded_chars",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document, beside the size and target of its source."""
     mix = mix_sources(_documents(spark, data_dir), repeating_weights(MIX_WEIGHTS), MIX_BUDGET, MIX_MAX_REPEATS)

@@ -13,11 +13,16 @@ import pyarrow.compute as pc
 
 from halfstar.llm.arrays import text_slices
 
+# An assigned value is no mere URL, and ends before one or before the next parameter of a query string.
+_ASSIGNMENT = r"""(?::=|=>|[=:])[ \t]{0,8}["']?"""
+_VALUE_CHAR = r"""[^\s"'<>,;]"""
+_VALUE = rf"(?![/=]|[A-Za-z+]{{1,32}}://)(?:(?!://){_VALUE_CHAR}){{6}}(?:(?!://|&[\w.-]{{1,32}}=){_VALUE_CHAR})*+"
+
 # The shapes of a candidate, by kind. They are loose on purpose: the classifier removes false positives.
 SHAPES = (
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*(?P<private_key>[A-Za-z0-9+/=][A-Za-z0-9+/=\s]{15,})",
     r"://[^\s:/@]{1,64}:(?P<url_password>[^\s/@]{4,})@",
-    r"""(?::=|=>|[=:])[ \t]{0,8}["']?(?P<assigned>[^\s"'<>,;/=][^\s"'<>,;]{5,})""",
+    rf"{_ASSIGNMENT}(?P<assigned>{_VALUE})",
     r"(?P<bare>[A-Za-z0-9_+/-]{16,}={0,2})",
 )
 CONTEXT_CHARS = 48
@@ -38,6 +43,8 @@ CANDIDATES = pa.schema(
 )
 
 _CANDIDATE = re.compile("|".join(SHAPES), re.ASCII)
+# The same without lookahead, for Arrow's much faster engine, which sets aside the texts that have no candidate.
+_PERHAPS_CANDIDATE = _CANDIDATE.pattern.replace(_VALUE, f"{_VALUE_CHAR}{{6}}")
 _PLAIN_WORDS = re.compile(r"/*[A-Z]?[a-z/-]*=*")
 _NAME_AND_EQUALS = re.compile(r"[A-Za-z_-]+=")
 _WORD = re.compile(r"[A-Z]?[^\W\dA-Z_]+|[A-Z]+(?![a-z])")
@@ -49,9 +56,7 @@ def _candidate_spans(text: str) -> Iterator[tuple[str, int, int]]:
     while match := _CANDIDATE.search(text, position):
         kind, position = match.lastgroup, match.end()
         start, value = match.start(kind), match[kind].rstrip(".)] \t\r\n")
-        if kind == "assigned" and "://" in value:
-            position = start + value.index("://")
-        elif kind == "bare" and _NAME_AND_EQUALS.fullmatch(value):
+        if kind == "bare" and _NAME_AND_EQUALS.fullmatch(value):
             position -= 1
         elif value and not (kind == "bare" and _PLAIN_WORDS.fullmatch(value)):
             yield kind, start, start + len(value)
@@ -71,7 +76,7 @@ def extract_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 "value": row["text"][start:end],
                 "after": row["text"][end : end + CONTEXT_CHARS],
             }
-            for row in batch.filter(pc.match_substring_regex(batch["text"], _CANDIDATE.pattern)).to_pylist()
+            for row in batch.filter(pc.match_substring_regex(batch["text"], _PERHAPS_CANDIDATE)).to_pylist()
             for kind, start, end in _candidate_spans(row["text"])
         ]
         yield pa.RecordBatch.from_pylist(found, CANDIDATES)

@@ -44,7 +44,8 @@ def find_candidates(documents: DataFrame, path: Column | str = "source") -> Data
 
     A row has `doc_id`, `path`, `kind`, the code points from `start` up to `end`, counted from 0, as
     `value`, and the text `before` and `after` them. A null text has no candidates, a null path is
-    empty, and repeated rows repeat their candidates.
+    empty, repeated rows repeat their candidates, and an empty table has none. A text is scanned once, in
+    time proportional to its length.
     """
     return _texts(documents, path).mapInArrow(extract_candidates, from_arrow_schema(CANDIDATES))
 

@@ -11,7 +11,7 @@ END_OF_DOCUMENT = 2
 
 TOXIC_SCORE = 0.7
 
-# The tokenizer of the encoding and decoding report.
+# The tokenizer of the reports on token counts, and on encoding and decoding.
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 
 COLLOCATIONS_PER_LANGUAGE = 2000

@@ -198,7 +198,9 @@ def _count(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterato
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per input row `doc_id`, `text`, `n_tokens`, `char_tree` and `token_tree`: the table to keep for `apply_edits`.
 
-    A null text becomes empty and has no tokens. No special tokens are added, and nothing is shuffled.
+    A null text becomes empty and has no tokens. Repeated rows stay repeated, and an empty table gives no rows.
+    A text is held whole, and its trees have about one entry per two words. No special tokens are added, and
+    nothing is shuffled.
     """
     return texts_for_python(documents).mapInArrow(partial(_count, vocabulary=vocabulary), from_arrow_schema(_TREES))
 

@@ -12,7 +12,7 @@ from array import array
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from pathlib import Path
-from unicodedata import normalize
+from unicodedata import category, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from halfstar.llm.arrays import as_numpy, hash_strings, offsets_of, ranges, run_sums, utf8_bytes
+from halfstar.llm.arrays import as_numpy, hash_strings, offsets_of, ranges, run_sums, strings_of, utf8_bytes
+from halfstar.llm.pre_tokens import DIGIT, LETTER, WHITE_SPACE, character_classes, characters_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_CACHED_PIECES = 1_000_000
@@ -29,37 +30,43 @@ CACHE_SLOTS = 2**22
 
 # The Latin and Cyrillic letters of which plain words consist.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x400, 0x460)])))
-_ENDS_WORD = bytes(byte in b"\n.,!?;:#$%&*" for byte in range(256))
-_PROBE = "It's 1,234.50  km:\tnot   far!\n\n Ça\u00a0 va?\u2003 Σ ΟΔΟΣ. é, e\u0301 \u0301x a#b, 'll we'll 語 語。 \r\n end "
+# The roles that a character can have at a cut, as bits.
+_VISIBLE, _ENDS_WORD, _FOLLOWS_WORD = 1, 2, 4
+_LAST_PUNCTUATION = 0x1FFFF
+_PROBE = (
+    "It's 1,234.50  km:\tnot   far!\n\n Ça\u00a0 va?\u2003 Σ ΟΔΟΣ. é, e\u0301 \u0301x a#b, 'll we'll 語 語。 \r\n end "
+)
 
 
-def _letter_endings() -> np.ndarray:
-    """By the last two bytes of a text, whether it ends in one of `_LETTERS` that normalizing leaves a letter."""
-    table = np.zeros((256, 256), dtype=bool)
-    for letter in _LETTERS:
-        *lead, last = letter.encode()
-        table[lead or slice(None), last] = normalize("NFKC", letter).lower().isalpha()
-    return table
+def _cut_roles(tokenizer: Tokenizer) -> bytes:
+    """The roles of every code point, in any script.
 
-
-_ENDS_IN_LETTER = _letter_endings()
+    A letter or digit ends a word if normalizing leaves it one. White space and punctuation follow a word,
+    unless they occur within an added token, which must stay whole.
+    """
+    classes = character_classes()
+    roles = np.where(classes == WHITE_SPACE, _FOLLOWS_WORD, _VISIBLE).astype(np.uint8)
+    alphanumeric = np.flatnonzero((classes == LETTER) | (classes == DIGIT)).tolist()
+    roles[[point for point in alphanumeric if normalize("NFKC", chr(point)).lower().isalnum()]] |= _ENDS_WORD
+    roles[[ord("$"), *(point for point in range(_LAST_PUNCTUATION) if category(chr(point))[0] == "P")]] |= _FOLLOWS_WORD
+    for token in tokenizer.get_added_tokens_decoder().values():
+        roles[[*map(ord, token.content[1:])]] &= _VISIBLE | _ENDS_WORD
+    return roles.tobytes()
 
 
-def find_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def find_cuts(data: np.ndarray, offsets: np.ndarray, roles: bytes) -> np.ndarray:
     """Where pieces start among the UTF-8 bytes of some texts, followed by where the last one ends.
 
     A cut depends only on the character before it and the one after it. It lies before a space that
-    follows no white space, and between a Latin or Cyrillic letter and punctuation.
+    follows no white space, and between the end of a word and white space or punctuation.
     """
-    cuts = np.zeros(len(data) + 1, dtype=bool)
-    cuts[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" "))
-    # White space beyond ASCII starts with the byte C2 if it has two bytes, and E1 to E3 if it has three.
-    cuts[2:] &= data[:-1] != 0xC2
-    cuts[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
-    marks = 1 + np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_ENDS_WORD), bool))
-    cuts[marks] = _ENDS_IN_LETTER[data[marks - 2], data[marks - 1]]
-    cuts[offsets] = True
-    return np.flatnonzero(cuts)
+    points, places = characters_of(data)
+    own = np.frombuffer(roles, np.uint8).take(points)
+    cuts = np.zeros(len(places), dtype=bool)
+    cuts[1:-1] = (own[:-1] & _VISIBLE > 0) & (points[1:] == ord(" "))
+    cuts[1:-1] |= (own[:-1] & _ENDS_WORD > 0) & (own[1:] & _FOLLOWS_WORD > 0)
+    cuts[np.searchsorted(places, offsets)] = True
+    return places[cuts]
 
 
 @dataclass(frozen=True)
@@ -123,8 +130,9 @@ class PieceEncoder:
     compared, so a collision only costs a second encoding.
     """
 
-    def __init__(self, tokenizer: Tokenizer, spelling: Mapping[str, str]) -> None:
+    def __init__(self, tokenizer: Tokenizer, spelling: Mapping[str, str], roles: bytes) -> None:
         self.tokenizer = tokenizer
+        self._roles = roles
         self._spelling = str.maketrans(spelling)
         self._plain_word = f"^ ?[{''.join(filter(str.isalpha, spelling))}]+$" if spelling else "^$"
         self._forget()
@@ -153,8 +161,8 @@ class PieceEncoder:
     def encode(self, texts: pa.Array) -> Pieces:
         """Cut texts, none of them null, into pieces and encode these without adding special tokens."""
         data, offsets = utf8_bytes(texts)
-        cuts = find_cuts(data, offsets)
-        strings = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        cuts = find_cuts(data, offsets, self._roles)
+        strings = strings_of(data, cuts)
         distinct = pc.dictionary_encode(strings)
 
         if len(self._known) > MAX_CACHED_PIECES or self._known.nbytes + self._pool.nbytes > MAX_CACHED_BYTES:
@@ -176,6 +184,7 @@ class Vocabulary:
     definition: str
     n_ids: int
     spelling: Mapping[str, str]
+    roles: bytes
 
     @classmethod
     def load(cls, file_name: str, folder: str | None = None) -> "Vocabulary":
@@ -185,12 +194,12 @@ class Vocabulary:
         """
         definition = read_definition(file_name, folder)
         tokenizer = _open_tokenizer(definition)
-        spelling = _word_spelling(tokenizer)
+        spelling, roles = _word_spelling(tokenizer), _cut_roles(tokenizer)
         probe = " ".join([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
-        in_pieces, _ = PieceEncoder(tokenizer, spelling).encode(pa.array([probe])).token_ids()
+        in_pieces, _ = PieceEncoder(tokenizer, spelling, roles).encode(pa.array([probe])).token_ids()
         if in_pieces.tolist() != tokenizer.encode(probe, add_special_tokens=False).ids:
             raise ValueError(f"{file_name} does not encode words independently of their neighbours")
-        return cls(definition, max(tokenizer.get_vocab().values()) + 1, spelling)
+        return cls(definition, max(tokenizer.get_vocab().values()) + 1, spelling, roles)
 
     @property
     def sha256(self) -> str:
@@ -199,7 +208,7 @@ class Vocabulary:
 
     def encoder(self) -> PieceEncoder:
         """A new encoder with an empty cache."""
-        return PieceEncoder(_open_tokenizer(self.definition), self.spelling)
+        return PieceEncoder(_open_tokenizer(self.definition), self.spelling, self.roles)
 
 
 class WorkerEncoder:

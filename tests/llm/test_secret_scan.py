@@ -1,16 +1,21 @@
 """Every credential in these tests is made up."""
 
 import hashlib
+import math
 import random
-from string import ascii_letters, digits
+import time
+from itertools import takewhile
+from string import ascii_letters, ascii_lowercase, digits, hexdigits
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm.secret_features import Featurizer
+from halfstar.llm.queries import secret_report
+from halfstar.llm.secret_features import Featurizer, extract_candidates
 from halfstar.llm.secret_scan import find_candidates, train_secret_filter
 from tests.helpers import assert_same_rows, tuples
-from tests.llm.corpora import corpus, document_rows, odd_rows, prose
+from tests.llm.corpora import corpus, document_rows, odd_rows, prose, with_flood
 
 
 def findings(seed: int, n: int) -> list[tuple]:
@@ -46,6 +51,7 @@ def test_candidates_of_each_kind_have_exact_spans(spark):
         '語😀 api_key: "s3cr3t-value".': [("assigned", "s3cr3t-value")],
         "A_VERY_LONG_VARIABLE_NAME=hunter22.": [("assigned", "hunter22")],
         "url = postgres://admin:p4ssw0rd@db.example.com": [("url_password", "p4ssw0rd")],
+        "password=Xk29fjq81Lm&next=https://a.example/": [("assigned", "Xk29fjq81Lm")],
         "use MADEUP0123456789ABCD, then bWFkZSB1cCBmb3IgdGVzdA==": [
             ("bare", "MADEUP0123456789ABCD"),
             ("bare", "bWFkZSB1cCBmb3IgdGVzdA=="),
@@ -58,6 +64,90 @@ def test_candidates_of_each_kind_have_exact_spans(spark):
     assert all([*cases][row.doc_id][row.start : row.end] == row.value for row in found)
 
 
+def values_in(texts) -> list[list[str]]:
+    rows = pa.record_batch({"doc_id": range(len(texts)), "path": [""] * len(texts), "text": texts})
+    values = [[] for _ in texts]
+    for row in pa.Table.from_batches(extract_candidates([rows])).to_pylist():
+        values[row["doc_id"]].append(row["value"])
+    return values
+
+
+def values_by_walking(text: str) -> list[str]:
+    """The URL passwords and assigned values of a text without long bare strings, one character at a time."""
+
+    def run(start, allowed):
+        return "".join(takewhile(allowed, text[start:]))
+
+    def starts_parameter(place):
+        name = run(place + 1, lambda char: char.isalnum() or char in "_.-")
+        return text[place] == "&" and name != "" and text.startswith("=", place + 1 + len(name))
+
+    values, place = [], 0
+    while place < len(text):
+        value, end = "", place + 1
+        if text.startswith("://", place):
+            user, _, password = (login := run(place + 3, lambda char: char not in " /@")).partition(":")
+            if user and len(password) >= 4 and text.startswith("@", place + 3 + len(login)):
+                value, end = password, place + 4 + len(login)
+        elif text[place] in "=:":
+            start = place + 1 + text.startswith(":=", place)
+            start += len(run(start, " ".__eq__))
+            start += text.startswith('"', start)
+            whole = run(start, lambda char: char not in ' ",').partition("://")[0]
+            is_scheme = whole.isalpha() and text.startswith("://", start + len(whole))
+            if len(whole) >= 6 and whole[0] not in "/=" and not is_scheme:
+                end = next(filter(starts_parameter, range(start + 6, start + len(whole))), start + len(whole))
+                value = text[start:end]
+        values, place = values + [value.rstrip(".")] * bool(value.rstrip(".")), end
+    return values
+
+
+def test_candidates_match_a_walk_over_the_characters():
+    rng = random.Random(3)
+    parts = ["key=", "key: ", ":=", "Xk2.", "9fj!", "&", "&u=", "://", "postgres://", ":", "@", "/.", " ", '"', ","]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(5000)]
+    expected = [values_by_walking(text) for text in texts]
+    assert values_in(texts) == expected and sum(map(len, expected)) > 1000
+
+
+def test_megabytes_of_chained_urls_are_scanned_in_linear_time():
+    started = time.process_time()
+    assert values_in(["u=http://a.b/c&" * 140_000 + "password=Xk29fjq81Lm"]) == [["Xk29fjq81Lm"]]
+    assert time.process_time() - started < 5
+
+
+def test_features_match_their_definitions():
+    featurizer = Featurizer(frozenset({"pass"}), cues=["path:tests", "path:app", "name:key", "near:api", "sign:="])
+    value, classes = "passAB11-", "aaaaAA00_"
+    steps = [classes[i : i + 2] for i in range(8)]
+    assert featurizer.features("tests/a.py", 'apiKey = "', value, '" next') == pytest.approx(
+        [
+            9,
+            -sum(math.log2(value.count(char) / 9) for char in value) / 9,
+            sum(char in hexdigits for char in value) / 9,
+            3 / 8,
+            *(steps.count(first + second) / 8 for first in "aA0_" for second in "aA0_"),
+            2 / 8,
+            1 / 8,
+            4 / 9,
+            *(1, 0, 1, 1, 1),
+        ]
+    )
+
+
+def test_a_shape_that_training_never_saw_is_reported(spark, labelled):
+    rng = random.Random(4)
+    values = ["-".join("".join(rng.choices(ascii_lowercase + digits, k=8)) for _ in range(3)) for _ in range(100)]
+    rows = document_rows([f"{prose(rng, 9)} secret: {value}" for value in values], source="app/config.py")
+    assert secret_report(corpus(spark, rows), labelled).where("is_secret").count() >= 90
+
+
+def test_a_flood_of_copies_does_not_change_the_forest(spark, labelled):
+    rows = labelled.select("path", "before", "value", "after", "is_secret")
+    once, flooded = (train_secret_filter(given).forest for given in (rows, with_flood(rows)))
+    assert once.featureImportances == flooded.featureImportances
+
+
 def test_held_out_false_positives_are_removed_by_value_context_and_path(spark, secret_filter):
     verdicts = tuples(secret_filter.scan(corpus(spark, findings(seed=1, n=400))).select("doc_id", "is_secret"))
     assert len(verdicts) == 400

@@ -15,17 +15,18 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from halfstar.llm import tokenizing
+from halfstar.llm.queries import edited_token_report
 from halfstar.llm.token_counts import apply_edits, count_tokens
 from halfstar.llm.token_store import DICTIONARY_FILE, TokenStore
 from halfstar.llm.tokenizing import Vocabulary, WorkerEncoder
 from halfstar.session import local_frame
 from halfstar.sources.scratch import stage
 from tests.helpers import assert_same_rows, failing, tuples
-from tests.llm.corpora import corpus, document_rows, odd_rows, prose
+from tests.llm.corpora import corpus, document_rows, odd_rows, prose, with_flood
 
 EDIT_SCHEMA = "doc_id bigint, start int, end int, replacement string"
 AWKWARD = [
-    *" \n\t\r.,!'#&*aZ1éİж×Σ語😀\x00\x1c\x85\xa0\u0301\u1680\u2003\u2028\u3000«—",
+    *" \n\t\r.,!'#&*aZ1éİж×Σ語😀\x00\x1c\x85\xa0\u0301\u1680\u2003\u2028\u3000«—。、-_)\u0958\u037e",
     *("  ", "'s", "'ll", "the", "<|endoftext|>"),
 ]
 
@@ -74,6 +75,12 @@ def test_any_character_before_punctuation_gives_the_ids_of_the_full_tokenizer(en
     assert encoder.encode(pa.array([text])).token_ids()[0].tolist() == encoder.tokenizer.encode(text).ids
 
 
+def test_cuts_in_every_script_give_the_ids_of_the_full_tokenizer(encoder):
+    points = [*range(0x500, 0x3500), *range(0xA000, 0xAD00), *range(0xF900, 0x1FC00, 3), *range(0x2F800, 0x2FA20)]
+    text = " ".join(f"{chr(point)}。a{chr(point)}.7{chr(point)}\n" for point in points)
+    assert encoder.encode(pa.array([text])).token_ids()[0].tolist() == encoder.tokenizer.encode(text).ids
+
+
 @pytest.mark.parametrize("limit", ["MAX_CACHED_PIECES", "MAX_CACHED_BYTES"])
 def test_a_full_cache_is_dropped_without_changing_ids(encoder, monkeypatch, limit):
     monkeypatch.setattr(tokenizing, limit, 10)
@@ -145,6 +152,16 @@ def test_a_small_edit_to_a_long_document_encodes_little(spark, vocabulary, encod
     assert edited.n_reencoded_chars < 200
 
 
+@pytest.mark.parametrize(("letters", "separator"), [("語言學的一是", "。"), ("語言學的一是", "\n"), ("ことばカナ", " ")])
+def test_an_edit_encodes_little_in_other_scripts_too(spark, encode, letters, separator):
+    rng = random.Random(1)
+    text = separator.join("".join(rng.choices(letters, k=40)) for _ in range(2000))
+    edits = local_frame(spark, [(0, 50_000, 50_001, "新")], EDIT_SCHEMA)
+    report = edited_token_report(corpus(spark, document_rows([text])), edits).first()
+    assert report[:4] == (0, len(encode(text)), len(encode(f"{text[:50_000]}新{text[50_001:]}")), 1)
+    assert report.n_reencoded_chars < 1000
+
+
 def test_odd_edits_are_refused_or_ignored(spark, vocabulary, as_if_large):
     rows = [*document_rows(["one two three", None, "untouched"]), *document_rows(["one two three"])]
     good = [(0, 0, 3, "1"), (0, 0, 3, "1"), (0, 7, 13, None), (1, 0, 0, "filled")]
@@ -204,6 +221,14 @@ def test_a_stopped_write_is_not_read_and_a_changed_dictionary_is_noticed(spark,
         store.read()
 
 
+def test_a_flood_of_copies_does_not_change_the_dictionary(spark, tmp_path, rows, vocabulary):
+    documents = corpus(spark, [*rows, *document_rows(["a hot text"])]).select("doc_id", "text")
+    store = TokenStore(spark, str(tmp_path))
+    for given in (documents, with_flood(documents)):
+        store.replace(given, vocabulary, end_id=2)
+    assert store.get(1).notes["dictionary_sha256"] == store.get(2).notes["dictionary_sha256"]
+
+
 def test_ids_beyond_16_bits_and_a_corpus_without_short_documents(spark, tmp_path, vocabulary, encode):
     text, store = prose(random.Random(0), 2000), TokenStore(spark, str(tmp_path))
     store.replace(corpus(spark, document_rows([text])), vocabulary, end_id=70_000)
