@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.llm.chosen_path import join_similar
 from halfstar.llm.corpus import files_checksum, read_corpus_table
 from halfstar.llm.decontamination import find_contamination
-from halfstar.llm.language import learn_languages
+from halfstar.llm.language import LanguageModel, learn_languages
 from halfstar.llm.mixing import mix_sources, repeating_weights
 from halfstar.llm.settings import END_OF_DOCUMENT, MIX_BUDGET, MIX_MAX_REPEATS, MIX_WEIGHTS, TOKENIZER_FILE
 from halfstar.llm.token_store import TokenStore
@@ -27,21 +27,28 @@ from halfstar.sources.outputs import Output
 from halfstar.sources.scratch import scratch_path, scratch_scope, stage_result
 
 
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents that name one, and drop those that no language clearly fits.
+def keep_identified_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents that no language clearly fits, by a given model or one learned from those that name theirs.
 
-    Texts that are null or have no letter go. A null `lang` only keeps a document from being learned from.
+    Texts that are null or have no letter go. A text on which two languages tie stays, and repeated rows all
+    stay or all go. A null `lang` only keeps a document from being learned from. With neither a model nor
+    any label, every text with a letter stays, and a warning says so.
     """
-    return learn_languages(docs).keep_identified(docs)
+    return (model or learn_languages(docs)).keep_identified(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of exact and near copies. Blank texts all stay."""
-    return join_similar(docs).deduplicated()
+    """Keep one document of each class of exact and near copies: that with the smallest id, or else one without.
+
+    Repeated rows are copies. Null and blank texts are similar to nothing, and all stay.
+    """
+    return join_similar(docs, count_links=False).deduplicated()
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the data folder's benchmark. Null and empty texts stay."""
+    """Drop the documents that quote the data folder's benchmark, repeated rows alike. Null and empty texts stay."""
     return find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark")).clean_documents()
 
 
