@@ -9,6 +9,7 @@ lag, so a segment of n words takes about n log n block comparisons. Hashes only
 are always compared before a run is reported. Nothing is shuffled.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -34,9 +35,9 @@ from halfstar.llm.corpus import texts_for_python
 _RUN = pa.struct({"start": pa.int64(), "length": pa.int64(), "period": pa.int64()})
 _RESULT = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "runs": pa.list_(_RUN), "collapsed": pa.string()})
 
-# A text such as "1 2 3 2 3 4 3 4 5" sheds only a few words a round. Scanning what is left of it is
-# cheaper than going on, and just as exact.
-_SPLIT_ROUNDS = 64
+# All segments are split side by side for so many rounds. A text such as "1 2 3 2 3 4 3 4 5" sheds only
+# a few words in each, and is then finished on its own.
+_SHARED_ROUNDS = 24
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _IS_WORD_BYTE = np.array([byte not in b" \t\n\v\f\r" for byte in range(256)])
 
@@ -57,10 +58,32 @@ class RunRule:
         return np.maximum(self.min_words, self.min_repeats * periods)
 
 
+def _split_alone(ids: list[int], rule: RunRule) -> Iterator[tuple[int, int]]:
+    """The start and length of each stable part of one segment, in n log n time however deep the recursion.
+
+    A rare word is sought from both ends at once, and only the shorter side of it is counted anew.
+    """
+    pending = [(0, len(ids))]
+    while pending:
+        start, end = pending.pop()
+        counts, n_tried = Counter(ids[start:end]), 0
+        while n_tried < end - start:
+            from_end, distance = n_tried % 2, n_tried // 2
+            place, n_tried = end - 1 - distance if from_end else start + distance, n_tried + 1
+            if counts[ids[place]] < rule.min_repeats:
+                counts.subtract(ids[place:end] if from_end else ids[start : place + 1])
+                sides = [(start, place), (place + 1, end)]
+                shorter, (start, end), n_tried = sides[from_end], sides[not from_end], 0
+                if distance >= rule.min_words:
+                    pending.append(shorter)
+        if end - start >= rule.min_words:
+            yield start, end - start
+
+
 def split_at_rare_words(words: Words, rule: RunRule) -> tuple[np.ndarray, np.ndarray]:
     """The starts and lengths, among the words of all texts in a row, of the segments that may hold a run."""
     starts, lengths, stable = words.offsets[:-1], words.counts, []
-    for _ in range(_SPLIT_ROUNDS):
+    for _ in range(_SHARED_ROUNDS):
         places, owners = ranges(starts, lengths), owners_of(lengths)
         in_segment = owners * len(words.vocabulary) + words.ids[places]
         _, kinds, counts = np.unique(in_segment, return_inverse=True, return_counts=True)
@@ -74,7 +97,10 @@ def split_at_rare_words(words: Words, rule: RunRule) -> tuple[np.ndarray, np.nda
         starts, lengths = parts[:, is_long & ~is_whole]
         if not len(starts):
             break
-    return tuple(np.concatenate([*stable, np.stack([starts, lengths])], axis=1))
+    for start, length in zip(starts, lengths, strict=True):
+        parts = _split_alone(words.ids[start : start + length].tolist(), rule)
+        stable += ([[start + first], [n_words]] for first, n_words in parts)
+    return tuple(np.concatenate(stable, axis=1))
 
 
 class _LagScan:

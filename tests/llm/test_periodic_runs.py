@@ -8,6 +8,7 @@ from itertools import groupby
 import pyarrow as pa
 import pytest
 
+from halfstar.llm import periodic_runs
 from halfstar.llm.arrays import Words
 from halfstar.llm.periodic_runs import RunRule, collapse_periodic_runs, split_at_rare_words
 from halfstar.llm.queries import periodic_run_report
@@ -71,7 +72,10 @@ def test_runs_equal_their_definition(spark, configure, rule):
         assert (row.n_words, row.runs, row.collapsed) == (len(words), runs, " ".join(kept_words(words, runs)))
 
 
-def test_splitting_ends_at_the_segments_in_which_no_word_is_rare():
+@pytest.mark.parametrize("shared_rounds", [1, 100])
+def test_splitting_ends_at_the_segments_in_which_no_word_is_rare(monkeypatch, shared_rounds):
+    monkeypatch.setattr(periodic_runs, "_SHARED_ROUNDS", shared_rounds)
+
     def stable(words, start):
         counts = Counter(words)
         rare = next((i for i, word in enumerate(words) if counts[word] < 3), None)
@@ -81,6 +85,8 @@ def test_splitting_ends_at_the_segments_in_which_no_word_is_rare():
 
     rng = random.Random(1)
     words = [word for _ in range(12) for word in [*prose(rng, 40).split(), *repetitive(rng)]]
+    for step in range(120):
+        words += [str(step // 3 + step % 3), *(repetitive(rng) if step % 25 == 0 else [])]
     starts, lengths = split_at_rare_words(Words.of(pa.array([" ".join(words)])), RunRule())
     assert sorted(zip(starts.tolist(), lengths.tolist(), strict=True)) == stable(words, 0) != []
 
