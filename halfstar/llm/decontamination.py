@@ -154,6 +154,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     is one window, found by a denser winnowing that runs only if there are such items. A null text
     has no words, so it neither hits nor is hit. An item with a null `item_id` hits but is not
     listed, rows with the same `item_id` are listed once, and repeated documents get equal results.
+    An empty benchmark hits nothing, and no documents give no rows. A text takes time in proportion to its length.
     """
     if window < 1:
         raise ValueError("window must be at least one word")

@@ -71,8 +71,8 @@ class Mix:
 
 
 def _row_key() -> Column:
-    """A hash of the whole row. Rows that share it are equal, so any of them can stand for the others."""
-    return F.xxhash64(F.to_json(F.struct("*"))).alias("row_key")
+    """A 128-bit hash of the whole row. Rows that share it are equal, so any of them can stand for the others."""
+    return F.unhex(F.md5(F.to_json(F.struct("*")))).alias("row_key")
 
 
 def _source_key() -> Column:
@@ -103,7 +103,8 @@ def mix_sources(
     No source gives more than `max_repeats` times its own words. Null is a source of its own. A null
     or empty text has size 0 and is drawn like any other, unless its whole source has no words, which
     is then left out. Repeated rows are drawn separately, and a seeded hash orders those of equal
-    size. The draw depends on `seed` and the rows, not on their order or partitioning.
+    size. The draw depends on `seed` and the rows, not on their order or partitioning. A very long
+    text is taken whole or not at all, and an empty table gives an empty mix.
     """
     if budget < 0 or max_repeats < 0:
         raise ValueError("budget and max_repeats cannot be negative")

@@ -148,7 +148,7 @@ def judge_quality(
 
     A null or empty text has no words and is too short. A document without a host is judged by its
     own text only. Repeated rows each count for their host, and a rate equal to the limit passes.
-    Texts are read once and never shuffled.
+    An empty table gives no rows. Texts are read once and never shuffled; one of n words takes n log n time.
     """
     host = F.col(host) if isinstance(host, str) else host
     texts = texts_for_python(documents, host.cast("string").alias("host"))

@@ -139,7 +139,8 @@ class TokenStore(Versions):
         """Write a version with the ids of every document, each followed by `end_id`.
 
         A null text is empty and gives only the end id. Null ids come first. Rows with the same
-        `doc_id` are all written, next to each other, in an order that their ids decide.
+        `doc_id` are all written, next to each other, in an order that their ids decide. A text of any
+        length becomes one frame, and an empty table gives an empty store.
         """
         id_type = "<u2" if max(vocabulary.n_ids - 1, end_id) < 2**16 else "<u4"
         serialize = partial(_serialized, encoder=WorkerEncoder(self.spark, vocabulary), end_id=end_id, id_type=id_type)

@@ -6,12 +6,13 @@ import pytest
 
 import corpus_pipeline
 from halfstar.llm.corpus import files_checksum, read_corpus_table
+from halfstar.llm.language import learn_languages
 from halfstar.llm.settings import END_OF_DOCUMENT, TOKENIZER_FILE
 from halfstar.llm.token_store import TokenStore
 from halfstar.llm.tokenizing import Vocabulary
 from halfstar.sources.scratch import stage
 from halfstar.sources.tables import table_path
-from tests.helpers import tuples
+from tests.helpers import assert_same_rows, tuples
 from tests.llm.corpora import corpus, document_rows, odd_rows, prose, with_extras, words_of
 
 N_CLEAN = 90
@@ -54,6 +55,32 @@ def test_odd_rows_and_clashing_columns_pass_through_unchanged(spark, rows, odd_c
     assert encode(spark, docs, odd_corpus).count() == docs.count() > N_CLEAN
 
 
+def test_an_unlabelled_corpus_keeps_its_texts_unless_a_model_is_given(spark, rows, odd_corpus, caplog):
+    unlabelled = document_rows([*(row[1] for row in rows), "語言學語言學", "12 345", None], lang=None)
+    docs = corpus(spark, unlabelled)
+    assert_same_rows(corpus_pipeline.keep_identified_languages(spark, docs, odd_corpus), with_extras(unlabelled[:-2]))
+    assert "no language was learned" in caplog.text
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, odd_corpus, learn_languages(corpus(spark, rows)))
+    assert_same_rows(kept, with_extras(unlabelled[:-3]))
+
+
+@pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES)
+def test_each_stage_alone_takes_the_odd_rows_and_an_empty_table(spark, odd_corpus, name, apply):
+    rows = with_extras(odd_rows())
+    given, found = Counter(rows), Counter(tuples(apply(spark, corpus(spark, odd_rows()), odd_corpus)))
+    if name == "language_id":
+        assert found and all(n == given[row] and any(map(str.isalpha, row[1])) for row, n in found.items())
+    elif name == "near_duplicates":
+        assert found == Counter(set(rows))
+    elif name == "decontamination":
+        assert found == Counter(row for row in rows if row[1] != "two words")
+    elif name == "mixing":
+        assert all(n <= 2 * given[row] for row, n in found.items()) and found[rows[0]] == found[rows[1]] == 2
+    else:
+        assert Counter(row[0] for row in found.elements()) == Counter(row[0] for row in rows)
+    assert apply(spark, corpus(spark, []), odd_corpus).isEmpty()
+
+
 def test_a_stopped_job_resumes_without_repeating_a_stage(spark, rows, write_corpus, out, crash_once):
     data_dir = write_corpus(documents=[*rows, rows[0], (N_CLEAN, None, None, "a", None)])
     with crash_once(before_writing="decontamination"):

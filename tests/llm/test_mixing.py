@@ -2,12 +2,12 @@ import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import accumulate, cycle
+from itertools import accumulate, cycle, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm.mixing import mix_sources, named_weights, repeating_weights
+from halfstar.llm.mixing import UNITS, mix_sources, named_weights, repeating_weights
 from halfstar.llm.prefix_sums import with_sum_before
 from halfstar.session import local_frame
 from tests.helpers import assert_same_rows, tuples
@@ -60,6 +60,17 @@ def test_every_source_comes_within_one_document_of_its_target(spark, rows, as_if
         assert abs(sum(draw.copies * draw["size"] for draw in own) - target) < max(draw["size"] for draw in own)
 
 
+def test_a_document_is_drawn_once_for_each_integer_that_it_covers(spark, rows, configure):
+    configure(MANY_RANGES)
+    mix = mix_sources(corpus(spark, rows), repeating_weights([3, 1, 2]), budget=1.5, seed=5)
+    draws = mix.draws.orderBy("size", F.xxhash64(F.lit(5), "row_key")).collect()
+    offset = F.pmod(F.xxhash64(F.lit(5), F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))), F.lit(UNITS))
+    for source, rate, start in mix.sources.select("source", F.col("target") / F.col("source_size"), offset).collect():
+        copies = [draw.copies for draw in draws if rows[draw.doc_id][3] == source]
+        ends = [Fraction(start + i * round(rate * UNITS), UNITS) for i in range(len(copies) + 1)]
+        assert copies == [math.floor(end) - math.floor(first) for first, end in pairwise(ends)]
+
+
 def test_the_draw_follows_the_seed_and_not_the_partitioning(spark, rows):
     def draw(rows, partitions, seed):
         mix = mix_sources(corpus(spark, rows, partitions), named_weights({"web": 1, None: 1}), budget=0.2, seed=seed)

@@ -6,7 +6,7 @@ import pytest
 
 from halfstar.llm import queries, queries_sql
 from tests.helpers import assert_same_rows, stored_rows, tuples
-from tests.llm.corpora import run_corpus_sql
+from tests.llm.corpora import run_corpus_sql, words_of
 
 COLUMNS = {
     queries.host_quality: "n_words:bigint word_chars:bigint n_symbols:bigint n_dup_lines:bigint "
@@ -55,13 +55,26 @@ def test_held_out_languages_are_predicted(spark, medium_data):
 
 def test_held_out_toxic_documents_are_caught(spark, medium_data):
     toxic = {doc_id: label for doc_id, _, label in stored_rows(medium_data, "labels")}
-    rows = queries.toxicity_scores(spark, medium_data).where("held_out").collect()
-    outcomes = [(toxic[row.doc_id], row.predicted) for row in rows if row.doc_id in toxic]
+    rows = queries.toxicity_scores(spark, medium_data).collect()
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
+    outcomes = [(toxic[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in toxic]
     assert outcomes.count((1, 1)) >= 2 * outcomes.count((1, 0))
     assert outcomes.count((0, 1)) <= 0.03 * outcomes.count((0, 0))
 
 
 def test_the_suffix_tree_predicts_held_out_text_better_than_word_frequencies(spark, medium_data):
-    held_out = queries.suffix_tree_scores(spark, medium_data).where("held_out")
-    base_score, score = held_out.groupBy().sum("base_score", "score").first()
-    assert 0.95 * base_score < score < 0
+    rows = queries.suffix_tree_scores(spark, medium_data).collect()
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 10 == 0) for row in rows)
+    held_out = {row.doc_id: row for row in rows if row.held_out}
+    texts = [text for doc_id, text, *_ in stored_rows(medium_data, "documents") if doc_id not in held_out]
+    assert {row.train_tokens for row in rows} == {sum(len(words_of(text)) + 1 for text in texts)}
+    assert 0.95 * sum(row.base_score for row in held_out.values()) < sum(row.score for row in held_out.values()) < 0
+
+
+def test_the_mix_takes_about_its_target_from_each_source(spark, small_data):
+    sources = {doc_id: source for doc_id, _, _, source, _ in stored_rows(small_data, "documents")}
+    rows = queries.source_mix(spark, small_data).collect()
+    assert all(row.taken in (0, row["size"], 2 * row["size"]) for row in rows)
+    for source in set(sources.values()):
+        own = [row for row in rows if sources[row.doc_id] == source]
+        assert abs(sum(row.taken for row in own) - own[0].target) <= max(row["size"] for row in own)
