@@ -85,7 +85,7 @@ def train_on_arriving_lines(
 def train_on_arriving_files(
     folder: str, out: Output, scale: Scale = RATING_SCALE, lam_grid: Sequence[float] = SHRINKAGE_GRID
 ) -> DataFrame:
-    """Train on the '::' text files that land in or below a folder, and record each in `files`.
+    """Train on the '::' text files that land in or below a folder, bookkeeping aside, and record each in `files`.
 
     Of two ratings with the same `ts`, the one whose file has the greater path wins, and then the later line.
     """
