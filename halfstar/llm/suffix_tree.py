@@ -10,13 +10,14 @@ longest suffix of its history that is in the tree:
 The contexts, their weights and the counts of the *cells* (s, w) grow with the corpus and stay
 distributed. Documents are packed into blocks, and each block sends its distinct cells, with its own
 counts, to the shards that own them and gets the totals back. These tell it which cells are the contexts
-of the next level. As a block names a cell once, even the commonest word makes no shard hot.
+of the next level. As a block names a cell once, even the commonest word makes no shard hot. Requests and
+replies travel in bundles, so that the number of rows follows that of the blocks and not its square.
 
 A shard owns all cells of a context, so it tests the context itself and replies with the weight. Only a
 context that would fill much of a shard is *spread* over all of them, and its evidence is added up afterwards.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,6 +30,7 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.llm.arrays import Words, as_numpy, find, hash_strings, lists_of, offsets_of, starts_run, text_slices
+from halfstar.llm.bundles import BUNDLES, Route, opened
 from halfstar.llm.corpus import BATCH_BYTES, texts_for_python
 from halfstar.llm.packing import compress, decompress, from_messages, to_messages
 from halfstar.sources.scratch import stage
@@ -38,8 +40,9 @@ WEIGHTS = (0.02, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.98)
 
 # A pruned context has weight 0, so it predicts just what its suffix does.
 _WEIGHT_OF_CHOICE = np.array([0, *WEIGHTS])
-# Of each length, fewer than this many contexts per shard are spread. It does not affect results.
+# Of each length, fewer than this many contexts are spread, per shard and in all. It does not affect results.
 _SPREAD_PER_SHARD = 16
+_MAX_SPREAD = 2**20
 # No word holds white space, so none is taken for the end of a document.
 _END = "\n"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -58,10 +61,10 @@ _CELL_REQUESTS = pa.schema(
         **dict.fromkeys(["words", "counts", "after_suffix"], pa.binary()),
     }
 )
-# A shard gives three kinds of rows: replies, its own sizes, and evidence on spread contexts.
+# A shard gives three kinds of rows: bundles of replies, its own sizes, and evidence on spread contexts.
 _FINDINGS = pa.schema(
     {
-        **{**_ADDRESS, "totals": pa.binary(), "numbers": pa.binary(), "choices": pa.binary()},
+        **{field.name: field.type for field in BUNDLES},
         **dict.fromkeys(["n_words", "n_candidates", "n_kept"], pa.int64()),
         **{"context": pa.int64(), **dict.fromkeys(_GAINS, pa.float64())},
     }
@@ -78,8 +81,8 @@ class TreeSettings:
 
     A candidate has at most `max_depth` tokens, and precedes at least `min_context_count` training
     tokens, however large the corpus. It is kept if its count times its divergence reaches
-    `min_divergence` nats. `smoothing` is k. `block_bytes` sizes the work of one task and does not
-    affect results.
+    `min_divergence` nats. `smoothing` is k. `block_bytes` sizes the work of one task, and `fan_out`
+    bounds the rows that it sends. Neither affects results.
     """
 
     max_depth: int = 3
@@ -87,10 +90,11 @@ class TreeSettings:
     min_divergence: float = 5.0
     smoothing: float = 0.1
     block_bytes: int = BATCH_BYTES
+    fan_out: int = 1000
 
     def __post_init__(self) -> None:
-        if self.min_context_count < 2 or self.smoothing <= 0:
-            raise ValueError("need min_context_count >= 2, smoothing > 0")
+        if self.min_context_count < 2 or self.smoothing <= 0 or self.fan_out < 2:
+            raise ValueError("need min_context_count >= 2, smoothing > 0 and fan_out >= 2")
 
 
 @dataclass(frozen=True)
@@ -121,11 +125,19 @@ class _Plan:
     n_train: int
     n_shards: int
 
+    @property
+    def requests(self) -> Route:
+        return Route("block", "shard", self.n_shards, self.settings.fan_out)
+
+    @property
+    def replies(self) -> Route:
+        return Route("shard", "block", self.n_shards, self.settings.fan_out)
+
     def is_frequent(self, counts: np.ndarray) -> np.ndarray:
         return counts >= self.settings.min_context_count
 
     def is_spread(self, counts: np.ndarray) -> np.ndarray:
-        return counts > self.n_train // (_SPREAD_PER_SHARD * self.n_shards)
+        return counts > self.n_train // min(_SPREAD_PER_SHARD * self.n_shards, _MAX_SPREAD)
 
 
 def _runs(*columns: np.ndarray) -> np.ndarray:
@@ -203,7 +215,7 @@ class _Walk:
     """
 
     def __init__(self, block: _Block, replies: pa.Table, plan: _Plan) -> None:
-        self._block, self._replies, self._plan, self.depth = block, replies.sort_by("shard"), plan, 0
+        self._block, self._replies, self._plan, self.depth = block, replies, plan, 0
         self.words, self.totals = _read(self.reply("numbers")), _read(self.reply("totals"))
         self.shards = self.words % plan.n_shards
         self.context_counts = np.full(len(self.words), plan.n_train)
@@ -215,7 +227,8 @@ class _Walk:
         self._numbers = self.words[self._frequent]
 
     def reply(self, column: str) -> pa.ChunkedArray:
-        return self._replies[column].filter(pc.equal(self._replies["depth"], self.depth))
+        replies = opened(self._replies.filter(pc.equal(self._replies["depth"], self.depth)))
+        return replies[column].take(pc.sort_indices(replies["shard"]))
 
     def descend(self) -> bool:
         """Go on to the cells that follow this level's frequent ones, and tell whether there are any.
@@ -251,31 +264,32 @@ class _Walk:
         self._numbers, _ = _from_gaps(self.reply("numbers"))
 
 
-def _ask_words(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+def _ask_words(batches: Iterator[pa.RecordBatch], plan: _Plan) -> Iterator[pa.RecordBatch]:
     """Per block and shard, the words and how often the training tokens have them. A shard owns a range of hashes."""
     for batch in batches:
         for row in range(len(batch)):
             block, hashes = _Block(batch, row), decompress(batch["hashes"][row].as_py())
             counts = np.bincount(block.tokens[block.is_training], minlength=len(hashes))
-            shards = ((hashes >> 32) * np.uint64(n_shards) >> 32).astype(np.int64)
+            shards = ((hashes >> 32) * np.uint64(plan.n_shards) >> 32).astype(np.int64)
             offsets = _runs(shards)
             messages = _to_gaps(hashes, offsets), to_messages(counts, offsets)
-            yield pa.record_batch([*block.addresses(shards[offsets[:-1]]), *messages], schema=_WORD_REQUESTS)
+            requests = pa.table([*block.addresses(shards[offsets[:-1]]), *messages], schema=_WORD_REQUESTS)
+            yield from plan.requests.send(requests).to_batches()
 
 
-def _findings(requests: pa.Table, replies: dict, *others: dict) -> pa.Table:
-    parts = [{"shard": requests["shard"], "block": requests["block"], **replies}, *others]
-    return pa.concat_tables([_FINDINGS.empty_table(), *map(pa.table, parts)], promote_options="default")
+def _findings(requests: pa.Table, plan: _Plan, replies: dict, *others: dict) -> pa.Table:
+    bundles = plan.replies.send(pa.table({"shard": requests["shard"], "block": requests["block"], **replies}))
+    return pa.concat_tables([_FINDINGS.empty_table(), bundles, *map(pa.table, others)], promote_options="default")
 
 
-def _answer_words(requests: pa.Table, n_shards: int) -> pa.Table:
+def _answer_words(requests: pa.Table, plan: _Plan) -> pa.Table:
     """Total and number the words of one shard. Common words get small numbers, which are shorter to send."""
     hashes, offsets = _from_gaps(requests["hashes"])
     _, places = np.unique(hashes, return_inverse=True)
     totals = np.bincount(places, _read(requests["counts"])).astype(np.int64)
-    numbers = np.argsort(np.argsort(-totals, kind="stable")) * n_shards + requests["shard"][0].as_py()
+    numbers = np.argsort(np.argsort(-totals, kind="stable")) * plan.n_shards + requests["shard"][0].as_py()
     replies = {"totals": to_messages(totals[places], offsets), "numbers": to_messages(numbers[places], offsets)}
-    return _findings(requests, replies, {"n_words": [np.count_nonzero(totals)]})
+    return _findings(requests, plan, replies, {"n_words": [np.count_nonzero(totals)]})
 
 
 def _ask_cells(rows: pa.Table, replies: pa.Table, depth: int, plan: _Plan) -> pa.Table:
@@ -284,12 +298,12 @@ def _ask_cells(rows: pa.Table, replies: pa.Table, depth: int, plan: _Plan) -> pa
     walk = _Walk(block, replies, plan)
     for _ in range(depth - 1):
         if not walk.descend():
-            return _CELL_REQUESTS.empty_table()
+            return BUNDLES.empty_table()
         walk.receive()
     suffixes = _placed(walk.places, walk.positions, len(block.tokens))
     after_suffix, suffix_counts = walk.totals, walk.context_counts
     if not walk.descend():
-        return _CELL_REQUESTS.empty_table()
+        return BUNDLES.empty_table()
     suffixes = _placed(suffixes[walk.positions], walk.places, len(walk.words))
 
     offsets, runs = _runs(walk.shards), _runs(walk.shards, walk.contexts)
@@ -303,7 +317,7 @@ def _ask_cells(rows: pa.Table, replies: pa.Table, depth: int, plan: _Plan) -> pa
         to_messages(np.bincount(walk.places[block.is_training[walk.positions]], minlength=len(walk.words)), offsets),
         to_messages(after_suffix[suffixes], offsets),
     ]
-    return pa.table([*block.addresses(walk.shards[offsets[:-1]]), *messages], schema=_CELL_REQUESTS)
+    return plan.requests.send(pa.table([*block.addresses(walk.shards[offsets[:-1]]), *messages], schema=_CELL_REQUESTS))
 
 
 def _gains(
@@ -352,7 +366,7 @@ def _answer_cells(requests: pa.Table, plan: _Plan) -> pa.Table:
     }
     sizes = {"n_candidates": [np.count_nonzero(~is_spread)], "n_kept": [np.count_nonzero(choices)]}
     evidence = {"context": numbers[is_spread], **dict(zip(_GAINS, gains[:, is_spread], strict=True))}
-    return _findings(requests, replies, sizes, evidence)
+    return _findings(requests, plan, replies, sizes, evidence)
 
 
 def _score(rows: pa.Table, replies: pa.Table, levels: Sequence[Level], n_words: int, plan: _Plan) -> pa.Table:
@@ -396,29 +410,34 @@ def _stage_and_release(frame: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def _replies(findings: DataFrame, depth: int) -> DataFrame:
-    replies = findings.where(F.col("block").isNotNull())
-    return replies.select("block", "shard", "totals", "numbers", "choices", F.lit(depth).alias("depth"))
+def _replies(findings: DataFrame, depth: int, plan: _Plan) -> DataFrame:
+    bundles = findings.where(F.col("address").isNotNull()).select(BUNDLES.names)
+    if len(plan.replies.widths) > 1:
+        bundles = _stage_and_release(plan.replies.forward(bundles))
+    return bundles.select(F.col("address").alias("block"), "bundle", F.lit(depth).alias("depth"))
 
 
-def _with_replies(blocks: DataFrame, replies: DataFrame) -> PandasCogroupedOps:
-    return blocks.drop("hashes").groupBy("block").cogroup(replies.groupBy("block"))
+def _with_replies(blocks: DataFrame, replies: DataFrame, plan: _Plan) -> PandasCogroupedOps:
+    return plan.replies.grouped(blocks.drop("hashes"), "block").cogroup(plan.replies.grouped(replies, "block"))
 
 
-def _count_words(blocks: DataFrame, n_shards: int) -> DataFrame:
-    """The `_FINDINGS` of all shards on the root."""
-    ask = partial(_ask_words, n_shards=n_shards)
-    shards = blocks.drop("doc_ids").mapInArrow(ask, from_arrow_schema(_WORD_REQUESTS)).groupBy("shard")
-    findings = shards.applyInArrow(lambda rows: _answer_words(rows, n_shards), from_arrow_schema(_FINDINGS))
+def _answered(requests: DataFrame, answer: Callable[[pa.Table, _Plan], pa.Table], plan: _Plan) -> DataFrame:
+    shards = plan.requests.grouped(plan.requests.forward(requests), "address")
+    findings = shards.applyInArrow(lambda bundles: answer(opened(bundles), plan), from_arrow_schema(_FINDINGS))
     return _stage_and_release(findings)
 
 
+def _count_words(blocks: DataFrame, plan: _Plan) -> DataFrame:
+    """The `_FINDINGS` of all shards on the root."""
+    requests = blocks.drop("doc_ids").mapInArrow(partial(_ask_words, plan=plan), from_arrow_schema(BUNDLES))
+    return _answered(requests, _answer_words, plan)
+
+
 def _count_level(blocks: DataFrame, replies: DataFrame, depth: int, plan: _Plan) -> DataFrame:
     """The `_FINDINGS` of all shards on the contexts of `depth` tokens, given their replies on the shorter ones."""
-    answered = _with_replies(blocks.drop("doc_ids"), replies.drop("choices"))
-    schema = from_arrow_schema(_CELL_REQUESTS)
-    shards = answered.applyInArrow(lambda rows, own: _ask_cells(rows, own, depth, plan), schema).groupBy("shard")
-    return _stage_and_release(shards.applyInArrow(lambda rows: _answer_cells(rows, plan), from_arrow_schema(_FINDINGS)))
+    informed = _with_replies(blocks.drop("doc_ids"), replies, plan)
+    requests = informed.applyInArrow(lambda rows, own: _ask_cells(rows, own, depth, plan), from_arrow_schema(BUNDLES))
+    return _answered(requests, _answer_cells, plan)
 
 
 def _tested(findings: DataFrame, min_divergence: float) -> Level:
@@ -441,7 +460,9 @@ def score_with_suffix_tree(
     `base_score`, and under the tree, `score`.
 
     A null text is empty and has only the end token. Repeated rows count each time. With nothing to learn
-    from, all scores are 0. To score one corpus by another, pass their union and hold the first out.
+    from, all scores are 0, and an empty table gives no rows. A context that diverges equally under two
+    weights takes the lower. A text lies whole in one block, and takes time about in proportion to its length.
+    To score one corpus by another, pass their union and hold the first out.
     """
     texts = texts_for_python(documents, held_out.eqNullSafe(True).alias("held_out"))
     blocks = texts.mapInArrow(partial(_make_blocks, block_bytes=settings.block_bytes), _BLOCKS)
@@ -453,17 +474,17 @@ def score_with_suffix_tree(
     n_shards = 1 + 6 * n_tokens // settings.block_bytes
     plan = _Plan(settings, n_train, n_shards)
 
-    findings = _count_words(blocks, n_shards)
+    findings = _count_words(blocks, plan)
     n_words = findings.agg(F.sum("n_words")).first()[0] or 0
-    levels, replies = [], _replies(findings, 0)
+    levels, replies = [], _replies(findings, 0, plan)
     for depth in range(1, settings.max_depth + 1):
         findings = _count_level(blocks, replies, depth, plan)
         level = _tested(findings, settings.min_divergence)
         if not level.n_candidates:
             break
         levels.append(level)
-        replies = replies.union(_replies(findings, depth))
+        replies = replies.union(_replies(findings, depth, plan))
 
-    answered = _with_replies(blocks, replies)
+    answered = _with_replies(blocks, replies, plan)
     scores = answered.applyInArrow(lambda rows, own: _score(rows, own, levels, n_words, plan), _SCORES)
     return TreeScores(scores, levels, n_train, n_words)

@@ -9,8 +9,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.llm.arrays import offsets_of
+from halfstar.llm.bundles import BUNDLES, Route, opened
 from halfstar.llm.packing import compress, decompress, from_messages, to_messages
 from halfstar.llm.suffix_tree import WEIGHTS, TreeSettings, score_with_suffix_tree
 from tests.helpers import assert_same_rows, tuples
@@ -45,8 +47,8 @@ def brute_force(rows, is_held_out, settings):
 
     tree = {}
     for context in (context for context, total in totals.items() if context and total >= min_count):
-        best, weight = max((gain(context, weight), weight) for weight in WEIGHTS)
-        if best >= settings.min_divergence:
+        weight = max(WEIGHTS, key=lambda weight: gain(context, weight))
+        if gain(context, weight) >= settings.min_divergence:
             tree[context] = weight
 
     scores = []
@@ -75,10 +77,10 @@ def rows():
     return document_rows(texts)
 
 
-@pytest.mark.parametrize("block_bytes", [2**24, 6000])
-def test_scores_match_brute_force_however_the_work_is_cut(spark, rows, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "fan_out"), [(2**24, 1000), (6000, 1000), (20_000, 3)])
+def test_scores_match_brute_force_however_the_work_is_cut(spark, rows, block_bytes, fan_out):
     rows = [*rows, *document_rows(["p q r s t p q r u"] * 40, 500), *odd_rows()]
-    settings = replace(TreeSettings(), block_bytes=block_bytes)
+    settings = replace(TreeSettings(), block_bytes=block_bytes, fan_out=fan_out)
     expected, tree = brute_force(rows, lambda doc_id: doc_id is not None and doc_id % 10 == 0, settings)
     scored = score_with_suffix_tree(corpus(spark, rows), F.col("doc_id") % 10 == 0, settings)
     assert_same_rows(scored.scores, expected)
@@ -117,6 +119,17 @@ def test_a_context_must_be_seen_twice_to_be_tested():
         TreeSettings(min_context_count=1)
 
 
+@pytest.mark.parametrize("n_tasks", [25, 125])
+def test_all_messages_arrive_in_a_bounded_number_of_bundles_per_task(spark, n_tasks):
+    route = Route("sender", "recipient", n_tasks, fan_out=5)
+    sent = [route.send(pa.table({"sender": [task] * n_tasks, "recipient": range(n_tasks)})) for task in range(n_tasks)]
+    arrived = route.forward(spark.createDataFrame(pa.concat_tables(sent), from_arrow_schema(BUNDLES))).toArrow()
+    assert max(map(len, sent)) <= 5 and len(arrived) <= 5 * n_tasks
+    for task in range(n_tasks):
+        own = opened(arrived.filter(arrived["address"].to_numpy() == task))
+        assert sorted(tuples(own)) == [(sender, task) for sender in range(n_tasks)]
+
+
 @given(st.lists(st.lists(st.integers(0, 2**64 - 1) | st.sampled_from([127, 128, 2**63]), max_size=5), max_size=5))
 def test_packed_numbers_come_back(runs):
     numbers, offsets = np.array([number for run in runs for number in run], np.uint64), offsets_of([*map(len, runs)])
