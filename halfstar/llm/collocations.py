@@ -1,11 +1,12 @@
 """Collocations: the phrases that occur far more often than their parts would by chance."""
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.phrase_counts import PhraseCounts, PhraseSettings, count_phrases
 from halfstar.operators.joins import Keyed, lookup
-from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import stage
 
 SCORE_SCALE = 1000
@@ -72,7 +73,7 @@ def top_collocations(
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("count"), "phrase"))
         return rows.withColumn("rank", rank.cast("bigint")).where(F.col("rank") <= per_language)
 
-    # Heats first, so that no task sorts all phrases of a language.
-    heat = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(documents.sparkSession)))
-    scored = score_phrases(count_phrases(documents, settings), absorbing_percent)
-    return best_of(best_of(scored, "lang", heat), "lang")
+    counts = count_phrases(documents, settings)
+    # Heats come first, so that no task sorts all phrases of a language. A heat is about as large as the final.
+    heat = F.pmod(F.xxhash64("phrase"), F.lit(1 + isqrt(counts.phrases.count() // max(per_language, 1))))
+    return best_of(best_of(score_phrases(counts, absorbing_percent), "lang", heat), "lang")

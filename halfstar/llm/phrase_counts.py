@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import hash_strings, text_slices
 from halfstar.llm.corpus import texts_for_python
-from halfstar.llm.word_suffixes import END, Suffixes, extend_keys
+from halfstar.llm.word_suffixes import Suffixes, extend_keys
 from halfstar.sources.scratch import stage
 
 UNKNOWN_LANGUAGE = "und"
@@ -48,7 +48,7 @@ class PhraseSettings:
 
     max_words: int = 5
     min_count: int = 100
-    suffix_budget: int = 1_500_000
+    suffix_budget: int = 1_000_000
 
     def __post_init__(self) -> None:
         if self.max_words < 2 or self.min_count < 1 or self.suffix_budget < 1:
@@ -78,11 +78,13 @@ class _WordFilter:
 class Partitioning:
     """Which group builds the subtree below each prefix. Prefixes are known by their keys.
 
-    Those of the `trunk` are too frequent for one group. Those that are `packed` have the `groups` listed for
-    them. All others are light, and are hashed to the groups from `n_packed` up to `n_groups`.
+    Those of the `trunk`, which have up to `trunk_depth` words, are too frequent for one group. Those that are
+    `packed` have the `groups` listed for them. All others are light, and are hashed to the groups from
+    `n_packed` up to `n_groups`.
     """
 
     trunk: pd.Index
+    trunk_depth: int
     packed: pd.Index
     groups: np.ndarray
     n_packed: int
@@ -90,12 +92,17 @@ class Partitioning:
 
     def groups_of(self, suffixes: Suffixes, salt: int) -> np.ndarray:
         """The group of each suffix. One that ends in the trunk may go anywhere, so `salt` spreads its copies."""
-        keys, lengths = _first_prefix_outside(self.trunk, suffixes.prefix_keys())
+        keys, lengths = _first_prefix_outside(self.trunk, suffixes.prefix_keys(self.trunk_depth + 1))
+        ends_in_trunk = suffixes.n_words() <= np.minimum(lengths - 1, self.trunk_depth)
         places = self.packed.get_indexer(keys)
-        hashed = self.n_packed + (keys + salt * (lengths > suffixes.depth)) % (self.n_groups - self.n_packed)
+        hashed = self.n_packed + (keys + salt * ends_in_trunk) % (self.n_groups - self.n_packed)
         hashed[places >= 0] = self.groups[places[places >= 0]]
         return hashed.astype(np.int32)
 
+    def is_shared(self, nodes: Suffixes) -> np.ndarray | bool:
+        """Whether each of some nodes of one depth lies in the trunk."""
+        return nodes.depth <= self.trunk_depth and self.trunk.get_indexer(nodes.prefix_keys(nodes.depth)[-1]) >= 0
+
 
 @dataclass(frozen=True)
 class PhraseCounts:
@@ -108,7 +115,7 @@ class PhraseCounts:
 
 
 def _first_prefix_outside(trunk: pd.Index, prefix_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per suffix the key and length of its shortest prefix that is not in the trunk; beyond the depth if none."""
+    """Per suffix the key and length of its shortest prefix that is not in the trunk, or one too many if all are."""
     keys, lengths = prefix_keys[0].copy(), np.ones(prefix_keys.shape[1], np.int64)
     inside = np.arange(len(keys))
     for level in prefix_keys:
@@ -135,8 +142,8 @@ def _count_branches(
     """How many suffixes start with each prefix of this length that branches off the trunk."""
     for batch in text_slices(batches, _SLICE_BYTES):
         suffixes = Suffixes.of_texts(batch, length, words)
-        keys, lengths = _first_prefix_outside(trunk, suffixes.prefix_keys())
-        keys, counts = np.unique(keys[(lengths == length) & (suffixes.paths[length] != END)], return_counts=True)
+        keys, lengths = _first_prefix_outside(trunk, suffixes.prefix_keys(length))
+        keys, counts = np.unique(keys[(lengths == length) & (suffixes.n_words() == length)], return_counts=True)
         yield pa.record_batch({"key": keys, "count": counts})
 
 
@@ -153,12 +160,10 @@ def pack(sizes: np.ndarray, budget: int) -> np.ndarray:
     return groups
 
 
-def _partition(
-    texts: DataFrame, word_keys: DataFrame, words: _WordFilter, n_words: int, settings: PhraseSettings
-) -> Partitioning:
+def _partition(texts: DataFrame, word_keys: DataFrame, words: _WordFilter, settings: PhraseSettings) -> Partitioning:
     """Lengthen the prefixes that exceed the budget until none does, and group the rest."""
     budget = settings.suffix_budget
-    trunk, fitting, n_light, prefixes = pd.Index([], np.int64), [], 0, word_keys
+    trunk, trunk_depth, fitting, n_light, prefixes = pd.Index([], np.int64), 0, [], 0, word_keys
     for length in range(1, settings.max_words + 1):
         if length > 1:
             count = partial(_count_branches, trunk=trunk, length=length, words=words)
@@ -168,13 +173,13 @@ def _partition(
         listed = heaviest.limit(_MAX_LISTED_PREFIXES).toArrow().to_pandas().groupby("key")["count"].sum()
         n_light += (prefixes.agg(F.sum("count")).first()[0] or 0) - listed.sum()
         fitting.append(listed[listed <= budget])
-        trunk = trunk.union(listed.index[listed > budget])
         if (listed <= budget).all():
             break
+        trunk, trunk_depth = trunk.union(listed.index[listed > budget]), length
     sizes = pd.concat(fitting).groupby(level=0).sum()
     groups = pack(sizes.to_numpy(), budget)
     n_packed = int(groups.max(initial=-1)) + 1
-    return Partitioning(trunk, sizes.index, groups, n_packed, n_packed + max(1, ceil(n_light / budget)))
+    return Partitioning(trunk, trunk_depth, sizes.index, groups, n_packed, n_packed + max(1, ceil(n_light / budget)))
 
 
 def _deal_suffixes(
@@ -182,17 +187,17 @@ def _deal_suffixes(
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES):
         leaves = Suffixes.of_texts(batch, depth, words).leaves()
-        yield leaves.as_lines(partitioning.groups_of(leaves, salt=TaskContext.get().partitionId()))
+        yield leaves.as_parcels(partitioning.groups_of(leaves, salt=TaskContext.get().partitionId()))
 
 
 def _read_subtrees(
-    batches: Iterator[pa.RecordBatch], trunk: pd.Index, settings: PhraseSettings
+    batches: Iterator[pa.RecordBatch], partitioning: Partitioning, settings: PhraseSettings
 ) -> Iterator[pa.RecordBatch]:
     """Build one group's subtrees. Give its frequent phrases, and its share of those in the trunk."""
-    if received := list(batches):
-        for nodes in Suffixes.of_lines(pa.concat_batches(received), settings.max_words).leaves().nodes():
-            is_shared = trunk.get_indexer(nodes.prefix_keys()[-1]) >= 0
-            yield nodes.take((nodes.counts >= settings.min_count) | is_shared).as_rows()
+    if suffixes := Suffixes.of_parcels(batches, settings.max_words):
+        for nodes in suffixes.leaves().nodes():
+            matters = (nodes.counts >= settings.min_count) | partitioning.is_shared(nodes)
+            yield nodes.take(np.flatnonzero(matters)).as_rows()
     pa.default_memory_pool().release_unused()
 
 
@@ -211,13 +216,13 @@ def count_phrases(documents: DataFrame, settings: PhraseSettings = PhraseSetting
     totals = stage(all_words.groupBy("lang").agg(total.alias("n_words")))
     word_keys = stage(all_words.where(is_frequent).mapInArrow(_key_words, "key bigint, count bigint"))
     words = _WordFilter.of(word_keys)
-    partitioning = _partition(texts, word_keys, words, totals.agg(F.sum("n_words")).first()[0] or 0, settings)
+    partitioning = _partition(texts, word_keys, words, settings)
 
     deal = partial(_deal_suffixes, partitioning=partitioning, depth=settings.max_words, words=words)
     phrases = (
-        texts.mapInArrow(deal, "group int, lang string, text string, counts array<bigint>")
+        texts.mapInArrow(deal, "group int, lang string, lines binary, counts array<bigint>")
         .repartitionById(partitioning.n_groups, "group")
-        .mapInArrow(partial(_read_subtrees, trunk=partitioning.trunk, settings=settings), _COUNTS)
+        .mapInArrow(partial(_read_subtrees, partitioning=partitioning, settings=settings), _COUNTS)
         .groupBy("lang", "phrase")
         .agg(total)
     )

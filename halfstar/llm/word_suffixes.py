@@ -1,19 +1,34 @@
 """The task-side part of phrase counting: word suffixes cut off at a depth, and the tree that they form."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-
-from halfstar.llm.arrays import Words, as_numpy, hash_strings, lists_of, offsets_of, starts_run, strings_of, utf8_bytes
+from zstandard import ZstdCompressor, ZstdDecompressor
+
+from halfstar.llm.arrays import (
+    Words,
+    as_numpy,
+    hash_strings,
+    lists_of,
+    offsets_of,
+    starts_run,
+    strings_of,
+    text_slices,
+    utf8_bytes,
+)
 
 END = -1
 
 # No phrase reaches across these characters.
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
-_AS_LINE_ENDS = bytes.maketrans(_PIECE_ENDS, b"\n" * len(_PIECE_ENDS))
+_ENDS_PIECE = np.array([byte in _PIECE_ENDS for byte in range(256)])
+_LOWERED_AND_SPACED = bytes.maketrans(
+    ascii_uppercase.encode() + b"\t" + _PIECE_ENDS, ascii_lowercase.encode() + b" " * (1 + len(_PIECE_ENDS))
+)
 _KEY_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -25,13 +40,25 @@ def extend_keys(keys: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
 
 def _pieces(langs: pa.Array, texts: pa.Array) -> tuple[pa.Array, np.ndarray, Words]:
     """The distinct languages, the language of each piece of the texts, and the pieces' words with A-Z lowered."""
-    data, offsets = utf8_bytes(texts)
-    data = np.frombuffer(data.tobytes().lower().translate(_AS_LINE_ENDS), np.uint8)
-    is_cut = np.append(data == ord("\n"), True)
-    is_cut[offsets] = True
-    cuts, distinct = np.flatnonzero(is_cut), pc.dictionary_encode(langs)
-    by_piece = np.repeat(as_numpy(distinct.indices), np.diff(np.searchsorted(cuts, offsets)))
-    return distinct.dictionary, by_piece, Words.of(strings_of(data, cuts))
+    data, offsets = utf8_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n"))
+    spaced = np.frombuffer(data.tobytes().translate(_LOWERED_AND_SPACED), np.uint8)
+    gaps = np.flatnonzero(spaced == ord(" "))
+    # Words are looked up with the space that follows them, so that they need not be copied.
+    bounds = np.append(0, gaps + 1)
+    encoded, is_word = pc.dictionary_encode(strings_of(spaced, bounds)), np.diff(bounds) > 1
+    piece_ends = np.flatnonzero(_ENDS_PIECE[data[gaps]])
+    by_piece = np.append(0, np.cumsum(is_word, dtype=np.int32)[piece_ends])
+    words = Words(pc.ascii_rtrim(encoded.dictionary, " "), as_numpy(encoded.indices)[is_word], by_piece)
+
+    distinct, n_pieces = pc.dictionary_encode(langs), np.diff(np.searchsorted(gaps[piece_ends], offsets))
+    return distinct.dictionary, np.repeat(as_numpy(distinct.indices), n_pieces), words
+
+
+def _unified(names: list[pa.Array]) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct names of several lists, and for each list the new numbers of its names, followed by `END`."""
+    encoded = pc.dictionary_encode(pa.concat_arrays(names))
+    numbers = np.split(as_numpy(encoded.indices), offsets_of([*map(len, names)])[1:-1])
+    return encoded.dictionary, [np.append(own, np.int32(END)) for own in numbers]
 
 
 def _path_order(paths: np.ndarray) -> np.ndarray:
@@ -79,26 +106,46 @@ class Suffixes:
         return cls(langs, words.vocabulary, np.stack([lang, *levels]), np.ones(len(places), np.int64))
 
     @classmethod
-    def of_lines(cls, rows: pa.RecordBatch, depth: int) -> "Suffixes":
-        """The reverse of `as_lines`."""
+    def _of_lines(cls, rows: pa.RecordBatch, depth: int) -> "Suffixes":
         langs, lang, words = _pieces(rows["lang"], rows["text"])
         firsts, sizes = words.offsets[:-1], words.counts
         levels = [np.where(i < sizes, words.ids.take(firsts + i, mode="clip"), END) for i in range(depth)]
         return cls(langs, words.vocabulary, np.stack([lang, *levels]), as_numpy(rows["counts"].flatten()))
 
+    @classmethod
+    def of_parcels(cls, batches: Iterable[pa.RecordBatch], depth: int) -> "Suffixes | None":
+        """The sequences of any number of rows that `as_parcels` gave, or None if there are no rows."""
+        expand = ZstdDecompressor().decompress
+        opened = (
+            rows.append_column("text", pa.array(map(expand, as_numpy(rows["lines"])), pa.string())) for rows in batches
+        )
+        parts = [cls._of_lines(rows, depth) for rows in text_slices(opened)]
+        if not parts:
+            return None
+        langs, lang_numbers = _unified([part.langs for part in parts])
+        vocabulary, word_numbers = _unified([part.vocabulary for part in parts])
+        for part, new_lang, new_word in zip(parts, lang_numbers, word_numbers, strict=True):
+            part.paths[0], part.paths[1:] = new_lang[part.paths[0]], new_word[part.paths[1:]]
+        paths, counts = np.hstack([part.paths for part in parts]), np.hstack([part.counts for part in parts])
+        return cls(langs, vocabulary, paths, counts)
+
     @property
     def depth(self) -> int:
         """The most words that a sequence can have."""
         return len(self.paths) - 1
 
+    def n_words(self) -> np.ndarray:
+        """The length of each sequence."""
+        return (self.paths[1:] != END).sum(axis=0)
+
     def take(self, chosen: np.ndarray) -> "Suffixes":
-        """The chosen sequences."""
-        return replace(self, paths=self.paths[:, chosen], counts=self.counts[chosen])
+        """The sequences at the chosen places."""
+        return replace(self, paths=self.paths.take(chosen, axis=1), counts=self.counts[chosen])
 
-    def prefix_keys(self) -> np.ndarray:
+    def prefix_keys(self, max_words: int) -> np.ndarray:
         """Per sequence the 64-bit keys of its first word, its first two words, and so on. The last is repeated."""
         word_hashes, keys = hash_strings(self.vocabulary), [hash_strings(self.langs)[self.paths[0]]]
-        for level in self.paths[1:]:
+        for level in self.paths[1 : max_words + 1]:
             keys.append(np.where(level == END, keys[-1], extend_keys(keys[-1], word_hashes[level])))
         return np.stack(keys[1:]).view(np.int64)
 
@@ -109,36 +156,37 @@ class Suffixes:
     def _totals(self, depth: int) -> "Suffixes":
         paths = self.paths[: depth + 1]
         firsts = np.flatnonzero(starts_run(*paths))
-        return replace(self, paths=paths[:, firsts], counts=np.add.reduceat(self.counts, firsts))
+        return replace(self, paths=paths.take(firsts, axis=1), counts=np.add.reduceat(self.counts, firsts))
 
     def nodes(self) -> Iterator["Suffixes"]:
         """The tree above some `leaves`, level by level up to two words. A node's count is the total of its leaves."""
         level = self
         for depth in range(self.depth, 1, -1):
             level = level._totals(depth)
-            yield level.take(level.paths[depth] != END)
+            yield level.take(np.flatnonzero(level.paths[depth] != END))
 
     def phrases(self) -> pa.Array:
         """The words of each sequence, joined by spaces."""
         words = self.paths[1:].T
-        lists = lists_of(self.vocabulary.take(words[words != END]), offsets_of((words != END).sum(axis=1)))
+        lists = lists_of(self.vocabulary.take(words[words != END]), offsets_of(self.n_words()))
         return pc.binary_join(lists, pa.scalar(" ", self.vocabulary.type)).cast(pa.string())
 
     def as_rows(self) -> pa.RecordBatch:
         """`lang`, `phrase` and `count` of each sequence."""
         return pa.record_batch({"lang": self.langs.take(self.paths[0]), "phrase": self.phrases(), "count": self.counts})
 
-    def as_lines(self, groups: np.ndarray) -> pa.RecordBatch:
-        """One row per `group` and `lang`, with its sequences as the lines of `text`, and their `counts`."""
+    def as_parcels(self, groups: np.ndarray) -> pa.RecordBatch:
+        """One row per `group` and `lang`, with its sequences as compressed `lines` of text, and their `counts`."""
         order = np.argsort(groups, kind="stable")
         groups, sequences = groups[order], self.take(order)
         firsts = np.flatnonzero(starts_run(groups, sequences.paths[0]))
         bounds = np.append(firsts, len(groups))
+        texts = pc.binary_join(lists_of(sequences.phrases(), bounds), "\n").cast(pa.binary())
         return pa.record_batch(
             {
                 "group": groups[firsts],
                 "lang": self.langs.take(sequences.paths[0, firsts]),
-                "text": pc.binary_join(lists_of(sequences.phrases(), bounds), "\n"),
+                "lines": pa.array(map(ZstdCompressor(level=1).compress, as_numpy(texts)), pa.binary()),
                 "counts": lists_of(sequences.counts, bounds),
             }
         )
