@@ -40,6 +40,22 @@ def starts_run(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def distinct_with_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some non-negative 64-bit keys in ascending order, and the place of each key among them."""
+    index_bits = len(keys).bit_length()
+    if keys.max(initial=0) >> 63 - index_bits:
+        return np.unique(keys, return_inverse=True)
+    # Sorting the keys with their indices in the spare bits is several times faster than sorting the indices.
+    indexed = keys << index_bits
+    indexed |= np.arange(len(keys), dtype=np.int32)
+    indexed.sort()
+    in_order, places = indexed >> index_bits, np.empty(len(keys), np.int32)
+    is_new = starts_run(in_order)
+    indexed &= 2**index_bits - 1
+    places[indexed] = np.cumsum(is_new, dtype=np.int32) - 1
+    return in_order.compress(is_new), places
+
+
 def find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted value among the known ones, or -1."""
     return pc.index_in(pa.array(wanted), pa.array(known)).fill_null(-1).to_numpy()

@@ -18,21 +18,24 @@ from halfstar.llm.arrays import starts_run
 
 BUNDLES = pa.schema({"address": pa.int64(), "lane": pa.int64(), "bundle": pa.binary()})
 
+_GROUPS_PER_PARTITION = 2
+
 
 def _scattered(numbers: np.ndarray, n_places: int) -> np.ndarray:
     return ((numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 33) % n_places).astype(np.int64)
 
 
-def _serialized(messages: pa.Table) -> bytes:
+def _serialized(messages: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, messages.schema) as writer:
-        writer.write_table(messages)
+        writer.write_batch(messages)
     return sink.getvalue().to_pybytes()
 
 
 def opened(bundles: pa.Table) -> pa.Table:
     """The messages in one or more bundles."""
-    return pa.concat_tables(pa.ipc.open_stream(bundle.as_buffer()).read_all() for bundle in bundles["bundle"])
+    streams = (pa.ipc.open_stream(bundle.as_buffer()) for bundle in bundles["bundle"])
+    return pa.Table.from_batches(stream.read_next_batch() for stream in streams)
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,8 @@ class Route:
         addresses = recipients if width == 1 else _scattered(recipients, self.n_tasks) // width
         order = np.argsort(addresses, kind="stable")
         firsts = np.flatnonzero(starts_run(addresses[order]))
-        bundles = [_serialized(messages.take(order[first:end])) for first, end in pairwise([*firsts, len(order)])]
+        (in_order,) = messages.take(order).combine_chunks().to_batches()
+        bundles = [_serialized(in_order[first:end]) for first, end in pairwise([*firsts, len(order)])]
         # As many tasks share the bundles for a range as it has recipients.
         lanes = _scattered(messages[self.sender].to_numpy()[:1], width).repeat(len(firsts))
         return pa.table([addresses[order[firsts]], lanes, bundles], schema=BUNDLES)
@@ -78,5 +82,6 @@ class Route:
         return bundles
 
     def grouped(self, rows: DataFrame, *keys: str) -> GroupedData:
-        """Rows in about `n_tasks` groups, of which a task gets about one however many there are."""
-        return rows.repartition(self.n_tasks, *keys).groupBy(*keys)
+        """Rows in about `n_tasks` groups, of which a partition gets only a few however many there are."""
+        n_cores = min(self.n_tasks, rows.sparkSession.sparkContext.defaultParallelism)
+        return rows.repartition(max(n_cores, self.n_tasks // _GROUPS_PER_PARTITION), *keys).groupBy(*keys)

@@ -6,8 +6,6 @@ import zstandard
 
 from halfstar.llm.arrays import offsets_of, utf8_bytes
 
-_LENGTH_LIMITS = np.array([128**n for n in range(1, 10)], np.uint64)
-
 
 def compress(numbers: np.ndarray) -> bytes:
     """One long array, with bytes of equal significance next to each other."""
@@ -22,13 +20,16 @@ def decompress(data: bytes) -> np.ndarray:
 
 def to_messages(numbers: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """Each run of numbers as base-128 varints. All are written at once, so short runs cost no more than long ones."""
-    numbers = numbers.astype(np.uint64)
-    starts = offsets_of(np.searchsorted(_LENGTH_LIMITS, numbers, side="right") + 1)
+    numbers, lengths = numbers.astype(np.uint64), np.ones(len(numbers), np.uint8)
+    for n_bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
+        lengths += numbers >= 2**n_bits
+    starts = offsets_of(lengths)
     data, places = np.empty(starts[-1], np.uint8), starts[:-1]
     while len(places):
         continues = numbers > 127
         data[places] = numbers.astype(np.uint8) | continues.view(np.uint8) << 7
-        numbers, places = numbers[continues] >> 7, places[continues] + 1
+        longer = np.flatnonzero(continues)
+        numbers, places = numbers[longer] >> 7, places[longer] + 1
     buffers = [None, pa.py_buffer(starts[offsets].astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
@@ -36,9 +37,12 @@ def to_messages(numbers: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
 def from_messages(messages: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of `to_messages`."""
     data, offsets = utf8_bytes(messages.combine_chunks())
-    starts = np.concatenate([[0], np.flatnonzero(data < 128) + 1])
-    numbers, lengths = np.zeros(len(starts) - 1, np.uint64), np.diff(starts)
-    for step in range(lengths.max(initial=0)):
-        digits = (data.take(starts[:-1] + step, mode="clip") & 127) * (lengths > step)
-        numbers |= digits.astype(np.uint64) << 7 * step
-    return numbers, np.searchsorted(starts, offsets)
+    lasts, continues = np.flatnonzero(data < 128), np.append(False, data > 127)
+    # Numbers are read from their last byte, which holds the highest digit.
+    numbers, longer = data[lasts].astype(np.uint64), np.flatnonzero(continues[lasts])
+    places = lasts[longer] - 1
+    while len(longer):
+        numbers[longer] = numbers[longer] << 7 | data[places] & 127
+        still = np.flatnonzero(continues[places])
+        longer, places = longer[still], places[still] - 1
+    return numbers, np.searchsorted(lasts, offsets)

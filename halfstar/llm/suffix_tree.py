@@ -29,7 +29,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.llm.arrays import Words, as_numpy, find, hash_strings, lists_of, offsets_of, starts_run, text_slices
+from halfstar.llm.arrays import (
+    Words,
+    as_numpy,
+    distinct_with_places,
+    find,
+    hash_strings,
+    lists_of,
+    offsets_of,
+    starts_run,
+    text_slices,
+)
 from halfstar.llm.bundles import BUNDLES, Route, opened
 from halfstar.llm.corpus import BATCH_BYTES, texts_for_python
 from halfstar.llm.packing import compress, decompress, from_messages, to_messages
@@ -201,7 +211,8 @@ class _Block:
         self.lengths = as_numpy(rows["lengths"][row].values)
         self.firsts = offsets_of(self.lengths)[:-1]
         self.is_training = np.repeat(~self.held_out, self.lengths)
-        self.tokens = decompress(rows["words"][row].as_py()).astype(np.int32)[decompress(rows["tokens"][row].as_py())]
+        words, tokens = (decompress(rows[name][row].as_py()).view(np.int64) for name in ("words", "tokens"))
+        self.tokens = words.astype(np.int32)[tokens]
 
     def addresses(self, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return shards, np.full(len(shards), self.number)
@@ -220,7 +231,7 @@ class _Walk:
         self.shards = self.words % plan.n_shards
         self.context_counts = np.full(len(self.words), plan.n_train)
         self.positions, self.places = np.arange(len(block.tokens), dtype=np.int32), block.tokens
-        self._word_numbers = self.words
+        self._word_numbers = self.words[block.tokens]
         # Words come in the order of their hashes, but as contexts they go in the order of their numbers.
         frequent = np.flatnonzero(plan.is_frequent(self.totals))
         self._frequent = frequent[np.argsort(self.words[frequent])]
@@ -239,20 +250,22 @@ class _Walk:
         self.depth += 1
         has_history = np.ones(len(block.tokens), dtype=bool)
         has_history[block.firsts] = self.depth == 1
-        positions = (self.positions + 1) % len(block.tokens)
-        found = plan.is_frequent(self.totals)[self.places] & has_history[positions]
+        positions = self.positions + 1
+        positions[positions == len(block.tokens)] = 0
+        found = np.flatnonzero(plan.is_frequent(self.totals)[self.places] & has_history[positions])
         self.positions = positions[found]
 
-        n_numbers = self._word_numbers.max() + 1
-        keys = _placed(np.arange(len(frequent)) * n_numbers, frequent, len(self.totals))[self.places[found]]
-        keys += self._word_numbers[block.tokens[self.positions]]
-        keys, places = np.unique(keys, return_inverse=True)
-        contexts, words = np.divmod(keys, n_numbers)
-        counts = self.totals[frequent]
-        shards = (self.shards[frequent][contexts] + words * plan.is_spread(counts)[contexts]) % plan.n_shards
-        shards = shards.astype(np.min_scalar_type(plan.n_shards))
+        word_bits = int(self._word_numbers.max()).bit_length()
+        keys = _placed(np.arange(len(frequent)) << word_bits, frequent, len(self.totals))[self.places[found]]
+        keys |= self._word_numbers[self.positions]
+        keys, places = distinct_with_places(keys)
+        contexts, counts, shard_type = keys >> word_bits, self.totals[frequent], np.min_scalar_type(plan.n_shards)
+        shards = self.shards[frequent].astype(shard_type)[contexts]
+        spread = np.flatnonzero(plan.is_spread(counts)[contexts])
+        shards[spread] = (shards[spread] + (keys[spread] & 2**word_bits - 1)) % plan.n_shards
         order = np.argsort(shards, kind="stable")
-        contexts, self.words, self.shards = contexts[order], words[order], shards[order]
+        keys, self.shards = keys[order], shards[order]
+        contexts, self.words = keys >> word_bits, keys & 2**word_bits - 1
         self.contexts, self.context_counts = self._numbers[contexts], counts[contexts]
         self.places = _placed(np.arange(len(order), dtype=np.int32), order, len(order))[places]
         return len(order) > 0
@@ -328,9 +341,12 @@ def _gains(
     Every occurrence is judged by the counts without it, or else any sparse context would seem to
     diverge. A cell seen once thus has a ratio of 0 to its suffix, which smoothing keeps above 0.
     """
-    after_suffix = _placed(_read(requests["after_suffix"]), places, len(totals))
-    excess = np.divide(totals - 1, after_suffix - 1, out=np.zeros(len(totals)), where=totals > 1) * scales[contexts] - 1
-    return np.array([np.bincount(contexts, totals * np.log1p(weight * excess)) for weight in WEIGHTS])
+    repeated, n_once = np.flatnonzero(totals > 1), np.bincount(contexts, totals == 1)
+    after_suffix = _placed(_read(requests["after_suffix"]), places, len(totals))[repeated]
+    contexts, totals = contexts[repeated], totals[repeated]
+    excess = (totals - 1) / (after_suffix - 1) * scales[contexts] - 1
+    of_repeated = [np.bincount(contexts, totals * np.log1p(weight * excess), len(scales)) for weight in WEIGHTS]
+    return of_repeated + np.outer(np.log1p(np.negative(WEIGHTS)), n_once)
 
 
 def _choose(gains: np.ndarray, min_divergence: float) -> np.ndarray:
@@ -341,16 +357,16 @@ def _choose(gains: np.ndarray, min_divergence: float) -> np.ndarray:
 def _total_cells(requests: pa.Table, asked: np.ndarray) -> tuple[np.ndarray, ...]:
     """The context and total of each distinct cell, then the place of each requested one, and their offsets."""
     words, offsets = from_messages(requests["words"])
-    n_numbers, keys = int(words.max()) + 1, words.view(np.int64)
-    keys += np.repeat(asked * n_numbers, _read(requests["n_cells"]))
-    keys, places = np.unique(keys, return_inverse=True)
-    return keys // n_numbers, np.bincount(places, _read(requests["counts"])).astype(np.int64), places, offsets
+    word_bits, keys = int(words.max()).bit_length(), words.view(np.int64)
+    keys |= np.repeat(asked.astype(np.int64) << word_bits, _read(requests["n_cells"]))
+    keys, places = distinct_with_places(keys)
+    return keys >> word_bits, np.bincount(places, _read(requests["counts"])).astype(np.int64), places, offsets
 
 
 def _answer_cells(requests: pa.Table, plan: _Plan) -> pa.Table:
     """Total the cells of one shard, test its contexts, and reply to each block in the order it asked."""
     numbers, context_offsets = _from_gaps(requests["contexts"])
-    numbers, asked = np.unique(numbers, return_inverse=True)
+    numbers, asked = distinct_with_places(numbers)
     counts = _placed(_read(requests["context_counts"]), asked, len(numbers))
     suffix_counts = _placed(_read(requests["suffix_counts"]), asked, len(numbers))
     contexts, totals, places, offsets = _total_cells(requests, asked)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.llm.arrays import offsets_of
+from halfstar.llm.arrays import distinct_with_places, offsets_of
 from halfstar.llm.bundles import BUNDLES, Route, opened
 from halfstar.llm.packing import compress, decompress, from_messages, to_messages
 from halfstar.llm.suffix_tree import WEIGHTS, TreeSettings, score_with_suffix_tree
@@ -114,6 +114,13 @@ def test_a_context_that_predicts_rare_words_is_judged_by_their_true_counts(spark
     assert_same_rows(scored.scores, expected)
 
 
+def test_a_large_vocabulary_with_many_contexts(spark):
+    rows = document_rows([" ".join(map(str, range(70_000)))] * 2)
+    settings = TreeSettings(max_depth=1, min_context_count=2)
+    expected, _ = brute_force(rows, lambda doc_id: False, settings)
+    assert_same_rows(score_with_suffix_tree(corpus(spark, rows), F.lit(False), settings).scores, expected)
+
+
 def test_a_context_must_be_seen_twice_to_be_tested():
     with pytest.raises(ValueError, match="min_context_count"):
         TreeSettings(min_context_count=1)
@@ -136,3 +143,9 @@ def test_packed_numbers_come_back(runs):
     found, found_offsets = from_messages(pa.chunked_array([to_messages(numbers, offsets)]))
     assert found.tolist() == decompress(compress(numbers)).tolist() == numbers.tolist()
     assert found_offsets.tolist() == offsets.tolist()
+
+
+@given(st.lists(st.integers(0, 5) | st.integers(0, 2**63 - 1) | st.sampled_from([2**59, 2**60 - 1, 2**60, 2**61])))
+def test_distinct_keys_and_their_places(keys):
+    distinct, places = distinct_with_places(np.array(keys, np.int64))
+    assert (distinct.tolist(), distinct[places].tolist()) == (sorted(set(keys)), keys)
