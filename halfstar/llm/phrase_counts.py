@@ -21,15 +21,16 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.llm.arrays import hash_strings, text_slices
+from halfstar.llm.arrays import text_slices
 from halfstar.llm.corpus import texts_for_python
-from halfstar.llm.word_suffixes import Suffixes, extend_keys
+from halfstar.llm.word_suffixes import Pieces, Suffixes
 from halfstar.sources.scratch import stage
 
 UNKNOWN_LANGUAGE = "und"
 
-_COUNTS = "lang string, phrase string, count bigint"
+_BRANCHES = pa.schema({"key": pa.int64(), "lang": pa.string(), "count": pa.int64()})
 _SLICE_BYTES = 4 * 2**20
 _FILTER_BITS_PER_WORD = 32
 # These two bound what is collected and sent to the tasks: 16 MB for the filter, and 16 MB per prefix length.
@@ -64,11 +65,11 @@ class _WordFilter:
     @classmethod
     def of(cls, keys: DataFrame) -> "_WordFilter":
         n_cells = min(1 + keys.count() * _FILTER_BITS_PER_WORD // 64, _MAX_FILTER_BITS // 64)
-        cell, bit = F.shiftrightunsigned("key", 6) % n_cells, F.expr("shiftleft(1L, int(key & 63))")
+        cell, bit = F.pmod(F.shiftright("key", 6), n_cells), F.expr("shiftleft(1L, int(key & 63))")
         filled = keys.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
         cells = np.zeros(n_cells, np.int64)
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(cells.view(np.uint64))
+        return cls(cells)
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         return (self.cells[(keys >> 6) % len(self.cells)] >> (keys & 63) & 1).astype(bool)
@@ -92,10 +93,15 @@ class Partitioning:
 
     def groups_of(self, suffixes: Suffixes, salt: int) -> np.ndarray:
         """The group of each suffix. One that ends in the trunk may go anywhere, so `salt` spreads its copies."""
-        keys, lengths = _first_prefix_outside(self.trunk, suffixes.prefix_keys(self.trunk_depth + 1))
-        ends_in_trunk = suffixes.n_words() <= np.minimum(lengths - 1, self.trunk_depth)
+        keys, *longer_keys = suffixes.prefix_keys(self.trunk_depth + 1)
+        in_trunk = np.arange(len(keys))
+        for level in range(self.trunk_depth):
+            in_trunk = in_trunk[self.trunk.get_indexer(keys[in_trunk]) >= 0]
+            if level < len(longer_keys):
+                keys[in_trunk] = longer_keys[level][in_trunk]
         places = self.packed.get_indexer(keys)
-        hashed = self.n_packed + (keys + salt * ends_in_trunk) % (self.n_groups - self.n_packed)
+        keys[in_trunk[suffixes.n_words()[in_trunk] <= self.trunk_depth]] += salt
+        hashed = self.n_packed + keys % (self.n_groups - self.n_packed)
         hashed[places >= 0] = self.groups[places[places >= 0]]
         return hashed.astype(np.int32)
 
@@ -114,37 +120,21 @@ class PhraseCounts:
     partitioning: Partitioning
 
 
-def _first_prefix_outside(trunk: pd.Index, prefix_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per suffix the key and length of its shortest prefix that is not in the trunk, or one too many if all are."""
-    keys, lengths = prefix_keys[0].copy(), np.ones(prefix_keys.shape[1], np.int64)
-    inside = np.arange(len(keys))
-    for level in prefix_keys:
-        keys[inside] = level[inside]
-        inside = inside[trunk.get_indexer(level[inside]) >= 0]
-        lengths[inside] += 1
-    return keys, lengths
+def _count_branches(texts: DataFrame, length: int = 1, trunk: pd.Index | None = None) -> DataFrame:
+    """The `count` of the suffixes that start with each prefix of this length that branches off the trunk, by its `key`.
 
+    Rows without a key count all words of a `lang`.
+    """
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, 2 * _SLICE_BYTES):
-        yield Suffixes.of_texts(batch, 1).leaves().as_rows()
-
-
-def _key_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = extend_keys(hash_strings(batch["lang"]), hash_strings(batch["phrase"]))
-        yield pa.record_batch({"key": keys.view(np.int64), "count": batch["count"]})
-
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in map(Pieces.of, text_slices(batches, _SLICE_BYTES)):
+            keys, counts = np.unique(pieces.branch_keys(length, trunk), return_counts=True)
+            yield pa.record_batch([keys, pa.nulls(len(keys)), counts], schema=_BRANCHES)
+            totals = pieces.words_per_lang()
+            yield pa.record_batch([pa.nulls(len(totals)), pieces.langs, totals], schema=_BRANCHES)
 
-def _count_branches(
-    batches: Iterator[pa.RecordBatch], trunk: pd.Index, length: int, words: _WordFilter
-) -> Iterator[pa.RecordBatch]:
-    """How many suffixes start with each prefix of this length that branches off the trunk."""
-    for batch in text_slices(batches, _SLICE_BYTES):
-        suffixes = Suffixes.of_texts(batch, length, words)
-        keys, lengths = _first_prefix_outside(trunk, suffixes.prefix_keys(length))
-        keys, counts = np.unique(keys[(lengths == length) & (suffixes.n_words() == length)], return_counts=True)
-        yield pa.record_batch({"key": keys, "count": counts})
+    counted = texts.mapInArrow(count, from_arrow_schema(_BRANCHES))
+    return stage(counted.groupBy("key", "lang").agg(F.sum("count").alias("count")))
 
 
 def pack(sizes: np.ndarray, budget: int) -> np.ndarray:
@@ -160,15 +150,13 @@ def pack(sizes: np.ndarray, budget: int) -> np.ndarray:
     return groups
 
 
-def _partition(texts: DataFrame, word_keys: DataFrame, words: _WordFilter, settings: PhraseSettings) -> Partitioning:
+def _partition(texts: DataFrame, word_keys: DataFrame, settings: PhraseSettings) -> Partitioning:
     """Lengthen the prefixes that exceed the budget until none does, and group the rest."""
     budget = settings.suffix_budget
     trunk, trunk_depth, fitting, n_light, prefixes = pd.Index([], np.int64), 0, [], 0, word_keys
     for length in range(1, settings.max_words + 1):
         if length > 1:
-            count = partial(_count_branches, trunk=trunk, length=length, words=words)
-            branches = texts.mapInArrow(count, "key bigint, count bigint")
-            prefixes = stage(branches.groupBy("key").agg(F.sum("count").alias("count")))
+            prefixes = _count_branches(texts, length, trunk).dropna(subset="key")
         heaviest = prefixes.where(F.col("count") > budget * _LIGHT_SHARE).orderBy(F.desc("count"), "key")
         listed = heaviest.limit(_MAX_LISTED_PREFIXES).toArrow().to_pandas().groupby("key")["count"].sum()
         n_light += (prefixes.agg(F.sum("count")).first()[0] or 0) - listed.sum()
@@ -210,20 +198,20 @@ def count_phrases(documents: DataFrame, settings: PhraseSettings = PhraseSetting
     """
     lang = F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
     texts = texts_for_python(documents, lang).drop("doc_id")
-    total, is_frequent = F.sum("count").alias("count"), F.col("count") >= settings.min_count
-
-    all_words = stage(texts.mapInArrow(_count_words, _COUNTS).groupBy("lang", "phrase").agg(total))
-    totals = stage(all_words.groupBy("lang").agg(total.alias("n_words")))
-    word_keys = stage(all_words.where(is_frequent).mapInArrow(_key_words, "key bigint, count bigint"))
-    words = _WordFilter.of(word_keys)
-    partitioning = _partition(texts, word_keys, words, settings)
-
-    deal = partial(_deal_suffixes, partitioning=partitioning, depth=settings.max_words, words=words)
-    phrases = (
+    first_scan, is_frequent = _count_branches(texts), F.col("count") >= settings.min_count
+    totals = stage(first_scan.dropna(subset="lang").select("lang", F.col("count").alias("n_words")))
+    word_keys = stage(first_scan.dropna(subset="key").where(is_frequent))
+    partitioning = _partition(texts, word_keys, settings)
+
+    deal = partial(_deal_suffixes, partitioning=partitioning, depth=settings.max_words, words=_WordFilter.of(word_keys))
+    read = partial(_read_subtrees, partitioning=partitioning, settings=settings)
+    counts = stage(
         texts.mapInArrow(deal, "group int, lang string, lines binary, counts array<bigint>")
         .repartitionById(partitioning.n_groups, "group")
-        .mapInArrow(partial(_read_subtrees, partitioning=partitioning, settings=settings), _COUNTS)
+        .mapInArrow(read, "lang string, phrase string, count bigint")
         .groupBy("lang", "phrase")
-        .agg(total)
+        .agg(F.sum("count").alias("count"))
+        .where(is_frequent)
     )
-    return PhraseCounts(all_words.where(is_frequent), stage(phrases.where(is_frequent)), totals, partitioning)
+    is_phrase = F.col("phrase").contains(" ")
+    return PhraseCounts(counts.where(~is_phrase), counts.where(is_phrase), totals, partitioning)

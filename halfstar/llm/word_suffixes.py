@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from zstandard import ZstdCompressor, ZstdDecompressor
@@ -32,26 +33,55 @@ _LOWERED_AND_SPACED = bytes.maketrans(
 _KEY_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def extend_keys(keys: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
+def _extend_keys(keys: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
     """The keys of prefixes that are one word longer. The key of the empty prefix is the hash of its language."""
     mixed = (keys + word_hashes) * _KEY_FACTOR
     return mixed ^ (mixed >> 32)
 
 
-def _pieces(langs: pa.Array, texts: pa.Array) -> tuple[pa.Array, np.ndarray, Words]:
-    """The distinct languages, the language of each piece of the texts, and the pieces' words with A-Z lowered."""
-    data, offsets = utf8_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n"))
-    spaced = np.frombuffer(data.tobytes().translate(_LOWERED_AND_SPACED), np.uint8)
-    gaps = np.flatnonzero(spaced == ord(" "))
-    # Words are looked up with the space that follows them, so that they need not be copied.
-    bounds = np.append(0, gaps + 1)
-    encoded, is_word = pc.dictionary_encode(strings_of(spaced, bounds)), np.diff(bounds) > 1
-    piece_ends = np.flatnonzero(_ENDS_PIECE[data[gaps]])
-    by_piece = np.append(0, np.cumsum(is_word, dtype=np.int32)[piece_ends])
-    words = Words(pc.ascii_rtrim(encoded.dictionary, " "), as_numpy(encoded.indices)[is_word], by_piece)
+@dataclass(frozen=True)
+class Pieces:
+    """The `words`, with A-Z lowered, of each piece of some texts, and the number of its `lang` among the `langs`."""
+
+    langs: pa.Array
+    lang: np.ndarray
+    words: Words
 
-    distinct, n_pieces = pc.dictionary_encode(langs), np.diff(np.searchsorted(gaps[piece_ends], offsets))
-    return distinct.dictionary, np.repeat(as_numpy(distinct.indices), n_pieces), words
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> "Pieces":
+        """Split rows of `lang` and `text`."""
+        data, offsets = utf8_bytes(pc.binary_join_element_wise(rows["text"].cast(pa.string()), "", "\n"))
+        spaced = np.frombuffer(data.tobytes().translate(_LOWERED_AND_SPACED), np.uint8)
+        gaps = np.flatnonzero(spaced == ord(" "))
+        # Words are looked up with the space that follows them, so that they need not be copied.
+        bounds = np.append(0, gaps + 1)
+        encoded, is_word = pc.dictionary_encode(strings_of(spaced, bounds)), np.diff(bounds) > 1
+        piece_ends = np.flatnonzero(_ENDS_PIECE[data[gaps]])
+        by_piece = np.append(0, np.cumsum(is_word, dtype=np.int32)[piece_ends])
+        words = Words(pc.ascii_rtrim(encoded.dictionary, " "), as_numpy(encoded.indices)[is_word], by_piece)
+
+        langs, n_pieces = pc.dictionary_encode(rows["lang"]), np.diff(np.searchsorted(gaps[piece_ends], offsets))
+        return cls(langs.dictionary, np.repeat(as_numpy(langs.indices), n_pieces), words)
+
+    def words_per_lang(self) -> np.ndarray:
+        """The number of words in each of the `langs`."""
+        return np.bincount(self.lang, self.words.counts).astype(np.int64)
+
+    def branch_keys(self, length: int = 1, trunk: pd.Index | None = None) -> np.ndarray:
+        """The key of each occurrence of a prefix of this length whose own prefixes all have their keys in `trunk`."""
+        hashes = hash_strings(self.words.vocabulary)[self.words.ids]
+        keys = _extend_keys(np.repeat(hash_strings(self.langs)[self.lang], self.words.counts), hashes)
+        ends, is_piece_end = np.arange(1, len(keys) + 1), np.zeros(len(keys) + 1, dtype=bool)
+        is_piece_end[self.words.offsets] = True
+        for _ in range(length - 1):
+            goes_on = np.flatnonzero((trunk.get_indexer(keys.view(np.int64)) >= 0) & ~is_piece_end[ends])
+            keys, ends = _extend_keys(keys[goes_on], hashes[ends[goes_on]]), ends[goes_on] + 1
+        return keys.view(np.int64)
+
+    def paths(self, lang: np.ndarray, starts: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray:
+        """The `paths` of `Suffixes` for some ranges of the words."""
+        levels = (np.where(starts + i < ends, self.words.ids.take(starts + i, mode="clip"), END) for i in range(depth))
+        return np.stack([lang, *levels])
 
 
 def _unified(names: list[pa.Array]) -> tuple[pa.Array, list[np.ndarray]]:
@@ -87,30 +117,21 @@ class Suffixes:
 
     @classmethod
     def of_texts(
-        cls, rows: pa.RecordBatch, depth: int, may_be_frequent: Callable[[np.ndarray], np.ndarray] | None = None
+        cls, rows: pa.RecordBatch, depth: int, may_be_frequent: Callable[[np.ndarray], np.ndarray]
     ) -> "Suffixes":
-        """From each word of the rows' `text` on, up to `depth` words of its piece.
-
-        Given a test on the keys of words, a suffix also ends before the first word that fails it, and
-        is left out unless it has two words.
-        """
-        langs, by_piece, words = _pieces(rows["lang"], rows["text"])
-        lang, places = np.repeat(by_piece, words.counts), np.arange(len(words.ids))
-        ends = np.repeat(words.offsets[1:], words.counts)
-        if may_be_frequent:
-            keys = extend_keys(hash_strings(langs)[lang], hash_strings(words.vocabulary)[words.ids])
-            ends = np.minimum.accumulate(np.where(may_be_frequent(keys), ends, places)[::-1])[::-1]
-            places = np.flatnonzero(ends - places >= 2)
-            lang, ends = lang[places], ends[places]
-        levels = [np.where(places + i < ends, words.ids.take(places + i, mode="clip"), END) for i in range(depth)]
-        return cls(langs, words.vocabulary, np.stack([lang, *levels]), np.ones(len(places), np.int64))
+        """From each word of the rows on, up to `depth` words of its piece, as far as their keys pass a test."""
+        pieces = Pieces.of(rows)
+        words, passes = pieces.words, may_be_frequent(pieces.branch_keys())
+        stops = np.where(passes, np.repeat(words.offsets[1:], words.counts), np.arange(len(passes)))
+        starts, ends = np.flatnonzero(passes), np.minimum.accumulate(stops[::-1])[::-1]
+        paths = pieces.paths(np.repeat(pieces.lang, words.counts)[starts], starts, ends[starts], depth)
+        return cls(pieces.langs, words.vocabulary, paths, np.ones(len(starts), np.int64))
 
     @classmethod
     def _of_lines(cls, rows: pa.RecordBatch, depth: int) -> "Suffixes":
-        langs, lang, words = _pieces(rows["lang"], rows["text"])
-        firsts, sizes = words.offsets[:-1], words.counts
-        levels = [np.where(i < sizes, words.ids.take(firsts + i, mode="clip"), END) for i in range(depth)]
-        return cls(langs, words.vocabulary, np.stack([lang, *levels]), as_numpy(rows["counts"].flatten()))
+        lines = Pieces.of(rows)
+        paths = lines.paths(lines.lang, lines.words.offsets[:-1], lines.words.offsets[1:], depth)
+        return cls(lines.langs, lines.words.vocabulary, paths, as_numpy(rows["counts"].flatten()))
 
     @classmethod
     def of_parcels(cls, batches: Iterable[pa.RecordBatch], depth: int) -> "Suffixes | None":
@@ -146,7 +167,7 @@ class Suffixes:
         """Per sequence the 64-bit keys of its first word, its first two words, and so on. The last is repeated."""
         word_hashes, keys = hash_strings(self.vocabulary), [hash_strings(self.langs)[self.paths[0]]]
         for level in self.paths[1 : max_words + 1]:
-            keys.append(np.where(level == END, keys[-1], extend_keys(keys[-1], word_hashes[level])))
+            keys.append(np.where(level == END, keys[-1], _extend_keys(keys[-1], word_hashes[level])))
         return np.stack(keys[1:]).view(np.int64)
 
     def leaves(self) -> "Suffixes":
@@ -159,9 +180,9 @@ class Suffixes:
         return replace(self, paths=paths.take(firsts, axis=1), counts=np.add.reduceat(self.counts, firsts))
 
     def nodes(self) -> Iterator["Suffixes"]:
-        """The tree above some `leaves`, level by level up to two words. A node's count is the total of its leaves."""
+        """The tree above some `leaves`, level by level up to the root. A node's count is the total of its leaves."""
         level = self
-        for depth in range(self.depth, 1, -1):
+        for depth in range(self.depth, 0, -1):
             level = level._totals(depth)
             yield level.take(np.flatnonzero(level.paths[depth] != END))
 

@@ -77,7 +77,7 @@ def test_no_group_gets_much_more_than_its_budget_of_a_hot_word(spark):
     rng, budget = random.Random(1), 1500
     texts = [" ".join(f"the {prose(rng, 2)}" for _ in range(100)) for _ in range(100)]
     partitioning = count_phrases(corpus(spark, document_rows(texts)), PhraseSettings(5, 1, budget)).partitioning
-    suffixes = Suffixes.of_texts(pa.record_batch({"lang": ["en"] * len(texts), "text": texts}), 5)
+    suffixes = Suffixes.of_texts(pa.record_batch({"lang": ["en"] * len(texts), "text": texts}), 5, np.ones_like)
     loads = np.bincount(partitioning.groups_of(suffixes, salt=0))
     assert loads.max() < 1.3 * budget and partitioning.n_groups < 1.3 * loads.sum() / budget
 
