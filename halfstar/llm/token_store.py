@@ -45,6 +45,7 @@ _INDEX_COLUMNS = ["doc_id", "shard", "offset", "n_bytes", "start_in_shard", "n_t
 _INDEX_SCHEMA = ", ".join(f"{name} {'string' if name == 'shard' else 'bigint'}" for name in _INDEX_COLUMNS)
 _READ_COLUMNS = ["doc_id", "start", "n_tokens", "ids"]
 _READ_BYTES = 2**20
+_ENCODE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ class Compression:
 def _serialized(
     batches: Iterator[pa.RecordBatch], encoder: WorkerEncoder, end_id: int, id_type: str
 ) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, _ENCODE_BYTES):
         ids, offsets = encoder.encode(batch["text"]).token_ids()
         ids, offsets = np.insert(ids.astype(id_type), offsets[1:], end_id), offsets + np.arange(len(offsets))
         frames = pa.array([ids[first:end].tobytes() for first, end in pairwise(offsets)], pa.binary())
