@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from halfstar.llm.corpus import text_key, whole_text
 from halfstar.llm.shingles import VERDICTS, shingle_sets, tally_verdicts
 from halfstar.llm.tiles import in_tiles, partner_ranges
 from halfstar.operators.joins import Keyed, lookup
-from halfstar.session import local_frame
+from halfstar.session import local_frame, shuffle_partitions
 from halfstar.sources.scratch import stage, stage_result
 
 # Between this many and twice as many members are expected to vote on a centre.
@@ -38,6 +39,7 @@ _SLICE_BYTES = 2**20
 # A part of a tile holds about this many members and this many differences at most.
 _PART_MEMBERS = 2000
 _PART_DIFFERENCES = 500_000
+_MEMBERS_WORTH_A_PART = 250
 _MATCHES_AT_ONCE = 2**20
 
 
@@ -174,9 +176,13 @@ def _link_overlapping(batches: Iterator[pa.RecordBatch], weight: int, keep_links
 
 
 def _tiles(contenders: DataFrame) -> DataFrame:
+    """Cut each family into parts that fit a task, and into more while that gives idle tasks something to do."""
+    n_to_fill_tasks = isqrt(shuffle_partitions(contenders.sparkSession))
+
     def n_parts(chosen: Column) -> Column:
-        n_differences = F.sum(F.when(chosen, F.size("shared")))
-        return F.ceil(F.greatest(F.count_if(chosen) / _PART_MEMBERS, n_differences / _PART_DIFFERENCES))
+        n_members, n_differences = F.count_if(chosen), F.sum(F.when(chosen, F.size("shared")))
+        worthwhile = F.least(n_members / _MEMBERS_WORTH_A_PART, F.lit(n_to_fill_tasks))
+        return F.ceil(F.greatest(n_members / _PART_MEMBERS, n_differences / _PART_DIFFERENCES, worthwhile))
 
     in_core = F.col("in_core")
     parts = contenders.groupBy("family").agg(n_parts(~in_core).alias("n_outer"), n_parts(in_core).alias("n_core"))
