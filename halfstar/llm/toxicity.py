@@ -28,7 +28,7 @@ STEM_LENGTHS = (4, 5, 6, 7, 8)
 STEM_MARK = "*"
 
 _NON_LETTERS = r"[^\pL\pM]+"
-_SLICE_BYTES = 4 * 2**20
+_EXAMPLE_SLICE_BYTES = 2**20
 _WORD_SLICE_BYTES = 2**18
 _WEIGHT_TOLERANCE = 1e-3
 
@@ -96,7 +96,7 @@ def _list_terms(
 ) -> Iterator[pa.RecordBatch]:
     """Replace `text` by the `terms` of the distinct words of its restored form, each once per vote."""
     decoder = None
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, _EXAMPLE_SLICE_BYTES):
         decoder = decoder or Decoder(characters)
         words = _letter_runs(decoder.restore(batch["text"]))
         owners, ids = _distinct_pairs(owners_of(words.counts), words.ids)
@@ -136,7 +136,7 @@ class ToxicityModel:
             decoder = None
             for texts in batches:
                 decoder = decoder or Decoder(self.characters)
-                restored = (decoder.restore(texts[first:end]) for first, end in slice_bounds(texts, _SLICE_BYTES))
+                restored = (decoder.restore(texts[first:end]) for first, end in slice_bounds(texts))
                 scores = [self._score(_letter_runs(words)) for words in restored]
                 yield pa.chunked_array(scores, pa.float64()).combine_chunks()
 
