@@ -16,15 +16,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.llm.arrays import starts_run
 
-BUNDLES = pa.schema({"address": pa.int64(), "lane": pa.int64(), "bundle": pa.binary()})
+BUNDLES = pa.schema({"address": pa.int32(), "bundle": pa.binary()})
 
 _GROUPS_PER_PARTITION = 2
 
 
-def _scattered(numbers: np.ndarray, n_places: int) -> np.ndarray:
-    return ((numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 33) % n_places).astype(np.int64)
-
-
 def _serialized(messages: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, messages.schema) as writer:
@@ -40,7 +36,7 @@ def opened(bundles: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class Route:
-    """From the tasks that the column `sender` names to those in `recipient`, of which there are about `n_tasks` each.
+    """From the tasks that the column `sender` numbers to those in `recipient`. Both count from 0 to about `n_tasks`.
 
     A task makes about `fan_out` bundles at most.
     """
@@ -57,22 +53,21 @@ class Route:
         return [ceil(self.n_tasks ** (1 / n_shuffles)) ** n_left for n_left in reversed(range(n_shuffles))]
 
     def _bundled(self, messages: pa.Table, width: int) -> pa.Table:
-        recipients = messages[self.recipient].to_numpy()
-        addresses = recipients if width == 1 else _scattered(recipients, self.n_tasks) // width
+        recipients, senders = messages[self.recipient].to_numpy(), messages[self.sender].to_numpy()
+        # The recipients in a range share the work of passing its bundles on.
+        addresses = recipients - recipients % width + senders % width
         order = np.argsort(addresses, kind="stable")
         firsts = np.flatnonzero(starts_run(addresses[order]))
         (in_order,) = messages.take(order).combine_chunks().to_batches()
         bundles = [_serialized(in_order[first:end]) for first, end in pairwise([*firsts, len(order)])]
-        # As many tasks share the bundles for a range as it has recipients.
-        lanes = _scattered(messages[self.sender].to_numpy()[:1], width).repeat(len(firsts))
-        return pa.table([addresses[order[firsts]], lanes, bundles], schema=BUNDLES)
+        return pa.table([addresses[order[firsts]], bundles], schema=BUNDLES)
 
     def send(self, messages: pa.Table) -> pa.Table:
         """The `BUNDLES` of one sender's messages."""
         return self._bundled(messages, self.widths[0])
 
     def _narrowed(self, bundles: DataFrame, width: int) -> DataFrame:
-        grouped = self.grouped(bundles, "address", "lane")
+        grouped = self.grouped(bundles, "address")
         return grouped.applyInArrow(lambda rows: self._bundled(opened(rows), width), from_arrow_schema(BUNDLES))
 
     def forward(self, bundles: DataFrame) -> DataFrame:
@@ -81,7 +76,7 @@ class Route:
             bundles = self._narrowed(bundles, width)
         return bundles
 
-    def grouped(self, rows: DataFrame, *keys: str) -> GroupedData:
-        """Rows in about `n_tasks` groups, of which a partition gets only a few however many there are."""
+    def grouped(self, rows: DataFrame, number: str) -> GroupedData:
+        """Rows grouped by the number of a task. Groups are dealt out in turn, a few to each partition."""
         n_cores = min(self.n_tasks, rows.sparkSession.sparkContext.defaultParallelism)
-        return rows.repartition(max(n_cores, self.n_tasks // _GROUPS_PER_PARTITION), *keys).groupBy(*keys)
+        return rows.repartitionById(max(n_cores, self.n_tasks // _GROUPS_PER_PARTITION), number).groupBy(number)

@@ -20,6 +20,7 @@ context that would fill much of a shard is *spread* over all of them, and its ev
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,7 @@ from halfstar.llm.arrays import (
 from halfstar.llm.bundles import BUNDLES, Route, opened
 from halfstar.llm.corpus import BATCH_BYTES, texts_for_python
 from halfstar.llm.packing import compress, decompress, from_messages, to_messages
+from halfstar.session import local_frame
 from halfstar.sources.scratch import stage
 
 # The interpolation weights among which each context chooses.
@@ -426,6 +428,15 @@ def _stage_and_release(frame: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
+def _numbered(blocks: DataFrame) -> DataFrame:
+    """Stage the blocks, and number them from 0. One count per input partition is collected."""
+    placed = stage(blocks.withColumns({"origin": F.spark_partition_id(), "turn": F.monotonically_increasing_id()}))
+    sizes = dict(sorted(placed.groupBy("origin").count().collect()))
+    firsts = zip(sizes, accumulate(sizes.values(), initial=0), strict=False)
+    joined = placed.join(F.broadcast(local_frame(blocks.sparkSession, firsts, "origin int, first int")), "origin")
+    return joined.select(*blocks.columns, (F.col("first") + F.col("turn") % 2**33).cast("int").alias("block"))
+
+
 def _replies(findings: DataFrame, depth: int, plan: _Plan) -> DataFrame:
     bundles = findings.where(F.col("address").isNotNull()).select(BUNDLES.names)
     if len(plan.replies.widths) > 1:
@@ -481,8 +492,7 @@ def score_with_suffix_tree(
     To score one corpus by another, pass their union and hold the first out.
     """
     texts = texts_for_python(documents, held_out.eqNullSafe(True).alias("held_out"))
-    blocks = texts.mapInArrow(partial(_make_blocks, block_bytes=settings.block_bytes), _BLOCKS)
-    blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
+    blocks = _numbered(texts.mapInArrow(partial(_make_blocks, block_bytes=settings.block_bytes), _BLOCKS))
     sizes = blocks.select(F.inline(F.arrays_zip("held_out", "lengths")))
     totals = sizes.agg(F.sum("lengths"), F.sum(F.when(~F.col("held_out"), F.col("lengths")))).first()
     n_tokens, n_train = (total or 0 for total in totals)

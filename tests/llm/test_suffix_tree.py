@@ -15,7 +15,7 @@ from halfstar.llm.arrays import distinct_with_places, offsets_of
 from halfstar.llm.bundles import BUNDLES, Route, opened
 from halfstar.llm.packing import compress, decompress, from_messages, to_messages
 from halfstar.llm.suffix_tree import WEIGHTS, TreeSettings, score_with_suffix_tree
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, physical_plan, tuples
 from tests.llm.corpora import corpus, document_rows, odd_rows, words_of
 
 END = None
@@ -85,6 +85,7 @@ def test_scores_match_brute_force_however_the_work_is_cut(spark, rows, block_byt
     scored = score_with_suffix_tree(corpus(spark, rows), F.col("doc_id") % 10 == 0, settings)
     assert_same_rows(scored.scores, expected)
     assert sum(level.n_kept for level in scored.levels) == len(tree)
+    assert "hashpartitioning" not in physical_plan(scored.scores)
 
 
 def test_contexts_are_only_as_long_as_the_source_needs(rows):
