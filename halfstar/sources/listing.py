@@ -30,6 +30,11 @@ class Listing:
     files: DataFrame
     n_bytes: int
 
+    def where(self, condition: Column) -> "Listing":
+        """The files that meet a condition."""
+        files = self.files.where(condition)
+        return Listing(self.uri, files, files.agg(F.zeroifnull(F.sum("length"))).first()[0])
+
 
 def _list_children(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     root = open_folder(uri)

@@ -1,14 +1,15 @@
 """The lines of all text files in and below a folder, whatever the files are called.
 
 Spark's reader passes over every name that starts with `_` or `.`, though only a few such names are
-really bookkeeping. Tasks therefore list the folder, and read those files themselves, in byte ranges and
-by the same rules: lines end at LF, CRLF or CR, and a byte order mark that starts a file is dropped.
+really bookkeeping, and one broken download ends its whole job. Tasks therefore list the folder, and read
+hidden and compressed files themselves, in byte ranges and by the same rules: lines end at LF, CRLF or CR,
+and a byte order mark that starts a file is dropped.
 """
 
 import io
 import re
 from codecs import BOM_UTF8
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -18,14 +19,18 @@ import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from halfstar.operators.joins import Keyed, lookup
 from halfstar.session import ship_with_tasks
 from halfstar.sources.listing import Listing, is_hidden, list_files, path_below
 from halfstar.sources.remote import open_folder
+from halfstar.sources.scratch import stage
 
 ship_with_tasks(__name__)
 
 RANGE_BYTES = 64 * 2**20
+MAX_INDEXED_FILES = 100_000
 
 # Names under which Hadoop, Spark, Git, NFS and macOS keep markers, checksums and unfinished writes.
 BOOKKEEPING_NAMES = (
@@ -41,7 +46,14 @@ BOOKKEEPING_NAMES = (
     r"\._[^/]*",
 )
 
-_COMPRESSED = r"\.(gz|bz2|zst)$"
+# The codec for each ending of a compressed file. That of gzip also takes the zlib format.
+_CODECS = {".gz": "gzip", ".gzip": "gzip", ".deflate": "gzip", ".bz2": "bz2", ".zst": "zstd", ".zstd": "zstd"}
+# The endings of Hadoop's own block formats, which only Spark's reader can open.
+_HADOOP_CODECS = (".lz4", ".snappy")
+# How pyarrow's codecs report bad data. They raise the same type of error as a failing file system.
+_DAMAGE = re.compile(r"\w+ (inflate|decompress) failed|Truncated compressed stream")
+
+_LINES = pa.schema({"file_name": pa.string(), "position": pa.int64(), "line": pa.binary(), "problem": pa.string()})
 _LINE_END = re.compile(rb"\r\n?|\n")
 _BLOCK_BYTES = 2**20
 _PEEK_BYTES = 2**14
@@ -51,7 +63,8 @@ _PEEK_BYTES = 2**14
 class TextFiles:
     """All `lines` as `(file_name, line)`, and all `files` as `(file_name, n_bytes, status)`, by relative path.
 
-    A file's status is read, empty or bookkeeping. Only the last kind holds bytes that give no line.
+    Only files whose status is `read` give lines. The others are `empty`, `bookkeeping`, `damaged`
+    (compressed, and cut short or corrupt) or `unsupported` (in a block format of Hadoop, out of Spark's reach).
     """
 
     lines: DataFrame
@@ -63,6 +76,14 @@ def is_bookkeeping() -> Column:
     return F.col("path").rlike(f"(^|/)({'|'.join(BOOKKEEPING_NAMES)})(/|$)")
 
 
+def _ends_with(path: Column, endings: Iterable[str]) -> Column:
+    return path.rlike(rf"({'|'.join(map(re.escape, endings))})\z")
+
+
+def _is_compressed(path: Column) -> Column:
+    return _ends_with(path, _CODECS)
+
+
 def _next_line_start(file: pa.NativeFile, position: int) -> int:
     """The first place at or after a position at which a line starts or the file ends."""
     while 0 < position < file.size():
@@ -77,8 +98,8 @@ def _next_line_start(file: pa.NativeFile, position: int) -> int:
 def _blocks_of_lines(folder: FileSystem, path: str, start: int, end: int) -> Iterator[bytes]:
     """The lines that start within a byte range, a block at a time and joined by LF. A compressed file is one range."""
     with folder.open_input_file(path) as file:
-        if re.search(_COMPRESSED, path):
-            stream = folder.open_input_stream(path)
+        if codec := _CODECS.get(path[path.rfind(".") :]):
+            stream = pa.CompressedInputStream(file, codec)
         else:
             first = _next_line_start(file, start)
             stream = file.get_stream(first, _next_line_start(file, end) - first)
@@ -90,46 +111,105 @@ def _blocks_of_lines(folder: FileSystem, path: str, start: int, end: int) -> Ite
                 mark = b""
 
 
+def _lines_of_range(folder: FileSystem, path: str, start: int, end: int) -> Iterator[pa.RecordBatch]:
+    position = start
+    for block in _blocks_of_lines(folder, path, start, end):
+        lines = pc.split_pattern(pa.array([block]), b"\n").flatten()
+        n = len(lines)
+        yield pa.record_batch([pa.repeat(path, n), position + np.arange(n), lines, pa.nulls(n, pa.string())], _LINES)
+        position += n
+
+
+def _read_range(folder: FileSystem, path: str, start: int, end: int) -> Iterator[pa.RecordBatch]:
+    """The lines of a range, or those up to a problem and then its name. A failure of the storage is raised."""
+    if path.endswith(_HADOOP_CODECS):
+        yield pa.RecordBatch.from_pylist([{"file_name": path, "problem": "unsupported"}], _LINES)
+        return
+    try:
+        yield from _lines_of_range(folder, path, start, end)
+    except OSError as error:
+        if not _DAMAGE.match(str(error)):
+            raise
+        yield pa.RecordBatch.from_pylist([{"file_name": path, "problem": "damaged"}], _LINES)
+
+
 def _read_ranges(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     folder = open_folder(uri)
     for batch in batches:
         for row in batch.to_pylist():
-            position = row["start"]
-            for block in _blocks_of_lines(folder, **row):
-                lines = pc.split_pattern(pa.array([block]), b"\n").flatten()
-                names, positions = pa.repeat(row["path"], len(lines)), position + np.arange(len(lines))
-                yield pa.record_batch({"file_name": names, "position": positions, "line": lines})
-                position += len(lines)
+            yield from _read_range(folder, **row)
 
 
 def read_listed(listing: Listing, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """`file_name`, `position` and `line` for the listed files. Positions rise within a file, with gaps."""
-    step = F.when(F.col("path").rlike(_COMPRESSED), F.col("length")).otherwise(range_bytes)
+    """`file_name`, `position` and `line` for the listed files. Positions rise within a file, with gaps.
+
+    A file that cannot be read to its end has one more row, without a line, that names the `problem`.
+    """
+    step = F.when(_is_compressed(F.col("path")), F.col("length")).otherwise(range_bytes)
     starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, step))
     ranges = listing.files.where(F.col("length") > 0).withColumn("start", starts)
     cores = listing.files.sparkSession.sparkContext.defaultParallelism
     return (
         ranges.select("path", "start", (F.col("start") + step).alias("end"))
         .repartition(max(cores, listing.n_bytes // RANGE_BYTES), "path", "start")
-        .mapInArrow(partial(_read_ranges, uri=listing.uri), "file_name string, position bigint, line binary")
+        .mapInArrow(partial(_read_ranges, uri=listing.uri), from_arrow_schema(_LINES))
         .withColumn("line", F.col("line").cast("string"))
     )
 
 
-def file_statuses(listing: Listing) -> DataFrame:
-    """The `files` of `TextFiles`."""
+def _read_whole_files(listing: Listing) -> tuple[DataFrame, Keyed | None]:
+    """The lines of the files that can be read to their end, and the `problem` of each other file, if any can have one.
+
+    Damage may show only in a file's last bytes. So compressed files are inflated once, into scratch space,
+    from where many tasks can then share the lines of a large one.
+    """
+    is_packed = _is_compressed(F.col("path")) | _ends_with(F.col("path"), _HADOOP_CODECS)
+    packed = listing.where(is_packed)
+    if not packed.n_bytes:
+        return read_listed(listing).drop("problem"), None
+    inflated = stage(read_listed(packed))
+    problems = Keyed(inflated.select("file_name", "problem").dropna(), "file_name")
+    sound = inflated if problems.frame.isEmpty() else lookup(inflated, problems, how="left_anti")
+    return read_listed(listing.where(~is_packed)).union(sound).drop("problem"), problems
+
+
+def _file_statuses(listing: Listing, problems: Keyed | None = None) -> DataFrame:
     status = F.when(is_bookkeeping(), "bookkeeping").when(F.col("length") == 0, "empty").otherwise("read")
-    return listing.files.select("path", "length", status).toDF("file_name", "n_bytes", "status")
+    files = listing.files.select("path", "length", status).toDF("file_name", "n_bytes", "status")
+    if problems is None:
+        return files
+    return lookup(files, problems).withColumn("status", F.coalesce("problem", "status")).drop("problem")
+
 
+def read_delivery(listing: Listing) -> TextFiles:
+    """Have tasks read the listed files, and account for them. The `lines` also have their `position`."""
+    lines, problems = _read_whole_files(listing.where(~is_bookkeeping()))
+    return TextFiles(lines, _file_statuses(listing, problems))
 
-def read_text_files(spark: SparkSession, folder: str) -> TextFiles:
-    """Read every UTF-8 file in and below a folder that is not bookkeeping, and account for all files."""
+
+def _needs_task(path: Column) -> Column:
+    """Whether Spark's reader would pass over a file, or fail the job if it were damaged."""
+    return is_hidden(path) | _is_compressed(path)
+
+
+def read_text_files(spark: SparkSession, folder: str, max_indexed_files: int = MAX_INDEXED_FILES) -> TextFiles:
+    """Read every UTF-8 file in and below a folder that is not bookkeeping, and account for all files.
+
+    Spark's own reader is the faster one, but keeps an index of the tree on the driver. It is therefore
+    used only for trees of up to `max_indexed_files` files.
+    """
     listing = list_files(spark, folder)
-    visible = spark.read.schema("line string").option("recursiveFileLookup", True).text(folder)
-    lines = visible.select(path_below(spark, folder).alias("file_name"), "line")
-    hidden = listing.files.where(is_hidden(F.col("path")) & ~is_bookkeeping())
-    if n_bytes := hidden.agg(F.sum("length")).first()[0]:
-        # Spark makes exceptions, such as for `_a=b`, and those files must not be read twice.
-        others = read_listed(replace(listing, files=hidden, n_bytes=n_bytes)).drop("position")
-        lines = lines.where(~is_hidden(F.col("file_name"))).union(others)
-    return TextFiles(lines, file_statuses(listing))
+    for_tasks = _needs_task(F.col("path")) & ~is_bookkeeping() & (F.col("length") > 0)
+    n_files, n_for_tasks = listing.files.agg(F.count("*"), F.count_if(for_tasks)).first()
+    if n_files > max_indexed_files:
+        text = read_delivery(listing)
+        return replace(text, lines=text.lines.drop("position"))
+
+    indexed = spark.read.schema("line string").option("recursiveFileLookup", True).text(folder)
+    lines = indexed.select(path_below(spark, folder).alias("file_name"), "line")
+    if not n_for_tasks:
+        return TextFiles(lines, _file_statuses(listing))
+    others, problems = _read_whole_files(listing.where(for_tasks))
+    # A filter on the path alone keeps Spark from opening those files.
+    lines = lines.where(~_needs_task(F.col("file_name"))).union(others.drop("position"))
+    return TextFiles(lines, _file_statuses(listing, problems))

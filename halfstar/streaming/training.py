@@ -23,7 +23,7 @@ from halfstar.sources.listing import Listing
 from halfstar.sources.outputs import Output, Versions
 from halfstar.sources.scratch import scratch_scope, stage
 from halfstar.sources.tables import RATING_SCHEMA
-from halfstar.sources.text_files import file_statuses, is_bookkeeping, read_listed
+from halfstar.sources.text_files import is_bookkeeping, read_delivery
 from halfstar.streaming.files import for_each_arrival
 from halfstar.streaming.runner import for_each_batch
 from halfstar.streaming.tables import StreamTable
@@ -92,8 +92,9 @@ def train_on_arriving_files(
     training, ledger = _Training(out, scale, lam_grid, order=["file_name", "position"]), StreamTable(out, "files")
 
     def take_files(files: Listing, batch_id: int) -> None:
-        training.take(read_listed(files), batch_id)
-        ledger.write(file_statuses(files), batch_id)
+        text = read_delivery(files)
+        training.take(text.lines, batch_id)
+        ledger.write(text.files, batch_id)
 
     for_each_arrival(folder, ~is_bookkeeping(), take_files, out, "files").awaitTermination()
     return training.train()

@@ -1,5 +1,6 @@
 """From arriving lines to a saved model. All lines here, malformed ones included, are made up for the tests."""
 
+import gzip
 import random
 
 import pytest
@@ -54,3 +55,10 @@ def test_text_files_replace_ratings_in_the_order_of_path_and_line(spark, tmp_pat
     assert ModelStore(spark, out.path("model")).count() == 2
     with pytest.raises(ValueError, match="new output folder"):
         deliver({}, scale=(0, 5))
+
+
+def test_a_damaged_file_is_recorded_and_does_not_block_the_stream(tmp_path, out):
+    files = {"a.gz": gzip.compress(b"1::10::3::5\n1::10::4::5\n"), "b.gz": gzip.compress(b"1::10::1::9\n")[:-4]}
+    train_on_arriving_files(write_files(tmp_path / "landing", files), out, lam_grid=[1])
+    assert_same_rows(StreamTable.open(out, "ratings").read().select("user_id", "rating"), [(1, 4.0)])
+    assert_same_rows(StreamTable.open(out, "files").read().drop("n_bytes"), [("a.gz", "read"), ("b.gz", "damaged")])
