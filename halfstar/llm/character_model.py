@@ -1,12 +1,13 @@
 """A language model of the letters within words."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,6 +74,19 @@ class CharacterModel:
         symbols[self.alphabet] = 1 + np.arange(len(self.alphabet))
         return symbols
 
+    def expecting(self, beginnings: Sequence[str], share: float) -> "CharacterModel":
+        """The model as if these beginnings of words, all equally often, had added `share` to its text.
+
+        A beginning that ends in a non-letter is a whole word.
+        """
+        if not beginnings:
+            return self
+        symbols = self.symbol_table()
+        padded = ([*[BOUNDARY] * (ORDER - 1), *symbols[[*map(ord, beginning)]]] for beginning in beginnings)
+        grams = np.vstack([sliding_window_view(word, ORDER) for word in padded]).astype(self.grams.dtype)
+        counts = np.full(len(grams), max(1, round(share * self.counts.sum() / len(grams))))
+        return CharacterModel(self.alphabet, np.hstack([self.grams, grams.T]), np.append(self.counts, counts))
+
     def log_probabilities(self) -> "LogProbabilities":
         """Log probabilities by history and next symbol."""
         return LogProbabilities(self)

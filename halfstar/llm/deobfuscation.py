@@ -97,6 +97,16 @@ def _join_spaced_letters(words: Words) -> Words:
     return Words(pa.concat_arrays([words.vocabulary, joined]), ids[keep], offsets_of(keep)[words.offsets])
 
 
+def _is_spelled_out(is_letter: np.ndarray, in_word: np.ndarray, is_gap: np.ndarray) -> np.ndarray:
+    """Whether each character is one of several lone ones, a letter among them, with single gaps in between."""
+    is_link = is_gap & ~np.roll(in_word, 2) & ~np.roll(in_word, -2)
+    is_member = np.roll(is_link, 1) | np.roll(is_link, -1)
+    members = np.flatnonzero(is_member)
+    chains = np.cumsum(~is_link[members - 1])
+    is_member[members] = np.bincount(chains, is_letter[members])[chains] > 0
+    return is_member
+
+
 class Decoder:
     """Restores words under a character model, for use within one task."""
 
@@ -120,16 +130,22 @@ class Decoder:
         in_word = is_letter | is_leet
         after_word, before_word = np.roll(in_word, 1), np.roll(in_word, -1)
         inside = after_word & before_word & ~np.roll(repeats, -1)
-        regular = ~np.roll(is_letter, 2) & ~np.roll(is_letter, -2)
+        spelled_out = _is_spelled_out(is_letter, in_word, is_separator & inside)
+        in_number = np.roll(is_digit & ~spelled_out, 1) & np.roll(is_digit & ~spelled_out, -1)
+        regular = ~np.roll(is_letter, 2) & ~np.roll(is_letter, -2) & ~in_number
+        beside = after_word | before_word | spelled_out
+        # A word hardly ever ends between two equal digits.
+        embedded = inside | (is_digit & repeats)
 
         literal = np.select(
-            [is_letter, inside & is_separator, inside, self._is_punctuation[chars], after_word | before_word],
+            [is_letter, inside & is_separator, embedded, self._is_punctuation[chars], beside],
             [0, channel.literal_separator, channel.literal_inside_word, 0, channel.literal_beside_word],
         )
         readings = [(np.arange(len(chars)), chars, literal)]
         for droppable, cost in (
             (in_word & repeats & stretched, channel.drop_stretched_letter),
-            (in_word & repeats & ~stretched, channel.drop_doubled_letter),
+            (is_letter & repeats & ~stretched, channel.drop_doubled_letter),
+            (is_leet & repeats & ~stretched, channel.as_letter + channel.drop_doubled_letter),
             (is_separator & inside & regular, channel.drop_regular_separator),
             (is_separator & inside & ~regular, channel.drop_lone_separator),
         ):

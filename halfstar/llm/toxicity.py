@@ -41,7 +41,8 @@ class LexiconSettings:
     keep only `covered_weight` of their weight, and so on while a term has `min_evidence` nats left.
     Examples that the same terms explain, such as near copies, count as one. Words that merely accompany
     insults thus drop out. In each example a stem counts once per word that has it, up to `max_stem_votes`
-    times. `max_grams` bounds the character model, as `learn_characters` describes.
+    times. `max_grams` bounds the character model, as `learn_characters` describes. Insults are disguised
+    far more often than other words, so the chosen terms then add `disguised_share` to that model's counts.
     """
 
     max_examples: int = 20_000
@@ -50,6 +51,7 @@ class LexiconSettings:
     covered_weight: float = 0.8
     min_evidence: float = 6.0
     max_stem_votes: int = 2
+    disguised_share: float = 0.03
 
 
 def _letter_runs(words: Words) -> Words:
@@ -271,4 +273,6 @@ def learn_toxicity(
         precisions = _cover(_candidate_terms(examples, settings), settings)
         patterns = _hit_patterns(examples, list(precisions))
     weights, background = _fit_weights(patterns, np.array([*precisions.values()]))
+    beginnings = [term.removesuffix(STEM_MARK) if term.endswith(STEM_MARK) else f"{term} " for term in precisions]
+    characters = characters.expecting(beginnings, settings.disguised_share)
     return ToxicityModel(characters, dict(zip(precisions, weights.tolist(), strict=True)), background)

@@ -34,6 +34,8 @@ DISGUISES = {
     "w0rthle$$": "worthless",
     "worthlesssss": "worthless",
     "5cum": "scum",
+    "1 d 1 0 7": "idiot",
+    "w.0.r.7.h.l.3.5.5": "worthless",
 }
 SHORT_WORDS = st.text("sto10$*.", min_size=1, max_size=5)
 LONGER_WORDS = st.lists(st.sampled_from([*"p1d$", "stu", "los", "wort"]), min_size=2, max_size=5).map("".join)
@@ -107,6 +109,20 @@ def test_a_disguise_is_undone_at_every_place_of_a_long_unspaced_run(decoder):
     assert decoder.restore_words(pa.array([".".join("idiot" * 100)]))[0].as_py().count("idiot") == 100
 
 
+def test_digits_that_are_not_spelled_out_with_letters_stay(decoder):
+    words = ["v1.2.3", "10.0.0.1", "1 0 5 3", "python-3.1.4"]
+    assert decoder.restore_words(pa.array(words)).to_pylist() == words
+
+
+def test_a_rare_insult_is_restored_against_commoner_word_endings(spark):
+    texts = [*["worthless"] * 30, *["tables cables handles " * 30] * 100]
+    labels = local_frame(spark, [(i, 1, int(i < 30)) for i in range(len(texts))], SCHEMAS["labels"])
+    documents = corpus(spark, document_rows([f"{text} {i}" for i, text in enumerate(texts)]))
+    models = learn_characters(documents), learn_toxicity(documents, labels).characters
+    restored = [Decoder(model).restore_words(pa.array(["w0rthl355", "tables"])).to_pylist() for model in models]
+    assert restored == [["worthles5", "tables"], ["worthless", "tables"]]
+
+
 def test_letters_beyond_the_basic_plane_are_letters(spark):
     word = "\U0001e922\U0001e923\U0001e924\U0001e925\U0001e926"
     decoder = Decoder(learn_characters(corpus(spark, document_rows([word] * 10))))
