@@ -1,26 +1,33 @@
 """Evaluations that fit many models to overlapping parts of one table of usable ratings.
 
-Each fold, seed or year is a `scenario`. All scenarios are fitted in the same two scans, and a
-training row is repeated for its scenarios only inside the stage that sums it up.
+Each fold, seed or year is a `scenario`. All scenarios are fitted in the same scans. A row is
+repeated for its scenarios only inside the stage that both fits and scores its user.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.formula import bias_score, clamp, rmse
+from halfstar.functions.formula import bias_score, clamp, double, rmse
 from halfstar.functions.ratings import PAIR, rating_year
 from halfstar.functions.vectors import array_of
 from halfstar.models.bias import fit_users, item_effect, user_effect_column
 from halfstar.models.tuning import Curve, shrinkage_curve
-from halfstar.operators.joins import Keyed, lookup, table_bytes
+from halfstar.operators.frames import union_all
+from halfstar.operators.joins import Keyed, KeyGroup, sharing_hot_keys, table_bytes, tasks_for
 from halfstar.operators.splits import flag_draws
 from halfstar.session import local_frame
 from halfstar.settings import INTERACTION, SHRINKAGE, SHRINKAGE_GRID, TEST_DRAW, Draw
 from halfstar.sources.scratch import stage
 
+# Keys, a row count, offsets and headers.
+_FIELDS_BESIDE_SUMS = 8
+
+_Condition = Callable[[Column, Column], Column]
+
 
 @dataclass(frozen=True)
 class _Design:
@@ -28,48 +35,67 @@ class _Design:
 
     cohort: Column
     scenarios: Sequence[int]
-    trains: str
-    tests: str
+    trains: _Condition
+    tests: _Condition
 
-    def expand(self, rows: DataFrame, condition: str) -> DataFrame:
-        """Each row once for every `scenario` in which it meets the condition."""
+    def expand(self, rows: DataFrame, condition: _Condition) -> DataFrame:
+        """Each row once for every `scenario` in which it meets the condition, with that scenario's `index`."""
         scenarios = array_of(map(str, self.scenarios)).cast("array<int>")
-        return rows.withColumn("scenario", F.explode(scenarios)).where(condition)
+        expanded = rows.select("*", F.posexplode(scenarios).alias("index", "scenario"))
+        return expanded.where(condition(F.col("cohort"), F.col("scenario")))
+
+    def training_sums(self, column: str) -> Column:
+        """Aggregate: the column's sum over the training rows of each scenario."""
+        kept = (F.when(self.trains(F.col("cohort"), F.lit(each)), F.col(column)) for each in self.scenarios)
+        return F.array(*(F.sum(value.otherwise(0)) for value in kept))
+
+
+def _item_sums(rows: DataFrame, design: _Design, n_rows: int) -> Keyed:
+    """One row per item, with `counts` and `totals` by scenario, so that the ratings are joined only once."""
+    n_sums = 2 * len(design.scenarios)
+    cohorts = rows.groupBy("item_id", "cohort").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    items = stage(
+        cohorts.repartition(tasks_for(rows.sparkSession, n_rows, n_sums), "item_id")
+        .groupBy("item_id")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            design.training_sums("n").cast("array<bigint>").alias("counts"),
+            design.training_sums("total").cast("array<double>").alias("totals"),
+        )
+    )
+    max_bytes = table_bytes(items.count(), n_sums + _FIELDS_BESIDE_SUMS)
+    return Keyed(items, "item_id", max_bytes=max_bytes, n_matches=n_rows, popularity="n_rows")
 
 
 def _fit_and_attach(
     ratings: DataFrame, design: _Design, lams: Sequence[float], how: str
 ) -> tuple[DataFrame, DataFrame]:
     """Every scenario's test rows with its fitted values, and `(scenario, n_train)`."""
-    rows = ratings.select(*PAIR, "rating", design.cohort.alias("cohort"))
-    cohorts = rows.groupBy("item_id", "cohort").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    totals = stage(
-        design.expand(cohorts, design.trains)
-        .groupBy("item_id", "scenario")
-        .agg(F.sum("n").alias("n_i"), F.sum("total").alias("total"))
-    )
-    overall = totals.groupBy("scenario").agg(
-        F.count("*").alias("n_items"), F.sum("n_i").alias("n_train"), (F.sum("total") / F.sum("n_i")).alias("mu")
-    )
-    per_scenario = overall.collect()
-    scenarios = local_frame(ratings.sparkSession, per_scenario, overall.schema)
-    n_item_fits, n_trained = (sum(row[name] for row in per_scenario) for name in ("n_items", "n_train"))
-
-    s_i = (F.col("total") - F.col("n_i") * F.col("mu")).alias("s_i")
-    items = totals.join(F.broadcast(scenarios), "scenario").select("item_id", "scenario", "mu", "n_i", s_i)
-    # One row per item, with one entry per scenario, so that the ratings are joined only once.
-    packed = items.groupBy("item_id").agg(F.collect_list(F.struct("scenario", "mu", "n_i", "s_i")).alias("fits"))
-    packed_bytes = table_bytes(n_item_fits, 2 * len(items.columns))
-    joined = lookup(rows, Keyed(packed, "item_id", max_bytes=packed_bytes), how="inner")
-    train = joined.select("user_id", "rating", "cohort", F.inline("fits")).where(design.trains)
-
-    attached = lookup(
-        design.expand(rows, design.tests),
-        Keyed.numeric(items, "item_id", "scenario", max_rows=n_item_fits),
-        Keyed.numeric(fit_users(train, lams, "scenario"), "user_id", "scenario", max_rows=n_trained),
-        how=how,
-    )
-    return attached, scenarios.select("scenario", "n_train")
+    spark, rows = ratings.sparkSession, ratings.select(*PAIR, "rating", design.cohort.alias("cohort"))
+    n_rows = rows.count()
+    items = _item_sums(rows, design, n_rows)
+    indices = range(len(design.scenarios))
+    sums = (array_of(f"sum({name}[{index}])" for index in indices) for name in ("counts", "totals"))
+    counts, totals = items.frame.agg(F.count("*"), *sums).first()[1:]
+    means = F.array(*(double(total / n if n else None) for n, total in zip(counts, totals, strict=True)))
+    mu, n_i = means.cast("array<double>")[F.col("index")], F.expr("nullif(counts[index], 0)")
+    fitted = {"mu": mu, "n_i": n_i, "s_i": F.expr("totals[index]") - n_i * mu}
+
+    def attached(group: KeyGroup) -> DataFrame:
+        own = group.rows_of(rows, items)
+        train, test = (
+            design.expand(own, condition).withColumns(fitted).select("user_id", "rating", "scenario", *fitted)
+            for condition in (design.trains, design.tests)
+        )
+        users = fit_users(train, lams, "scenario").withColumnsRenamed({"user_id": "_user", "scenario": "_scenario"})
+        # Given as an equality, the scenario would count as a join key, and Spark would shuffle both sides by it.
+        same = F.expr("user_id = _user AND scenario - _scenario = 0")
+        return group.join(test.where("n_i IS NOT NULL") if how == "inner" else test, users, same, how)
+
+    partitions = tasks_for(spark, n_rows, len(indices) * (len(lams) + _FIELDS_BESIDE_SUMS))
+    with sharing_hot_keys(rows):
+        scored = union_all(map(attached, KeyGroup.all_of(rows, "user_id", partitions))).drop("_user", "_scenario")
+    return scored, local_frame(spark, zip(design.scenarios, counts, strict=True), "scenario int, n_train bigint")
 
 
 def _score_scenarios(ratings: DataFrame, design: _Design, lam: float, c: float) -> DataFrame:
@@ -89,7 +115,7 @@ def _score_scenarios(ratings: DataFrame, design: _Design, lam: float, c: float)
 def cross_validate(ratings: DataFrame, folds: int = 5, lams: Sequence[float] = SHRINKAGE_GRID) -> Curve:
     """The pooled held-out RMSE at each shrinkage. All ratings of a pair fall in the same fold."""
     fold = F.pmod(F.col("user_id") % folds + F.col("item_id") % folds, F.lit(folds)).cast("int")
-    design = _Design(fold, range(folds), trains="cohort != scenario", tests="cohort = scenario")
+    design = _Design(fold, range(folds), trains=operator.ne, tests=operator.eq)
     attached, _ = _fit_and_attach(ratings, design, lams, how="inner")
     return shrinkage_curve(attached, lams, lams)
 
@@ -102,7 +128,12 @@ def repeat_holdout(
         raise ValueError(f"repeats must lie from 1 to 63, got {repeats}")
     draws = {f"drawn_{index}": replace(first, seed=first.seed + index) for index in range(repeats)}
     drawn_in = sum(F.shiftleft(F.col(name).cast("bigint"), index) for index, name in enumerate(draws))
-    design = _Design(drawn_in, range(repeats), "getbit(cohort, scenario) = 0", "getbit(cohort, scenario) = 1")
+    design = _Design(
+        drawn_in,
+        range(repeats),
+        trains=lambda cohort, scenario: F.getbit(cohort, scenario) == 0,
+        tests=lambda cohort, scenario: F.getbit(cohort, scenario) == 1,
+    )
     scores = _score_scenarios(flag_draws(ratings, **draws), design, lam, c)
     names = {"scenario": "seed", "n_scored": "n_test", "n_cold": "n_dropped"}
     return scores.withColumn("scenario", F.col("scenario") + first.seed).withColumnsRenamed(names)
@@ -112,5 +143,5 @@ def backtest(ratings: DataFrame, lam: float = SHRINKAGE, c: float = INTERACTION)
     """`(test_year, n_train, n_scored, n_cold, rmse)`: each year predicted from all years before it."""
     dated = ratings.where(rating_year().isNotNull())
     years = sorted(dated.agg(F.collect_set(rating_year())).first()[0])
-    design = _Design(rating_year(), years[1:], trains="cohort < scenario", tests="cohort = scenario")
+    design = _Design(rating_year(), years[1:], trains=operator.lt, tests=operator.eq)
     return _score_scenarios(dated, design, lam, c).withColumnRenamed("scenario", "test_year")

@@ -2,17 +2,20 @@
 
 Users and items both grow without limit, so no table of them is assumed to be small. `lookup`
 broadcasts a table only after checking its size. Beyond the limit it shuffles, and salts the keys
-that would otherwise swamp one task.
+that would otherwise swamp one task. Where it is known how popular the keys are, the most popular
+ones are still broadcast, and only the rows of the long tail are shuffled.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import accumulate
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -29,6 +32,14 @@ _FIELD_BYTES = 8
 _SAMPLED_ROWS_OF_HOT_KEY = 50
 # Lanes are hashed to tasks, and several small ones each come out more even than one large one.
 _LANES_PER_TASK = 4
+# A heavy key has this many times the rows of a hot one, and would fill much of a task alone.
+_HEAVY_OVER_HOT = 10
+_ROWS_PER_TASK = 1_000_000
+_SUMS_PER_TASK = 48_000_000
+_HASHED_BYTES_PER_TASK = 32 * 2**20
+# The popular part of a table gets a share of the broadcast limit, since its keys are sent once more on their own.
+_POPULAR_SHARE = 1 / 4
+_LEVELS_PER_DOUBLING = 8
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -56,28 +67,81 @@ class Keyed:
     """A table with at most one row per value of `keys`.
 
     `max_bytes` is a known upper bound on its size. Without one the table is scanned, once.
+    `n_matches` is about how many rows will be joined to it, and the column `popularity` holds each
+    key's part of that. Both only decide how a table beyond the broadcast limit is joined.
     """
 
-    def __init__(self, frame: DataFrame, *keys: str, max_bytes: int | None = None) -> None:
+    def __init__(
+        self,
+        frame: DataFrame,
+        *keys: str,
+        max_bytes: int | None = None,
+        n_matches: int | None = None,
+        popularity: str | None = None,
+    ) -> None:
         self.frame = frame
         self.keys = list(keys)
+        self.n_matches = n_matches
         self._max_bytes = max_bytes
+        self._popularity = popularity
 
     @classmethod
-    def numeric(cls, frame: DataFrame, *keys: str, max_rows: int) -> "Keyed":
+    def numeric(
+        cls, frame: DataFrame, *keys: str, max_rows: int, n_matches: int | None = None, popularity: str | None = None
+    ) -> "Keyed":
         """A table of numbers that is known to have no more than `max_rows` rows."""
-        return cls(frame, *keys, max_bytes=table_bytes(max_rows, len(frame.columns)))
+        max_bytes = table_bytes(max_rows, len(frame.columns))
+        return cls(frame, *keys, max_bytes=max_bytes, n_matches=n_matches, popularity=popularity)
 
     @classmethod
     def large(cls, frame: DataFrame, *keys: str) -> "Keyed":
         """A table that is not worth measuring, and is never broadcast."""
         return cls(frame, *keys, max_bytes=sys.maxsize)
 
+    @cached_property
+    def n_bytes(self) -> int:
+        """The most that the table takes in memory."""
+        return measure_bytes(self.frame) if self._max_bytes is None else self._max_bytes
+
     @cached_property
     def fits_broadcast(self) -> bool:
         """Whether the table is small enough to send to every executor."""
         limit = broadcast_limit(self.frame.sparkSession)
-        return limit >= 0 and (measure_bytes(self.frame) if self._max_bytes is None else self._max_bytes) <= limit
+        return limit >= 0 and self.n_bytes <= limit
+
+    @cached_property
+    def head_and_tail(self) -> "tuple[DataFrame | None, Keyed]":
+        """As many of the most popular rows as may be broadcast, if any, and the others."""
+        room = _POPULAR_SHARE * broadcast_limit(self.frame.sparkSession)
+        if self._popularity is None or room <= 0:
+            return None, self
+        level = F.floor(_LEVELS_PER_DOUBLING * F.log2(F.greatest(self._popularity, F.lit(1))))
+        texts = (field.name for field in self.frame.schema if isinstance(field.dataType, StringType | BinaryType))
+        text_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(0))
+        sums = F.count("*"), F.sum(text_bytes), F.zeroifnull(F.sum(self._popularity))
+        levels = sorted(self.frame.groupBy(level).agg(*sums).toDF("level", "n", "text", "matches").collect())[::-1]
+        row_bytes = (self.n_bytes - sum(row.text for row in levels)) / max(1, sum(row.n for row in levels))
+        n_popular = sum(size <= room for size in accumulate(row.n * row_bytes + row.text for row in levels))
+        if not n_popular:
+            return None, self
+        is_popular, n_left = level >= levels[n_popular - 1].level, sum(row.matches for row in levels[n_popular:])
+        tail = Keyed(self.frame.where(~is_popular), *self.keys, max_bytes=self.n_bytes, n_matches=n_left)
+        return self.frame.where(is_popular), tail
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def heavy_keys(rows: DataFrame, key: str) -> dict[int, int]:
+    """The keys with too many rows to bring together in one task, and about how many each has.
+
+    The sample decides only where a key's rows are worked on, never whether they are.
+    """
+    heavy_rows = _HEAVY_OVER_HOT * _hot_key_rows(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / heavy_rows)
+    counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
+    return {value: ceil(n / fraction) for value, n in counts.where(F.col("count") > fraction * heavy_rows).collect()}
 
 
 def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -88,7 +152,7 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
-    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = _hot_key_rows(spark)
     fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / hot_rows)
     tasks = F.least(F.ceil(F.col("count") / (fraction * hot_rows)), F.lit(partitions)).cast("int")
     hottest = (
@@ -182,6 +246,33 @@ class Salting:
         return marked.select(*rows.columns, F.expr(lane).alias(self.column))
 
 
+def _shuffled_join(rows: DataFrame, table: Keyed, salting: Salting, how: str) -> DataFrame:
+    on = [*table.keys, *salting.columns]
+    left, right = salting.scatter(rows), salting.replicate(table.frame)
+    # Without a hint Spark might broadcast the table after all, going by its compressed size.
+    if table.n_matches is None:
+        return left.join(right.hint("merge"), on, how).drop(salting.column)
+    # The rows stream past a slice of the table, unsorted. More data makes more tasks, not larger ones.
+    partitions = ceil(max(table.n_matches / _ROWS_PER_TASK, table.n_bytes / _HASHED_BYTES_PER_TASK))
+    if partitions > shuffle_partitions(rows.sparkSession):
+        left, right = left.repartition(partitions, *on), right.repartition(partitions, *on)
+    return left.join(right.hint("shuffle_hash"), on, how).drop(salting.column)
+
+
+def _among(rows: DataFrame, head: DataFrame, keys: list[str], how: str) -> DataFrame:
+    return rows.join(F.broadcast(head.select(*keys)), keys, how)
+
+
+def _join_large(rows: DataFrame, table: Keyed, salting: Salting, how: str) -> DataFrame:
+    head, tail = table.head_and_tail
+    if head is None:
+        return _shuffled_join(rows, table, salting, how)
+    rare = _shuffled_join(_among(rows, head, table.keys, "left_anti"), tail, salting, how)
+    if how == "left_anti":
+        return rare
+    return rows.join(F.broadcast(head), table.keys, "inner" if how == "left" else how).unionByName(rare)
+
+
 def lookup(rows: DataFrame, *tables: Keyed, how: str = "left") -> DataFrame:
     """Join rows to tables that have one row per key. `how` is left, inner, left_semi or left_anti."""
     joined = rows
@@ -189,14 +280,68 @@ def lookup(rows: DataFrame, *tables: Keyed, how: str = "left") -> DataFrame:
         if table.fits_broadcast:
             joined = joined.join(F.broadcast(table.frame), table.keys, how)
         else:
-            salting = Salting.of(rows, table.keys)
-            # Without the hint Spark might broadcast it after all, going by its compressed size.
-            shuffled = salting.replicate(table.frame).hint("merge")
-            joined = salting.scatter(joined).join(shuffled, [*table.keys, *salting.columns], how).drop(salting.column)
+            joined = _join_large(joined, table, Salting.of(rows, table.keys), how)
     own = rows.columns
     return joined.select(*own, *(column for column in joined.columns if column not in own))
 
 
+def tasks_for(spark: SparkSession, n_rows: int, sums_per_row: int = 1) -> int:
+    """Enough tasks to keep all cores busy, and the sums of each task within a fixed size."""
+    needed = ceil(n_rows * max(1 / _ROWS_PER_TASK, sums_per_row / _SUMS_PER_TASK))
+    return max(spark.sparkContext.defaultParallelism, needed)
+
+
+@dataclass(frozen=True)
+class KeyGroup:
+    """The ordinary or the heavy keys of a table, for work whose sums per key are much wider than its rows.
+
+    The rows of an ordinary key are brought together while they are narrow. Grouping and joining them by
+    that key then needs no shuffle. Those of the few heavy keys are summed up where they lie.
+    """
+
+    key: str
+    has_key: Column
+    partitions: int | None
+
+    @classmethod
+    def all_of(cls, rows: DataFrame, key: str, partitions: int) -> "list[KeyGroup]":
+        """The groups that together hold every key, which must not be null, once."""
+        heavy = heavy_keys(rows, key)
+        if not heavy:
+            return [cls(key, F.lit(True), partitions)]
+        return [cls(key, ~F.col(key).isin(*heavy), partitions), cls(key, F.col(key).isin(*heavy), None)]
+
+    @property
+    def is_gathered(self) -> bool:
+        """Whether all rows of a key come to lie in one task."""
+        return self.partitions is not None
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.partitions, self.key) if self.is_gathered else rows
+
+    def rows_of(self, rows: DataFrame, table: Keyed | None = None) -> DataFrame:
+        """The group's rows, with a left `lookup` in the table. What can be broadcast is joined after the shuffle."""
+        own = rows.where(self.has_key)
+        return self._arranged(own) if table is None else _lookup_around(own, table, self._arranged)
+
+    def join(self, rows: DataFrame, sums: DataFrame, on: str | Column, how: str = "inner") -> DataFrame:
+        """Join two tables that were made from `rows_of`, of which the second has a few rows per key."""
+        return rows.join(sums.hint("shuffle_hash" if self.is_gathered else "broadcast"), on, how)
+
+
+def _lookup_around(rows: DataFrame, table: Keyed, shuffle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    if table.fits_broadcast:
+        return lookup(shuffle(rows), table)
+    head, tail = table.head_and_tail
+    if head is None:
+        return shuffle(lookup(rows, table))
+    rare = _shuffled_join(_among(rows, head, table.keys, "left_anti"), tail, Salting.of(rows, table.keys), "left")
+    moved = shuffle(rare.unionByName(_among(rows, head, table.keys, "left_semi"), allowMissingColumns=True))
+    late = {name: f"_popular_{name}" for name in head.columns if name not in table.keys}
+    joined = moved.join(F.broadcast(head.withColumnsRenamed(late)), table.keys, "left")
+    return joined.withColumns({name: F.coalesce(name, other) for name, other in late.items()}).drop(*late.values())
+
+
 def not_yet_in(delivered: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
     """The delivered rows whose keys `stored` lacks. For a small delivery that table is scanned, not shuffled."""
     wanted = Keyed(delivered.select(*keys).distinct(), *keys)
