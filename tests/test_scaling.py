@@ -2,14 +2,22 @@
 
 import importlib
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
+from halfstar.models.bias import fit
+from halfstar.models.factors import FactorSettings, fit_factors
+from halfstar.models.sides import PRODUCT
+from halfstar.operators.blocks import BlockMatrix
 from halfstar.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, Keyed, lookup
 from halfstar.queries import find_analyses
+from halfstar.queries.inputs import history
+from halfstar.session import local_frame
 from halfstar.sources import scratch
-from tests.helpers import assert_matches_sql, assert_same_rows
+from tests.helpers import assert_matches_sql, assert_same_rows, tuples
 from tests.odd_tables import write_tables
 
 
@@ -92,3 +100,37 @@ def test_cross_validation_shuffles_no_sums_per_shrinkage(spark, long_tail_data,
 @pytest.mark.parametrize("name", ["cross_validate_lambda", "temporal_backtest", "predict_clamped"])
 def test_a_heavy_user_is_scored_like_any_other(spark, long_tail_data, plans, name):
     assert_equals_its_sql(spark, name, long_tail_data)
+
+
+def test_training_factors_shuffles_no_equations_per_row(spark, long_tail_data, plans):
+    train = history(spark, long_tail_data)
+    model = fit_factors(fit(train), train, FactorSettings(tolerance=0.5))
+    assert (model.user_vectors.count(), model.item_vectors.count()) == (model.bias.n_users, model.bias.n_items)
+    assert max(widest_shuffle(plans, "user_id"), widest_shuffle(plans, "item_id")) < 10
+
+
+def test_a_sweep_over_many_blocks_equals_the_dense_product(spark, long_tail_data, as_if_large):
+    train, vectors = history(spark, long_tail_data).drop("ts"), np.random.default_rng(1).random((900, 2))
+    dense = np.zeros((300, 900))
+    for user, item, rating in tuples(train):
+        dense[user, item] += rating
+    items = local_frame(spark, enumerate(vectors.tolist()), "item_id bigint, vector array<double>")
+    with BlockMatrix(train, train, 1000, rows_per_block=200) as matrix:
+        users = matrix.user_vectors(items, PRODUCT)
+        swept, _ = matrix.sweep(items, PRODUCT, PRODUCT, scratch.stage)
+    for found, expected in ((users, dense @ vectors), (swept, dense.T @ dense @ vectors)):
+        rows = [(key, *row) for key, row in enumerate(expected.tolist()) if any(row)]
+        assert_same_rows([(key, *vector) for key, vector in tuples(found)], rows)
+
+
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, state, files = spark.conf.get(cleanup), spark.range(5), []
+    with scratch.successive_stages(spark) as replace_state:
+        for _ in range(3):
+            state = replace_state(state.repartition(2).selectExpr("id + 1 AS id"))
+            files.append(Path(urlparse(state.inputFiles()[0]).path))
+        assert [file.exists() for file in files] == [False, False, True]
+        assert_same_rows(state, spark.range(3, 8))
+    assert not files[-1].exists()
+    assert spark.conf.get(cleanup) == before
