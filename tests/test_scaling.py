@@ -8,8 +8,9 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
+from halfstar.models import recommend
 from halfstar.models.bias import fit
-from halfstar.models.factors import FactorSettings, fit_factors
+from halfstar.models.factors import FactorModel, FactorSettings, fit_factors
 from halfstar.models.sides import PRODUCT
 from halfstar.operators.blocks import BlockMatrix
 from halfstar.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, Keyed, lookup
@@ -17,7 +18,8 @@ from halfstar.queries import find_analyses
 from halfstar.queries.inputs import history
 from halfstar.session import local_frame
 from halfstar.sources import scratch
-from tests.helpers import assert_matches_sql, assert_same_rows, tuples
+from tests import brute_force
+from tests.helpers import assert_matches_sql, assert_same_rows, stored_rows, tuples
 from tests.odd_tables import write_tables
 
 
@@ -134,3 +136,19 @@ def test_an_iteration_keeps_only_its_latest_state(spark):
         assert_same_rows(state, spark.range(3, 8))
     assert not files[-1].exists()
     assert spark.conf.get(cleanup) == before
+
+
+def test_users_read_the_front_of_the_chart_where_they_lie(spark, long_tail_data, plans, configure, monkeypatch):
+    monkeypatch.setattr(recommend, "PAGE_SIZE", 12)
+    train, rows = history(spark, long_tail_data), stored_rows(long_tail_data, "ratings")
+    (mu, b_i, b_u), random = brute_force.fit(rows), np.random.default_rng(2)
+    p, q = ({key: random.normal(size=2).tolist() for key in effects} for effects in (b_u, b_i))
+    users = local_frame(spark, p.items(), "user_id bigint, user_vector array<double>")
+    items = local_frame(spark, q.items(), "item_id bigint, item_vector array<double>")
+    model = FactorModel(fit(train), users, items, FactorSettings(rank=2))
+    expected = brute_force.best_unrated(rows, lambda u, i: float(mu + b_i[i] + b_u[u] + np.dot(p[u], q[i])))
+    for limit, reads_beyond_front in ((12_000, True), (200_000, False)):
+        configure({BROADCAST_BYTES_SETTING: str(limit)})
+        plans.clear()
+        assert_same_rows(recommend.recommend_by_taste(model, train), expected)
+        assert bool(shuffles(plans, "page")) == reads_beyond_front
