@@ -152,3 +152,10 @@ def test_users_read_the_front_of_the_chart_where_they_lie(spark, long_tail_data,
         plans.clear()
         assert_same_rows(recommend.recommend_by_taste(model, train), expected)
         assert bool(shuffles(plans, "page")) == reads_beyond_front
+
+
+def test_finished_lists_are_not_shuffled_to_look_for_ties(spark, long_tail_data, plans):
+    train = history(spark, long_tail_data)
+    model = fit(train)
+    assert len(tuples(recommend.recommend_by_bias(model, train))) == 10 * model.n_users
+    assert not any("best" in columns for key in ("user_id", "position") for columns in shuffles(plans, key))
