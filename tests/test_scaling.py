@@ -12,8 +12,10 @@ from halfstar.models import recommend
 from halfstar.models.bias import fit
 from halfstar.models.factors import FactorModel, FactorSettings, fit_factors
 from halfstar.models.sides import PRODUCT
+from halfstar.models.store import ModelStore
 from halfstar.operators.blocks import BlockMatrix
 from halfstar.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, Keyed, lookup
+from halfstar.plans import publish
 from halfstar.queries import find_analyses
 from halfstar.queries.inputs import history
 from halfstar.session import local_frame
@@ -159,3 +161,11 @@ def test_finished_lists_are_not_shuffled_to_look_for_ties(spark, long_tail_data,
     model = fit(train)
     assert len(tuples(recommend.recommend_by_bias(model, train))) == 10 * model.n_users
     assert not any("best" in columns for key in ("user_id", "position") for columns in shuffles(plans, key))
+
+
+def test_publishing_and_refreshing_tastes_shuffles_no_equations_by_item(spark, long_tail_data, plans, tmp_path):
+    train, store = history(spark, long_tail_data), ModelStore(spark, str(tmp_path))
+    old = publish.publish_factor_model(train, store, settings=FactorSettings(tolerance=0.5))
+    events = local_frame(spark, [(1, 999, 1, 5.0)], "event_id bigint, user_id bigint, item_id bigint, rating double")
+    assert publish.refresh_tastes(store, train, events).user_vectors.count() == old.bias.n_users + 1
+    assert widest_shuffle(plans, "item_id") < 10
