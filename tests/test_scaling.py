@@ -2,6 +2,7 @@
 
 import importlib
 import re
+import threading
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -15,9 +16,9 @@ from halfstar.models.sides import PRODUCT
 from halfstar.models.store import ModelStore
 from halfstar.operators.blocks import BlockMatrix
 from halfstar.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, Keyed, lookup
-from halfstar.plans import publish
+from halfstar.plans import publish, search
 from halfstar.queries import find_analyses
-from halfstar.queries.inputs import history
+from halfstar.queries.inputs import history, probe
 from halfstar.session import local_frame
 from halfstar.sources import scratch
 from tests import brute_force
@@ -169,3 +170,17 @@ def test_publishing_and_refreshing_tastes_shuffles_no_equations_by_item(spark, l
     events = local_frame(spark, [(1, 999, 1, 5.0)], "event_id bigint, user_id bigint, item_id bigint, rating double")
     assert publish.refresh_tastes(store, train, events).user_vectors.count() == old.bias.n_users + 1
     assert widest_shuffle(plans, "item_id") < 10
+
+
+def test_factor_candidates_are_broadcast_one_at_a_time(spark, long_tail_data, plans, configure, monkeypatch, out):
+    configure({BROADCAST_BYTES_SETTING: "1000000"})
+    predict, threads = FactorModel.predict, set()
+
+    def watched(*arguments, **options):
+        threads.add(threading.current_thread())
+        return predict(*arguments, **options)
+
+    monkeypatch.setattr(FactorModel, "predict", watched)
+    search.search_factor_models(history(spark, long_tail_data), probe(spark, long_tail_data), out, [1], [50.0, 90.0])
+    assert threads == {threading.current_thread()}
+    assert sum(bool(re.search(r"BroadcastExchange\nInput.*item_vector", plan)) for plan in plans) == 2
