@@ -13,6 +13,7 @@ from halfstar.models import recommend
 from halfstar.models.bias import fit
 from halfstar.models.factors import FactorModel, FactorSettings, fit_factors
 from halfstar.models.sides import PRODUCT
+from halfstar.models.spectrum import decompose_residuals
 from halfstar.models.store import ModelStore
 from halfstar.operators.blocks import BlockMatrix
 from halfstar.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, Keyed, lookup
@@ -184,3 +185,11 @@ def test_factor_candidates_are_broadcast_one_at_a_time(spark, long_tail_data, pl
     search.search_factor_models(history(spark, long_tail_data), probe(spark, long_tail_data), out, [1], [50.0, 90.0])
     assert threads == {threading.current_thread()}
     assert sum(bool(re.search(r"BroadcastExchange\nInput.*item_vector", plan)) for plan in plans) == 2
+
+
+def test_the_decomposition_shuffles_no_sums_per_row(spark, long_tail_data, plans):
+    train = history(spark, long_tail_data)
+    dense = brute_force.residual_matrix(stored_rows(long_tail_data, "ratings"))[0]
+    found = decompose_residuals(fit(train), train, components=3).values
+    assert found == pytest.approx(np.linalg.svd(dense, compute_uv=False)[:3], rel=0.01)
+    assert max(widest_shuffle(plans, "user_id"), widest_shuffle(plans, "item_id")) < 10
