@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.formula import bias_score, clamp, coverage, double
 from halfstar.functions.ratings import PAIR, is_usable
-from halfstar.operators.frames import union_labelled
-from halfstar.operators.joins import Keyed, lookup
+from halfstar.operators.frames import union_all, union_labelled
+from halfstar.operators.joins import Keyed, KeyGroup, broadcast_limit, lookup, sharing_hot_keys, table_bytes, tasks_for
 from halfstar.settings import INTERACTION, RATING_SCALE, SHRINKAGE, Scale
 from halfstar.sources.scratch import checkpoint, stage
 
+# With more effects than this, a user's row outweighs the ratings from which it is made.
+_MAX_STORED_SHRINKAGES = 3
+
 
 def item_effect(lam: Column | float) -> Column:
     """b_i from an item's row count `n_i` and its sum of centered ratings `s_i`."""
@@ -32,14 +35,18 @@ def user_effect_column(index: int) -> str:
     return f"b_u_{index}"
 
 
+def _check_shrinkages(lams: Sequence[float]) -> None:
+    if not lams or min(lams) < 0:
+        raise ValueError(f"need at least one shrinkage and no negative one, got {lams}")
+
+
 def fit_users(rows: DataFrame, lams: Sequence[float], *keys: str) -> DataFrame:
     """`n_u` and one b_u per shrinkage, from training rows that carry `mu`, `n_i` and `s_i`.
 
     b_u depends on the shrinkage through every b_i, so each needs its own sum. As columns of one
     aggregate they still share a single scan, join and shuffle.
     """
-    if not lams or min(lams) < 0:
-        raise ValueError(f"need at least one shrinkage and no negative one, got {lams}")
+    _check_shrinkages(lams)
     effects = (
         F.expr(f"sum(rating - mu - s_i / (n_i + {lam}D)) / (count(*) + {lam}D) AS {user_effect_column(index)}")
         for index, lam in enumerate(lams)
@@ -83,7 +90,8 @@ class ItemTotals:
 
     def centered(self) -> Keyed:
         """`(item_id, n_i, s_i)` as a lookup table."""
-        return Keyed.numeric(self._with_centered_sum().drop("total"), "item_id", max_rows=self.n_items)
+        sums = self._with_centered_sum().drop("total")
+        return Keyed.numeric(sums, "item_id", max_rows=self.n_items, n_matches=self.n_rows, popularity="n_i")
 
     def effects(self, lam: float) -> DataFrame:
         """`(item_id, n_i, total, b_i)` at one shrinkage."""
@@ -118,11 +126,12 @@ class BiasModel:
 
     def item_table(self) -> Keyed:
         """The item effects as a lookup table."""
-        return Keyed.numeric(self.items.drop("total"), "item_id", max_rows=self.n_items)
+        effects = self.items.drop("total")
+        return Keyed.numeric(effects, "item_id", max_rows=self.n_items, n_matches=self.n_rows, popularity="n_i")
 
     def user_table(self) -> Keyed:
         """The user effects as a lookup table."""
-        return Keyed.numeric(self.users, "user_id", max_rows=self.n_users)
+        return Keyed.numeric(self.users, "user_id", max_rows=self.n_users, n_matches=self.n_rows)
 
     def part_for(self, batch: DataFrame) -> "BiasModel":
         """The effects that a small batch needs. A large model is then scanned for it, not shuffled."""
@@ -161,21 +170,43 @@ class BiasModel:
 
 @dataclass(frozen=True)
 class BiasGrid:
-    """Bias models of the same rows at several shrinkages, fitted together."""
+    """Bias models of the rows `train` at several shrinkages, fitted together.
+
+    A wide grid of a large table stores no `users`. Their effects are summed up in the tasks that use them.
+    """
 
     totals: ItemTotals
-    users: DataFrame
-    n_users: int
+    train: DataFrame
     lams: tuple[float, ...]
+    users: DataFrame | None = None
+    n_users: int | None = None
 
     def _user_column(self, lam: float) -> str:
         return user_effect_column(self.lams.index(lam))
 
     def attach(self, test: DataFrame, lams: Sequence[float]) -> DataFrame:
         """The test rows that can be scored, with what `score` needs at these shrinkages."""
-        users = self.users.select("user_id", "n_u", *map(self._user_column, dict.fromkeys(lams)))
-        tables = self.totals.centered(), Keyed.numeric(users, "user_id", max_rows=self.n_users)
-        return lookup(test, *tables, how="inner").withColumn("mu", double(self.totals.mu))
+        lams = list(dict.fromkeys(lams))
+        columns = "user_id", "n_u", *map(self._user_column, lams)
+        if self.users is None:
+            return self._fit_and_attach(test, lams, columns)
+        users = Keyed.numeric(
+            self.users.select(*columns), "user_id", max_rows=self.n_users, n_matches=self.totals.n_rows
+        )
+        return lookup(test, self.totals.centered(), users, how="inner").withColumn("mu", double(self.totals.mu))
+
+    def _fit_and_attach(self, test: DataFrame, lams: Sequence[float], columns: Sequence[str]) -> DataFrame:
+        items, mu, train = self.totals.centered(), double(self.totals.mu), self.train.select(*PAIR, "rating")
+
+        def attached(group: KeyGroup) -> DataFrame:
+            fitted, scored = (group.rows_of(rows, items).where("n_i IS NOT NULL") for rows in (train, test))
+            return group.join(scored, fit_users(fitted.withColumn("mu", mu), lams).toDF(*columns), "user_id")
+
+        pairs = train.select(*PAIR).union(test.select(*PAIR))
+        partitions = tasks_for(test.sparkSession, self.totals.n_rows, len(lams))
+        with sharing_hot_keys(pairs):
+            rows = union_all(map(attached, KeyGroup.all_of(pairs, "user_id", partitions)))
+        return rows.select(*test.columns, "n_i", "s_i", *columns[1:]).withColumn("mu", mu)
 
     def score(self, lam: float, c: Column | float | None = None) -> Column:
         """The unclamped prediction for attached rows."""
@@ -186,19 +217,25 @@ class BiasGrid:
         return clamp(self.score(lam, c), self.totals.scale)
 
     def model(self, lam: float, c: float = INTERACTION) -> BiasModel:
-        """The model at one of the shrinkages. Nothing is fitted again."""
-        users = self.users.select("user_id", "n_u", F.col(self._user_column(lam)).alias("b_u"))
+        """The model at one of the shrinkages. Stored effects are not fitted again."""
+        column = self._user_column(lam)
+        if self.users is None:
+            return fit_grid(self.train, [lam], self.totals).model(lam, c)
+        users = self.users.select("user_id", "n_u", F.col(column).alias("b_u"))
         totals = self.totals
         sizes = totals.n_rows, totals.n_items, self.n_users
         return BiasModel(totals.effects(lam), users, *sizes, totals.mu, lam, c, totals.scale)
 
 
 def fit_grid(train: DataFrame, lams: Sequence[float], totals: ItemTotals | None = None) -> BiasGrid:
-    """Fit all the shrinkages in two scans of `train`, or in one given its `totals`, which also set the scale."""
+    """Fit all the shrinkages together. `totals` of `train` save a scan, and also set the scale."""
     lams = tuple(dict.fromkeys(map(float, lams)))
+    _check_shrinkages(lams)
     totals = totals or ItemTotals.of(train)
+    if len(lams) > _MAX_STORED_SHRINKAGES and table_bytes(totals.n_rows, 1) > broadcast_limit(train.sparkSession):
+        return BiasGrid(totals, train, lams)
     users = stage(totals.user_effects(train, lams))
-    return BiasGrid(totals, users, users.count(), lams)
+    return BiasGrid(totals, train, lams, users, users.count())
 
 
 def fit(train: DataFrame, lam: float = SHRINKAGE, c: float = INTERACTION, scale: Scale = RATING_SCALE) -> BiasModel:

@@ -193,3 +193,14 @@ def test_the_decomposition_shuffles_no_sums_per_row(spark, long_tail_data, plans
     found = decompose_residuals(fit(train), train, components=3).values
     assert found == pytest.approx(np.linalg.svd(dense, compute_uv=False)[:3], rel=0.01)
     assert max(widest_shuffle(plans, "user_id"), widest_shuffle(plans, "item_id")) < 10
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "model_leaderboard",
+    ],
+)
+def test_a_wide_grid_shuffles_no_effects_per_shrinkage(spark, long_tail_data, plans, nobody_heavy, name):
+    assert_equals_its_sql(spark, name, long_tail_data)
+    assert 0 < widest_shuffle(plans, "user_id") < 10
