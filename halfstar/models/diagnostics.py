@@ -66,7 +66,9 @@ def residual_percentiles(model: BiasModel, ratings: DataFrame) -> DataFrame:
     low, high = RATING_SCALE
     reach = 2 * (high - low)
     shares = [Fraction(pct, 100) for pct in _PERCENTS]
-    _, residuals = exact_quantiles(model.residuals(ratings), F.col("residual"), shares, (-reach, reach))
+    # Staged, since the search for ranks passes over them several times, and each pass would repeat the joins.
+    values = stage(model.residuals(ratings).select("residual"))
+    _, residuals = exact_quantiles(values, F.col("residual"), shares, (-reach, reach))
     points = [(pct, _normal_quantile(pct / 100), value) for pct, value in zip(_PERCENTS, residuals, strict=False)]
     return local_frame(ratings.sparkSession, points, "pct int, theoretical double, residual double")
 

@@ -204,3 +204,11 @@ def test_the_decomposition_shuffles_no_sums_per_row(spark, long_tail_data, plans
 def test_a_wide_grid_shuffles_no_effects_per_shrinkage(spark, long_tail_data, plans, nobody_heavy, name):
     assert_equals_its_sql(spark, name, long_tail_data)
     assert 0 < widest_shuffle(plans, "user_id") < 10
+
+
+def test_residuals_are_joined_once_for_all_percentiles(spark, long_tail_data, plans):
+    rows = stored_rows(long_tail_data, "ratings")
+    expected = np.percentile(brute_force.residuals(rows, *brute_force.fit(rows)), range(1, 100))
+    found = sorted(tuples(find_analyses()["residual_qq_points"](spark, long_tail_data)))
+    assert [row[2] for row in found] == pytest.approx(expected, abs=1e-9)
+    assert sum("b_u#" in plan for plan in plans) == 1
