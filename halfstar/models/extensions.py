@@ -1,18 +1,20 @@
 """What further effects would gain, tried one after the other on top of a bias model."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.formula import bias_score
-from halfstar.functions.ratings import RATING_COLUMNS, rating_date, rating_year
+from halfstar.functions.formula import bias_score, double
+from halfstar.functions.ratings import PAIR, rating_date
 from halfstar.functions.text import release_year
 from halfstar.models.bias import BiasModel
 from halfstar.models.leaderboard import Step, score_steps
-from halfstar.operators.frames import union_labelled
-from halfstar.operators.joins import Keyed, lookup, sharing_hot_keys
-from halfstar.sources.scratch import checkpoint, stage
+from halfstar.operators.frames import union_all, union_labelled
+from halfstar.operators.joins import Keyed, KeyGroup, lookup, sharing_hot_keys, tasks_for
+from halfstar.sources.scratch import stage
 
 # Each further effect with the columns that it is estimated for, in the order of fitting.
 FURTHER_EFFECTS = {
@@ -24,6 +26,62 @@ FURTHER_EFFECTS = {
 }
 
 
+@dataclass(frozen=True)
+class _Effect:
+    """The effect that leads from the prediction `step_<number>` to the next."""
+
+    number: int
+    keys: Sequence[str]
+    lam: float
+
+    def _residual(self) -> Column:
+        return F.when(F.col("part") == "train", F.col("rating") - F.col(f"step_{self.number}"))
+
+    def _added(self, rows: DataFrame, effect: Column) -> DataFrame:
+        return rows.withColumn(f"step_{self.number + 1}", F.col(f"step_{self.number}") + F.zeroifnull(effect))
+
+    def fit(self, rows: DataFrame) -> Keyed:
+        """The `effect` of each value of the keys."""
+        effect = (F.sum(self._residual()) / (F.count("*") + self.lam)).alias("effect")
+        return Keyed(stage(rows.where(F.col("part") == "train").groupBy(*self.keys).agg(effect)), *self.keys)
+
+    def add(self, rows: DataFrame, fitted: Keyed) -> DataFrame:
+        """Add the next prediction, from the result of `fit`."""
+        return self._added(lookup(rows, fitted), F.col("effect")).drop("effect")
+
+    def fit_and_add(self, gathered: DataFrame) -> DataFrame:
+        """Both at once and without a shuffle, for rows that already lie together by one of the keys."""
+        alike = Window.partitionBy(*self.keys)
+        effect = F.try_divide(F.sum(self._residual()).over(alike), F.count(self._residual()).over(alike) + self.lam)
+        return self._added(gathered, F.when(F.expr(" AND ".join(f"{key} IS NOT NULL" for key in self.keys)), effect))
+
+
+def _narrowed(rows: DataFrame, remaining: Sequence[_Effect]) -> DataFrame:
+    """What the remaining effects need of the rows. Only test rows keep their earlier predictions."""
+    number = remaining[0].number
+    keys = dict.fromkeys(key for effect in remaining for key in effect.keys)
+    for_scoring = (F.when(F.col("part") == "test", F.col(f"step_{i}")).alias(f"step_{i}") for i in range(number))
+    return rows.select("part", "rating", *keys, *for_scoring, f"step_{number}")
+
+
+def _add_user_effects(rows: DataFrame, group: KeyGroup, effects: Sequence[_Effect]) -> DataFrame:
+    rows = group.rows_of(rows)
+    for effect in effects:
+        rows = effect.fit_and_add(rows) if group.is_gathered else effect.add(rows, effect.fit(rows))
+    return rows
+
+
+def _baseline(model: BiasModel, rows: DataFrame, movies: DataFrame, groups: Sequence[KeyGroup]) -> DataFrame:
+    """The rows that the model can score, with all that effects may be estimated for, and `step_0`."""
+    listed = movies.select("item_id", "genres", release_year(F.col("title")).alias("release_year"))
+    described = stage(lookup(model.item_table().frame, Keyed(listed, "item_id", n_matches=model.n_items)))
+    items = Keyed(described, "item_id", n_matches=model.n_rows, popularity="n_i")
+    with sharing_hot_keys(rows):
+        parts = [group.join(group.rows_of(rows, items), group.rows_of(model.users), "user_id") for group in groups]
+    derived = {"rating_year": F.year("rating_date"), "step_0": bias_score(double(model.mu), F.col("b_i"), F.col("b_u"))}
+    return union_all(parts).where("b_i IS NOT NULL").withColumns(derived)
+
+
 def further_effects_ladder(
     model: BiasModel,
     train: DataFrame,
@@ -36,25 +94,21 @@ def further_effects_ladder(
     An effect is the shrunken mean of what the steps before leave of the training ratings. It is
     zero for a row whose value is missing or was not seen in training.
     """
-    catalogue = Keyed(movies.select("item_id", "genres", release_year(F.col("title")).alias("release_year")), "item_id")
-    steps = [Step("item_user", F.col("step_0"))]
-    derived = {
-        "rating_year": rating_year(),
-        "rating_date": rating_date(),
-        "step_0": bias_score(F.col("mu"), F.col("b_i"), F.col("b_u")),
-    }
-    both = union_labelled("part", {"train": train.select(*RATING_COLUMNS), "test": test.select(*RATING_COLUMNS)})
-    with sharing_hot_keys(both):
-        rows = model.attach(lookup(both, catalogue), how="inner").withColumns(derived)
-
-    # Both parts carry their prediction forward together, so each effect is joined once.
-    for number, (name, keys) in enumerate(effects.items()):
-        still_needed = dict.fromkeys(key for later in list(effects.values())[number:] for key in later)
-        for_scoring = (F.when(F.col("part") == "test", F.col(f"step_{i}")).alias(f"step_{i}") for i in range(number))
-        so_far, column = steps[-1].prediction, f"step_{number + 1}"
-        rows = stage(rows.select("part", "rating", *still_needed, *for_scoring, so_far))
-        effect = F.sum(F.col("rating") - so_far) / (F.count("*") + model.lam)
-        fitted = checkpoint(rows.where(F.col("part") == "train").groupBy(*keys).agg(effect.alias("effect")))
-        rows = lookup(rows, Keyed(fitted, *keys)).withColumn(column, so_far + F.zeroifnull("effect"))
-        steps.append(Step(name, F.col(column)))
+    columns = *PAIR, "rating", rating_date().alias("rating_date")
+    both = union_labelled("part", {"train": train.select(*columns), "test": test.select(*columns)})
+    groups = KeyGroup.all_of(both, "user_id", tasks_for(train.sparkSession, model.n_rows))
+    ladder = [_Effect(number, keys, model.lam) for number, keys in enumerate(effects.values())]
+
+    # Both parts carry their prediction forward together. They are staged only where that spares a shuffle.
+    rows, is_shuffled = _baseline(model, both, movies, groups), True
+    for is_per_user, run in groupby(ladder, lambda effect: "user_id" in effect.keys):
+        for together in [list(run)] if is_per_user else zip(run):
+            rows = _narrowed(rows, ladder[together[0].number :])
+            rows = stage(rows) if is_shuffled else rows
+            if is_per_user:
+                rows, is_shuffled = union_all(_add_user_effects(rows, group, together) for group in groups), True
+            else:
+                fitted = together[0].fit(rows)
+                rows, is_shuffled = together[0].add(rows, fitted), not fitted.fits_broadcast
+    steps = [Step(name, F.col(f"step_{number}")) for number, name in enumerate(["item_user", *effects])]
     return score_steps(rows.where(F.col("part") == "test"), steps).drop("lam", "c")

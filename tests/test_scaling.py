@@ -212,3 +212,8 @@ def test_residuals_are_joined_once_for_all_percentiles(spark, long_tail_data, pl
     found = sorted(tuples(find_analyses()["residual_qq_points"](spark, long_tail_data)))
     assert [row[2] for row in found] == pytest.approx(expected, abs=1e-9)
     assert sum("b_u#" in plan for plan in plans) == 1
+
+
+def test_effects_within_users_need_no_sorted_join(spark, long_tail_data, plans):
+    assert_equals_its_sql(spark, "further_effects_rmse", long_tail_data)
+    assert "SortMergeJoin" not in "".join(plans)
