@@ -220,3 +220,14 @@ def test_residuals_are_joined_once_for_all_percentiles(spark, long_tail_data, pl
 def test_effects_within_users_need_no_sorted_join(spark, long_tail_data, plans):
     assert_equals_its_sql(spark, "further_effects_rmse", long_tail_data)
     assert "SortMergeJoin" not in "".join(plans)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "temporal_backtest",
+    ],
+)
+def test_rows_are_not_shuffled_once_per_scenario(spark, long_tail_data, plans, nobody_heavy, name):
+    assert_equals_its_sql(spark, name, long_tail_data)
+    assert not any("scenario" in columns for key in ("user_id", "item_id") for columns in shuffles(plans, key))
