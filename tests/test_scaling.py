@@ -206,6 +206,7 @@ def test_the_decomposition_shuffles_no_sums_per_row(spark, long_tail_data, plans
         "final_validation",
         "tune_joint_grid",
         "tune_interaction",
+        "best_parameter",
     ],
 )
 def test_a_wide_grid_shuffles_no_effects_per_shrinkage(spark, long_tail_data, plans, nobody_heavy, name):
