@@ -10,25 +10,31 @@ what each further pass gains on the way. Ratings must be usable.
 
 import logging
 from dataclasses import dataclass
+from math import nan, sqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.formula import double, square
 from halfstar.functions.ratings import PAIR
 from halfstar.models.bias import BiasModel, ItemTotals
 from halfstar.models.convergence import NotConverged
+from halfstar.models.sides import effect_sides
+from halfstar.operators.blocks import ROWS_PER_BLOCK, BlockMatrix
 from halfstar.operators.frames import union_all
 from halfstar.operators.matrix import RatingMatrix
 from halfstar.session import local_frame
 from halfstar.settings import RATING_SCALE, SHRINKAGE, Scale
-from halfstar.sources.scratch import checkpoint
+from halfstar.sources.scratch import checkpoint, successive_stages
 
 _log = logging.getLogger(__name__)
 
 TOLERANCE = 5e-4
 MAX_ITERATIONS = 200
 
+# An effect is a single number, so a task can hold more rows, and an item goes to fewer blocks.
+_ROWS_PER_BLOCK = 2 * ROWS_PER_BLOCK
+
 
 @dataclass(frozen=True)
 class JointFit:
@@ -112,56 +118,35 @@ def fit_jointly(
     return JointFit(model, iterations, bound)
 
 
-def _pass_sums(matrix: RatingMatrix, items: DataFrame, lam: float) -> DataFrame:
-    """Refit the users to these item effects, and sum up per item what their effects leave."""
-    is_train = F.col("is_train")
-    n_u = F.count_if(is_train)
-    b_u = F.sum(F.when(is_train, F.col("centered") - F.col("b_i"))) / (n_u + lam)
-    users = matrix.per_user(items, n_u.alias("n_u"), b_u.alias("b_u")).where("n_u > 0")
-    sums = [
-        F.expr(f"{aggregate} FILTER (WHERE {rows}) AS {part}_{name}")
-        for part, rows in (("train", "is_train"), ("test", "NOT is_train"))
-        for name, aggregate in (
-            ("n", "count(*)"),
-            ("sum", "sum(centered - b_u)"),
-            ("squares", "sum((centered - b_u) * (centered - b_u))"),
-        )
-    ]
-    user_penalty = F.sum(F.when(is_train, square(F.col("b_u")) / F.col("n_u"))).alias("user_penalty")
-    return matrix.per_item(users, *sums, user_penalty).where("train_n > 0")
-
-
-def _squared_errors(part: str) -> Column:
-    """Aggregate: sum((x - b_i)^2) from the sums of x. Cancellation must not push it below zero."""
-    return F.expr(f"greatest(0D, sum({part}_squares - 2 * b_i * {part}_sum + {part}_n * b_i * b_i))")
+def _root_mean(squares: float, n: float) -> float | None:
+    return sqrt(squares / n) if n else None
 
 
 def alternating_curve(train: DataFrame, test: DataFrame, passes: int = 10, lam: float = SHRINKAGE) -> DataFrame:
     """`(round_no, loss, train_rmse, test_rmse)` after each pass over first the items, then the users.
 
-    The sums from which a pass refits the items also give its errors, so measuring costs no scan.
+    The sums from which a pass refits the users also give its errors, so measuring costs no scan.
     """
-    totals = ItemTotals.of(train)
+    spark, schema = train.sparkSession, "round_no int, loss double, train_rmse double, test_rmse double"
+    totals, numbers = ItemTotals.of(train), range(1, passes + 1)
+    if not totals.n_rows:
+        return local_frame(spark, [(number, 0.0, None, None) for number in numbers], schema)
     rows = union_all(
         _centered(part, totals.mu).withColumn("is_train", F.lit(is_train))
         for part, is_train in ((train, True), (test, False))
     )
-    first_items = items = totals.effects(lam).select("item_id", "b_i")
-    refitted = F.col("train_sum") / (F.col("train_n") + lam)
-    history = []
-    with RatingMatrix(rows, totals.n_rows, totals.n_items, item_values=1) as matrix:
-        for number in range(1, passes + 1):
-            history.append(checkpoint(_pass_sums(matrix, items, lam).withColumn("round_no", F.lit(number))))
-            items = history[-1].select("item_id", refitted.alias("b_i"))
-
-    from_pass_before = F.lag(refitted).over(Window.partitionBy("item_id").orderBy("round_no"))
-    sums = union_all(history).join(first_items, "item_id").withColumn("b_i", F.coalesce(from_pass_before, "b_i"))
-    curve = sums.groupBy("round_no").agg(
-        (_squared_errors("train") + lam * F.sum(square(F.col("b_i")) + F.col("user_penalty"))).alias("loss"),
-        *(
-            F.sqrt(F.try_divide(_squared_errors(part), F.sum(f"{part}_n"))).alias(f"{part}_rmse")
-            for part in ("train", "test")
-        ),
-    )
-    every = local_frame(train.sparkSession, zip(range(1, passes + 1)), "round_no int")
-    return every.join(curve, "round_no", "left").fillna(0.0, ["loss"])
+    effects = totals.effects(lam).select("item_id", "b_i")
+    item_squares = effects.agg(F.sum(square(F.col("b_i")))).first()[0]
+    curve = []
+    with BlockMatrix(rows, rows, rows.count(), _ROWS_PER_BLOCK) as matrix, successive_stages(spark) as replace_state:
+        every = effects.join(test.select("item_id").distinct(), "item_id", "full")
+        items = replace_state(every.select("item_id", F.array(F.coalesce("b_i", F.lit(nan)))))
+        for number in numbers:
+            items, tallies = matrix.sweep(items, *effect_sides(lam), replace_state)
+            n_train, on_train, n_test, on_test, user_squares, next_item_squares = tallies
+            # Cancellation must not push a squared error below zero.
+            on_train, on_test = max(0.0, on_train), max(0.0, on_test)
+            loss = on_train + lam * (item_squares + user_squares)
+            curve.append((number, loss, _root_mean(on_train, n_train), _root_mean(on_test, n_test)))
+            item_squares = next_item_squares
+    return local_frame(spark, curve, schema)

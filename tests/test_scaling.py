@@ -12,6 +12,7 @@ import pytest
 from halfstar.models import recommend
 from halfstar.models.bias import fit
 from halfstar.models.factors import FactorModel, FactorSettings, fit_factors
+from halfstar.models.ridge import alternating_curve
 from halfstar.models.sides import PRODUCT
 from halfstar.models.spectrum import decompose_residuals
 from halfstar.models.store import ModelStore
@@ -236,3 +237,11 @@ def test_effects_within_users_need_no_sorted_join(spark, long_tail_data, plans):
 def test_rows_are_not_shuffled_once_per_scenario(spark, long_tail_data, plans, nobody_heavy, name):
     assert_equals_its_sql(spark, name, long_tail_data)
     assert not any("scenario" in columns for key in ("user_id", "item_id") for columns in shuffles(plans, key))
+
+
+def test_alternating_passes_shuffle_no_errors_per_item(spark, long_tail_data, plans):
+    rows = stored_rows(long_tail_data, "ratings")
+    second = brute_force.residuals(rows, *brute_force.fit(rows, b_u=brute_force.fit(rows)[2]))
+    curve = alternating_curve(history(spark, long_tail_data), probe(spark, long_tail_data), passes=2)
+    assert max(tuples(curve))[2] == pytest.approx(np.sqrt(np.mean(np.square(second))), abs=1e-9)
+    assert widest_shuffle(plans, "item_id") < 5
