@@ -232,6 +232,7 @@ def test_effects_within_users_need_no_sorted_join(spark, long_tail_data, plans):
     "name",
     [
         "temporal_backtest",
+        "repeated_holdout_rmse",
     ],
 )
 def test_rows_are_not_shuffled_once_per_scenario(spark, long_tail_data, plans, nobody_heavy, name):
