@@ -18,7 +18,7 @@ from halfstar.models.spectrum import decompose_residuals
 from halfstar.models.store import ModelStore
 from halfstar.operators.blocks import BlockMatrix
 from halfstar.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, Keyed, lookup
-from halfstar.plans import publish, search
+from halfstar.plans import publish, search, study
 from halfstar.queries import find_analyses
 from halfstar.queries.inputs import history, probe
 from halfstar.session import local_frame
@@ -240,6 +240,11 @@ def test_rows_are_not_shuffled_once_per_scenario(spark, long_tail_data, plans, n
     assert not any("scenario" in columns for key in ("user_id", "item_id") for columns in shuffles(plans, key))
 
 
+def test_the_study_of_any_table_shuffles_no_effects_per_shrinkage(spark, long_tail_data, plans, nobody_heavy, out):
+    assert study.study_table(history(spark, long_tail_data), out).count() == 8
+    assert 0 < widest_shuffle(plans, "user_id") < 10
+
+
 def test_alternating_passes_shuffle_no_errors_per_item(spark, long_tail_data, plans):
     rows = stored_rows(long_tail_data, "ratings")
     second = brute_force.residuals(rows, *brute_force.fit(rows, b_u=brute_force.fit(rows)[2]))
