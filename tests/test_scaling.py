@@ -24,7 +24,7 @@ from halfstar.queries.inputs import history, probe
 from halfstar.session import local_frame
 from halfstar.sources import scratch
 from tests import brute_force
-from tests.helpers import assert_matches_sql, assert_same_rows, stored_rows, tuples
+from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan, stored_rows, tuples
 from tests.odd_tables import write_tables
 
 
@@ -251,3 +251,19 @@ def test_alternating_passes_shuffle_no_errors_per_item(spark, long_tail_data, pl
     curve = alternating_curve(history(spark, long_tail_data), probe(spark, long_tail_data), passes=2)
     assert max(tuples(curve))[2] == pytest.approx(np.sqrt(np.mean(np.square(second))), abs=1e-9)
     assert widest_shuffle(plans, "item_id") < 5
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "estimate_shrinkage",
+    ],
+)
+def test_ratings_are_not_sorted_to_meet_their_items(spark, long_tail_data, plans, name):
+    assert_equals_its_sql(spark, name, long_tail_data)
+    assert "SortMergeJoin" not in "".join(plans)
+
+
+def test_more_rows_make_more_join_tasks_not_larger_ones(spark, as_if_large):
+    table = Keyed.numeric(spark.range(10), "id", max_rows=10, n_matches=500_000_000)
+    assert re.search(r"hashpartitioning\(id#\d+L, 500\)", physical_plan(lookup(spark.range(10), table)))
