@@ -267,3 +267,8 @@ def test_ratings_are_not_sorted_to_meet_their_items(spark, long_tail_data, plans
 def test_more_rows_make_more_join_tasks_not_larger_ones(spark, as_if_large):
     table = Keyed.numeric(spark.range(10), "id", max_rows=10, n_matches=500_000_000)
     assert re.search(r"hashpartitioning\(id#\d+L, 500\)", physical_plan(lookup(spark.range(10), table)))
+
+
+def test_effect_quantiles_sort_no_ratings(spark, long_tail_data, plans):
+    assert len(tuples(find_analyses()["approx_effect_quantiles"](spark, long_tail_data))) == 2 * 99
+    assert "SortMergeJoin" not in "".join(plans)
