@@ -258,6 +258,7 @@ def test_alternating_passes_shuffle_no_errors_per_item(spark, long_tail_data, pl
     [
         "estimate_shrinkage",
         "publish_bias_model",
+        "user_effects",
     ],
 )
 def test_ratings_are_not_sorted_to_meet_their_items(spark, long_tail_data, plans, name):
