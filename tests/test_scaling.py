@@ -7,15 +7,18 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from halfstar.functions.vectors import to_vectors
 from halfstar.models import recommend
 from halfstar.models.bias import fit
 from halfstar.models.factors import FactorModel, FactorSettings, fit_factors
 from halfstar.models.ridge import alternating_curve
-from halfstar.models.sides import PRODUCT
+from halfstar.models.sides import PRODUCT, ridge_sides
 from halfstar.models.spectrum import decompose_residuals
 from halfstar.models.store import ModelStore
+from halfstar.operators import block_tasks
 from halfstar.operators.blocks import BlockMatrix
 from halfstar.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, Keyed, lookup
 from halfstar.plans import publish, search, study
@@ -275,3 +278,44 @@ def test_more_rows_make_more_join_tasks_not_larger_ones(spark, as_if_large):
 def test_effect_quantiles_sort_no_ratings(spark, long_tail_data, plans):
     assert len(tuples(find_analyses()["approx_effect_quantiles"](spark, long_tail_data))) == 2 * 99
     assert "SortMergeJoin" not in "".join(plans)
+
+
+@pytest.mark.parametrize("is_heavy", [False, True])
+def test_refitting_users_moves_each_rating_to_its_user_once(spark, long_tail_data, plans, configure, is_heavy):
+    configure({HOT_KEY_ROWS_SETTING: "20" if is_heavy else "200"})
+    train, rows = history(spark, long_tail_data), stored_rows(long_tail_data, "ratings")
+    (mu, b_i, b_u), random, settings = brute_force.fit(rows), np.random.default_rng(4), FactorSettings()
+    q = {item: random.normal(size=settings.rank).tolist() for item in b_i}
+    items = local_frame(spark, q.items(), "item_id bigint, item_vector array<double>")
+    old = FactorModel(fit(train), items.toDF("user_id", "user_vector").limit(0), items, settings)
+    plans.clear()
+    new = old.with_users_refitted(train)
+    assert sum("rating" in columns for columns in shuffles(plans, "user_id")) == 1
+    assert is_heavy or widest_shuffle(plans, "user_id") < 10
+
+    expected = []
+    for user, effect in b_u.items():
+        own = [(q[item], rating - mu - b_i[item] - effect) for rater, item, rating, _ in rows if rater == user]
+        vectors, residuals = (np.array(part, float) for part in zip(*own, strict=True))
+        penalty = (settings.penalty + len(own) * settings.penalty_per_rating) * np.eye(settings.rank)
+        vector = np.linalg.solve(vectors.T @ vectors + penalty, vectors.T @ residuals)
+        expected.append((user, len(own), float(effect), *vector))
+    assert_same_rows([(*row[:3], *row[3]) for row in tuples(new.users())], expected)
+
+
+def test_a_block_replies_with_the_ratings_of_rare_items_instead_of_their_sums():
+    random, (user_side, item_side) = np.random.default_rng(6), ridge_sides(6, 3.0, 0.0)
+    items = np.repeat(np.arange(500), [40, 3, 2, *[1] * 497])
+    users, values, q = random.integers(0, 30, len(items)), random.normal(size=len(items)), random.normal(size=(500, 6))
+    rows = {"block": 0 * items, "shelf": 0 * items, "user_id": users, "item_id": items, "value": values}
+    tiles = block_tasks.pack(pa.table(rows), ["value"])
+    sent = block_tasks.send_items(tiles, pa.table({"item_id": np.arange(500), "vector": to_vectors(q)}))
+    reply = block_tasks.Block(tiles, sent).reply(user_side, item_side, {})
+    assert reply.nbytes < 70 * len(q)
+
+    def solved(keys, others):
+        parts = ((others[keys == key], values[keys == key]) for key in np.unique(keys))
+        return np.array([np.linalg.solve(x.T @ x + 3 * np.eye(6), x.T @ y) for x, y in parts])
+
+    found = block_tasks.solve_shelf(tiles, reply, item_side)["vector"].to_pylist()[:-1]
+    assert np.array(found) == pytest.approx(solved(items, solved(users, q[items])[users]), abs=1e-12)
