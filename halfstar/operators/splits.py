@@ -5,7 +5,8 @@ Ratings are cut into bands at their quartiles. Within a band, rows are ordered b
 drawn. Any engine with MD5 can replay that, whatever the order and layout of the rows.
 
 No band is sorted. The leading digits of the digest serve as a numeric ticket, histograms find the
-last ticket that is drawn, and the draw becomes a plain filter.
+last ticket that is drawn, and the draw becomes a plain filter. A large table stores only short
+tickets, and the few rows that share the last one are told apart by their whole digests.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,11 +23,13 @@ from halfstar.operators.joins import Keyed, Salting, lookup, sharing_hot_keys
 from halfstar.operators.ordering import Ranked, exact_quantiles, select_ranks, select_ranks_by
 from halfstar.session import concurrently
 from halfstar.settings import RATING_SCALE, TEST_DRAW, VALIDATION_DRAW, Draw
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import stage, stage_packed
 
 # Thirteen hex digits are 52 bits, which a double still holds exactly.
 _TICKET_DIGITS = 13
 _TICKETS = 16**_TICKET_DIGITS
+# A short ticket is rounded down to its first three digits, and takes 12 bits in a file.
+_SHORT_TICKET_STEP = _TICKETS // 16**3
 # Tickets are uniform, so the last one drawn is first sought within this many 1 / sqrt(n) of the share.
 _LIKELY_ERROR = 5
 _LIKELY_BUCKETS = 2**15
@@ -72,13 +75,15 @@ def _ticket_column(seed: int) -> str:
 def _issue_tickets(ratings: DataFrame, n_rows: int, draws: Sequence[Draw]) -> DataFrame:
     """Stage the rows with a ticket per seed, and with an id that tells exact copies apart."""
     cores = ratings.sparkSession.sparkContext.defaultParallelism
+    tickets = {_ticket_column(draw.seed): _digest_part(draw.seed, 0) for draw in draws}
     if n_rows < cores * _SMALL_INPUT_ROWS_PER_CORE:
         # Hashing is the costly step, and a small input is read by too few tasks to share it.
         # Keeping users together lets later aggregates reduce them before their shuffle.
         salting = Salting.of(ratings, ["user_id"])
         ratings = salting.repartition(ratings, cores).drop(salting.column)
-    tickets = {_ticket_column(draw.seed): _digest_part(draw.seed, 0) for draw in draws}
-    return stage(ratings.withColumns({**tickets, "_row_id": F.monotonically_increasing_id()}))
+    else:
+        tickets = {name: ticket.bitwiseAND(-_SHORT_TICKET_STEP) for name, ticket in tickets.items()}
+    return stage_packed(ratings.withColumns({**tickets, "_row_id": F.monotonically_increasing_id()}))
 
 
 def _up_to(rows: DataFrame, key: Column, last: Ranked, rank: int, tie_breakers: Sequence[Column]) -> Column:
@@ -95,15 +100,26 @@ def _up_to(rows: DataFrame, key: Column, last: Ranked, rank: int, tie_breakers:
 
 def _is_drawn(ticketed: DataFrame, bands: Bands, draw: Draw) -> Column:
     band, ticket = bands.band(), F.col(_ticket_column(draw.seed))
-    margin = _LIKELY_ERROR / sqrt(bands.n_rows + 1)
-    likely = (draw.share - margin) * _TICKETS, (draw.share + margin) * _TICKETS
-    last_drawn = select_ranks_by(ticketed, band, ticket, lambda n: [ceil(n * draw.share)], likely, _LIKELY_BUCKETS)
+
+    def last_drawn(key: Column, *likely: float) -> tuple[dict[int, tuple[int, Ranked]], list[int]]:
+        """Each band's quota and last ticket, and those of these tickets that undrawn rows hold too."""
+        found = select_ranks_by(ticketed, band, key, lambda n: [ceil(n * draw.share)], likely, _LIKELY_BUCKETS)
+        ends = {number: end for number, selection in found.items() for end in selection.at.items()}
+        return ends, [last.value for quota, last in ends.values() if last.through != quota]
+
+    middle, margin = draw.share * _TICKETS, _LIKELY_ERROR / sqrt(bands.n_rows + 1) * _TICKETS + _SHORT_TICKET_STEP
+    ends, shared = last_drawn(ticket, middle - margin, middle + margin)
+    if short := [value for value in shared if value % _SHORT_TICKET_STEP == 0]:
+        ticket = F.when(ticket.isin(short), _digest_part(draw.seed, 0)).otherwise(ticket)
+        ends, shared = last_drawn(ticket, min(short), max(short) + _SHORT_TICKET_STEP)
+    if not shared:
+        return ticket <= bands.choose(lambda number: F.lit(ends[number][1].value if number in ends else -1))
     tie_breakers = _digest_part(draw.seed, 1), _digest_part(draw.seed, 2), F.col("rating"), F.col("_row_id")
 
     def in_quota(number: int) -> Column:
-        if number not in last_drawn:
+        if number not in ends:
             return F.lit(False)
-        ((quota, last),) = last_drawn[number].at.items()
+        quota, last = ends[number]
         return _up_to(ticketed.where(band == number), ticket, last, quota, tie_breakers)
 
     return bands.choose(in_quota)
@@ -157,7 +173,7 @@ def _hold_out(ticketed: DataFrame, bands: Bands, draw: Draw) -> Holdout:
 
     marked = lookup(ticketed.where(is_drawn), *map(wholly_drawn, PAIR))
     is_cold = F.coalesce(*(f"_cold_{key}" for key in PAIR), F.lit(False))
-    drawn = stage(marked.select(*ticketed.columns, is_cold.alias("_cold")))
+    drawn = stage_packed(marked.select(*ticketed.columns, is_cold.alias("_cold")))
     return Holdout(ticketed.where(~is_drawn), drawn.where("NOT _cold"), drawn.where("_cold")).select(ticketed.columns)
 
 

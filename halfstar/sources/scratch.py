@@ -8,7 +8,7 @@ has less overhead, which suits the narrow per-key tables that are always read wh
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -24,6 +24,8 @@ _STAGE_OPTIONS = {
     "parquet.block.size": 8 * 2**20,
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
 }
+# This format stores whole numbers by their differences, in as few bits as those need.
+_PACKED_OPTIONS = _STAGE_OPTIONS | {"parquet.writer.version": "v2", "compression": "zstd"}
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch scope", default=None)
@@ -68,8 +70,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def _write_and_scan(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.options(**_STAGE_OPTIONS).parquet(path)
+def _write_and_scan(frame: DataFrame, path: str, options: Mapping[str, object] = _STAGE_OPTIONS) -> DataFrame:
+    frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -78,6 +80,11 @@ def stage(frame: DataFrame) -> DataFrame:
     return _write_and_scan(frame, scratch_path(frame.sparkSession, "stage"))
 
 
+def stage_packed(frame: DataFrame) -> DataFrame:
+    """`stage` in less space, for a long table of ids and times."""
+    return _write_and_scan(frame, scratch_path(frame.sparkSession, "stage"), _PACKED_OPTIONS)
+
+
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Stage what `compute` returns, and free all the scratch space that it used on the way."""
     path = scratch_path(spark, "stage")

@@ -2,6 +2,8 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,3 +71,22 @@ def test_the_approximate_draw_takes_about_a_tenth_of_every_large_group(spark, re
         drawn = Counter(row[column] for row in distinct if row[-1])
         for key, n in Counter(row[column] for row in distinct).items():
             assert n < 1000 or abs(drawn[key] - n / 10) <= 2 * math.sqrt(n)
+
+
+@pytest.fixture
+def as_if_long(monkeypatch):
+    """Treats every table as one that is too long to store whole tickets for."""
+    monkeypatch.setattr(splits, "_SMALL_INPUT_ROWS_PER_CORE", 0)
+
+
+@pytest.mark.parametrize("rows", CASES.values(), ids=CASES)
+def test_a_draw_by_short_tickets_equals_sorting_each_band(spark, as_if_long, rows):
+    flagged = splits.flag_draws(rating_frame(spark, rows), is_holdout=VALIDATION_DRAW)
+    assert_same_rows(flagged, brute_force.draw(rows, VALIDATION_DRAW.share, VALIDATION_DRAW.seed))
+
+
+def test_an_exact_draw_from_a_long_table_stores_few_bytes_a_row(spark, as_if_long):
+    rows = [(number // 9, number % 50, number % 10 / 2, number) for number in range(90_000)]
+    flagged = splits.flag_draws(rating_frame(spark, rows).coalesce(1), is_holdout=VALIDATION_DRAW)
+    assert Counter(tuples(flagged)) == Counter(brute_force.draw(rows, VALIDATION_DRAW.share, VALIDATION_DRAW.seed))
+    assert sum(Path(urlparse(file).path).stat().st_size for file in flagged.inputFiles()) < 4 * len(rows)
