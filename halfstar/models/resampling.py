@@ -25,6 +25,8 @@ from halfstar.sources.scratch import stage
 
 # Keys, a row count, offsets and headers.
 _FIELDS_BESIDE_SUMS = 8
+# An item's sums far outweigh its key, so those of the popular items may fill most of the broadcast limit.
+_POPULAR_SHARE = 3 / 4
 
 _Condition = Callable[[Column, Column], Column]
 
@@ -49,6 +51,13 @@ class _Design:
         kept = (F.when(self.trains(F.col("cohort"), F.lit(each)), F.col(column)) for each in self.scenarios)
         return F.array(*(F.sum(value.otherwise(0)) for value in kept))
 
+    def needed(self, column: str) -> Column:
+        """An array by scenario, with zeros, which compress well, where the row neither trains nor tests."""
+        cohort = F.col("cohort")
+        takes_part = (self.trains(cohort, F.lit(each)) | self.tests(cohort, F.lit(each)) for each in self.scenarios)
+        entries = [F.when(condition, F.col(column)[index]).otherwise(0) for index, condition in enumerate(takes_part)]
+        return F.array(*entries) if entries else F.col(column)
+
 
 def _item_sums(rows: DataFrame, design: _Design, n_rows: int) -> Keyed:
     """One row per item, with `counts` and `totals` by scenario, so that the ratings are joined only once."""
@@ -64,7 +73,7 @@ def _item_sums(rows: DataFrame, design: _Design, n_rows: int) -> Keyed:
         )
     )
     max_bytes = table_bytes(items.count(), n_sums + _FIELDS_BESIDE_SUMS)
-    return Keyed(items, "item_id", max_bytes=max_bytes, n_matches=n_rows, popularity="n_rows")
+    return Keyed(items, "item_id", max_bytes=max_bytes, n_matches=n_rows, popularity="n_rows", popular_share=_POPULAR_SHARE)
 
 
 def _fit_and_attach(
@@ -82,7 +91,7 @@ def _fit_and_attach(
     fitted = {"mu": mu, "n_i": n_i, "s_i": F.expr("totals[index]") - n_i * mu}
 
     def attached(group: KeyGroup) -> DataFrame:
-        own = group.rows_of(rows, items)
+        own = group.rows_of(rows, items, counts=design.needed("counts"), totals=design.needed("totals"))
         train, test = (
             design.expand(own, condition).withColumns(fitted).select("user_id", "rating", "scenario", *fitted)
             for condition in (design.trains, design.tests)

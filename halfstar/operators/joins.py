@@ -7,7 +7,7 @@ ones are still broadcast, and only the rows of the long tail are shuffled.
 """
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
@@ -68,7 +68,8 @@ class Keyed:
 
     `max_bytes` is a known upper bound on its size. Without one the table is scanned, once.
     `n_matches` is about how many rows will be joined to it, and the column `popularity` holds each
-    key's part of that. Both only decide how a table beyond the broadcast limit is joined.
+    key's part of that. Both only decide how a table beyond the broadcast limit is joined. Its popular
+    rows may fill `popular_share` of that limit, which can be more where the keys are a small part of a row.
     """
 
     def __init__(
@@ -78,12 +79,14 @@ class Keyed:
         max_bytes: int | None = None,
         n_matches: int | None = None,
         popularity: str | None = None,
+        popular_share: float = _POPULAR_SHARE,
     ) -> None:
         self.frame = frame
         self.keys = list(keys)
         self.n_matches = n_matches
         self._max_bytes = max_bytes
         self._popularity = popularity
+        self._popular_share = popular_share
 
     @classmethod
     def numeric(
@@ -112,7 +115,7 @@ class Keyed:
     @cached_property
     def head_and_tail(self) -> "tuple[DataFrame | None, Keyed]":
         """As many of the most popular rows as may be broadcast, if any, and the others."""
-        room = _POPULAR_SHARE * broadcast_limit(self.frame.sparkSession)
+        room = self._popular_share * broadcast_limit(self.frame.sparkSession)
         if self._popularity is None or room <= 0:
             return None, self
         level = F.floor(_LEVELS_PER_DOUBLING * F.log2(F.greatest(self._popularity, F.lit(1))))
@@ -319,24 +322,30 @@ class KeyGroup:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self.partitions, self.key) if self.is_gathered else rows
 
-    def rows_of(self, rows: DataFrame, table: Keyed | None = None) -> DataFrame:
-        """The group's rows, with a left `lookup` in the table. What can be broadcast is joined after the shuffle."""
+    def rows_of(self, rows: DataFrame, table: Keyed | None = None, **trimmed: Column) -> DataFrame:
+        """The group's rows, with a left `lookup` in the table. What can be broadcast is joined after the shuffle.
+
+        The other rows carry the table's columns through it, or what `trimmed` leaves of them under the same names.
+        """
         own = rows.where(self.has_key)
-        return self._arranged(own) if table is None else _lookup_around(own, table, self._arranged)
+        return self._arranged(own) if table is None else _lookup_around(own, table, self._arranged, trimmed)
 
     def join(self, rows: DataFrame, sums: DataFrame, on: str | Column, how: str = "inner") -> DataFrame:
         """Join two tables that were made from `rows_of`, of which the second has a few rows per key."""
         return rows.join(sums.hint("shuffle_hash" if self.is_gathered else "broadcast"), on, how)
 
 
-def _lookup_around(rows: DataFrame, table: Keyed, shuffle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _lookup_around(
+    rows: DataFrame, table: Keyed, shuffle: Callable[[DataFrame], DataFrame], trimmed: Mapping[str, Column]
+) -> DataFrame:
     if table.fits_broadcast:
         return lookup(shuffle(rows), table)
     head, tail = table.head_and_tail
     if head is None:
-        return shuffle(lookup(rows, table))
+        return shuffle(lookup(rows, table).withColumns(trimmed))
     rare = _shuffled_join(_among(rows, head, table.keys, "left_anti"), tail, Salting.of(rows, table.keys), "left")
-    moved = shuffle(rare.unionByName(_among(rows, head, table.keys, "left_semi"), allowMissingColumns=True))
+    popular = _among(rows, head, table.keys, "left_semi")
+    moved = shuffle(rare.withColumns(trimmed).unionByName(popular, allowMissingColumns=True))
     late = {name: f"_popular_{name}" for name in head.columns if name not in table.keys}
     joined = moved.join(F.broadcast(head.withColumnsRenamed(late)), table.keys, "left")
     return joined.withColumns({name: F.coalesce(name, other) for name, other in late.items()}).drop(*late.values())

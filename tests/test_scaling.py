@@ -20,7 +20,7 @@ from halfstar.models.spectrum import decompose_residuals
 from halfstar.models.store import ModelStore
 from halfstar.operators import block_tasks
 from halfstar.operators.blocks import BlockMatrix
-from halfstar.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, Keyed, lookup
+from halfstar.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, Keyed, KeyGroup, lookup
 from halfstar.plans import publish, search, study
 from halfstar.queries import find_analyses
 from halfstar.queries.inputs import history, probe
@@ -319,3 +319,15 @@ def test_a_block_replies_with_the_ratings_of_rare_items_instead_of_their_sums():
 
     found = block_tasks.solve_shelf(tiles, reply, item_side)["vector"].to_pylist()[:-1]
     assert np.array(found) == pytest.approx(solved(items, solved(users, q[items])[users]), abs=1e-12)
+
+
+def test_a_rating_carries_no_sums_of_the_years_before_it(spark, long_tail_data, plans, nobody_heavy, monkeypatch):
+    arranged, moved = KeyGroup._arranged, []
+    monkeypatch.setattr(KeyGroup, "_arranged", lambda group, rows: moved.append(rows) or arranged(group, rows))
+    assert_equals_its_sql(spark, "temporal_backtest", long_tail_data)
+    rows = moved[0].collect()
+    test_years = sorted({row.cohort for row in rows})[1:]
+    carried = [(row.cohort, zip(test_years, row.counts, row.totals, strict=True)) for row in rows if row.counts]
+    earlier = {(n, total) for own_year, sums in carried for year, n, total in sums if year < own_year}
+    assert earlier == {(0, 0)}
+    assert len(carried) < len(rows) / 2
