@@ -18,7 +18,7 @@ from halfstar.models.ridge import alternating_curve
 from halfstar.models.sides import PRODUCT, ridge_sides
 from halfstar.models.spectrum import decompose_residuals
 from halfstar.models.store import ModelStore
-from halfstar.operators import block_tasks
+from halfstar.operators import block_tasks, splits
 from halfstar.operators.blocks import BlockMatrix
 from halfstar.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, Keyed, KeyGroup, lookup
 from halfstar.plans import publish, search, study
@@ -331,3 +331,23 @@ def test_a_rating_carries_no_sums_of_the_years_before_it(spark, long_tail_data,
     earlier = {(n, total) for own_year, sums in carried for year, n, total in sums if year < own_year}
     assert earlier == {(0, 0)}
     assert len(carried) < len(rows) / 2
+
+
+@pytest.fixture
+def stored_tickets(monkeypatch) -> set[int]:
+    """Treats every table as a long one, and records the distinct tickets that its draws store."""
+    issue, tickets = splits._issue_tickets, set()
+
+    def recording(*arguments):
+        rows = issue(*arguments)
+        tickets.update(*tuples(rows.select(rows.colRegex("`_ticket.*`"))))
+        return rows
+
+    monkeypatch.setattr(splits, "_SMALL_INPUT_ROWS_PER_CORE", 0)
+    monkeypatch.setattr(splits, "_issue_tickets", recording)
+    return tickets
+
+
+def test_the_final_validation_is_exact_with_short_tickets(spark, long_tail_data, stored_tickets):
+    assert_equals_its_sql(spark, "final_validation", long_tail_data)
+    assert 0 < len(stored_tickets) <= 2**12
