@@ -92,6 +92,8 @@ def _fit_and_attach(
 
     def attached(group: KeyGroup) -> DataFrame:
         own = group.rows_of(rows, items, counts=design.needed("counts"), totals=design.needed("totals"))
+        # An outer join would add this filter to the training side alone, and the two could not share a shuffle.
+        own = own.where("user_id IS NOT NULL")
         train, test = (
             design.expand(own, condition).withColumns(fitted).select("user_id", "rating", "scenario", *fitted)
             for condition in (design.trains, design.tests)

@@ -351,3 +351,10 @@ def stored_tickets(monkeypatch) -> set[int]:
 def test_the_final_validation_is_exact_with_short_tickets(spark, long_tail_data, stored_tickets):
     assert_equals_its_sql(spark, "final_validation", long_tail_data)
     assert 0 < len(stored_tickets) <= 2**12
+
+
+def test_repeated_holdouts_fit_and_score_from_one_shuffle(spark, long_tail_data, plans, nobody_heavy):
+    result = find_analyses()["repeated_holdout_rmse"](spark, long_tail_data)
+    assert len(result.collect()) == 5
+    final_plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\(user_id#", final_plan)) == 1
