@@ -24,6 +24,7 @@ from halfstar.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTI
 from halfstar.plans import publish, search, study
 from halfstar.queries import find_analyses
 from halfstar.queries.inputs import history, probe
+from halfstar.queries.study_sql import MODEL_LEADERBOARD
 from halfstar.session import local_frame
 from halfstar.sources import scratch
 from tests import brute_force
@@ -358,3 +359,9 @@ def test_repeated_holdouts_fit_and_score_from_one_shuffle(spark, long_tail_data,
     assert len(result.collect()) == 5
     final_plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert len(re.findall(r"- Exchange hashpartitioning\(user_id#", final_plan)) == 1
+
+
+def test_the_study_of_any_table_is_exact_with_short_tickets(spark, long_tail_data, stored_tickets, out):
+    board = study.study_table(history(spark, long_tail_data), out)
+    assert_matches_sql(board.toArrow(), MODEL_LEADERBOARD, long_tail_data)
+    assert 0 < len(stored_tickets) <= 2**12
