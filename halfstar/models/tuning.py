@@ -5,7 +5,7 @@ the stage that sums their errors, so the expansion is never shuffled.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -93,13 +93,44 @@ def sweep_interaction(grid: BiasGrid, test: DataFrame, lam: float, cs: Sequence[
     return interaction_curve(grid, grid.attach(test, [lam]), lam, cs)
 
 
-def sweep_jointly(grid: BiasGrid, test: DataFrame, cs: Sequence[float]) -> dict[tuple[float, float], float]:
+@dataclass(frozen=True)
+class Surface:
+    """The RMSEs of the formula and of its parts at several shrinkages. It is empty if no row could be scored.
+
+    `full` has the clamped formula by `(lam, c)`. `parts` has, by `(lam, part)`, the 'mean' alone, the mean with the
+    'item' effect, the 'additive' mu + b_i + b_u, and that sum 'clamped'.
+    """
+
+    parts: dict[tuple[float, str], float | None]
+    full: dict[tuple[float, float], float | None]
+    n_scored: int
+
+    @classmethod
+    def measure(cls, grid: BiasGrid, test: DataFrame, lams: Sequence[float], cs: Sequence[float]) -> "Surface":
+        """Score all of them in one pass, so that the rows meet their effects only once."""
+        expanded = expand_over_shrinkage(grid.attach(test, lams), grid.lams, lams)
+        terms = expanded.withColumns({"additive": _additive_score(), "product": F.col("b_i") * F.col("b_u")})
+        mu, additive, scale, n = F.col("mu"), F.col("additive"), grid.totals.scale, F.count("*")
+        parts = {"mean": mu, "item": mu + F.col("b_i"), "additive": additive, "clamped": clamp(additive, scale)}
+        full = [clamp(F.expr(f"additive + {c}D * product"), scale) for c in cs]
+
+        def scores(predictions: Iterable[Column]) -> Column:
+            # Attached rows always have a prediction, so the scores can share the counts that `rmse` keeps for each.
+            roots = (F.sqrt(F.sum(squared_error(prediction)) / n) for prediction in predictions)
+            return F.array(*(F.when(F.count("rating") == n, root) for root in roots))
+
+        measures = n.alias("n"), scores(parts.values()).alias("parts"), scores(full).alias("full")
+        rows = terms.groupBy("lam").agg(*measures).collect()
+        return cls(
+            {(row.lam, part): score for row in rows for part, score in zip(parts, row.parts, strict=True)},
+            {(row.lam, c): score for row in rows for c, score in zip(cs, row.full, strict=True)},
+            max((row.n for row in rows), default=0),
+        )
+
+
+def sweep_jointly(grid: BiasGrid, test: DataFrame, cs: Sequence[float]) -> dict[tuple[float, float], float | None]:
     """The RMSE of the full, clamped formula at each `(lam, c)`; empty if no row could be scored."""
-    expanded = expand_over_shrinkage(grid.attach(test, grid.lams), grid.lams, grid.lams)
-    terms = expanded.withColumns({"additive": _additive_score(), "product": F.col("b_i") * F.col("b_u")})
-    squares = [F.sum(squared_error(clamp(F.expr(f"additive + {c}D * product"), grid.totals.scale))) for c in cs]
-    per_lam = terms.groupBy("lam").agg(F.count("*"), F.array(*squares).alias("squares")).collect()
-    return {(lam, c): math.sqrt(total / n) for lam, n, row in per_lam for c, total in zip(cs, row, strict=True)}
+    return Surface.measure(grid, test, grid.lams, cs).full
 
 
 def sweep_separately(grid: BiasGrid, test: DataFrame, user_lams: Sequence[float]) -> dict[tuple[float, float], float]:
@@ -129,6 +160,12 @@ class Tuning:
     lam_curve: Curve
     c_curve: Curve
 
+    @classmethod
+    def along(cls, surface: Surface, lams: Sequence[float], cs: Sequence[float]) -> "Tuning":
+        """Read both curves off a surface that was measured at these values, if not at more."""
+        lam_curve = Curve("lam", {lam: surface.parts.get((lam, "additive")) for lam in lams}, surface.n_scored)
+        return cls(lam_curve, Curve("c", {c: surface.full.get((lam_curve.best, c)) for c in cs}, surface.n_scored))
+
     @property
     def lam(self) -> float:
         """The best shrinkage."""
@@ -144,5 +181,8 @@ def tune(
     grid: BiasGrid, test: DataFrame, lams: Sequence[float] = SHRINKAGE_GRID, cs: Sequence[float] = INTERACTION_GRID
 ) -> Tuning:
     """Choose both parameters on `test`. The grid must have been fitted at all of `lams`."""
+    if grid.users is None:
+        # Without stored effects, a second sweep would send all training rows to their users again.
+        return Tuning.along(Surface.measure(grid, test, lams, cs), lams, cs)
     lam_curve = sweep_shrinkage(grid, test, lams)
     return Tuning(lam_curve, sweep_interaction(grid, test, lam_curve.best, cs))

@@ -12,12 +12,13 @@ import pytest
 
 from halfstar.functions.vectors import to_vectors
 from halfstar.models import recommend
-from halfstar.models.bias import fit
+from halfstar.models.bias import fit, fit_grid
 from halfstar.models.factors import FactorModel, FactorSettings, fit_factors
 from halfstar.models.ridge import alternating_curve
 from halfstar.models.sides import PRODUCT, ridge_sides
 from halfstar.models.spectrum import decompose_residuals
 from halfstar.models.store import ModelStore
+from halfstar.models.tuning import Curve, tune
 from halfstar.operators import block_tasks, splits
 from halfstar.operators.blocks import BlockMatrix
 from halfstar.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, Keyed, KeyGroup, lookup
@@ -28,7 +29,7 @@ from halfstar.queries.study_sql import MODEL_LEADERBOARD
 from halfstar.session import local_frame
 from halfstar.sources import scratch
 from tests import brute_force
-from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan, stored_rows, tuples
+from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan, rating_frame, stored_rows, tuples
 from tests.odd_tables import write_tables
 
 
@@ -365,3 +366,26 @@ def test_the_study_of_any_table_is_exact_with_short_tickets(spark, long_tail_dat
     board = study.study_table(history(spark, long_tail_data), out)
     assert_matches_sql(board.toArrow(), MODEL_LEADERBOARD, long_tail_data)
     assert 0 < len(stored_tickets) <= 2**12
+
+
+def jobs_that_gather_training_rows(plans) -> int:
+    """How many plans send both the training and the test ratings to their users."""
+    return sum(sum("rating" in columns for columns in shuffles([plan], "user_id")) > 1 for plan in plans)
+
+
+def test_tuned_predictions_gather_the_training_rows_once(spark, long_tail_data, plans):
+    assert_equals_its_sql(spark, "predict_interaction", long_tail_data)
+    assert jobs_that_gather_training_rows(plans) == 1
+
+
+@pytest.mark.parametrize(
+    ("test_rows", "n_scored", "score"),
+    [([(0, 1, 4.0)], 1, 1.0), ([(9, 1, 4.0)], 0, None), ([(0, 1, 4.0), (1, 1, None)], 2, None)],
+)
+def test_tuning_in_one_pass_takes_the_smallest_values_if_none_is_better(spark, as_if_large, test_rows, n_scored, score):
+    lams, cs = [5, 3, 4, 6], [0.5, -1, 0]
+    train = rating_frame(spark, [(user, item, 3.0) for user in range(3) for item in range(3)])
+    tuning = tune(fit_grid(train, lams), rating_frame(spark, test_rows), lams, cs)
+    assert tuning.lam_curve == Curve("lam", dict.fromkeys(lams, score), n_scored)
+    assert tuning.c_curve == Curve("c", dict.fromkeys(cs, score), n_scored)
+    assert (tuning.lam, tuning.c) == (3, -1)
