@@ -389,3 +389,8 @@ def test_tuning_in_one_pass_takes_the_smallest_values_if_none_is_better(spark, a
     assert tuning.lam_curve == Curve("lam", dict.fromkeys(lams, score), n_scored)
     assert tuning.c_curve == Curve("c", dict.fromkeys(cs, score), n_scored)
     assert (tuning.lam, tuning.c) == (3, -1)
+
+
+def test_the_final_validation_gathers_the_training_rows_once(spark, long_tail_data, plans):
+    assert_equals_its_sql(spark, "final_validation", long_tail_data)
+    assert jobs_that_gather_training_rows(plans) == 1
