@@ -394,3 +394,8 @@ def test_tuning_in_one_pass_takes_the_smallest_values_if_none_is_better(spark, a
 def test_the_final_validation_gathers_the_training_rows_once(spark, long_tail_data, plans):
     assert_equals_its_sql(spark, "final_validation", long_tail_data)
     assert jobs_that_gather_training_rows(plans) == 1
+
+
+def test_the_interaction_curve_gathers_the_training_rows_once(spark, long_tail_data, plans):
+    assert_equals_its_sql(spark, "tune_interaction", long_tail_data)
+    assert jobs_that_gather_training_rows(plans) == 1
