@@ -399,3 +399,8 @@ def test_the_final_validation_gathers_the_training_rows_once(spark, long_tail_da
 def test_the_interaction_curve_gathers_the_training_rows_once(spark, long_tail_data, plans):
     assert_equals_its_sql(spark, "tune_interaction", long_tail_data)
     assert jobs_that_gather_training_rows(plans) == 1
+
+
+def test_choosing_both_parameters_gathers_the_training_rows_once(spark, long_tail_data, plans):
+    assert_equals_its_sql(spark, "best_parameter", long_tail_data)
+    assert jobs_that_gather_training_rows(plans) == 1
