@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.formula import double, rmse, squared_error
 from halfstar.models.bias import BiasGrid, BiasModel, fit_grid, item_effect
+from halfstar.models.tuning import Surface
+from halfstar.session import local_frame
 from halfstar.settings import INTERACTION, NO_SHRINKAGE, SHRINKAGE
 
 
@@ -99,17 +101,21 @@ def validation_score(final: BiasModel, predictions: DataFrame, step: int = 1) ->
     return score_steps(predictions, [Step("final_validation", F.col("prediction"), final.lam, final.c)], step)
 
 
-def leaderboard(
-    grid: BiasGrid, attached: DataFrame, final: BiasModel, validation: DataFrame, untuned_lam: float = SHRINKAGE
-) -> DataFrame:
+def leaderboard(on_test: Surface, final: BiasModel, validation: DataFrame, untuned_lam: float = SHRINKAGE) -> DataFrame:
     """Seven models of the training rows scored on the test rows, then the final one on `validation`.
 
-    The test rows must be `attached` to the fits without shrinkage, at `untuned_lam` and at the final model's.
+    `on_test` must be measured without shrinkage, at `untuned_lam` and at the final model's parameters.
     """
-    steps = [
-        *untuned_steps(grid, untuned_lam),
-        Step("tuned_lambda", grid.score(final.lam), final.lam),
-        *_finishing_steps(grid, final.lam, final.c),
+    ladder = [
+        ("global_mean", None, None, on_test.parts.get((NO_SHRINKAGE, "mean"))),
+        ("item_effect", NO_SHRINKAGE, None, on_test.parts.get((NO_SHRINKAGE, "item"))),
+        ("item_user_effect", NO_SHRINKAGE, None, on_test.parts.get((NO_SHRINKAGE, "additive"))),
+        ("regularized", untuned_lam, None, on_test.parts.get((untuned_lam, "additive"))),
+        ("tuned_lambda", final.lam, None, on_test.parts.get((final.lam, "additive"))),
+        ("clamped", final.lam, None, on_test.parts.get((final.lam, "clamped"))),
+        ("interaction", final.lam, final.c, on_test.full.get((final.lam, final.c))),
     ]
-    on_test = score_steps(attached, steps)
-    return on_test.unionByName(validation_score(final, final.predict(validation), step=len(steps) + 1))
+    rows = [(step, *model, on_test.n_scored, score) for step, (*model, score) in enumerate(ladder, start=1)]
+    schema = "step int, method string, lam double, c double, n_scored bigint, rmse double"
+    last = validation_score(final, final.predict(validation), step=len(rows) + 1)
+    return local_frame(validation.sparkSession, rows, schema).unionByName(last)

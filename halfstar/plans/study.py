@@ -12,7 +12,7 @@ from halfstar.models import diagnostics
 from halfstar.models.bias import BiasGrid, BiasModel, ItemTotals, fit_grid
 from halfstar.models.leaderboard import leaderboard, score_steps, untuned_steps, validation_score
 from halfstar.models.store import ModelStore
-from halfstar.models.tuning import Tuning, interaction_curve, lowest, sweep_shrinkage, tune
+from halfstar.models.tuning import Surface, Tuning, lowest, tune
 from halfstar.operators import profile
 from halfstar.operators.frames import as_ratings, union_all, unusable, usable
 from halfstar.operators.joins import sharing_hot_keys
@@ -24,7 +24,7 @@ from halfstar.session import concurrently
 from halfstar.settings import DEFAULT_STUDY, NO_SHRINKAGE, SHRINKAGE, RatingColumns, StudySettings
 from halfstar.sources.archives import describe_folder
 from halfstar.sources.outputs import Output
-from halfstar.sources.scratch import scratch_scope, stage
+from halfstar.sources.scratch import scratch_scope
 
 
 def write_profile(dev: DataFrame, movies: DataFrame, out: Output) -> DataFrame:
@@ -113,11 +113,10 @@ def _split_and_compare(ratings: DataFrame, out: Output, settings: StudySettings)
     with sharing_hot_keys(ratings):
         sets = split_datasets(ratings, settings.validation_draw, settings.test_draw)
         grid, test = _fit_ladder(sets.train, settings), sets.test.select(*PAIR, "rating")
-        lam_curve = sweep_shrinkage(grid, test, settings.lam_grid)
-        attached = stage(grid.attach(test, [NO_SHRINKAGE, settings.untuned_lam, lam_curve.best]).drop(*PAIR))
-        tuning = Tuning(lam_curve, interaction_curve(grid, attached, lam_curve.best, settings.c_grid))
+        on_test = Surface.measure(grid, test, grid.lams, settings.c_grid)
+        tuning = Tuning.along(on_test, settings.lam_grid, settings.c_grid)
         final = _refit(grid, sets, tuning.lam, tuning.c)
-        out.write(leaderboard=leaderboard(grid, attached, final, sets.validation, settings.untuned_lam))
+        out.write(leaderboard=leaderboard(on_test, final, sets.validation, settings.untuned_lam))
     return tuning, final
 
 
@@ -156,8 +155,8 @@ def _run_model_stages(sets: Datasets, out: Output, settings: StudySettings, prog
 
     def score() -> None:
         final = _model_store(out).load()
-        attached = grid().attach(sets.test, [NO_SHRINKAGE, settings.untuned_lam, final.lam])
-        out.write(leaderboard=leaderboard(grid(), attached, final, sets.validation, settings.untuned_lam))
+        on_test = Surface.measure(grid(), sets.test, [NO_SHRINKAGE, settings.untuned_lam, final.lam], [final.c])
+        out.write(leaderboard=leaderboard(on_test, final, sets.validation, settings.untuned_lam))
 
     with sharing_hot_keys(sets.dev):
         progress.run("tune", search)

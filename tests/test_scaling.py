@@ -404,3 +404,9 @@ def test_the_interaction_curve_gathers_the_training_rows_once(spark, long_tail_d
 def test_choosing_both_parameters_gathers_the_training_rows_once(spark, long_tail_data, plans):
     assert_equals_its_sql(spark, "best_parameter", long_tail_data)
     assert jobs_that_gather_training_rows(plans) == 1
+
+
+def test_the_study_of_any_table_gathers_the_training_rows_once(spark, long_tail_data, plans, out):
+    board = study.study_table(history(spark, long_tail_data), out)
+    assert_matches_sql(board.toArrow(), MODEL_LEADERBOARD, long_tail_data)
+    assert jobs_that_gather_training_rows(plans) == 1
